@@ -29,5 +29,9 @@ class NoBackupError(LanelogError):
     """A backup folder holds no finished backup."""
 
 
+class NoTableError(LanelogError):
+    """A path that should hold a table holds none."""
+
+
 class AlreadyPublishedError(LanelogError):
     """Something else was published under the name that a job wanted to use."""

@@ -1,6 +1,6 @@
 """Scalar building blocks, as Spark SQL expressions.
 
 Each function takes expressions (usually column names) as text and returns one, ready for
-`selectExpr`, `where` or `F.expr`. They use built-in functions only, and being text they also work
-inside lambdas over arrays.
+`selectExpr`, `where` or `F.expr`. They use built-in functions only. Being text, they also work
+inside lambdas over arrays, and even a long one reaches the JVM in a single call.
 """

@@ -8,7 +8,11 @@ from lanelog.functions.times import literal, micros_between
 # Close times before this one are placeholders and do not count as a closure.
 EARLIEST_CLOSE = datetime(1900, 1, 1)
 
+# Larger values are no mile markers.
+MAX_MARKER = 100_000
+
 HAS_POINT = is_point("point_geom")
+IS_MARKED = f"facility IS NOT NULL AND abs(from_mile_marker) <= {MAX_MARKER}"
 IS_ACCIDENT = "event_category = 'accident'"
 IS_CONSTRUCTION = "event_category = 'construction'"
 IS_CLOSED = "close_time >= creation"

@@ -54,41 +54,8 @@ def geocentric_m(point: str) -> dict[str, str]:
     }
 
 
-def line_pieces(polylines: str) -> str:
-    """The straight pieces (`tail`, `head`) of all lines, without the gaps between lines."""
-    return f"""flatten(transform({polylines}, line -> transform(
-        slice(line, 2, size(line) - 1),
-        (vertex, i) -> named_struct('tail', line[i], 'head', vertex))))"""
-
-
 def length_m(polylines: str) -> str:
-    """The great-circle length of all lines."""
-    piece_length = great_circle_m("piece.tail", "piece.head")
-    return f"aggregate({line_pieces(polylines)}, 0D, (total, piece) -> total + {piece_length})"
-
-
-def _offset(origin: str, target: str, lon_scale: str, lat_scale: str) -> tuple[str, str]:
-    return (
-        f"(({target}.lon - {origin}.lon) * {lon_scale})",
-        f"(({target}.lat - {origin}.lat) * {lat_scale})",
-    )
-
-
-def share_along(
-    point: str, tail: str, head: str, lon_scale: str = "1D", lat_scale: str = "1D"
-) -> str:
-    """Where a straight piece comes nearest to `point`: 0 at its tail, 1 at its head."""
-    dx, dy = _offset(tail, head, lon_scale, lat_scale)
-    px, py = _offset(tail, point, lon_scale, lat_scale)
-    projection = f"try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})"
-    return f"least(1D, greatest(0D, {projection}))"
-
-
-def piece_distance(
-    point: str, tail: str, head: str, lon_scale: str = "1D", lat_scale: str = "1D"
-) -> str:
-    """The planar distance from `point` to a straight piece, in degrees unless scaled."""
-    dx, dy = _offset(tail, head, lon_scale, lat_scale)
-    px, py = _offset(tail, point, lon_scale, lat_scale)
-    share = share_along(point, tail, head, lon_scale, lat_scale)
-    return f"sqrt(pow({px} - {share} * {dx}, 2) + pow({py} - {share} * {dy}, 2))"
+    """The great-circle length of all lines, without the gaps between them."""
+    piece_lengths = f"""flatten(transform({polylines}, line -> transform(
+        slice(line, 2, size(line) - 1), (head, i) -> {great_circle_m("line[i]", "head")})))"""
+    return f"aggregate({piece_lengths}, 0D, (total, piece) -> total + piece)"

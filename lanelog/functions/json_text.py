@@ -20,8 +20,13 @@ _NUMBER_AFTER_KEY = (
 _RECORD_KEYS = ", ".join(f"{field.json_key}: string" for field in FIELDS)
 
 
+def parsed_once(value: str) -> str:
+    """`value` as a column that later filters read; they would otherwise parse the text again."""
+    return f"explode(array({value}))"
+
+
 def _let(name: str, value: str, body: str) -> str:
-    """`body` with `name` bound to `value`, which is then evaluated once however often it is used."""
+    """`body` with `name` bound to `value`, which is evaluated once however often it is used."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
@@ -71,8 +76,9 @@ def parse_record(text: str) -> str:
 def array_elements(text: str, key: str) -> str:
     """The JSON text of each element of the array under a top-level `key`.
 
-    Null unless `text` is one complete JSON object with such an array. Arrays of objects, the usual
-    case, take one parse; others take a second one to find the strings that need their quotes back.
+    Null unless `text` is one complete JSON object with such an array. Fractions keep the precision
+    of a double. Arrays of objects, the usual case, take one parse; others take a second one to find
+    the strings that need their quotes back.
     """
     marked = f"from_json({_mark_strings(text)}, 's{key} array<string>').s{key}"
     requoted = r"regexp_replace(to_json(array(item)), r'\A\[|\]\z', '')"

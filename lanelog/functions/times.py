@@ -38,11 +38,9 @@ def time_or_null(text: str) -> str:
     return f"IF({text} RLIKE r'{_TIME_TEXT}', {parse_time(text)}, NULL)"
 
 
-def text_may_lie_between(text: str, start: datetime, end: datetime) -> str:
-    """A plain text comparison, usable by Parquet scans, that every time in the range passes."""
-    low, high = (moment.isoformat(" ", "seconds") for moment in (start, end))
-    dashed = f"BETWEEN '{low}' AND '{high}'"
-    return f"({text} {dashed} OR {text} {dashed.replace('-', '/')})"
+def sortable_text(text: str) -> str:
+    """Valid or missing time text, in a form that orders like the time with missing ones first."""
+    return f"replace(nvl({text}, ''), '/', '-')"
 
 
 def dashed_text(time: str) -> str:

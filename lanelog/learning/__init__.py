@@ -1 +1 @@
-"""Models trained on the event table with MLlib. Each learns from events created before a cut-off."""
+"""Models trained on the event table with MLlib, each on the events created before a cut-off."""

@@ -9,17 +9,16 @@ from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanelog.operators.categories import effective_entries
+from lanelog.operators.categories import with_map_entry
 from lanelog.schemas import CATEGORIES
 
-# Going through upper case first also folds letters such as the German sharp s.
-_WORDS = r"regexp_extract_all(lower(upper(nvl(description, ''))), r'\p{L}+', 0)"
+# Going through both cases also folds letters such as the German sharp s.
+_WORDS = r"regexp_extract_all(upper(nvl(lower(description), '')), r'\p{L}+', 0)"
 
 
 def with_label(events: DataFrame, categories: DataFrame) -> DataFrame:
     """Add `label`: the mapped category if the event's type has an entry, else null."""
-    labels = effective_entries(categories).selectExpr("type_key", "nvl(mapped, 'other') AS label")
-    return events.join(labels, F.expr("lower(event_type) = type_key"), "left").drop("type_key")
+    return with_map_entry(events, categories).withColumnRenamed("mapped", "label")
 
 
 def train_category_model(labelled: DataFrame) -> PipelineModel:
@@ -31,7 +30,8 @@ def train_category_model(labelled: DataFrame) -> PipelineModel:
     examples = labelled.selectExpr(
         "description", f"double(array_position(array{CATEGORIES}, label) - 1) AS class_no"
     )
-    priors = labelled.sparkSession.range(len(CATEGORIES), numPartitions=1).selectExpr("''", "double(id)")
+    classes = labelled.sparkSession.range(len(CATEGORIES), numPartitions=1)
+    priors = classes.selectExpr("'' AS description", "double(id) AS class_no")
     stages = [
         SQLTransformer(statement=f"SELECT *, {_WORDS} AS words FROM __THIS__"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=2**15, binary=True),
@@ -52,11 +52,11 @@ def category_scores(predicted: DataFrame) -> dict[str, float | None]:
     per_label = (
         predicted.where("label IS NOT NULL")
         .groupBy("label")
-        .agg(F.expr("count(1) AS events"), F.expr("count_if(predicted_category = label) AS correct"))
+        .agg(F.expr("count(1) AS events"), F.expr("count_if(predicted_category = label) AS hits"))
     )
     scores = per_label.selectExpr(
         "nvl(sum(events), 0) AS events",
-        "sum(correct) / sum(events) AS accuracy",
+        "sum(hits) / sum(events) AS accuracy",
         "max(events) / sum(events) AS baseline_accuracy",
     )
     return scores.first().asDict()

@@ -23,7 +23,8 @@ _TRAITS = rf"""array_compact(concat(
 
 def with_actual_minutes(events: DataFrame) -> DataFrame:
     """Add `actual_minutes`, which is null unless the event is closed."""
-    return events.selectExpr("*", f"IF({IS_CLOSED}, {SPAN_MICROS} / {MINUTE}, NULL) AS actual_minutes")
+    minutes = f"IF({IS_CLOSED}, {SPAN_MICROS} / {MINUTE}, NULL)"
+    return events.selectExpr("*", f"{minutes} AS actual_minutes")
 
 
 def train_clearance_model(closed: DataFrame) -> PipelineModel:
@@ -37,7 +38,9 @@ def train_clearance_model(closed: DataFrame) -> PipelineModel:
     stages = [
         SQLTransformer(statement=f"SELECT *, {_TRAITS} AS traits FROM __THIS__"),
         HashingTF(inputCol="traits", outputCol="features", numFeatures=1024),
-        LinearRegression(labelCol="log_minutes", solver="normal", regParam=1e-3, standardization=False),
+        LinearRegression(
+            labelCol="log_minutes", solver="normal", regParam=1e-3, standardization=False
+        ),
     ]
     return Pipeline(stages=stages).fit(examples.unionByName(prior, allowMissingColumns=True))
 

@@ -1,37 +1,22 @@
 """Train each model on a data folder's earlier events and apply it to the later ones."""
 
-import json
-import logging
-from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanelog.functions.events import IS_ACCIDENT, IS_CLOSED
 from lanelog.functions.times import literal
 from lanelog.learning import category, clearance, risk
+from lanelog.learning.store import save_model
 from lanelog.operators.segments import usable_segments
 from lanelog.sources.dataset import Dataset
-from lanelog.sources.folders import Folder
 from lanelog.sources.scratch import work_path
 
 CUTOFF = datetime(2018, 9, 1)
 HORIZON_MONTHS = 3
 
 _IS_EARLIER = f"creation < {literal(CUTOFF)}"
-_log = logging.getLogger(__name__)
-
-
-def save_model(
-    spark: SparkSession, model: PipelineModel, scores: Mapping[str, float | None], path: str
-) -> None:
-    """Write `model`, for `PipelineModel.load`, and `scores.json` into the folder `path`."""
-    folder = Folder(spark, path)
-    model.save(folder / "model")
-    folder.publish_text("scores.json", json.dumps(scores))
-    _log.info("saved a model to %s with scores %s", folder.path, scores)
 
 
 def learn_event_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +27,8 @@ def learn_event_category(spark: SparkSession, data_dir: str) -> DataFrame:
     model = category.train_category_model(events.where(is_example))
     others = events.where(f"{is_example} IS NOT TRUE").select("event_id", "label", "description")
     predicted = category.with_predicted_category(others, model).drop("description")
-    save_model(spark, model, category.category_scores(predicted), work_path(spark, "category-model"))
+    scores = category.category_scores(predicted)
+    save_model(spark, model, scores, work_path(spark, "category-model"))
     return predicted
 
 
@@ -65,10 +51,11 @@ def learn_segment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     actual = (
         events.where(f"{IS_ACCIDENT} AND NOT {_IS_EARLIER} AND creation < {horizon}")
         .groupBy("tmc")
-        .agg(F.expr("count(1) AS accidents"))
+        .agg(F.expr("count(1) AS actual_accidents"))
     )
     return (
         risk.expected_accidents(events, segments, CUTOFF, HORIZON_MONTHS)
         .join(actual, "tmc", "left")
-        .selectExpr("tmc", "past_accidents", "nvl(accidents, 0) AS actual_accidents", "expected_accidents")
+        .fillna({"actual_accidents": 0})
+        .select("tmc", "past_accidents", "actual_accidents", "expected_accidents")
     )

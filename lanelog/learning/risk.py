@@ -15,24 +15,30 @@ from pyspark.sql import functions as F
 from lanelog.functions.events import IS_ACCIDENT
 from lanelog.functions.geo import length_m
 from lanelog.functions.times import literal, month_of
+from lanelog.operators.joins import attach
 from lanelog.operators.segments import first_row_per_code
 from lanelog.sources.scratch import checkpointed, checkpointed_with_count
 
-# The network's level is the median of this many latest months, which a badly loaded one cannot skew.
+# The network's level is the median of this many latest months, so a thin one cannot skew it.
 RECENT_MONTHS = 6
 
 
 def expected_accidents(
     events: DataFrame, usable: DataFrame, cutoff: datetime, months: int = 3
 ) -> DataFrame:
-    """Per segment code, its `past_accidents` and those expected in the `months` from `cutoff` on."""
+    """Per segment code, its `past_accidents` and those expected in `months` from `cutoff` on."""
     past = events.where(f"tmc IS NOT NULL AND creation < {literal(cutoff)}")
-    segments, with_accidents = checkpointed_with_count(_describe(past, usable), "past_accidents > 0")
+    described = _describe(past, usable)
+    segments, with_accidents = checkpointed_with_count(described, "past_accidents > 0")
     if not with_accidents:
         return segments.selectExpr("tmc", "past_accidents", "0D AS expected_accidents")
 
     model = GeneralizedLinearRegression(
-        family="poisson", labelCol="past_accidents", predictionCol="typical", regParam=0.01, tol=0.01
+        family="poisson",
+        labelCol="past_accidents",
+        predictionCol="typical",
+        regParam=0.01,
+        tol=0.01,
     ).fit(segments)
     fitted = checkpointed(model.transform(segments).drop("features"))
     dispersion = fitted.selectExpr(
@@ -47,7 +53,7 @@ def expected_accidents(
 
 
 def _describe(past: DataFrame, usable: DataFrame) -> DataFrame:
-    """A segment's length, its other events as a sign of traffic, and the rest of its road's record."""
+    """A segment's length, its other events as a sign of traffic, and its road's other accidents."""
     counts = past.groupBy("tmc").agg(
         F.expr(f"count_if({IS_ACCIDENT}) AS past_accidents"), F.expr("count(1) AS past_events")
     )
@@ -62,7 +68,7 @@ def _describe(past: DataFrame, usable: DataFrame) -> DataFrame:
         "array(log1p(length_m), log1p(past_events - past_accidents), "
         "log1p((road_accidents - past_accidents) / greatest(1, road_segments - 1)))"
     )
-    return segments.join(roads, "road").select(
+    return attach(segments, roads, ["road"]).select(
         "tmc", "past_accidents", array_to_vector(traits).alias("features")
     )
 

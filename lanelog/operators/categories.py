@@ -1,29 +1,30 @@
-"""Classify event types, by the category map or by the events already stored.
-
-The joins carry no hint: Spark broadcasts the lookup side when its size allows and otherwise
-shuffles it, splitting crowded types.
-"""
+"""Classify event types, by the category map or by the events already stored."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanelog.operators.joins import attach
+
 
-def effective_entries(categories: DataFrame) -> DataFrame:
-    """The map with one `mapped` category per `type_key`; of repeated entries the last counts."""
+def _effective_entries(categories: DataFrame) -> DataFrame:
+    """The map with one category per `type_key`; of repeated entries the last counts."""
     return categories.groupBy(F.expr("event_type AS type_key")).agg(
-        F.expr("nullif(max_by(event_category, entry_no), '') AS mapped")
+        F.expr("max_by(IF(event_category != '', event_category, 'other'), entry_no) AS mapped")
     )
 
 
+def with_map_entry(rows: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add `mapped`: the category of `event_type` in lower case, untrimmed; null if it has none."""
+    keyed = rows.selectExpr("*", "lower(event_type) AS type_key")
+    return attach(keyed, _effective_entries(categories), ["type_key"], "left").drop("type_key")
+
+
 def with_mapped_category(
     rows: DataFrame, categories: DataFrame, column: str = "event_category"
 ) -> DataFrame:
-    """Look up `event_type` in lower case, untrimmed. Unknown and missing types are `other`."""
-    looked_up = rows.join(
-        effective_entries(categories), F.expr("lower(event_type) = type_key"), "left"
-    )
-    classified = looked_up.withColumn(column, F.expr("coalesce(mapped, 'other')"))
-    return classified.drop("type_key", "mapped")
+    """Classify by the map. Unknown and missing types are `other`."""
+    looked_up = with_map_entry(rows, categories)
+    return looked_up.withColumn(column, F.expr("coalesce(mapped, 'other')")).drop("mapped")
 
 
 def category_votes(events: DataFrame) -> DataFrame:

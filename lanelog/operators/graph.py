@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanelog.operators.joins import attach
 from lanelog.sources.scratch import checkpointed, checkpointed_with_count
 
 # The most edges that are ever handed to one task.
@@ -52,17 +53,17 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        edges = attach(edges, merged.toDF(end, f"new_{end}"), [end])
     return (
-        edges.join(merged.toDF("a", "new_a"), "a")
-        .join(merged.toDF("b", "new_b"), "b")
-        .where("new_a != new_b")
+        edges.where("new_a != new_b")
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
 
 
 def _relabel(labelled: DataFrame, merged: DataFrame) -> DataFrame:
-    joined = labelled.join(merged.toDF("component", "merged_into"), "component", "left")
+    joined = attach(labelled, merged.toDF("component", "merged_into"), ["component"], "left")
     relabelled = joined.withColumn("component", F.expr("coalesce(merged_into, component)"))
     return relabelled.select(*labelled.columns)
 

@@ -6,10 +6,10 @@ coarser grids: one stray vertex on the other side of the globe costs a few rows,
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from lanelog.sources.scratch import checkpointed_with
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 
@@ -18,68 +18,59 @@ BROADCAST_LIMIT_BYTES = 128 * 2**20
 _COARSENING = 8
 
 
-@dataclass(frozen=True)
-class Grid:
-    """The grids that a set of boxes occupies, and whether listing them is small enough to broadcast.
+class BoxGrid:
+    """Boxes, computed and measured once, that any number of point sets can be joined to.
 
     Boxes have the columns `min_<axis>` and `max_<axis>`; points have a column for each axis.
+    `row_bytes` is an expression for the size of one box's row. The boxes are broadcast only if all
+    their listings together stay within `broadcast_limit`. Otherwise both sides are shuffled by
+    cell, and adaptive execution splits the cells that hold too many points.
     """
 
-    axes: Sequence[str]
-    finest_cell: float
-    levels: Sequence[int] = (0,)
-    broadcast: bool = False
-
-    @classmethod
-    def measure(
-        cls,
+    def __init__(
+        self,
         boxes: DataFrame,
         axes: Sequence[str],
         finest_cell: float,
         row_bytes: str,
         broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-    ) -> "Grid":
-        """Measure `boxes` in one pass; `row_bytes` is an expression for the size of one row."""
-        grid = cls(axes, finest_cell)
-        cells = " * ".join(
-            f"(floor(max_{axis} / cell_width) - floor(min_{axis} / cell_width) + 1)" for axis in axes
+    ) -> None:
+        self._axes, self._finest_cell = axes, finest_cell
+        extents = ", ".join(f"(max_{axis} - min_{axis}) / {finest_cell}D" for axis in axes)
+        levelled = boxes.selectExpr(
+            "*", f"int(log({_COARSENING}, greatest(1D, {extents}))) AS level"
+        ).selectExpr("*", f"{self._cell_width('level')} AS cell_width")
+        listings = " * ".join(f"size({self._touched_cells(axis)})" for axis in axes)
+        self._boxes, measured = checkpointed_with(
+            levelled,
+            "collect_set(level) AS levels",
+            f"nvl(sum({listings} * bigint({row_bytes})), 0) AS bytes",
         )
-        levels, size = (
-            grid._with_level(boxes)
-            .selectExpr("collect_set(level)", f"coalesce(sum({cells} * ({row_bytes})), 0)")
-            .first()
-        )
-        return cls(axes, finest_cell, sorted(levels) or [0], size <= broadcast_limit)
-
-    def join(self, points: DataFrame, boxes: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-        """One row per point and box that holds it, borders included.
+        self._levels = sorted(measured["levels"]) or [0]
+        self.is_broadcast = measured["bytes"] <= broadcast_limit
 
-        `boxes` must be among the measured ones. If they are too large to broadcast, both sides are
-        shuffled by cell, and adaptive execution splits the cells that hold too many points.
-        """
-        cell_columns = [f"cell_{axis}" for axis in self.axes]
-        listed = self._with_level(boxes)
-        for axis, name in zip(self.axes, cell_columns):
-            touched = f"sequence(floor(min_{axis} / cell_width), floor(max_{axis} / cell_width))"
-            listed = listed.selectExpr("*", f"explode({touched}) AS {name}")
-        listed = listed.drop("cell_width").hint("broadcast" if self.broadcast else "merge")
+    def join(self, points: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+        """One row per point and box that holds it, borders included."""
+        cell = [f"cell_{axis}" for axis in self._axes]
+        listed = self._boxes
+        for axis in self._axes:
+            listed = listed.selectExpr("*", f"explode({self._touched_cells(axis)}) AS cell_{axis}")
+        listed = listed.drop("cell_width").hint("broadcast" if self.is_broadcast else "merge")
 
         grids = ", ".join(
-            f"named_struct('level', {level}, 'cell_width', {self._cell_width(level)})"
-            for level in self.levels
+            f"struct({level} AS level, {self._cell_width(level)} AS cell_width)"
+            for level in self._levels
         )
         probes = points.selectExpr("*", f"inline(array({grids}))").selectExpr(
-            "*", *(f"floor({axis} / cell_width) AS cell_{axis}" for axis in self.axes)
+            "*", *(f"floor({axis} / cell_width) AS cell_{axis}" for axis in self._axes)
         )
-        inside = " AND ".join(f"{axis} BETWEEN min_{axis} AND max_{axis}" for axis in self.axes)
-        pairs = probes.join(listed, ["level", *cell_columns, *also_on]).where(inside)
-        return pairs.drop("level", "cell_width", *cell_columns)
+        inside = " AND ".join(f"{axis} BETWEEN min_{axis} AND max_{axis}" for axis in self._axes)
+        pairs = probes.join(listed, ["level", *cell, *also_on]).where(inside)
+        return pairs.drop("level", "cell_width", *cell)
 
     def _cell_width(self, level: int | str) -> str:
-        return f"{self.finest_cell}D * pow({_COARSENING}, {level})"
+        return f"{self._finest_cell}D * pow({_COARSENING}, {level})"
 
-    def _with_level(self, boxes: DataFrame) -> DataFrame:
-        extents = ", ".join(f"(max_{axis} - min_{axis}) / {self.finest_cell}D" for axis in self.axes)
-        level = f"CAST(floor(log({_COARSENING}, greatest(1D, {extents}))) AS int)"
-        levelled = boxes.selectExpr("*", f"{level} AS level")
-        return levelled.selectExpr("*", f"{self._cell_width('level')} AS cell_width")
+    @staticmethod
+    def _touched_cells(axis: str) -> str:
+        return f"sequence(floor(min_{axis} / cell_width), floor(max_{axis} / cell_width))"

@@ -1,4 +1,8 @@
-"""Match events to their nearest road segment: boxes select the candidates, distance decides."""
+"""Match events to their nearest road segment: boxes select the candidates, distance decides.
+
+Events pile up at junctions and exits, and the two directions of a road share their lines. So the
+geometry is worked out once per distinct point and distinct shape, and then attached to the events.
+"""
 
 from collections.abc import Sequence
 from functools import cached_property
@@ -7,15 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanelog.functions import geo
-from lanelog.operators.grid import BROADCAST_LIMIT_BYTES, Grid
-from lanelog.operators.segments import BUFFER_M, REACH_M, with_reach_box
+from lanelog.functions.events import HAS_POINT
+from lanelog.operators.grid import BROADCAST_LIMIT_BYTES, BoxGrid
+from lanelog.operators.joins import attach
+from lanelog.operators.segments import REACH_M, straight_pieces, with_piece_distance, with_reach_box
 
-# The WGS 84 spheroid: equatorial radius in metres and squared eccentricity.
-_WGS84_RADIUS_M = 6_378_137
-_WGS84_ECCENTRICITY_SQUARED = 0.00669437999014
+# A point's key. The hash of one 64-bit value never collides, and unlike doubles, which Spark
+# normalises anew for each step, it lets groupings and windows share one shuffle.
+_SPOT = {"lon_key": "xxhash64(point_geom.lon)", "lat_key": "xxhash64(point_geom.lat)"}
 
-_EVENT_KEY = ("event_id",)
-_ROW_BYTES = "160 + octet_length(tmc) + 80 * size(flatten(polylines))"
+_BOX_BYTES = "128"
+_SHAPE_BYTES = "192 + octet_length(tmc) + 32 * (size(polylines) + size(flatten(polylines)))"
 
 
 class RoadMatcher:
@@ -24,8 +30,8 @@ class RoadMatcher:
     An event's candidates are the segments whose reach box holds its point. The one nearest in
     plain degrees wins, without a further cut-off, and the smallest code breaks ties.
 
-    `segments` come from `prepare_segments` or a stored road map. Events need a valid `point_geom`
-    and `key` columns that tell them apart.
+    `segments` come from `prepare_segments` or a stored road map. Each method looks up the events
+    that meet the condition `where`, which must imply that they have a valid `point_geom`.
     """
 
     axes = ("lon", "lat")
@@ -36,78 +42,70 @@ class RoadMatcher:
         self.segments = segments
         self._broadcast_limit = broadcast_limit
 
-    def nearest(self, events: DataFrame, key: Sequence[str] = _EVENT_KEY) -> DataFrame:
-        """The winning `tmc` and least `distance` of each event that has a candidate."""
-        ranked = self._ranked(events, self._distinct_shapes(), key, ["tmc"])
-        return (
-            ranked.where("is_nearest")
-            .groupBy(*key)
-            .agg(F.expr("min(tmc) AS tmc"), F.expr("min(distance) AS distance"))
+    def with_nearest(self, events: DataFrame, where: str = HAS_POINT) -> DataFrame:
+        """Add the winner as `nearest_tmc` and the least `distance`; null without a candidate."""
+        nearest = (
+            self._ranked(_spots(events, where), self._shapes, ["tmc"])
+            .where("is_nearest")
+            .groupBy(*_SPOT)
+            .agg(F.expr("min(tmc) AS nearest_tmc"), F.expr("min(distance) AS distance"))
         )
+        return _attach_by_spot(events, where, nearest, "left")
 
-    def candidates(self, events: DataFrame, key: Sequence[str] = _EVENT_KEY) -> DataFrame:
-        """Each event's candidate rows: `distance`, `min_distance`, `candidates`, `is_nearest`."""
-        return self._ranked(events, self.segments, key, ["segment_id", "tmc"])
+    def candidates(self, events: DataFrame, where: str = HAS_POINT) -> DataFrame:
+        """One row per `event_id` and candidate (`segment_id`, `tmc`), with its `distance`.
 
-    def within_reach(self, events: DataFrame, key: Sequence[str] = _EVENT_KEY) -> DataFrame:
-        """The `key` of each event that has any candidate."""
-        boxes = self.segments.select(*self._box_columns).distinct()
-        return self.pairs(events, key, boxes).select(*key).distinct()
-
-    def within_reach_of_own_segment(self, events: DataFrame) -> DataFrame:
-        """The `event_id` of each event that has a candidate with the `tmc` it carries."""
-        boxes = self.segments.select("tmc", *self._box_columns).distinct()
-        pairs = self.pairs(events, ["event_id", "tmc"], boxes, also_on=["tmc"])
-        return pairs.select("event_id").distinct()
+        `min_distance` and `candidates` sum up the event's rows; `is_nearest` marks the tied best.
+        """
+        rows = self.segments.select("segment_id", "tmc", "polylines", *self._box_columns)
+        ranked = self._ranked(
+            _spots(events, where), self._grid(rows, _SHAPE_BYTES), ["segment_id", "tmc"]
+        )
+        asked = events.where(where).select("event_id", "point_geom")
+        return _attach_by_spot(asked, "true", ranked, "inner").drop("point_geom")
 
-    def pairs(
-        self,
-        events: DataFrame,
-        columns: Sequence[str],
-        segments: DataFrame,
-        also_on: Sequence[str] = (),
+    def with_reach(
+        self, events: DataFrame, where: str = HAS_POINT, own_code: bool = False
     ) -> DataFrame:
-        """Join `columns` and point of each event to its candidates among some of the segments."""
-        placed = (f"{value} AS {axis}" for axis, value in self._coordinates().items())
-        points = events.selectExpr(*columns, "point_geom", *placed)
-        return self._grid.join(points, segments, also_on)
-
-    def _coordinates(self) -> dict[str, str]:
-        return {axis: f"point_geom.{axis}" for axis in self.axes}
-
-    def _measured(self, pieces: DataFrame) -> DataFrame:
-        distance = geo.piece_distance("point_geom", "tail", "head")
-        return pieces.selectExpr("*", f"{distance} AS distance")
+        """Add `in_reach`: whether there is a candidate; if `own_code`, one with the event's tmc."""
+        same = ["tmc"] if own_code else []
+        boxes = self.segments.select(*same, *self._box_columns).distinct()
+        grid = self._grid(boxes, " + ".join([_BOX_BYTES, *(f"octet_length({c})" for c in same)]))
+        pairs = self._pairs(_spots(events, where, same), grid, same)
+        reached = pairs.selectExpr(*_SPOT, *same, "true AS in_reach").distinct()
+        return _attach_by_spot(events, where, reached, "left", same).fillna({"in_reach": False})
+
+    def _pairs(self, spots: DataFrame, grid: BoxGrid, also_on: Sequence[str] = ()) -> DataFrame:
+        """Each spot with each of its candidates."""
+        return grid.join(spots.select("*", "point_geom.*"), also_on)
+
+    def _distances(self, pairs: DataFrame, labels: Sequence[str]) -> DataFrame:
+        """The `distance` from each spot to each of its candidates that counts."""
+        return _least_distances(with_piece_distance(straight_pieces(pairs)), labels)
+
+    def _ranked(self, spots: DataFrame, grid: BoxGrid, labels: Sequence[str]) -> DataFrame:
+        of_spot = f"OVER (PARTITION BY {', '.join(_SPOT)})"
+        return (
+            self._distances(self._pairs(spots, grid), labels)
+            .selectExpr(
+                "*", f"min(distance) {of_spot} AS min_distance", f"count(1) {of_spot} AS candidates"
+            )
+            .selectExpr("*", f"distance - min_distance <= {self.tie}D AS is_nearest")
+        )
 
     @cached_property
-    def _grid(self) -> Grid:
-        return Grid.measure(
-            self.segments, self.axes, self.finest_cell, _ROW_BYTES, self._broadcast_limit
-        )
+    def _shapes(self) -> BoxGrid:
+        """Rows with the same lines always tie, so only their smallest code can ever win."""
+        alike = self.segments.groupBy(*self._box_columns, "polylines")
+        return self._grid(alike.agg(F.expr("min(tmc) AS tmc")), _SHAPE_BYTES)
+
+    def _grid(self, boxes: DataFrame, row_bytes: str) -> BoxGrid:
+        return BoxGrid(boxes, self.axes, self.finest_cell, row_bytes, self._broadcast_limit)
 
     @property
     def _box_columns(self) -> list[str]:
         return [f"{end}_{axis}" for end in ("min", "max") for axis in self.axes]
 
-    def _distinct_shapes(self) -> DataFrame:
-        """Rows with the same lines always tie, so only their smallest code can ever win."""
-        return self.segments.groupBy(*self._box_columns, "polylines").agg(F.expr("min(tmc) AS tmc"))
-
-    def _ranked(
-        self, events: DataFrame, segments: DataFrame, key: Sequence[str], labels: Sequence[str]
-    ) -> DataFrame:
-        shapes = segments.selectExpr(
-            *labels, *self._box_columns, f"{geo.line_pieces('polylines')} AS pieces"
-        )
-        pieces = self.pairs(events, key, shapes).selectExpr(
-            *key, *labels, "point_geom", "inline(pieces)"
-        )
-        pairs = self._measured(pieces).groupBy(*key, *labels).agg(F.expr("min(distance) AS distance"))
-        of_event = f"OVER (PARTITION BY {', '.join(key)})"
-        return pairs.selectExpr(
-            "*", f"min(distance) {of_event} AS min_distance", f"count(1) {of_event} AS candidates"
-        ).selectExpr("*", f"distance - min_distance <= {self.tie}D AS is_nearest")
-
 
 class MetreMatcher(RoadMatcher):
     """Nearest in metres, up to a limit.
@@ -139,82 +137,32 @@ class MetreMatcher(RoadMatcher):
             }
         )
 
-    def _measured(self, pieces: DataFrame) -> DataFrame:
-        scales = geo.metres_per_degree_lon("point_geom.lat"), f"{geo.METRES_PER_DEGREE_LAT}D"
-        distance = geo.piece_distance("point_geom", "tail", "head", *scales)
-        return pieces.selectExpr("*", f"{distance} AS distance").where(f"distance <= {self.limit_m}D")
+    def _distances(self, pairs: DataFrame, labels: Sequence[str]) -> DataFrame:
+        scaled = pairs.selectExpr("*", f"{geo.metres_per_degree_lon('lat')} AS east_m")
+        pieces = with_piece_distance(straight_pieces(scaled), "east_m", geo.METRES_PER_DEGREE_LAT)
+        return _least_distances(pieces, labels).where(f"distance <= {self.limit_m}D")
 
 
-class GeodesicMatcher(RoadMatcher):
-    """Candidates as a spatial database's geography type selects them.
+def _least_distances(pieces: DataFrame, labels: Sequence[str]) -> DataFrame:
+    return pieces.groupBy(*_SPOT, *labels).agg(F.expr("min(distance) AS distance"))
 
-    Event and segment each get a true 75 m buffer on the WGS 84 spheroid, and are candidates if the
-    buffers' geocentric bounding boxes overlap. Those boxes are tilted against the lon/lat ones, so
-    the two rules can differ for segments more than 150 m away. Degrees still decide among them.
-    """
 
-    axes = ("x", "y", "z")
-    finest_cell = 1500.0
+def _spot_keys() -> list[str]:
+    return [f"{value} AS {name}" for name, value in _SPOT.items()]
 
-    # No buffer extends further than this along an axis.
-    _MARGIN_M = BUFFER_M + 1
 
-    def __init__(self, segments: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> None:
-        super().__init__(self._with_buffer_box(segments), broadcast_limit)
+def _spots(events: DataFrame, where: str, also_by: Sequence[str] = ()) -> DataFrame:
+    """The distinct points of the events that are looked up."""
+    return (
+        events.where(where)
+        .groupBy(*map(F.expr, _spot_keys()), *also_by)
+        .agg(F.expr("struct(min(point_geom.lon) AS lon, min(point_geom.lat) AS lat) AS point_geom"))
+    )
 
-    def pairs(
-        self,
-        events: DataFrame,
-        columns: Sequence[str],
-        segments: DataFrame,
-        also_on: Sequence[str] = (),
-    ) -> DataFrame:
-        """Narrow the margin around each segment's box to the extent of the event's own buffer."""
-        overlap = " AND ".join(
-            f"greatest(min_{axis} - {axis}, {axis} - max_{axis}) + {self._MARGIN_M} <= {half}"
-            for axis, half in self._half_extents("point_geom").items()
-        )
-        return super().pairs(events, columns, segments, also_on).where(overlap)
 
-    @staticmethod
-    def _half_extents(point: str) -> dict[str, str]:
-        """How far the buffer of a point extends along each geocentric axis.
-
-        Boxes are drawn on the sphere, where a circle of the spheroid is a slight ellipse whose
-        axes follow from the spheroid's two radii of curvature.
-        """
-        lon, lat = f"radians({point}.lon)", f"radians({point}.lat)"
-        squeeze = f"(1 - {_WGS84_ECCENTRICITY_SQUARED}D * pow(sin({lat}), 2))"
-        east = f"({BUFFER_M * geo.EARTH_RADIUS_M / _WGS84_RADIUS_M}D * sqrt({squeeze}))"
-        north = f"({east} * {squeeze} / {1 - _WGS84_ECCENTRICITY_SQUARED}D)"
-        return {
-            "x": f"hypot({east} * sin({lon}), {north} * sin({lat}) * cos({lon}))",
-            "y": f"hypot({east} * cos({lon}), {north} * sin({lat}) * sin({lon}))",
-            "z": f"({north} * cos({lat}))",
-        }
-
-    @classmethod
-    def _with_buffer_box(cls, segments: DataFrame) -> DataFrame:
-        """The box of a line's buffer, plus the margin within which an event's buffer may meet it.
-
-        A line's buffer is the union of its points' buffers. Long pieces bulge with the globe, so
-        they are sampled every 0.02 degrees, which keeps the box true to about ten centimetres.
-        """
-        rise = {axis: f"(piece.head.{axis} - piece.tail.{axis})" for axis in ("lon", "lat")}
-        steps = f"(floor(hypot({rise['lon']}, {rise['lat']}) / 0.02D) + 1)"
-        samples = f"""flatten(transform({geo.line_pieces("polylines")}, piece -> transform(
-            sequence(0, {steps}), i -> named_struct(
-                'lon', piece.tail.lon + {rise["lon"]} * i / {steps},
-                'lat', piece.tail.lat + {rise["lat"]} * i / {steps}))))"""
-        centre, half = geo.geocentric_m("spot"), cls._half_extents("spot")
-        borders = [
-            f"array_{end}(transform(samples, spot -> {centre[axis]} {sign} {half[axis]})) "
-            f"{sign} {cls._MARGIN_M} AS {end}_{axis}"
-            for end, sign in (("min", "-"), ("max", "+"))
-            for axis in cls.axes
-        ]
-        sampled = segments.selectExpr("*", f"{samples} AS samples")
-        return sampled.selectExpr("segment_id", "tmc", "polylines", *borders)
-
-    def _coordinates(self) -> dict[str, str]:
-        return geo.geocentric_m("point_geom")
+def _attach_by_spot(
+    events: DataFrame, where: str, found: DataFrame, how: str, also_by: Sequence[str] = ()
+) -> DataFrame:
+    keyed = events.selectExpr("*", *_spot_keys(), f"({where}) AS is_asked")
+    answers = found.selectExpr("*", "true AS is_asked")
+    return attach(keyed, answers, [*_SPOT, "is_asked", *also_by], how).drop(*_SPOT, "is_asked")

@@ -1,5 +1,6 @@
 """From raw records to rows in the shape of the event table."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,19 +8,17 @@ from pyspark.sql import functions as F
 
 from lanelog.functions import times
 from lanelog.functions.geo import make_point
-from lanelog.functions.records import faults, is_well_formed, typed_value
+from lanelog.functions.records import faults, is_missing, is_well_formed, typed_value
 from lanelog.operators.categories import with_mapped_category
 from lanelog.operators.latest import NEWEST_VERSION, latest_per_key
-from lanelog.schemas import EVENT_COLUMNS, FEED_COLUMNS, FIELDS, TYPED_COLUMNS
+from lanelog.schemas import EVENT_COLUMNS, FEED_COLUMNS, FIELDS, LANDED_COLUMNS, TYPED_COLUMNS
 
 # The state whose events the loads take unless told otherwise.
 HOME_STATE = "NY"
 
-# The time that decides which load a feed record belongs to: its start. A record whose start is
-# unreadable goes by its arrival, so that some load gets to quarantine it.
-LOAD_TIME = (
-    f"IF(start_date_time != '', coalesce({times.time_or_null('start_date_time')}, fetched_at), NULL)"
-)
+# The time that decides which load a feed record belongs to: its start. A record without a readable
+# start goes by its arrival, so that some load gets to quarantine it if it is faulty.
+LOAD_TIME = f"coalesce({times.time_or_null('start_date_time')}, fetched_at)"
 
 
 def in_state(records: DataFrame, state: str | None) -> DataFrame:
@@ -27,20 +26,33 @@ def in_state(records: DataFrame, state: str | None) -> DataFrame:
     return records if state is None else records.where(F.col("state") == state)
 
 
+def with_load_month(records: DataFrame) -> DataFrame:
+    """Add `load_month`, the month of `LOAD_TIME`, unless the records are already filed by it."""
+    if "load_month" in records.columns:
+        return records
+    return records.selectExpr("*", f"{times.month_of(LOAD_TIME)} AS load_month")
+
+
 def starting_between(records: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The feed records that a load from `start` through `end` has to store or quarantine.
 
-    The first filter is implied by the second, but lets the scan skip the rest of the feed.
+    Of a landing folder that is filed by `load_month`, only the range's months are read.
     """
-    in_range = f"BETWEEN {times.literal(start)} AND {times.literal(end)}"
-    return records.where(
-        f"{times.text_may_lie_between('start_date_time', start, end)} OR fetched_at {in_range}"
-    ).where(f"{LOAD_TIME} {in_range}")
+    if "load_month" in records.columns:
+        months = F.col("load_month").between(start.date().replace(day=1), end.date())
+        records = records.where(months)
+    in_range = records.where(f"{LOAD_TIME} BETWEEN {times.literal(start)} AND {times.literal(end)}")
+    return in_range.where(f"start_date_time != '' OR NOT {is_well_formed()}")
+
+
+def with_faults(records: DataFrame) -> DataFrame:
+    """Add an array of each record's `faults`."""
+    return records.selectExpr("*", f"{faults()} AS faults")
 
 
 def faulty_records(records: DataFrame) -> DataFrame:
-    """The records that are not well-formed, whole, with an array of their `faults`."""
-    return records.where(f"NOT {is_well_formed()}").selectExpr("*", f"{faults()} AS faults")
+    """The records that are not well-formed."""
+    return records.where(f"NOT {is_well_formed()}")
 
 
 def with_types(records: DataFrame) -> DataFrame:
@@ -62,6 +74,26 @@ def newest_versions(records: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["event_id"], NEWEST_VERSION).drop("record_no")
 
 
+def sift_records(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Like `newest_versions`, but the same pass over the feed also finds the faulty records.
+
+    Each of those gives a row with the whole record as `rejected`, which is null in the other rows.
+    `copies` counts the records that a row stands for and `untyped` those without an event type.
+    Versions compete only if they agree in the columns `per`.
+    """
+    judged = records.selectExpr(
+        *LANDED_COLUMNS, *per, f"IF({is_well_formed()}, NULL, record_no) AS faulty_no"
+    )
+    kept = latest_per_key(
+        judged,
+        ["id", "faulty_no", *per],
+        [times.sortable_text("last_update"), "record_no"],
+        ["count(1) AS copies", f"count_if({is_missing('event_type')}) AS untyped"],
+    )
+    rejected = f"IF(faulty_no IS NULL, NULL, struct({', '.join(LANDED_COLUMNS)})) AS rejected"
+    return with_types(kept.selectExpr(*FEED_COLUMNS, *per, "copies", "untyped", rejected))
+
+
 def with_point(typed: DataFrame) -> DataFrame:
     """Add `point_geom`; the reported coordinates stay as they are."""
     return typed.withColumn("point_geom", F.expr(make_point("longitude", "latitude")))

@@ -9,12 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join on `key` in which null equals null, as it does in grouping."""
-    renamed = {name: f"right_{name}" for name in key}
-    equal = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(equal)).drop(*renamed.values())
+from lanelog.operators.joins import attach
 
 
 def with_running_total(
@@ -25,11 +20,11 @@ def with_running_total(
     Rows must be unique in `key` and `order`, so aggregate first. `block` is an expression that
     never decreases along `order`, such as the day of a time.
     """
-    group = ", ".join(key)
+    by_group = f"PARTITION BY {', '.join(key)}" if key else ""
     blocked = rows.selectExpr("*", f"{block} AS block")
     within = blocked.selectExpr(
         "*",
-        f"sum({value}) OVER (PARTITION BY {group}, block ORDER BY {order} "
+        f"sum({value}) OVER (PARTITION BY {', '.join([*key, 'block'])} ORDER BY {order} "
         "ROWS UNBOUNDED PRECEDING) AS running",
     )
     carried = (
@@ -38,12 +33,12 @@ def with_running_total(
         .selectExpr(
             *key,
             "block",
-            f"sum(block_sum) OVER (PARTITION BY {group} ORDER BY block ROWS UNBOUNDED PRECEDING) "
+            f"sum(block_sum) OVER ({by_group} ORDER BY block ROWS UNBOUNDED PRECEDING) "
             "- block_sum AS carried",
-            f"sum(block_sum) OVER (PARTITION BY {group}) AS total",
+            f"sum(block_sum) OVER ({by_group}) AS total",
         )
     )
-    joined = join_null_safe(within, carried, [*key, "block"])
+    joined = attach(within, carried, [*key, "block"])
     return joined.withColumn("running", F.expr("carried + running")).drop("block", "carried")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lanelog.functions.geo import geocentric_m, great_circle_m
 from lanelog.functions.times import DAY, slot_of
 from lanelog.operators.graph import with_components
+from lanelog.operators.joins import attach
 from lanelog.sources.scratch import checkpointed
 
 _AXES = ("x", "y", "z")
@@ -53,9 +54,9 @@ def during_nearby_spans(instants: DataFrame, spans: DataFrame, radius_m: float)
     )
     widths = spans.selectExpr("collect_set(slot_width)").first()[0] or [1]
 
-    slots = f"sequence({slot_of('span_start', 'slot_width')}, {slot_of('span_end - 1', 'slot_width')})"
+    first_slot, last_slot = (slot_of(time, "slot_width") for time in ("span_start", "span_end - 1"))
     listed = _in_cubes_around(spans, geocentric_m("span_point"), side_m, radius_m).selectExpr(
-        "*", f"explode({slots}) AS slot"
+        "*", f"explode(sequence({first_slot}, {last_slot})) AS slot"
     )
     probes = (
         instants.selectExpr("*", *_own_cube(geocentric_m("point"), side_m))
@@ -152,7 +153,7 @@ def with_proximity_groups(
             ),
         )
     )
-    members = placed.join(clumps.select(*clump, "node"), clump)
+    members = attach(placed, clumps.select(*clump, "node"), clump)
     links = _clump_links(clumps, members, kind, radius_m, max_gap)
     return with_components(members.select(*events.columns, "node"), links).drop("node")
 
@@ -179,7 +180,8 @@ def _clump_links(
             "left_semi",
         )
     )
-    return neighbours.where("is_linked").select("a", "b").union(confirmed.select("a", "b").distinct())
+    certain = neighbours.where("is_linked").select("a", "b")
+    return certain.union(confirmed.select("a", "b").distinct())
 
 
 def _neighbouring_clumps(clumps: DataFrame, kind: str, radius_m: float, max_gap: int) -> DataFrame:
@@ -190,18 +192,17 @@ def _neighbouring_clumps(clumps: DataFrame, kind: str, radius_m: float, max_gap:
         clumps.selectExpr("*", "struct(*) AS one"), corner, side_m, reach_m
     ).selectExpr(kind, *_CUBE, "one", "explode(array(slot, slot + 1)) AS slot")
     later = clumps.selectExpr(kind, "slot", *_own_cube(corner, side_m), "struct(*) AS other")
-    box_gap_squared = " + ".join(
-        f"pow(greatest(0D, one.min_{axis} - other.max_{axis}, other.min_{axis} - one.max_{axis}), 2)"
+    gaps = [
+        f"greatest(0D, one.min_{axis} - other.max_{axis}, other.min_{axis} - one.max_{axis})"
         for axis in _AXES
-    )
+    ]
+    sample_distance = great_circle_m("one.latest.point", "other.earliest.point")
     return (
         earlier.join(later.hint("merge"), [kind, "slot", *_CUBE])
         .where("one.slot < other.slot OR one.node < other.node")
         .where(f"other.earliest.instant - one.latest.instant <= {max_gap}")
-        .where(f"sqrt({box_gap_squared}) <= {radius_m + 0.001}D")
+        .where(f"hypot(hypot({gaps[0]}, {gaps[1]}), {gaps[2]}) <= {radius_m + 0.001}D")
         .selectExpr(
-            "one.node AS a",
-            "other.node AS b",
-            f"{great_circle_m('one.latest.point', 'other.earliest.point')} <= {radius_m}D AS is_linked",
+            "one.node AS a", "other.node AS b", f"{sample_distance} <= {radius_m}D AS is_linked"
         )
     )

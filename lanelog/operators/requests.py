@@ -3,7 +3,7 @@
 import re
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanelog.errors import InvalidRangeError
@@ -58,6 +58,12 @@ def parse_range(start: Bound, end: Bound) -> tuple[datetime, datetime]:
     return first, last
 
 
+def one_range(spark: SparkSession, start: Bound, end: Bound) -> DataFrame:
+    """A single row with the checked bounds as `range_start` and `range_end`."""
+    first, last = map(times.literal, parse_range(start, end))
+    return spark.sql(f"SELECT {first} AS range_start, {last} AS range_end")
+
+
 def extract_name(start: datetime, end: datetime, downloaded_at: datetime) -> str:
     """START-END.DOWNLOAD.ndjson.gz"""
     return f"{times.stamp(start)}-{times.stamp(end)}.{times.stamp(downloaded_at)}{EXTRACT_SUFFIX}"
@@ -72,6 +78,13 @@ def resolve_requests(requests: DataFrame, mark: datetime | None) -> DataFrame:
     default_start = times.dashed_text(times.literal(mark)) if mark else "NULL"
     requested = times.dashed_text("requested_at")
     form = rf"r'\A{BOUND_FORM}\z'"
+    status = f"""CASE
+        WHEN (start_text != '' AND end_text != '') IS NOT TRUE THEN 'missing'
+        WHEN NOT (start_text RLIKE {form} AND end_text RLIKE {form}) THEN 'bad_format'
+        WHEN (year(range_start) > 0 AND year(range_end) > 0) IS NOT TRUE THEN 'bad_date'
+        WHEN range_start > range_end THEN 'reversed'
+        ELSE 'ok' END"""
+    months = times.months_touched("range_start", "range_end")
     name = (
         f"concat({times.compact_text('start_text')}, '-', {times.compact_text('end_text')}, '.', "
         f"{times.compact_text(requested)}, '{EXTRACT_SUFFIX}')"
@@ -87,36 +100,25 @@ def resolve_requests(requests: DataFrame, mark: datetime | None) -> DataFrame:
             "try_cast(start_text AS timestamp_ntz) AS range_start",
             "try_cast(end_text AS timestamp_ntz) AS range_end",
         )
+        .selectExpr("*", f"{status} AS status")
         .selectExpr(
             "*",
-            f"""CASE WHEN (start_text != '' AND end_text != '') IS NOT TRUE THEN 'missing'
-                     WHEN NOT (start_text RLIKE {form} AND end_text RLIKE {form}) THEN 'bad_format'
-                     WHEN (year(range_start) > 0 AND year(range_end) > 0) IS NOT TRUE THEN 'bad_date'
-                     WHEN range_start > range_end THEN 'reversed'
-                     ELSE 'ok' END AS status""",
-        )
-        .selectExpr(
-            "*",
-            f"IF(status = 'ok', {times.months_touched('range_start', 'range_end')}, NULL) AS months",
+            f"IF(status = 'ok', {months}, NULL) AS months",
             f"IF(status = 'ok', {name}, NULL) AS extract_name",
         )
     )
 
 
-def valid_requests(requests: DataFrame, mark: datetime | None) -> DataFrame:
-    """The requests that can be served, as `resolve_requests` describes them."""
-    return resolve_requests(requests, mark).where("status = 'ok'")
-
-
 def month_windows(ranges: DataFrame) -> DataFrame:
     """Split each row's range, `range_start` through `range_end`, at the calendar months' borders.
 
     Adds `window_no` from 1, `month_start`, and the inclusive `window_start` and `window_end`.
     """
     months = times.months_touched("range_start", "range_end")
+    first_month = times.month_of("range_start")
     return (
         ranges.selectExpr("*", f"explode(sequence(1, {months})) AS window_no")
-        .selectExpr("*", f"add_months({times.month_of('range_start')}, window_no - 1) AS month_start")
+        .selectExpr("*", f"add_months({first_month}, window_no - 1) AS month_start")
         .selectExpr(
             "*",
             f"greatest(range_start, {times.first_second('month_start')}) AS window_start",
@@ -148,3 +150,14 @@ def service_requests(windows: DataFrame) -> DataFrame:
     return spelled.selectExpr(
         "*", f"to_json(named_struct({body}), map('ignoreNullFields', 'false')) AS request_body"
     )
+
+
+def live_requests(windows: DataFrame, state: str | None) -> DataFrame:
+    """Add the JSON `request_body` that asks the live service for each window of one state."""
+    body = F.struct(
+        F.lit(ORG_ID).alias("orgID"),
+        F.expr(times.slashed_text("window_start")).alias("startDateTime"),
+        F.expr(times.slashed_text("window_end")).alias("endDateTime"),
+        F.lit(state or "").alias("state"),
+    )
+    return windows.withColumn("request_body", F.to_json(body))

@@ -1,5 +1,7 @@
 """Validate road segments and give them the boxes by which events find them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,45 @@ def prepare_segments(segments: DataFrame) -> DataFrame:
     return with_reach_box(usable_segments(segments))
 
 
+def straight_pieces(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every piece, `tail` to `head`, of its `polylines`; gaps are no pieces.
+
+    `line_no` and `piece_no` give the driving order.
+    """
+    return (
+        rows.selectExpr("*", "posexplode(polylines) AS (line_no, line)")
+        .selectExpr("*", "posexplode(line) AS (piece_no, head)")
+        .where("piece_no > 0")
+        .selectExpr("* EXCEPT (polylines, line)", "get(line, piece_no - 1) AS tail")
+    )
+
+
+def with_piece_distance(pieces: DataFrame, east: str | int = 1, north: str | int = 1) -> DataFrame:
+    """Add the planar `distance` from `point_geom` to each straight piece.
+
+    `share` tells where the piece comes nearest: 0 at its tail, 1 at its head. `east` and `north`
+    are the lengths of a degree of longitude and latitude in the unit wanted.
+    """
+    projection = "try_divide(px * dx + py * dy, dx * dx + dy * dy)"
+    return (
+        pieces.selectExpr(
+            "*",
+            f"(head.lon - tail.lon) * {east} AS dx",
+            f"(head.lat - tail.lat) * {north} AS dy",
+            f"(point_geom.lon - tail.lon) * {east} AS px",
+            f"(point_geom.lat - tail.lat) * {north} AS py",
+        )
+        .selectExpr("*", f"least(1D, greatest(0D, {projection})) AS share")
+        .selectExpr("*", "px - share * dx AS off_x", "py - share * dy AS off_y")
+        .selectExpr(*pieces.columns, "share", "sqrt(off_x * off_x + off_y * off_y) AS distance")
+    )
+
+
+def first_row_per(segments: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of the rows that agree in `key`, the one imported first."""
+    return latest_per_key(segments, key, ["~segment_id"])
+
+
 def first_row_per_code(segments: DataFrame) -> DataFrame:
-    """Of the rows that share a `tmc`, the one imported first."""
-    return latest_per_key(segments, ["tmc"], ["~segment_id"])
+    """The row that stands for each `tmc`."""
+    return first_row_per(segments, ["tmc"])

@@ -19,9 +19,9 @@ def covering_spans(
     microseconds. Returns `key`, `instant`, `spans` and `preferred`, the least value of the
     expression `preference` among the covering spans, for each distinct covered instant.
 
-    A key's instants are numbered in time order, so that a span covers a range of numbers. That range
-    is cut into a few aligned runs of 1, 2, 4, ... numbers, as in a segment tree. Spans are summed
-    per run, and an instant looks up the one run of each length that holds it. The work stays
+    A key's instants are numbered in time order, so that a span covers a range of numbers. That
+    range is cut into a few aligned runs of 1, 2, 4, ... numbers, as in a segment tree. Spans are
+    summed per run, and an instant looks up the one run of each length that holds it. The work stays
     n log n even if every span covers every instant.
     """
     numbered = checkpointed(_number_instants(instants, spans, key))
@@ -36,7 +36,9 @@ def covering_spans(
     )
     runs = (
         ranges.selectExpr("*", "explode(sequence(0, length(bin(high - low)) - 1)) AS level")
-        .selectExpr("*", "-shiftright(-low, level) AS first_run", "shiftright(high, level) AS end_run")
+        .selectExpr(
+            "*", "-shiftright(-low, level) AS first_run", "shiftright(high, level) AS end_run"
+        )
         .where("first_run < end_run")
         .selectExpr(
             *key,
@@ -63,7 +65,9 @@ def covering_spans(
 
 def _number_instants(instants: DataFrame, spans: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each instant and span border, how many of its key's distinct instants are `earlier`."""
-    borders = spans.selectExpr(*key, "explode(array(span_start, span_end)) AS instant", "0 AS asked")
+    borders = spans.selectExpr(
+        *key, "explode(array(span_start, span_end)) AS instant", "0 AS asked"
+    )
     marks = (
         instants.selectExpr(*key, "instant", "1 AS asked")
         .unionByName(borders)

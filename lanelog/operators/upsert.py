@@ -1,8 +1,8 @@
 """Work out the rows that a load has to write to the event table.
 
 Each function returns only new and changed rows, so the cost of writing follows the size of the
-load and not that of the table. An incoming row replaces the stored one whole, nulls included, except
-for `tmc`, which the feed does not know.
+load and not that of the table. An incoming row replaces the stored one whole, nulls included,
+except for `tmc`, which the feed does not know.
 """
 
 from datetime import datetime
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lanelog.functions.events import is_pending
 from lanelog.functions.geo import is_point
+from lanelog.operators.joins import touched_by
 from lanelog.operators.matching import RoadMatcher
 
 MOVE_TOLERANCE_DEGREES = 1e-9
@@ -23,53 +24,89 @@ _MOVED = f"""
        {is_point("old_point")} != {is_point("point_geom")})"""
 
 
-def touched_by(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows of the batch's events. For a small batch the table is scanned, not shuffled."""
-    return stored.join(batch.select("event_id"), "event_id", "left_semi")
-
-
 def keeping_segments(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's rows, each with the `tmc` that its event has in the table, if any."""
     assigned = stored.where("tmc IS NOT NULL").select("event_id", "tmc")
     return batch.drop("tmc").join(touched_by(assigned, batch), "event_id", "left")
 
 
+def newer_than_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's rows whose event the table lacks or has in an older version.
+
+    Adds `is_stored` and the table's `stored_update` and `stored_close`.
+    """
+    known = stored.selectExpr(
+        "event_id", "open_time AS stored_update", "close_time AS stored_close", "true AS is_stored"
+    )
+    return batch.join(known, "event_id", "left").where(
+        "is_stored IS NULL OR coalesce(open_time > stored_update, open_time IS NOT NULL)"
+    )
+
+
+def with_assignments(events: DataFrame, roads: RoadMatcher, pending: str) -> DataFrame:
+    """Give the `pending` events their nearest segment; `is_matched` tells which got one."""
+    return (
+        roads.with_nearest(events, pending)
+        .withColumn("is_matched", F.expr("nearest_tmc IS NOT NULL"))
+        .withColumn("tmc", F.expr("coalesce(tmc, nearest_tmc)"))
+        .drop("nearest_tmc", "distance")
+    )
+
+
 def newly_assigned(
     events: DataFrame, roads: RoadMatcher, closed_since: datetime | None = None
 ) -> DataFrame:
     """The pending events for which there is a road segment, whole, with that segment."""
     pending = events.where(is_pending(closed_since))
-    return pending.drop("tmc").join(roads.nearest(pending).drop("distance"), "event_id")
+    return with_assignments(pending, roads, "true").where("is_matched")
 
 
-def successive_loads(stored: DataFrame, batches: DataFrame, roads: RoadMatcher | None) -> DataFrame:
-    """The rows that each of several loads would write if they ran in turn, computed together.
+def load_changes(stored: DataFrame, batch: DataFrame, roads: RoadMatcher | None) -> DataFrame:
+    """The rows that a load of `batch` writes; `is_loaded` and `is_matched` tell why.
 
-    `batches` has one event row per `event_id` and `step`, the load's number from 0. With `roads`,
-    every load ends by assigning segments. An event keeps the first segment it gets, so what counts
-    is the earliest of its states that has a match; the stored state is one of them unless the first
-    load replaces it. `is_loaded` and `is_matched` tell why a row is written.
+    With `roads`, the load ends by assigning segments to all pending events, old or new.
     """
-    loaded = keeping_segments(stored, batches).selectExpr("*", "true AS is_loaded")
+    loaded = keeping_segments(stored, batch).selectExpr("*", "true AS is_loaded")
     if roads is None:
         return loaded.selectExpr("*", "false AS is_matched")
-    replaced_first = batches.where("step = 0").select("event_id")
-    waiting = stored.where(is_pending()).join(replaced_first, "event_id", "left_anti")
-    states = loaded.unionByName(waiting.selectExpr("*", "0 AS step", "false AS is_loaded"))
+    states = loaded.unionByName(_still_waiting(stored, batch))
+    return with_assignments(states, roads, is_pending()).where("is_loaded OR is_matched")
+
+
+def successive_changes(
+    stored: DataFrame, batches: DataFrame, roads: RoadMatcher | None
+) -> DataFrame:
+    """The rows that each of several loads would write if they ran in turn, computed together.
+
+    `batches` has one event row per `event_id` and `step`, the load's number from 0. An event keeps
+    the first segment it gets, so what counts is the earliest of its states that has a match. The
+    stored state is one of them unless the first load replaces it.
+    """
+    loaded = keeping_segments(stored, batches)
+    if roads is None:
+        return loaded
+    waiting = _still_waiting(stored, batches.where("step = 0")).selectExpr("*", "0 AS step")
+    states = loaded.selectExpr("*", "true AS is_loaded").unionByName(waiting)
     first_matches = (
-        roads.nearest(states.where(is_pending()), ["event_id", "step"])
+        roads.with_nearest(states.where(is_pending()).select("event_id", "step", "point_geom"))
+        .where("nearest_tmc IS NOT NULL")
         .groupBy("event_id")
-        .agg(F.expr("min(step) AS matched_step"), F.expr("min_by(tmc, step) AS matched_tmc"))
+        .agg(F.expr("min(struct(step, nearest_tmc AS tmc)) AS first_match"))
     )
     return (
         states.join(first_matches, "event_id", "left")
-        .selectExpr("*", "(step >= matched_step) IS TRUE AS is_matched")
-        .where("is_loaded OR is_matched")
-        .withColumn("tmc", F.expr("IF(is_matched, matched_tmc, tmc)"))
-        .drop("matched_step", "matched_tmc")
+        .where("is_loaded OR step = first_match.step")
+        .withColumn("tmc", F.expr("IF(step >= first_match.step, first_match.tmc, tmc)"))
+        .select(*loaded.columns)
     )
 
 
+def _still_waiting(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The pending stored events that the batch does not replace."""
+    pending = stored.where(is_pending()).selectExpr("*", "false AS is_loaded")
+    return pending.join(batch.select("event_id"), "event_id", "left_anti")
+
+
 def moved_events(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of `after` whose event gained, lost or changed its point, with its `old_tmc`."""
     old = before.selectExpr("event_id", "point_geom AS old_point", "tmc AS old_tmc")
@@ -85,9 +122,4 @@ def rematching_moved(stored: DataFrame, batch: DataFrame, roads: RoadMatcher) ->
         .selectExpr("*", f"is_stored AND {_MOVED} AS moved")
         .withColumn("tmc", F.expr("IF(moved, NULL, tmc)"))
     )
-    matches = roads.nearest(compared.where(f"moved AND {is_pending()}"))
-    return (
-        compared.join(matches.selectExpr("event_id", "tmc AS matched_tmc"), "event_id", "left")
-        .withColumn("tmc", F.expr("coalesce(tmc, matched_tmc)"))
-        .select(*batch.columns)
-    )
+    return with_assignments(compared, roads, f"moved AND {is_pending()}").select(*stored.columns)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from lanelog.functions.times import stamp
 from lanelog.operators.compare import table_differences
 from lanelog.operators.normalize import flatten_point
+from lanelog.plans.backups.audit import audit_backups
 from lanelog.plans.backups.restore import back_up, restore_latest
-from lanelog.sources.backups import DUMP_SUFFIX, BackupFolder
+from lanelog.sources.backups import DUMP_SUFFIX, PREFIX, BackupFolder
 from lanelog.sources.dataset import Dataset
+from lanelog.sources.dumps import read_event_dump, write_event_dump
 from lanelog.sources.scratch import work_path
 from lanelog.sources.table import event_table
 
@@ -38,3 +40,16 @@ def backup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     backups = BackupFolder(spark, data_dir, DUMP_SUFFIX)
     stored = Dataset(spark, data_dir)["stored_events"]
     return table_differences(backups.read(backups.latest()), stored)
+
+
+def backup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file of the backup folder: whether it can be relied on, and how much it would lose."""
+    backups = BackupFolder(spark, data_dir, DUMP_SUFFIX)
+    return audit_backups(backups, Dataset(spark, data_dir)["stored_events"])
+
+
+def database_dump_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table written as a compressed SQL dump for PostGIS and read back from it."""
+    events, name = Dataset(spark, data_dir)["stored_events"], PREFIX + stamp(BACKUP_TIME)
+    path = write_event_dump(events, work_path(spark, "dumps"), name + DUMP_SUFFIX)
+    return flatten_point(read_event_dump(spark, path))

@@ -1,18 +1,15 @@
 """Fetch month windows from the event service in parallel and land each answer once."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from lanelog.plans.extracts.publish import with_answer_elements
-from lanelog.sources.service import Retries, Transport, ask
+from lanelog.errors import BrokenAnswerError
+from lanelog.operators.joins import touched_by
+from lanelog.operators.requests import Bound, month_windows, one_range, service_requests
+from lanelog.plans.extracts.publish import Extract, extract_answers, with_answer_elements
+from lanelog.sources.service import OUTCOME, Service
 from lanelog.sources.table import Table
 
-ANSWER = (
-    "request_body string, window_start timestamp_ntz, window_end timestamp_ntz, attempts int, "
-    "body string, error string"
-)
+ANSWER = f"request_body string, window_start timestamp_ntz, window_end timestamp_ntz, {OUTCOME}"
 
 
 def answer_table(spark: SparkSession, path: str) -> Table:
@@ -20,36 +17,36 @@ def answer_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, ANSWER, ["request_body"])
 
 
-def fetch_windows(
-    windows: DataFrame,
-    answers: Table,
-    transport: Transport,
-    connections: int = 8,
-    retries: Retries = Retries(),
-) -> None:
+def fetch_windows(windows: DataFrame, answers: Table, service: Service) -> None:
     """Land the answer to each row of `service_requests`.
 
     Windows that ask for the same thing share one request, and what has landed is never asked for
-    again, so running the job again fetches only what failed. At most `connections` requests are
-    under way at a time. A task that is lost repeats its requests but still lands each answer once.
+    again, so running the job again fetches only what failed. A task that is lost repeats its
+    requests but still lands each answer once.
     """
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, request_body in enumerate(batch["request_body"].to_pylist()):
-                outcome, row = ask(transport, request_body, retries), batch.slice(index, 1)
-                row = row.append_column("attempts", pa.array([outcome["attempts"]], pa.int32()))
-                for name in ("body", "error"):
-                    row = row.append_column(name, pa.array([outcome[name]], pa.string()))
-                yield row
-
     landed = answers.read().where("error IS NULL").select("request_body")
     missing = (
         windows.select("request_body", "window_start", "window_end")
         .distinct()
         .join(landed, "request_body", "left_anti")
     )
-    answers.upsert(missing.repartition(connections).mapInArrow(fetch, ANSWER))
+    answers.upsert(service.with_answers(missing))
+
+
+def download_extract(
+    service: Service, answers: Table, output_folder: str, start: Bound, end: Bound
+) -> Extract:
+    """Fetch every month of a range and publish the records as one extract.
+
+    If a month fails, nothing is published, but the others stay in `answers` for the next try.
+    """
+    windows = service_requests(month_windows(one_range(answers.spark, start, end)))
+    fetch_windows(windows, answers, service)
+    own = touched_by(answers.read(), windows, ["request_body"])
+    failure = own.where("error IS NOT NULL").select("window_start", "error").first()
+    if failure is not None:
+        raise BrokenAnswerError(f"no answer from {failure.window_start} on: {failure.error}")
+    return extract_answers(own, output_folder, start, end)
 
 
 def fetch_outcomes(windows: DataFrame, answers: DataFrame) -> DataFrame:

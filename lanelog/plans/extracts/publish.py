@@ -7,17 +7,19 @@ every month is complete. Records are neither validated nor de-duplicated, and no
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanelog.errors import BrokenAnswerError
 from lanelog.functions import times
-from lanelog.functions.json_text import array_elements, is_json
+from lanelog.functions.json_text import array_elements, is_json, parsed_once
 from lanelog.operators.marks import resume_point
-from lanelog.operators.requests import Bound, extract_name, month_windows, parse_range
+from lanelog.operators.normalize import starting_between
+from lanelog.operators.requests import Bound, extract_name, month_windows, one_range, parse_range
 from lanelog.schemas import FIELDS
 from lanelog.sources.extracts import read_lines, write_lines
 from lanelog.sources.folders import Folder
+from lanelog.sources.scratch import observed
 
 
 @dataclass(frozen=True)
@@ -32,8 +34,8 @@ class Extract:
 
 def with_answer_elements(responses: DataFrame) -> DataFrame:
     """Add the `elements` of each answer's data array, if it has one, and whether it `is_broken`."""
-    # The generator keeps later filters from being pushed below it, where they would parse again.
-    parsed = responses.selectExpr("*", f"explode(array({array_elements('body', 'data')})) AS elements")
+    elements = parsed_once(array_elements("body", "data"))
+    parsed = responses.selectExpr("*", f"{elements} AS elements")
     return parsed.selectExpr("*", f"elements IS NULL AND NOT {is_json('body')} AS is_broken")
 
 
@@ -50,17 +52,16 @@ def extract_answers(
     """
     first, last = parse_range(start, end)
     folder = Folder(responses.sparkSession, output_folder)
-    name, seen = extract_name(first, last, downloaded_at or datetime.now()), Observation()
-    in_range = responses.where(f"window_start BETWEEN {times.literal(first)} AND {times.literal(last)}")
-    lines = (
-        with_answer_elements(in_range)
-        .drop("body")
-        .observe(seen, F.expr("count_if(is_broken) AS broken"))
-        .selectExpr(f"{times.month_text('window_start')} AS month", "explode(elements) AS line")
+    name = extract_name(first, last, downloaded_at or datetime.now())
+    in_range = f"window_start BETWEEN {times.literal(first)} AND {times.literal(last)}"
+    answers, totals = observed(
+        with_answer_elements(responses.where(in_range)).drop("body"),
+        "count_if(is_broken) AS broken",
     )
+    month = times.month_text("window_start")
     with folder.publishing(name) as draft:
-        write_lines(lines, draft)
-        if broken := seen.get["broken"]:
+        write_lines(answers.selectExpr(f"{month} AS month", "explode(elements) AS line"), draft)
+        if broken := totals()["broken"]:
             raise BrokenAnswerError(f"{broken} answers are not valid JSON; {name} is not published")
     return Extract(name, folder / name, first, last)
 
@@ -81,9 +82,9 @@ def extract_feed(
     folder, name = Folder(records.sparkSession, output_folder), extract_name(first, last, now)
     members = ", ".join(f"'{field.json_key}', {field.feed}" for field in FIELDS)
     lines = (
-        records.where(times.text_may_lie_between("start_date_time", first, last))
+        starting_between(records, first, last)
         .selectExpr("*", f"{times.time_or_null('start_date_time')} AS start_time")
-        .where(f"start_time BETWEEN {times.literal(first)} AND {times.literal(last)}")
+        .where("start_time IS NOT NULL")
         .selectExpr(
             f"{times.month_text('start_time')} AS month",
             f"to_json(named_struct({members}), map('ignoreNullFields', 'false')) AS line",
@@ -96,9 +97,6 @@ def extract_feed(
 
 def lines_per_window(spark: SparkSession, extract: Extract) -> DataFrame:
     """The lines and distinct ids that a published extract holds in each of its month windows."""
-    covered = spark.range(1, numPartitions=1).selectExpr(
-        f"{times.literal(extract.start)} AS range_start", f"{times.literal(extract.end)} AS range_end"
-    )
     counts = (
         read_lines(spark, extract.path)
         .groupBy("month", F.expr("nullif(from_json(line, 'id string').id, '') AS id"))
@@ -107,7 +105,7 @@ def lines_per_window(spark: SparkSession, extract: Extract) -> DataFrame:
         .agg(F.expr("sum(lines) AS lines"), F.expr("count(id) AS distinct_ids"))
     )
     return (
-        month_windows(covered)
+        month_windows(one_range(spark, extract.start, extract.end))
         .join(counts, F.expr(f"month = {times.month_text('month_start')}"), "left")
         .select("window_start", "window_end", "lines", "distinct_ids")
         .fillna(0)

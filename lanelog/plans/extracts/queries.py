@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from lanelog.errors import BrokenAnswerError, InvalidRangeError
 from lanelog.functions.json_text import parse_record
 from lanelog.operators.marks import high_water_mark
-from lanelog.operators.requests import (
-    FILTERS,
-    month_windows,
-    resolve_requests,
-    service_requests,
-    valid_requests,
-)
+from lanelog.operators.requests import FILTERS, month_windows, resolve_requests, service_requests
 from lanelog.plans.extracts import archive, publish, serve
 from lanelog.sources.dataset import Dataset, no_rows
 from lanelog.sources.extracts import read_lines
@@ -24,9 +18,8 @@ DOWNLOAD_TIME = datetime(2019, 4, 1, 6, 30)
 HISTORY_RANGE = "2017-08-01 00:00:00", "2019-02-28 23:59:59"
 
 
-def servable_requests(data: Dataset) -> DataFrame:
-    """The folder's valid requests, open starts resolved to the event table's mark."""
-    return valid_requests(data["extract_requests"], high_water_mark(data["stored_events"]))
+def _valid_requests(data: Dataset) -> DataFrame:
+    return serve.servable_requests(data["extract_requests"], data["stored_events"])
 
 
 def historical_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +39,7 @@ def historical_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month windows of the extract from the event table's mark on; none without such a range."""
+    """The month windows of the extract from the event table's mark on; none without a mark."""
     data, folder = Dataset(spark, data_dir), work_path(spark, "extracts")
     try:
         extract = publish.extract_feed(
@@ -72,7 +65,9 @@ def extract_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extract request with its resolved bounds, its status and the name of its output."""
     data = Dataset(spark, data_dir)
     resolved = resolve_requests(data["extract_requests"], high_water_mark(data["stored_events"]))
-    return resolved.select("request_id", "start_text", "end_text", "status", "months", "extract_name")
+    return resolved.select(
+        "request_id", "start_text", "end_text", "status", "months", "extract_name"
+    )
 
 
 def extract_month_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +82,7 @@ def extract_month_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_category_ids",
         "is_event_by_weekday",
     ]
-    windows = service_requests(month_windows(servable_requests(Dataset(spark, data_dir))))
+    windows = service_requests(month_windows(_valid_requests(Dataset(spark, data_dir))))
     table = windows.select(*columns, "window_start", "window_end", "request_body")
     path = work_path(spark, "service-requests")
     table.write.parquet(path)
@@ -97,10 +92,10 @@ def extract_month_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_publish_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether all months of each valid request arrived intact."""
     data = Dataset(spark, data_dir)
-    return serve.publishable_requests(servable_requests(data), data["archive_responses"])
+    return serve.publishable_requests(_valid_requests(data), data["archive_responses"])
 
 
 def filtered_event_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each valid request, taken as a search, finds in the feed."""
     data = Dataset(spark, data_dir)
-    return serve.search_results(servable_requests(data), data["feed_records"])
+    return serve.search_results(_valid_requests(data), data["feed_records"])

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanelog.functions.times import month_of
+from lanelog.operators.joins import attach
+from lanelog.operators.marks import high_water_mark
 from lanelog.operators.normalize import typed_records
-from lanelog.operators.requests import month_windows
+from lanelog.operators.requests import month_windows, resolve_requests
 from lanelog.operators.search import FILTERED_COLUMNS, matching_records
 from lanelog.plans.extracts.publish import with_answer_elements
 
 
+def servable_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """The valid requests, open starts resolved to the event table's mark."""
+    return resolve_requests(requests, high_water_mark(events)).where("status = 'ok'")
+
+
 def publishable_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """For each valid request, whether every month of it has answers and all of them are intact.
 
@@ -25,8 +32,7 @@ def publishable_requests(requests: DataFrame, responses: DataFrame) -> DataFrame
         )
     )
     return (
-        month_windows(requests)
-        .join(monthly, "month_start", "left")
+        attach(month_windows(requests), monthly, ["month_start"], "left")
         .groupBy("request_id", "months")
         .agg(
             F.expr("int(count_if(responses IS NULL)) AS absent_months"),

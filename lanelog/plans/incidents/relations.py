@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lanelog.functions.events import HAS_POINT, IS_ACCIDENT, IS_CONSTRUCTION
 from lanelog.functions.times import SECOND, to_micros
 from lanelog.operators.graph import follow_links, with_components
+from lanelog.operators.joins import attach
 from lanelog.operators.proximity import latest_nearby_span, with_proximity_groups
 from lanelog.operators.spans import covering_spans
 from lanelog.sources.scratch import checkpointed
@@ -32,7 +33,7 @@ def duplicate_reports(events: DataFrame, radius_m: float = 100, gap_s: int = 600
         F.expr("count(1) AS group_size"),
         F.expr("min_by(event_id, struct(instant, event_id)) AS first_id"),
     )
-    return grouped.join(groups.where("group_size > 1"), "component").selectExpr(
+    return attach(grouped, groups.where("group_size > 1"), ["component"]).selectExpr(
         "event_id", "group_id", "group_size", "event_id = first_id AS is_first"
     )
 
@@ -51,13 +52,14 @@ def accident_chains(events: DataFrame, radius_m: float = 500) -> DataFrame:
         f"{_END} AS span_end",
         "point_geom AS span_point",
     )
+    primaries = latest_nearby_span(followers, causes, radius_m)
     links = checkpointed(
-        followers.join(latest_nearby_span(followers, causes, radius_m), ["instant", "point"])
-        .selectExpr("event_id AS node", "span_id AS parent", "1 AS length")
-    )
-    return links.drop("length").join(follow_links(links), "node").toDF(
-        "event_id", "primary_id", "root_id", "depth"
+        attach(followers, primaries, ["instant", "point"]).selectExpr(
+            "event_id AS node", "span_id AS parent", "1 AS length"
+        )
     )
+    chains = links.drop("length").join(follow_links(links), "node")
+    return chains.toDF("event_id", "primary_id", "root_id", "depth")
 
 
 def work_zone_accidents(events: DataFrame) -> DataFrame:
@@ -67,8 +69,9 @@ def work_zone_accidents(events: DataFrame) -> DataFrame:
     zones = assigned.where(f"{IS_CONSTRUCTION} AND close_time > creation").selectExpr(
         "event_id AS zone_id", "tmc", f"{_START} AS span_start", f"{_END} AS span_end"
     )
-    covered = covering_spans(accidents, zones, ["tmc"], "struct(-span_start AS minus_start, zone_id)")
-    return accidents.join(covered, ["tmc", "instant"]).selectExpr(
+    latest_first = "struct(-span_start AS minus_start, zone_id)"
+    covered = covering_spans(accidents, zones, ["tmc"], latest_first)
+    return attach(accidents, covered, ["tmc", "instant"]).selectExpr(
         "event_id",
         "tmc",
         "spans AS zones",

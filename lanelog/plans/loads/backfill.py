@@ -15,20 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanelog.errors import BackfillError, FaultyRecordsError, InvalidRangeError
-from lanelog.functions.times import month_of
-from lanelog.operators.latest import NEWEST_VERSION, latest_per_key
 from lanelog.operators.matching import RoadMatcher
-from lanelog.operators.normalize import (
-    HOME_STATE,
-    LOAD_TIME,
-    as_events,
-    in_state,
-    starting_between,
-    typed_records,
-)
-from lanelog.operators.upsert import successive_loads, touched_by
-from lanelog.plans.loads.feed import screen
-from lanelog.sources.scratch import staged
+from lanelog.operators.normalize import HOME_STATE, in_state, starting_between, with_load_month
+from lanelog.operators.upsert import successive_changes
+from lanelog.plans.loads.feed import staged_batch
 from lanelog.sources.table import Note, Table
 
 LEDGER = (
@@ -37,6 +27,9 @@ LEDGER = (
     "table_rows bigint, error string"
 )
 
+# The step in which the events that are already stored count as inserted.
+_BEFORE = -1
+
 
 def months_between(first: date, last: date) -> list[date]:
     """The first days of the months from that of `first` through that of `last`."""
@@ -58,7 +51,7 @@ def _bounds(month: date) -> tuple[datetime, datetime]:
 
 @dataclass(frozen=True)
 class Backfill:
-    """A named backfill of `table`. Runs under the same name share a ledger and resume each other."""
+    """A backfill of `table`. Runs under the same `name` share a ledger and resume each other."""
 
     name: str
     records: DataFrame
@@ -116,22 +109,18 @@ class Backfill:
 
     def _prepare(self, months: Sequence[date]) -> tuple[str, list[Note]]:
         """Write what each month changes, still unpublished, and count it."""
+        first, last = _bounds(months[0])[0], _bounds(months[-1])[1]
         listed = ", ".join(f"DATE '{month}'" for month in months)
-        records = starting_between(
-            in_state(self.records, self.state), _bounds(months[0])[0], _bounds(months[-1])[1]
-        ).where(f"{month_of(LOAD_TIME)} IN ({listed})")
-        screen(records, self.table, self.strict)
-
-        versions = typed_records(records).selectExpr(
-            "*", f"int(array_position(array({listed}), {month_of('creation')})) - 1 AS step"
-        )
-        winners = latest_per_key(
-            versions, ["event_id", "step"], NEWEST_VERSION, ["count(1) AS records"]
+        records = (
+            with_load_month(starting_between(in_state(self.records, self.state), first, last))
+            .where(f"load_month IN ({listed})")
+            .selectExpr("*", f"int(array_position(array({listed}), load_month)) - 1 AS step")
         )
         stored = self.table.read()
-        with staged(as_events(winners, self.categories)) as batches:
-            changes = successive_loads(stored, batches.select(*stored.columns, "step"), self.roads)
-            return self.table.write_steps(changes), _count_steps(stored, batches, len(months))
+        with staged_batch(records, self.table, self.categories, self.strict, ["step"]) as batch:
+            batches = batch.events.select(*stored.columns, "step")
+            written = self.table.write_steps(successive_changes(stored, batches, self.roads))
+            return written, _count_steps(stored, batch.events, len(months))
 
     def _entry(self, month: date, run_no: int, outcome: str, **details: object) -> Note:
         start, end = _bounds(month)
@@ -149,20 +138,21 @@ class Backfill:
 def _count_steps(stored: DataFrame, batches: DataFrame, steps: int) -> list[Note]:
     """Per step: records taken, events inserted and replaced, and the table's size afterwards."""
     insertions = (
-        batches.groupBy("event_id")
+        stored.selectExpr("event_id", f"{_BEFORE} AS step")
+        .union(batches.select("event_id", "step"))
+        .groupBy("event_id")
         .agg(F.expr("min(step) AS step"))
-        .join(touched_by(stored.select("event_id"), batches), "event_id", "left_anti")
-        .selectExpr("step", "0 AS records", "0 AS events", "1 AS inserted")
+        .selectExpr("step", "0 AS copies", "0 AS events", "1 AS inserted")
     )
     totals = (
-        batches.selectExpr("step", "records", "1 AS events", "0 AS inserted")
+        batches.selectExpr("step", "copies", "1 AS events", "0 AS inserted")
         .unionByName(insertions)
         .groupBy("step")
-        .sum("records", "events", "inserted")
+        .sum("copies", "events", "inserted")
     )
     by_step = {step: sums for step, *sums in totals.collect()}
-    counts, table_rows = [], stored.count()
-    for step in range(steps):
+    counts, table_rows = [], 0
+    for step in range(_BEFORE, steps):
         records, events, inserted = by_step.get(step, (0, 0, 0))
         table_rows += inserted
         counts.append(
@@ -173,4 +163,4 @@ def _count_steps(stored: DataFrame, batches: DataFrame, steps: int) -> list[Note
                 "table_rows": table_rows,
             }
         )
-    return counts
+    return counts[1:]

@@ -4,11 +4,13 @@ A load raises if anything goes wrong, and the table then stays as it was. Record
 well-formed go to the table's quarantine; with `strict`, they or a missing event type fail the load.
 """
 
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lanelog.errors import FaultyRecordsError
 from lanelog.operators.marks import resume_point
@@ -17,17 +19,20 @@ from lanelog.operators.normalize import (
     HOME_STATE,
     as_events,
     in_state,
-    newest_versions,
+    sift_records,
     starting_between,
     typed_records,
+    with_faults,
 )
 from lanelog.operators.requests import Bound, parse_bound
-from lanelog.operators.upsert import rematching_moved, successive_loads
+from lanelog.operators.upsert import load_changes, newer_than_stored, rematching_moved
 from lanelog.schemas import EVENT_COLUMNS
-from lanelog.sources.quarantine import Screening, quarantine_path, quarantine_records
-from lanelog.sources.scratch import staged
+from lanelog.sources.quarantine import quarantine_path, quarantine_records, set_aside
+from lanelog.sources.scratch import observed, staged
 from lanelog.sources.table import Table
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -39,6 +44,15 @@ class LoadReport:
     assigned: int
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The event rows that some records boil down to, each with the `copies` it stands for."""
+
+    events: DataFrame
+    fetched: int
+    rejected: int
+
+
 def incremental_load(
     records: DataFrame,
     table: Table,
@@ -72,35 +86,80 @@ def load_records(
     With `roads`, the same commit gives a segment to every pending event, old or new. Events that an
     earlier load left without one are therefore healed by the next.
     """
-    screening = screen(records, table, strict)
-    stored, seen = table.read(version=0 if rebuild else None), Observation()
-    with staged(as_events(newest_versions(records), categories)) as batch:
-        changes = successive_loads(stored, batch.selectExpr("*", "0 AS step"), roads).observe(
-            seen, F.expr("count_if(is_loaded) AS stored"), F.expr("count_if(is_matched) AS assigned")
+    stored = table.read(version=0 if rebuild else None)
+    with staged_batch(records, table, categories, strict) as batch:
+        changes, totals = observed(
+            load_changes(stored, batch.events.select(*EVENT_COLUMNS), roads),
+            "count_if(is_loaded) AS stored",
+            "count_if(is_matched) AS assigned",
         )
-        (table.overwrite if rebuild else table.upsert)(changes)
-    return LoadReport(screening.records, screening.rejected, **seen.get)
+        if rebuild:
+            table.overwrite(changes)
+        else:
+            table.upsert(changes)
+    report = LoadReport(batch.fetched, batch.rejected, **totals())
+    _log.info("version %s of %s: %s", table.head.version, table.folder.path, report)
+    return report
 
 
 def load_and_rematch(
-    records: DataFrame, table: Table, categories: DataFrame, roads: RoadMatcher, strict: bool = False
+    records: DataFrame,
+    table: Table,
+    categories: DataFrame,
+    roads: RoadMatcher,
+    strict: bool = False,
 ) -> DataFrame:
     """Upsert each event's newest record, matching events that moved to their road segment anew.
 
     A plain load keeps an event's segment even when its position is corrected. Returns the rows
     written.
     """
-    screen(records, table, strict)
-    with staged(as_events(newest_versions(records), categories)) as batch:
-        return table.upsert(rematching_moved(table.read(), batch, roads)).rows
+    with staged_batch(records, table, categories, strict) as batch:
+        return table.upsert(rematching_moved(table.read(), batch.events, roads)).rows
 
 
-def screen(records: DataFrame, table: Table, strict: bool) -> Screening:
-    """Quarantine the faulty records of a load into `table`, before anything is changed."""
-    screening = quarantine_records(records, quarantine_path(table), strict)
-    if strict and screening.untyped:
-        raise FaultyRecordsError(f"{screening.untyped} records have no event type")
-    return screening
+def load_late_updates(
+    records: DataFrame, table: Table, categories: DataFrame, roads: RoadMatcher | None = None
+) -> DataFrame:
+    """Upsert only the events that the table lacks or has in an older version, whenever they start.
+
+    Incremental loads select by start time and so miss late news about old events. This closes the
+    gap without reloading whole months, and never puts an event back to an older state. Returns the
+    rows written.
+    """
+    stored = table.read()
+    with staged_batch(records, table, categories, strict=False) as batch:
+        late = newer_than_stored(batch.events, stored).select(*EVENT_COLUMNS)
+        with staged(late) as news:
+            return table.upsert(load_changes(stored, news, roads)).rows
+
+
+@contextmanager
+def staged_batch(
+    records: DataFrame, table: Table, categories: DataFrame, strict: bool, per: Sequence[str] = ()
+) -> Iterator[Batch]:
+    """Read the records once, quarantine the faulty ones and lend each event's newest version.
+
+    Versions compete only if they agree in the columns `per`.
+    """
+    sifted, totals = observed(
+        as_events(sift_records(records, per), categories),
+        "nvl(sum(copies), 0) AS fetched",
+        "nvl(sum(IF(rejected IS NULL, 0, copies)), 0) AS rejected",
+        "nvl(sum(untyped), 0) AS untyped",
+    )
+    with staged(sifted) as rows:
+        fetched, rejected, untyped = (totals()[name] for name in ("fetched", "rejected", "untyped"))
+        if rejected:
+            faulty = rows.where("rejected.record_no IS NOT NULL").select("rejected.*", "copies")
+            set_aside(with_faults(faulty), quarantine_path(table))
+        if strict and (rejected or untyped):
+            raise FaultyRecordsError(
+                f"{untyped} records have no event type and {rejected} are not well-formed; "
+                f"the latter are in {quarantine_path(table)}"
+            )
+        events = rows.where("rejected.record_no IS NULL").drop("rejected", "untyped")
+        yield Batch(events, fetched, rejected)
 
 
 def stage_records(records: DataFrame, categories: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lanelog.errors import FaultyRecordsError
 from lanelog.functions.records import faults, is_well_formed
 from lanelog.operators.categories import category_votes
+from lanelog.operators.joins import attach
 from lanelog.operators.latest import latest_per_key
 from lanelog.operators.normalize import as_events, with_point, with_types
 from lanelog.operators.upsert import keeping_segments
@@ -18,6 +19,7 @@ from lanelog.sources.extracts import parse_extract_lines, read_extracts
 from lanelog.sources.list_files import (
     LOAD_ORDER,
     accepted_records,
+    in_few_tasks,
     judge_list_files,
     read_list_files,
     refused_files,
@@ -44,13 +46,16 @@ def load_list_files(path: str, table: Table, strict: bool = False) -> FileLoadRe
     and keeps them from being matched to a road.
     """
     stored, quarantine = table.read(), quarantine_path(table, "files")
-    with staged(judge_list_files(read_list_files(table.spark, path)).drop("body")) as files:
+    bodies = in_few_tasks(read_list_files(table.spark, path))
+    with staged(judge_list_files(bodies).drop("body")) as files:
         refused = set_aside(refused_files(files), quarantine)
         if strict and refused:
             raise FaultyRecordsError(f"{refused} files are faulty; see {quarantine}")
-        history = category_votes(stored).selectExpr("event_type", "history_category AS event_category")
+        history = category_votes(stored).selectExpr(
+            "event_type", "history_category AS event_category"
+        )
         winners = latest_per_key(accepted_records(files), ["event_id"], LOAD_ORDER)
-        events = with_point(winners.join(history, "event_type", "left")).withColumn(
+        events = with_point(attach(winners, history, ["event_type"], "left")).withColumn(
             "point_geom", F.expr("IF(event_category IS NULL, NULL, point_geom)")
         )
         written = table.upsert(keeping_segments(stored, events))

@@ -17,16 +17,21 @@ from lanelog.operators.normalize import (
     flatten_point,
     in_state,
     newest_versions,
+    with_types,
 )
+from lanelog.operators.repair import repaired_records
 from lanelog.operators.upsert import moved_events
 from lanelog.plans.backups.restore import restore_latest
 from lanelog.plans.loads import feed, files
 from lanelog.plans.loads.backfill import Backfill, listed_months, months_between
+from lanelog.plans.loads.poll import land_saved_answers
 from lanelog.plans.loads.recategorize import recategorize
 from lanelog.plans.roads.assignment import assign_pending
+from lanelog.schemas import LANDED_COLUMNS, TYPED_COLUMNS
 from lanelog.sources.backups import DUMP_SUFFIX, BackupFolder
 from lanelog.sources.dataset import Dataset
 from lanelog.sources.extracts import write_extracts
+from lanelog.sources.landing import read_feed
 from lanelog.sources.list_files import write_list_files
 from lanelog.sources.quarantine import quarantine_records, read_quarantine
 from lanelog.sources.scratch import work_path
@@ -63,7 +68,8 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table built from nothing out of the whole feed."""
     data = Dataset(spark, data_dir)
     table = event_table(spark, work_path(spark, "events"))
-    feed.load_records(data["feed_records"], table, data["type_categories"], data.roads(), rebuild=True)
+    records, categories = data["feed_records"], data["type_categories"]
+    feed.load_records(records, table, categories, data.roads(), rebuild=True)
     return flatten_point(table.read())
 
 
@@ -80,16 +86,11 @@ def load_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     table = event_table(spark, table.folder.path)
     _catch_up(data, table, LOAD_END, roads=None)
     writers = table.changed_keys().selectExpr(
-        "event_id", f"IF(version <= {first_load}, 1, 2) AS load_no"
+        "event_id", f"IF(version <= {first_load}, 1, 2) AS written_by"
     )
     assign_pending(table, data.roads())
-    return (
-        table.read()
-        .join(writers, "event_id", "left")
-        .selectExpr(
-            "event_id", "creation", "open_time", "event_category", "tmc", "nvl(load_no, 0) AS written_by"
-        )
-    )
+    events = table.read().select("event_id", "creation", "open_time", "event_category", "tmc")
+    return events.join(writers, "event_id", "left").fillna({"written_by": 0})
 
 
 def restore_and_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +159,7 @@ def load_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_since_last_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After a load, the segments of just those events that closed since the previous last update."""
+    """After a load, the segments of just the events that closed since the previous last update."""
     data = Dataset(spark, data_dir)
     table = data.working_table()
     bound = high_water_mark(table.read(), "open_time")
@@ -173,7 +174,8 @@ def upsert_reset_on_move(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = data.working_table()
     before = table.read()
-    written = feed.load_and_rematch(data["feed_records"], table, data["type_categories"], data.roads())
+    records, categories = data["feed_records"], data["type_categories"]
+    written = feed.load_and_rematch(records, table, categories, data.roads())
     return moved_events(before, written).selectExpr(
         "event_id",
         "old_tmc",
@@ -183,6 +185,14 @@ def upsert_reset_on_move(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_update_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows written by loading just the news that the table lacks, however old the event."""
+    data = Dataset(spark, data_dir)
+    records, categories = in_state(data["feed_records"], HOME_STATE), data["type_categories"]
+    written = feed.load_late_updates(records, data.working_table(), categories, data.roads())
+    return flatten_point(written)
+
+
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: what upserting the whole feed would do to each event."""
     data = Dataset(spark, data_dir)
@@ -194,7 +204,9 @@ def recategorize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose category changes when the current map is applied to the whole table."""
     data = Dataset(spark, data_dir)
     changed = recategorize(data.working_table(), data["type_categories"])
-    return changed.selectExpr("event_id", "event_type", "old_category", "event_category AS new_category")
+    return changed.selectExpr(
+        "event_id", "event_type", "old_category", "event_category AS new_category"
+    )
 
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,14 +221,25 @@ def reject_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each faulty field of the feed, as read back from the quarantine."""
     path = work_path(spark, "quarantine")
     quarantine_records(Dataset(spark, data_dir)["feed_records"], path)
-    return (
-        read_quarantine(spark, path)
-        .selectExpr("record_no", "inline(faults)", "id")
-        .groupBy("record_no", "field", "reason", "value", "id")
-        .agg(F.expr("count(1) AS copies"))
+    return read_quarantine(spark, path).selectExpr("record_no", "inline(faults)", "id", "copies")
+
+
+def repair_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined records that safe repairs recover, typed, with the fields repaired."""
+    path = work_path(spark, "quarantine")
+    quarantine_records(Dataset(spark, data_dir)["feed_records"], path)
+    return with_types(repaired_records(read_quarantine(spark, path))).selectExpr(
+        "record_no", "array_join(faults.field, ',') AS repaired_fields", *TYPED_COLUMNS
     )
 
 
+def land_list_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed records that the saved list files give, as read back from a new landing folder."""
+    landing = work_path(spark, "landing")
+    land_saved_answers(Dataset(spark, data_dir)["list_files"], landing)
+    return read_feed(spark, landing).select(*LANDED_COLUMNS)
+
+
 def tsv_staging_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed written as a tab-separated bulk-load payload and read back."""
     data, path = Dataset(spark, data_dir), work_path(spark, "payload")

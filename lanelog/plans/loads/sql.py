@@ -184,3 +184,52 @@ SELECT coalesce(id, '') AS event_id, nullif(f.event_type, '') AS event_type,
     nullif(point_lat, '') AS latitude, nullif(point_lon, '') AS longitude,
     {parts.mapped("f.event_type")} AS event_category
 FROM feed_records f"""
+
+LATE_UPDATE_LOAD = f"""
+WITH {FEED}, {ROADS},
+batch AS (
+    SELECT new.* FROM {parts.winners("feed", "state = 'NY'")} new
+    LEFT JOIN stored_events old ON new.event_id = old.event_id
+    WHERE old.event_id IS NULL OR new.open_time > coalesce(old.open_time, '-infinity')),
+loaded AS {parts.upserted("stored_events", "batch")}
+SELECT {FLAT_EVENT} FROM {parts.assigned("loaded")}
+WHERE event_id IN (SELECT event_id FROM batch)
+    OR (tmc IS NOT NULL AND event_id IN (SELECT event_id FROM stored_events WHERE tmc IS NULL))"""
+
+LAND_LIST_ANSWERS = f"""
+SELECT row_number() OVER (ORDER BY file_id, position) AS record_no, saved_at AS fetched_at,
+    * EXCLUDE (file_id, saved_at, element, position)
+FROM {parts.json_records(parts.elements(parts.numbers_as_written("list_files"), "list"))}"""
+
+_TIMES = ("start_date_time", "last_update", "manual_close_date")
+_NUMBERS = ("primary_marker", "secondary_marker", "point_lat", "point_lon")
+
+
+def _is_faulty(name: str) -> str:
+    value = parts.time_value(name) if name in _TIMES else parts.number_value(name)
+    return f"({name} <> '' AND {value} IS NULL)"
+
+
+def _repair(name: str) -> str:
+    text, day = f"trim({name}, ' ')", "[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}"
+    bare = f"regexp_replace({text}, '^MM ?', '')"
+    time = f"""
+        WHEN {text} SIMILAR TO '{day}' THEN {text} || ' 00:00:00'
+        WHEN {text} SIMILAR TO '{day}[ T]..:..' THEN replace({text}, 'T', ' ') || ':00'
+        ELSE replace({text}, 'T', ' ')"""
+    number = f"""
+        WHEN {bare} SIMILAR TO '-?[0-9]+,[0-9]+' AND {bare} NOT LIKE '%,___'
+        THEN replace({bare}, ',', '.') ELSE {bare}"""
+    return f"""CASE WHEN NOT {_is_faulty(name)} THEN {name}
+        WHEN lower({text}) IN ('', '-', 'n/a', 'nan', 'null', 'tbd', '0000-00-00 00:00:00')
+        THEN NULL {time if name in _TIMES else number} END AS {name}"""
+
+
+_FAULTY_FIELDS = ", ".join(f"if({_is_faulty(name)}, '{name}', NULL)" for name in _TIMES + _NUMBERS)
+
+REPAIR_REJECTED_RECORDS = f"""
+WITH faulty AS (
+    SELECT DISTINCT *, concat_ws(',', {_FAULTY_FIELDS}) AS repaired_fields FROM feed_records
+    WHERE repaired_fields <> ''),
+repaired AS (SELECT * REPLACE ({", ".join(map(_repair, _TIMES + _NUMBERS))}) FROM faulty)
+SELECT * EXCLUDE (point_geom) FROM {parts.typed("repaired", "record_no, repaired_fields")}"""

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanelog.functions.json_text import array_elements, member_types
+from lanelog.functions.json_text import array_elements, array_records, member_types
 from lanelog.functions.times import month_of
+from lanelog.operators.joins import attach
+from lanelog.operators.normalize import typed_records
 from lanelog.schemas import FIELDS
 from lanelog.sources.list_files import IS_GOOD_RECORD, judge_list_files
 from lanelog.sources.scratch import checkpointed
@@ -17,7 +19,7 @@ def audit_list_files(files: DataFrame) -> DataFrame:
     """
     digested = files.selectExpr("file_id", "body", "sha2(body, 256) AS digest")
     originals = digested.groupBy("digest").agg(F.expr("min(file_id) AS original"))
-    return (
+    audited = (
         judge_list_files(digested)
         .selectExpr("*", f"filter(records, record -> {IS_GOOD_RECORD}).id AS good_ids")
         .selectExpr(
@@ -28,14 +30,14 @@ def audit_list_files(files: DataFrame) -> DataFrame:
             "bigint(array_size(records) - array_size(good_ids)) AS bad_records",
             "bigint(array_size(array_distinct(good_ids))) AS distinct_ids",
         )
-        .join(originals, "digest", "left")
-        .withColumn("same_as", F.expr("nullif(original, file_id)"))
-        .drop("digest", "original")
+    )
+    return attach(audited, originals, ["digest"], "left").selectExpr(
+        "* EXCEPT (digest, original)", "nullif(original, file_id) AS same_as"
     )
 
 
 def key_drift(responses: DataFrame) -> DataFrame:
-    """Per month, the keys and value types in the history service's records, and whether we know them.
+    """Per month, the keys and value types in the history service's records, and which are known.
 
     Each record also yields one member without a key, whose count is the month's number of records.
     """
@@ -60,3 +62,26 @@ def key_drift(responses: DataFrame) -> DataFrame:
             f"json_key IN {tuple(field.json_key for field in FIELDS)} AS known",
         )
     )
+
+
+def archive_against_table(responses: DataFrame, events: DataFrame) -> DataFrame:
+    """Per start month and state, how the history service's events compare with the stored ones.
+
+    The two come from different services, so the archive shows what the live feed never delivered.
+    An event counts where its newest archived version puts it, or else where the table does.
+    """
+    records = responses.selectExpr(f"inline({array_records('body', 'data')})")
+    version = "struct(open_time, creation, state)"
+    archived = typed_records(records).groupBy("event_id").agg(F.expr(f"max({version}) AS archived"))
+    stored = events.selectExpr("event_id", f"{version} AS stored")
+    return (
+        archived.join(stored, "event_id", "full")
+        .selectExpr("*", "coalesce(archived, stored) AS shown")
+        .groupBy(F.expr(f"{month_of('shown.creation')} AS month_start"), "shown.state")
+        .agg(
+            F.expr("count(archived) AS archived_events"),
+            F.expr("count_if(stored IS NULL) AS not_stored"),
+            F.expr("count_if(stored.open_time < archived.open_time) AS stored_older"),
+            F.expr("count_if(archived IS NULL) AS not_archived"),
+        )
+    )

@@ -9,6 +9,7 @@ from lanelog.functions.records import is_malformed, is_missing, is_well_formed
 from lanelog.functions.times import literal, month_of
 from lanelog.operators.latest import NEWEST_VERSION, latest_per_key
 from lanelog.operators.normalize import typed_records, with_point
+from lanelog.operators.upsert import newer_than_stored
 from lanelog.schemas import FEED_COLUMNS, FIELDS, NUMBER, TIME
 
 
@@ -58,7 +59,7 @@ def field_profile(records: DataFrame) -> DataFrame:
         f"AND {is_malformed('value', kind)})"
         for kind in (TIME, NUMBER)
     )
-    conditions = {
+    checks = {
         "null_values": "value IS NULL",
         "empty_values": "value = ''",
         "padded": "startswith(value, ' ') OR endswith(value, ' ')",
@@ -72,7 +73,7 @@ def field_profile(records: DataFrame) -> DataFrame:
         .groupBy("month_start", "field")
         .agg(
             F.expr("sum(copies) AS records"),
-            *(F.expr(f"sum(IF({test}, copies, 0)) AS {name}") for name, test in conditions.items()),
+            *(F.expr(f"sum(IF({test}, copies, 0)) AS {name}") for name, test in checks.items()),
             F.expr("count_if(value != '') AS distinct_values"),
             F.expr("max(char_length(value)) AS max_length"),
         )
@@ -126,20 +127,13 @@ def updates_behind_mark(records: DataFrame, events: DataFrame, mark: datetime |
     versions = typed_records(records).select(
         "event_id", "record_no", "creation", "open_time", "close_time"
     )
-    stored = events.selectExpr(
-        "event_id", "open_time AS stored_update", "close_time AS stored_close", "true AS is_stored"
-    )
-    return (
-        latest_per_key(versions, ["event_id"], NEWEST_VERSION)
-        .where(f"creation < {literal(mark)}" if mark else "false")
-        .join(stored, "event_id", "left")
-        .where("is_stored IS NULL OR coalesce(open_time > stored_update, open_time IS NOT NULL)")
-        .selectExpr(
-            "event_id",
-            "IF(is_stored, 'stale', 'never_loaded') AS reason",
-            f"{month_of('creation')} AS reload_month",
-            "stored_update",
-            "open_time AS feed_update",
-            "close_time IS NOT NULL AND stored_close IS NULL AS closes_event",
-        )
+    newest = latest_per_key(versions, ["event_id"], NEWEST_VERSION)
+    behind = newest.where(f"creation < {literal(mark)}" if mark else "false")
+    return newer_than_stored(behind, events).selectExpr(
+        "event_id",
+        "IF(is_stored, 'stale', 'never_loaded') AS reason",
+        f"{month_of('creation')} AS reload_month",
+        "stored_update",
+        "open_time AS feed_update",
+        "close_time IS NOT NULL AND stored_close IS NULL AS closes_event",
     )

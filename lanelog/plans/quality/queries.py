@@ -46,6 +46,12 @@ def archive_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.key_drift(Dataset(spark, data_dir)["archive_responses"])
 
 
+def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and state, the archived events that the table lacks or has in an older version."""
+    data = Dataset(spark, data_dir)
+    return answers.archive_against_table(data["archive_responses"], data["stored_events"])
+
+
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marks from which the next load and the next extract resume."""
     return table.describe_marks(Dataset(spark, data_dir)["stored_events"])

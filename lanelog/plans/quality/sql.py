@@ -125,3 +125,17 @@ WITH voted AS (
     QUALIFY row_number() OVER (PARTITION BY event_type ORDER BY count(*) DESC, event_category) = 1)
 SELECT *, history_category = mapped_category AS agrees
 FROM (SELECT *, {parts.mapped("voted.event_type")} AS mapped_category FROM voted)"""
+
+ARCHIVE_RECONCILIATION = f"""
+WITH records AS {
+    parts.json_records(parts.elements(parts.numbers_as_written("archive_responses"), "data"))
+},
+versions AS {parts.typed("records", "response_id")},
+archived AS {parts.winners("versions", order="open_time DESC, creation DESC, state DESC")}
+SELECT CAST(date_trunc('month', if(a.event_id IS NULL, s.creation, a.creation)) AS DATE)
+        AS month_start,
+    if(a.event_id IS NULL, s.state, a.state) AS state, count(a.event_id) AS archived_events,
+    count(*) - count(s.event_id) AS not_stored,
+    count(*) FILTER (s.open_time < a.open_time) AS stored_older,
+    count(*) - count(a.event_id) AS not_archived
+FROM archived a FULL JOIN stored_events s ON a.event_id = s.event_id GROUP BY 1, 2"""

@@ -14,7 +14,7 @@ THIN_SHARE = 0.25
 
 
 def describe_marks(events: DataFrame) -> DataFrame:
-    """One row with the marks that the next load and extract resume from, as the services write them."""
+    """One row with the marks that the next load and extract resume from, in the services' forms."""
     mark = high_water_mark(events)
     at_mark = f"creation >= {times.literal(mark)}" if mark else "false"
     return events.selectExpr(
@@ -27,7 +27,7 @@ def describe_marks(events: DataFrame) -> DataFrame:
 
 
 def thin_months(events: DataFrame) -> DataFrame:
-    """Every month in the table's range with its events and empty days; reload bounds if it is thin."""
+    """Every month in the table's range with its events and empty days; reload bounds if thin."""
     counted = checkpointed(
         events.where("creation IS NOT NULL")
         .groupBy(F.expr(f"{times.month_of('creation')} AS month_start"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanelog.functions.events import IS_ACCIDENT, IS_CONSTRUCTION
 from lanelog.functions.geo import length_m
 from lanelog.functions.times import month_of
-from lanelog.operators.ordered import join_null_safe
+from lanelog.operators.joins import attach
 from lanelog.operators.segments import first_row_per_code
 from lanelog.schemas import CATEGORIES
 
@@ -21,7 +21,7 @@ def events_per_month(events: DataFrame) -> DataFrame:
     """Events per year and month of creation, split by category."""
     return (
         events.groupBy(F.expr("year(creation) AS year"), F.expr("month(creation) AS month"))
-        .agg(*map(F.expr, _BY_CATEGORY), F.expr("count_if(event_category = 'other') AS other_events"))
+        .agg(*map(F.expr, [*_BY_CATEGORY, "count_if(event_category = 'other') AS other_events"]))
         .selectExpr("*", "events - accidents - constructions - other_events AS unclassified")
     )
 
@@ -56,7 +56,7 @@ def worst_segments_per_county(events: DataFrame, places: int = 5) -> DataFrame:
         "*", "row_number() OVER (PARTITION BY state, county ORDER BY accidents DESC, tmc) AS place"
     ).where(f"place <= {places}")
     totals = per_segment.groupBy(*county).agg(F.expr("sum(accidents) AS county_accidents"))
-    return join_null_safe(ranked, totals, county).selectExpr(
+    return attach(ranked, totals, county).selectExpr(
         *county, "place", "tmc", "accidents", "accidents / county_accidents AS county_share"
     )
 
@@ -72,7 +72,8 @@ def starts_per_weekday_and_hour(events: DataFrame) -> DataFrame:
     )
     per_date = (
         events.where(f"creation IS NOT NULL AND event_category IN {CATEGORIES}")
-        .groupBy("event_category", F.expr("date(creation) AS day"), F.expr("hour(creation) AS hour"))
+        .selectExpr("event_category", "date(creation) AS day", "hour(creation) AS hour")
+        .groupBy("event_category", "day", "hour")
         .agg(F.expr("count(1) AS events"))
         .selectExpr("event_category", "weekday(day) + 1 AS weekday", "hour", "events")
     )
@@ -80,5 +81,7 @@ def starts_per_weekday_and_hour(events: DataFrame) -> DataFrame:
         per_date.unionByName(every_hour)
         .groupBy("event_category", "weekday", "hour")
         .agg(F.expr("sum(events) AS events"), F.expr("count_if(events > 0) AS days"))
-        .selectExpr("*", "try_divide(events, sum(events) OVER (PARTITION BY event_category)) AS share")
+        .selectExpr(
+            "*", "try_divide(events, sum(events) OVER (PARTITION BY event_category)) AS share"
+        )
     )

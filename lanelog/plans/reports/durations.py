@@ -84,8 +84,8 @@ def blocked_time(events: DataFrame) -> DataFrame:
 def events_under_way(events: DataFrame) -> DataFrame:
     """Per category and clock hour, the events under way, those started, and their summed time.
 
-    A span is not repeated for each of its hours. It only marks its first and last hour, and the hours
-    between marks are filled in from a running count. That count runs over at most one row per
+    A span is not repeated for each of its hours. It only marks its first and last hour, and the
+    hours between marks are filled in from a running count. That count runs over at most one row per
     calendar hour, whatever the number of events.
     """
     spans = events.where("close_time > creation").selectExpr(
@@ -113,15 +113,15 @@ def events_under_way(events: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "IF(going_on > 0, next_mark - 1, marked_hour) AS last_hour")
         .selectExpr("*", f"explode(sequence(marked_hour, last_hour, {_HOURS_PER_ARRAY})) AS chunk")
-        .selectExpr(
-            "*", f"explode(sequence(chunk, least(last_hour, chunk + {_HOURS_PER_ARRAY - 1}))) AS hour"
-        )
+        .selectExpr("*", f"least(last_hour, chunk + {_HOURS_PER_ARRAY - 1}) AS chunk_end")
+        .selectExpr("*", "explode(sequence(chunk, chunk_end)) AS hour")
         .selectExpr("*", "int(hour = marked_hour) AS at_mark")
+        .selectExpr("*", "going_on + at_mark * ended AS active")
         .selectExpr(
             "event_category",
             f"{times.from_micros(f'hour * {HOUR}')} AS hour_start",
-            "going_on + at_mark * ended AS active",
+            "active",
             "at_mark * started AS started",
-            f"((going_on + at_mark * ended) * {HOUR} - at_mark * unused) / {SECOND} AS event_seconds",
+            f"(active * {HOUR} - at_mark * unused) / {SECOND} AS event_seconds",
         )
     )

@@ -78,7 +78,8 @@ def _join_days(changes: DataFrame) -> DataFrame:
             F.expr("min_by(struct(state, valid_from, next_in_day), change_no) AS opening"),
             F.expr("max_by(state, change_no) AS closing_state"),
         )
-        .selectExpr("*", f"int(opening.state <=> lag(closing_state) OVER ({by_day})) AS carried_over")
+        .selectExpr("*", f"lag(closing_state) OVER ({by_day}) AS state_before")
+        .selectExpr("*", "int(opening.state <=> state_before) AS carried_over")
         .selectExpr(
             "event_id",
             "day",

@@ -31,17 +31,21 @@ def add_to_sketches(records: DataFrame, sketches: Table) -> None:
         .groupBy(F.expr(f"{month_of('fetched_at')} AS month_start"))
         .agg(F.expr("count(1) AS records"), F.expr(f"hll_sketch_agg(id, {_LOG2_REGISTERS}) AS ids"))
     )
-    merged = new.unionByName(sketches.read()).groupBy("month_start")
-    sketches.overwrite(merged.agg(F.expr("sum(records) AS records"), F.expr("hll_union_agg(ids) AS ids")))
+    sketches.overwrite(
+        new.unionByName(sketches.read())
+        .groupBy("month_start")
+        .agg(F.expr("sum(records) AS records"), F.expr("hll_union_agg(ids) AS ids"))
+    )
 
 
 def distinct_events(sketches: DataFrame) -> DataFrame:
     """Estimated distinct events in each month and up to it. The window spans one row per month."""
+    to_date = "hll_union_agg(ids) OVER (ORDER BY month_start)"
     return sketches.selectExpr(
         "month_start",
         "records",
         "hll_sketch_estimate(ids) AS approx_events",
-        "hll_sketch_estimate(hll_union_agg(ids) OVER (ORDER BY month_start)) AS approx_events_to_date",
+        f"hll_sketch_estimate({to_date}) AS approx_events_to_date",
     )
 
 

@@ -40,7 +40,8 @@ SELECT category AS event_category, CAST(d AS INTEGER) AS weekday, CAST(h AS INTE
     count(creation) AS events, count(DISTINCT CAST(creation AS DATE)) AS days,
     count(creation) / nullif(sum(count(creation)) OVER (PARTITION BY category), 0) AS share
 FROM (
-    FROM unnest(['accident', 'construction', 'other']) c(category), range(1, 8) w(d), range(24) t(h))
+    FROM unnest(['accident', 'construction', 'other']) c(category),
+        range(1, 8) w(d), range(24) t(h))
 LEFT JOIN stored_events
     ON event_category = category AND isodow(creation) = d AND hour(creation) = h
 GROUP BY category, d, h"""

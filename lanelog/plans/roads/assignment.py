@@ -5,15 +5,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanelog.functions.events import EARLIEST_CLOSE, HAS_POINT, is_pending
+from lanelog.functions.events import EARLIEST_CLOSE, HAS_POINT, IS_MARKED, is_pending
 from lanelog.functions.times import literal
+from lanelog.operators.joins import attach
+from lanelog.operators.latest import latest_per_key
 from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.upsert import newly_assigned
 from lanelog.sources.scratch import checkpointed
 from lanelog.sources.table import Table, Written
 
+# Readings of an event's reported coordinates as longitude and latitude, in the order tried.
+POINT_REPAIRS = {
+    "as_reported": ("longitude", "latitude"),
+    "sign_lost": ("-longitude", "latitude"),
+    "swapped": ("latitude", "longitude"),
+    "swapped_and_sign_lost": ("-latitude", "longitude"),
+}
 
-def assign_pending(table: Table, roads: RoadMatcher, closed_since: datetime | None = None) -> Written:
+
+def assign_pending(
+    table: Table, roads: RoadMatcher, closed_since: datetime | None = None
+) -> Written:
     """Write a segment to every closed event that lacks one and has one in reach, all or none.
 
     `closed_since` spares the run from looking again at old events that lie off the network.
@@ -40,47 +52,40 @@ def stale_assignments(events: DataFrame, roads: RoadMatcher) -> DataFrame:
     Loads keep a segment for good, so it goes stale when the event moves or the map changes.
     """
     assigned = events.where("tmc IS NOT NULL").select("event_id", "tmc", "point_geom")
-    fresh = roads.nearest(assigned.where(HAS_POINT)).selectExpr("event_id", "tmc AS fresh_tmc")
-    stale = checkpointed(assigned.join(fresh, "event_id", "left").where("NOT tmc <=> fresh_tmc"))
+    stale = checkpointed(roads.with_nearest(assigned).where("NOT tmc <=> nearest_tmc"))
     known = roads.segments.selectExpr("tmc", "true AS is_known").distinct()
-    reached = roads.within_reach_of_own_segment(stale.where(HAS_POINT))
-    return (
-        stale.join(known, "tmc", "left")
-        .join(reached.selectExpr("event_id", "true AS is_reached"), "event_id", "left")
-        .selectExpr(
-            "event_id",
-            "tmc AS stored_tmc",
-            "fresh_tmc",
-            f"""CASE WHEN NOT {HAS_POINT} THEN 'no_point'
-                     WHEN is_known IS NULL THEN 'unknown_code'
-                     WHEN is_reached IS NULL THEN 'out_of_reach'
-                     ELSE 'not_nearest' END AS reason""",
-        )
+    return attach(roads.with_reach(stale, own_code=True), known, ["tmc"], "left").selectExpr(
+        "event_id",
+        "tmc AS stored_tmc",
+        "nearest_tmc AS fresh_tmc",
+        f"""CASE WHEN NOT {HAS_POINT} THEN 'no_point'
+                 WHEN is_known IS NULL THEN 'unknown_code'
+                 WHEN NOT in_reach THEN 'out_of_reach'
+                 ELSE 'not_nearest' END AS reason""",
     )
 
 
 def coverage_by_area(events: DataFrame, roads: RoadMatcher) -> DataFrame:
     """By county, by state and overall: how many events have a segment, and why the rest do not."""
     area = ["state", "from_count"]
-    classified = events.selectExpr(
+    settled = events.where(f"{is_pending()} IS NOT TRUE").selectExpr(
         *area,
         f"""CASE WHEN tmc IS NOT NULL THEN 'assigned'
-                 WHEN (close_time >= {literal(EARLIEST_CLOSE)}) IS NOT TRUE THEN 'still_open'
-                 WHEN NOT {HAS_POINT} THEN 'no_point'
-                 ELSE 'pending' END AS class""",
+                 WHEN close_time >= {literal(EARLIEST_CLOSE)} THEN 'no_point'
+                 ELSE 'still_open' END AS class""",
     )
-    assignable = roads.within_reach(events.where(is_pending()), ["event_id", *area])
-    tallies = (
-        classified.union(assignable.selectExpr(*area, "'assignable'"))
-        .groupBy(*area, "class")
-        .agg(F.expr("count(1) AS tally"))
+    pending = roads.with_reach(events.where(is_pending())).selectExpr(
+        *area, "IF(in_reach, 'assignable', 'off_network') AS class"
     )
-    classes = ("assigned", "still_open", "no_point", "pending", "assignable")
+    classes = ("assigned", "still_open", "no_point", "off_network", "assignable")
     return (
-        tallies.rollup(*area)
+        settled.union(pending)
+        .groupBy(*area, "class")
+        .agg(F.expr("count(1) AS tally"))
+        .rollup(*area)
         .agg(
             F.expr("decode(grouping_id(), 0, 'county', 1, 'state', 'all') AS level"),
-            F.expr("sum(IF(class = 'assignable', 0, tally)) AS events"),
+            F.expr("sum(tally) AS events"),
             *(F.expr(f"sum(IF(class = '{name}', tally, 0)) AS {name}") for name in classes),
         )
         .where("events > 0")
@@ -89,11 +94,7 @@ def coverage_by_area(events: DataFrame, roads: RoadMatcher) -> DataFrame:
             "state",
             "from_count AS county",
             "events",
-            "assigned",
-            "still_open",
-            "no_point",
-            "pending - assignable AS off_network",
-            "assignable",
+            *classes,
             "assigned / events AS assigned_share",
         )
     )
@@ -105,7 +106,7 @@ def suggest_by_mile_marker(events: DataFrame, max_tenths: int = 5) -> DataFrame:
     Donors are first reduced to one per road and tenth of a mile, so a busy road costs no more per
     event than a quiet one.
     """
-    marked = events.where("facility IS NOT NULL AND abs(from_mile_marker) <= 100000").selectExpr(
+    marked = events.where(IS_MARKED).selectExpr(
         "event_id", "facility", "tmc", "point_geom", "int(round(from_mile_marker * 10)) AS tenth"
     )
     offers = (
@@ -116,13 +117,39 @@ def suggest_by_mile_marker(events: DataFrame, max_tenths: int = 5) -> DataFrame:
         .groupBy("facility", F.expr("tenth + shift AS tenth"))
         .agg(F.expr("min(struct(abs(shift) AS apart, donor)) AS offer"))
     )
-    return (
-        marked.where(f"tmc IS NULL AND NOT {HAS_POINT}")
-        .join(offers, ["facility", "tenth"], "left")
-        .selectExpr(
-            "event_id",
-            "offer.donor.tmc AS suggested_tmc",
-            "offer.donor.event_id AS donor_id",
-            "offer.apart AS tenths_apart",
-        )
+    targets = marked.where(f"tmc IS NULL AND NOT {HAS_POINT}")
+    return attach(targets, offers, ["facility", "tenth"], "left").selectExpr(
+        "event_id",
+        "offer.donor.tmc AS suggested_tmc",
+        "offer.donor.event_id AS donor_id",
+        "offer.apart AS tenths_apart",
+    )
+
+
+def suggest_points(events: DataFrame, roads: RoadMatcher) -> DataFrame:
+    """For each event without a point on the network, the first repair that puts it on it.
+
+    The feed swaps coordinates and loses minus signs, and file loads leave some points out. The road
+    map is the judge of which reading of the reported coordinates makes sense.
+    """
+    reported = events.where("longitude IS NOT NULL AND latitude IS NOT NULL").select(
+        "event_id", "longitude", "latitude", "point_geom"
+    )
+    readings = ", ".join(
+        f"struct('{repair}' AS repair, struct({lon} AS lon, {lat} AS lat) AS point_geom)"
+        for repair, (lon, lat) in POINT_REPAIRS.items()
+    )
+    attempts = checkpointed(
+        roads.with_reach(reported)
+        .where("NOT in_reach")
+        .selectExpr("event_id", f"posexplode(array({readings})) AS (attempt, reading)")
+        .select("event_id", "attempt", "reading.*")
+    )
+    successes = roads.with_nearest(attempts).where("nearest_tmc IS NOT NULL")
+    return latest_per_key(successes, ["event_id"], ["-attempt"]).selectExpr(
+        "event_id",
+        "repair",
+        "point_geom.lon AS point_lon",
+        "point_geom.lat AS point_lat",
+        "nearest_tmc AS suggested_tmc",
     )

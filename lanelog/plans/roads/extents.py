@@ -9,61 +9,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanelog.functions import geo
-from lanelog.functions.events import HAS_POINT
+from lanelog.functions.events import HAS_POINT, IS_MARKED, MAX_MARKER
+from lanelog.operators import segments as shapes
 from lanelog.operators.graph import follow_links
+from lanelog.operators.grid import BoxGrid
+from lanelog.operators.joins import attach
 from lanelog.operators.matching import RoadMatcher
-from lanelog.operators.segments import END_VERTEX, REACH_M, START_VERTEX, first_row_per_code
 from lanelog.sources.scratch import checkpointed
 
-# Larger values are no mile markers.
-MAX_MARKER = 100_000
-
 _ROAD = ["road_name", "direction"]
 
 
-def covered_segments(events: DataFrame, prepared: DataFrame) -> DataFrame:
+def covered_segments(events: DataFrame, usable: DataFrame) -> DataFrame:
     """One row per event with two different mile markers and segment of its road between them.
 
     `position` counts from the first marker towards the second, and `covered_miles` is the part of
     the segment that the event covers. The direction is that of the event's nearest segment; for an
     event that cannot be placed it is the road's first, and `is_placed` is false.
     """
-    segments = checkpointed(carriageways(prepared))
-    marked = events.where(f"facility IS NOT NULL AND abs(from_mile_marker) <= {MAX_MARKER}")
-    marked = marked.withColumnRenamed("facility", "road_name")
+    segments = checkpointed(carriageways(usable))
+    marked = events.where(IS_MARKED).withColumnRenamed("facility", "road_name")
     placed = checkpointed(_place_on_carriageways(marked.where(HAS_POINT), segments))
     ranges = checkpointed(marker_ranges(segments, placed))
 
-    own_direction = placed.groupBy("event_id").agg(
-        F.expr("min_by(direction, struct(round(off_m, 3), tmc)) AS own_direction")
-    )
-    roads = ranges.groupBy("road_name").agg(
-        F.expr("min(direction) AS first_direction"),
-        F.expr("min(low_marker) AS road_low"),
-        F.expr("max(high_marker) AS road_high"),
-    )
-    stretches = (
-        marked.where(f"abs(to_mile_marker) <= {MAX_MARKER}")
-        .join(own_direction, "event_id", "left")
-        .join(roads, "road_name")
-        .selectExpr(
-            "event_id",
-            "road_name",
-            "coalesce(own_direction, first_direction) AS direction",
-            "own_direction IS NOT NULL AS is_placed",
-            "sign(to_mile_marker - from_mile_marker) AS heading",
-            "greatest(road_low, least(from_mile_marker, to_mile_marker)) AS low",
-            "least(road_high, greatest(from_mile_marker, to_mile_marker)) AS high",
-        )
-        .where("low < high")
-    )
     # Both sides are listed under each mile they touch; a pair is kept where its overlap begins.
     overlaps = (
-        stretches.selectExpr("*", "explode(sequence(floor(low), floor(high))) AS mile")
-        .join(
-            ranges.selectExpr("*", "explode(sequence(floor(low_marker), floor(high_marker))) AS mile"),
-            [*_ROAD, "mile"],
-        )
+        _by_mile(_stretches(marked, placed, ranges), "low", "high")
+        .join(_by_mile(ranges, "low_marker", "high_marker"), [*_ROAD, "mile"])
         .selectExpr("*", "greatest(low, low_marker) AS begins", "least(high, high_marker) AS ends")
         .where("begins < ends AND floor(begins) = mile")
     )
@@ -71,8 +43,7 @@ def covered_segments(events: DataFrame, prepared: DataFrame) -> DataFrame:
         "event_id",
         "row_number() OVER (PARTITION BY event_id ORDER BY heading * begins, tmc) AS position",
         "tmc",
-        "road_name",
-        "direction",
+        *_ROAD,
         "IF(heading > 0, begins, ends) AS from_mile_marker",
         "IF(heading > 0, ends, begins) AS to_mile_marker",
         "ends - begins AS covered_miles",
@@ -80,20 +51,26 @@ def covered_segments(events: DataFrame, prepared: DataFrame) -> DataFrame:
     )
 
 
-def carriageways(prepared: DataFrame) -> DataFrame:
+def carriageways(usable: DataFrame) -> DataFrame:
     """Chain the segments of each road and direction end to start.
 
     Adds `miles`, the `carriageway` (its first segment's id) and `start_mile`, the way driven on it
-    before the segment. At a fork the segments with the lowest ids continue the chain.
+    before the segment. Of a road's segments between the same two junctions only the first counts,
+    and at a fork the segments with the lowest ids continue the chain.
     """
+    named = (
+        shapes.first_row_per_code(usable.where("road_name IS NOT NULL"))
+        .fillna({"direction": ""})
+        .selectExpr("*", f"array({shapes.START_VERTEX}, {shapes.END_VERTEX}) AS junctions")
+    )
     segments = checkpointed(
-        first_row_per_code(prepared.where("road_name IS NOT NULL"))
-        .withColumn("direction", F.expr("coalesce(direction, '')"))
-        .selectExpr("*", f"{geo.length_m('polylines')} / {geo.METRES_PER_MILE}D AS miles")
+        shapes.first_row_per(named, [*_ROAD, "junctions"]).selectExpr(
+            "*", f"{geo.length_m('polylines')} / {geo.METRES_PER_MILE}D AS miles"
+        )
     )
     links = (
-        segments.selectExpr("*", f"posexplode(array({START_VERTEX}, {END_VERTEX})) AS (side, vertex)")
-        .groupBy(*_ROAD, "vertex")
+        segments.selectExpr("*", "posexplode(junctions) AS (side, junction)")
+        .groupBy(*_ROAD, "junction")
         .agg(
             F.expr("min(IF(side = 0, segment_id, NULL)) AS node"),
             F.expr("min(IF(side = 1, struct(segment_id, miles), NULL)) AS arriving"),
@@ -102,32 +79,12 @@ def carriageways(prepared: DataFrame) -> DataFrame:
         .where("node != parent")
     )
     return segments.join(follow_links(links), F.expr("segment_id = node"), "left").selectExpr(
-        *segments.columns, "coalesce(root, segment_id) AS carriageway", "nvl(length, 0) AS start_mile"
-    )
-
-
-def _place_on_carriageways(events: DataFrame, segments: DataFrame) -> DataFrame:
-    """For each event and nearby carriageway of its road, the `mile` of the nearest spot on it."""
-    scales = geo.metres_per_degree_lon("point_geom.lat"), f"{geo.METRES_PER_DEGREE_LAT}D"
-    piece = "piece.tail", "piece.head"
-    piece_miles = f"{geo.great_circle_m(*piece)} / {geo.METRES_PER_MILE}D"
-    nearest_spot = f"""aggregate(
-        {geo.line_pieces("polylines")},
-        struct(start_mile AS driven, struct(double('inf') AS off_m, start_mile AS mile) AS spot),
-        (so_far, piece) -> struct(
-            so_far.driven + {piece_miles} AS driven,
-            least(so_far.spot, struct(
-                {geo.piece_distance("point_geom", *piece, *scales)} AS off_m,
-                so_far.driven + {piece_miles} * {geo.share_along("point_geom", *piece, *scales)}
-                    AS mile)) AS spot)).spot"""
-    columns = ["event_id", "road_name", "from_mile_marker"]
-    return (
-        RoadMatcher(segments)
-        .pairs(events, columns, segments, also_on=["road_name"])
-        .groupBy("event_id", "from_mile_marker", "carriageway", "direction")
-        .agg(F.expr(f"min(struct({nearest_spot} AS spot, tmc)) AS nearest"))
-        .select("event_id", "from_mile_marker", "carriageway", "direction", "nearest.spot.*", "nearest.tmc")
-        .where(f"off_m <= {REACH_M}")
+        "tmc",
+        *_ROAD,
+        "polylines",
+        "miles",
+        "coalesce(root, segment_id) AS carriageway",
+        "nvl(length, 0) AS start_mile",
     )
 
 
@@ -143,7 +100,7 @@ def marker_ranges(segments: DataFrame, placed: DataFrame) -> DataFrame:
         F.expr(f"approx_percentile(from_mile_marker + mile, {quartiles}) AS if_falling"),
     )
     return (
-        segments.join(readings, "carriageway")
+        attach(segments, readings, ["carriageway"])
         .selectExpr(
             "*",
             "IF(if_rising[2] - if_rising[0] <= if_falling[2] - if_falling[0], "
@@ -151,3 +108,67 @@ def marker_ranges(segments: DataFrame, placed: DataFrame) -> DataFrame:
         )
         .selectExpr("tmc", *_ROAD, "low_marker", "low_marker + miles AS high_marker")
     )
+
+
+def _place_on_carriageways(events: DataFrame, segments: DataFrame) -> DataFrame:
+    """For each event and nearby carriageway of its road, the `mile` of the nearest spot on it."""
+    spot = ["road_name", "point_geom"]
+    pairs = _piece_grid(segments).join(
+        events.select(*spot).distinct().select("*", "point_geom.*"), also_on=["road_name"]
+    )
+    nearest = (
+        shapes.with_piece_distance(pairs, "east_m", geo.METRES_PER_DEGREE_LAT)
+        .groupBy(*spot, "carriageway", "direction")
+        .agg(F.expr("min(struct(distance, tmc, head_mile - miles * (1 - share) AS mile)) AS best"))
+        .select(*spot, "carriageway", "direction", "best.*")
+        .where(f"distance <= {shapes.REACH_M}")
+    )
+    return attach(events.select("event_id", "from_mile_marker", *spot), nearest, spot).drop(*spot)
+
+
+def _piece_grid(segments: DataFrame) -> BoxGrid:
+    """The segments' straight pieces, each with the way driven on its carriageway up to its head."""
+    driven = "sum(miles) OVER (PARTITION BY tmc ORDER BY line_no, piece_no)"
+    pieces = (
+        shapes.straight_pieces(segments.drop("miles"))
+        .selectExpr("*", f"{geo.great_circle_m('tail', 'head')} / {geo.METRES_PER_MILE}D AS miles")
+        .selectExpr(
+            "* EXCEPT (start_mile, line_no, piece_no)",
+            f"start_mile + {driven} AS head_mile",
+            f"{geo.metres_per_degree_lon('(tail.lat + head.lat) / 2')} AS east_m",
+            "array(array(tail, head)) AS polylines",
+        )
+    )
+    row_bytes = "256 + octet_length(concat(tmc, road_name, direction))"
+    boxes = shapes.with_reach_box(pieces).drop("polylines")
+    return BoxGrid(boxes, RoadMatcher.axes, RoadMatcher.finest_cell, row_bytes)
+
+
+def _stretches(marked: DataFrame, placed: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each event's direction and its markers `low` to `high`, cut to those that its road has."""
+    own_direction = placed.groupBy("event_id").agg(
+        F.expr("min_by(direction, struct(round(distance, 1), tmc)) AS own_direction")
+    )
+    roads = ranges.groupBy("road_name").agg(
+        F.expr("min(direction) AS first_direction"),
+        F.expr("min(low_marker) AS road_low"),
+        F.expr("max(high_marker) AS road_high"),
+    )
+    ranged = marked.where(f"abs(to_mile_marker) <= {MAX_MARKER}")
+    return (
+        attach(ranged.join(own_direction, "event_id", "left"), roads, ["road_name"])
+        .selectExpr(
+            "event_id",
+            "road_name",
+            "coalesce(own_direction, first_direction) AS direction",
+            "own_direction IS NOT NULL AS is_placed",
+            "sign(to_mile_marker - from_mile_marker) AS heading",
+            "greatest(road_low, least(from_mile_marker, to_mile_marker)) AS low",
+            "least(road_high, greatest(from_mile_marker, to_mile_marker)) AS high",
+        )
+        .where("low < high")
+    )
+
+
+def _by_mile(rows: DataFrame, low: str, high: str) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(floor({low}), floor({high}))) AS mile")

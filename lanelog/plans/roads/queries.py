@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanelog.functions.events import HAS_POINT, is_pending
-from lanelog.operators.matching import GeodesicMatcher, MetreMatcher
+from lanelog.operators.geodesic import GeodesicMatcher
+from lanelog.operators.matching import MetreMatcher
 from lanelog.operators.segments import prepare_segments, usable_segments
 from lanelog.plans.roads import assignment, network
 from lanelog.plans.roads.extents import covered_segments
@@ -31,7 +32,7 @@ def geodesic_buffer_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every segment in reach of each pending event; distances below a centimetre show as 0."""
     data = Dataset(spark, data_dir)
-    candidates = data.roads().candidates(data["stored_events"].where(is_pending()))
+    candidates = data.roads().candidates(data["stored_events"], is_pending())
     return candidates.selectExpr(
         "event_id",
         "segment_id",
@@ -46,11 +47,9 @@ def nearest_segment_metres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located event's nearest segment by metres, if one is within 150 m."""
     data = Dataset(spark, data_dir)
     located = data["stored_events"].where(HAS_POINT)
-    nearest = MetreMatcher(usable_segments(data["road_segments"])).nearest(located)
-    return (
-        located.select("event_id")
-        .join(nearest, "event_id", "left")
-        .selectExpr("event_id", "tmc", "IF(distance < 0.01, 0, distance) AS distance_m")
+    roads = MetreMatcher(usable_segments(data["road_segments"]))
+    return roads.with_nearest(located).selectExpr(
+        "event_id", "nearest_tmc AS tmc", "IF(distance < 0.01, 0, distance) AS distance_m"
     )
 
 
@@ -71,10 +70,16 @@ def locate_by_mile_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignment.suggest_by_mile_marker(Dataset(spark, data_dir)["stored_events"])
 
 
+def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repaired points and suggested segments for the events that lie off the road network."""
+    data = Dataset(spark, data_dir)
+    return assignment.suggest_points(data["stored_events"], data.roads())
+
+
 def event_extent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain of segments that each event covers between its two mile markers."""
     data = Dataset(spark, data_dir)
-    return covered_segments(data["stored_events"], prepare_segments(data["road_segments"]))
+    return covered_segments(data["stored_events"], usable_segments(data["road_segments"]))
 
 
 def load_road_segments(spark: SparkSession, data_dir: str) -> DataFrame:

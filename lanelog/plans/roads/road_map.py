@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanelog import schemas
-from lanelog.functions.events import HAS_POINT
 from lanelog.functions.geo import length_m
+from lanelog.operators.joins import touched_by
 from lanelog.operators.latest import latest_per_key
 from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.segments import first_row_per_code, prepare_segments, unusable_segments
+from lanelog.sources.scratch import checkpointed
 from lanelog.sources.table import Table
 
 
@@ -42,28 +43,27 @@ def load_road_map(segments: DataFrame, roads: Table) -> DataFrame:
 def apply_edition(revisions: DataFrame, roads: Table, events: Table) -> DataFrame:
     """Publish the revised map as a new edition and match the events on revised codes again.
 
-    The old edition stays readable as the table's previous version. If the job stops between its two
-    commits, running it again completes it. Returns the affected events' `old_tmc` and `new_tmc`.
+    The old edition stays readable as the table's previous version. If the job stops between its
+    two commits, running it again completes it. Returns the affected events' `old_tmc`, `new_tmc`.
     """
-    revised = latest_per_key(revisions.where("tmc != ''"), ["tmc"], ["revision_id"])
-    codes = revised.select("tmc")
+    revised = checkpointed(latest_per_key(revisions.where("tmc != ''"), ["tmc"], ["revision_id"]))
     edition = roads.overwrite(_revised_map(roads.read(), revised)).rows
 
-    affected = events.read().join(codes, "tmc", "left_semi").withColumnRenamed("tmc", "old_tmc")
-    matches = RoadMatcher(edition).nearest(affected.where(HAS_POINT))
-    written = events.upsert(affected.join(matches, "event_id", "left")).rows
-    return affected.select("event_id", "old_tmc").join(
-        written.selectExpr("event_id", "tmc AS new_tmc"), "event_id"
-    )
+    affected = touched_by(events.read(), revised, ["tmc"]).withColumnRenamed("tmc", "old_tmc")
+    matched = RoadMatcher(edition).with_nearest(affected).withColumnRenamed("nearest_tmc", "tmc")
+    written = events.upsert(matched).rows.selectExpr("event_id", "tmc AS new_tmc")
+    return affected.select("event_id", "old_tmc").join(written, "event_id")
 
 
 def _revised_map(old: DataFrame, revised: DataFrame) -> DataFrame:
     """A new shape inherits the labels of its code's first row; a new code gets a derived id."""
-    labels = first_row_per_code(old.select("tmc", "segment_id", "road_name", "direction", "county"))
+    replaced = touched_by(old, revised, ["tmc"])
+    labels = replaced.select("tmc", "segment_id", "road_name", "direction", "county")
     reshaped = (
         revised.where("NOT retired")
         .select("tmc", "polylines")
-        .join(labels, "tmc", "left")
+        .join(first_row_per_code(labels), "tmc", "left")
         .withColumn("segment_id", F.expr("coalesce(segment_id, xxhash64(tmc))"))
     )
-    return old.join(revised.select("tmc"), "tmc", "left_anti").unionByName(prepare_segments(reshaped))
+    kept = old.join(revised.select("tmc"), "tmc", "left_anti")
+    return kept.unionByName(prepare_segments(reshaped))

@@ -130,3 +130,20 @@ SELECT origin AS tmc, count(*) AS reached_codes, max(accidents) FILTER (steps =
     CAST(sum(accidents) AS BIGINT) AS reach_accidents,
     min(steps) FILTER (accidents > 0) AS steps_to_accident
 FROM reach GROUP BY origin"""
+
+COORDINATE_REPAIRS = f"""
+WITH {ROADS},
+lost AS (
+    SELECT event_id, longitude AS x, latitude AS y FROM stored_events
+    WHERE event_id NOT IN (
+        SELECT event_id FROM stored_events JOIN roads ON {IN_BOX} WHERE {has_point()})),
+attempts AS (
+    SELECT event_id, unnest([1, 2, 3, 4]) AS attempt,
+        unnest(['as_reported', 'sign_lost', 'swapped', 'swapped_and_sign_lost']) AS repair,
+        struct_pack(lon := unnest([x, -x, y, -y]), lat := unnest([y, y, x, x])) AS point_geom
+    FROM lost)
+SELECT event_id, repair, point_geom.lon AS point_lon, point_geom.lat AS point_lat,
+    found AS suggested_tmc
+FROM attempts JOIN {nearest(f"attempts WHERE {has_point()}", "event_id, attempt")}
+    USING (event_id, attempt)
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY attempt) = 1"""

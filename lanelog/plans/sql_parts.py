@@ -7,14 +7,16 @@ Spark jobs. They expect the data folder's tables as views.
 TYPED = """event_id, event_type, facility, creation, open_time, close_time, duration, description,
     from_city, from_count, to_city, state, from_mile_marker, to_mile_marker, latitude, longitude"""
 EVENT = f"{TYPED}, event_category, point_geom, tmc"
-FLAT_EVENT = f"{TYPED}, event_category, point_geom.lon AS point_lon, point_geom.lat AS point_lat, tmc"
+FLAT_EVENT = f"""{TYPED}, event_category,
+    point_geom.lon AS point_lon, point_geom.lat AS point_lat, tmc"""
 
 NEWEST = "open_time DESC NULLS LAST, record_no DESC"
 
 
 def has_point(point: str = "point_geom") -> str:
-    """Whether a point is present and in range."""
-    return f"coalesce({point}.lon BETWEEN -180 AND 180 AND {point}.lat BETWEEN -90 AND 90, false)"
+    """Whether a point is present and in range. Parquet statistics hide NaN from a range test."""
+    return f"""coalesce(isfinite({point}.lon + {point}.lat)
+        AND {point}.lon BETWEEN -180 AND 180 AND {point}.lat BETWEEN -90 AND 90, false)"""
 
 
 PENDING = f"(tmc IS NULL AND close_time >= TIMESTAMP '1900-01-01' AND {has_point()})"
@@ -83,7 +85,8 @@ def mapped(event_type: str) -> str:
     """The category that the map gives a type, which must be qualified by its table."""
     return f"""coalesce(nullif((
         SELECT entry.event_category FROM type_categories entry
-        WHERE entry.event_type = lower({event_type}) ORDER BY entry_no DESC LIMIT 1), ''), 'other')"""
+        WHERE entry.event_type = lower({event_type})
+        ORDER BY entry_no DESC LIMIT 1), ''), 'other')"""
 
 
 def categorized(rows: str) -> str:
@@ -187,6 +190,13 @@ def elements(documents: str, key: str) -> str:
         END AS items FROM {documents}))"""
 
 
+def numbers_as_written(documents: str) -> str:
+    """The documents with quotes around numeric members, whose digits DuckDB would normalise."""
+    member = r"""([A-Za-z]"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(\s*[,}])"""
+    quoted = rf"""regexp_replace(body, '{member}', '\1"\2"\3', 'g')"""
+    return f"(SELECT * REPLACE ({quoted} AS body) FROM {documents})"
+
+
 def json_records(rows: str) -> str:
     """The feed columns of the JSON value in `element`."""
     return f"""(
@@ -203,7 +213,7 @@ def json_records(rows: str) -> str:
 
 
 LISTED = f"""
-    listed AS MATERIALIZED {json_records(elements("list_files", "list"))},
+    listed AS MATERIALIZED {json_records(elements(numbers_as_written("list_files"), "list"))},
     accepted AS (
         SELECT * FROM {typed("listed", "file_id, position")}
         WHERE file_id NOT IN (SELECT file_id FROM {checked("listed")} WHERE NOT well_formed))"""
@@ -217,7 +227,8 @@ EXTRACTED = f"extracted AS MATERIALIZED {json_records(_PUBLISHED_LINES)}"
 
 BACKUP = """backup AS (
     SELECT * FROM event_backups WHERE file_name = (
-        SELECT max(file_name) FROM backup_files WHERE finished AND file_name LIKE 'events.%.sql.gz'))"""
+        SELECT max(file_name) FROM backup_files
+        WHERE finished AND file_name LIKE 'events.%.sql.gz'))"""
 
 
 def components(links: str) -> str:

@@ -38,6 +38,7 @@ FIELDS = (
 CATEGORIES = ("accident", "construction", "other")
 
 FEED_COLUMNS = tuple(field.feed for field in FIELDS)
+LANDED_COLUMNS = ("record_no", "fetched_at", *FEED_COLUMNS)
 TYPED_COLUMNS = tuple(field.column for field in FIELDS)
 EVENT_COLUMNS = (*TYPED_COLUMNS, "event_category", "point_geom", "tmc")
 
@@ -49,7 +50,8 @@ EVENT = f"{TYPED_RECORD}, event_category string, point_geom {POINT}, tmc string"
 
 FEED_RECORD = f"record_no bigint, fetched_at timestamp_ntz, {RAW_RECORD}"
 QUARANTINED_RECORD = (
-    f"{FEED_RECORD}, faults array<struct<field: string, reason: string, value: string>>, "
+    f"{FEED_RECORD}, copies bigint, "
+    "faults array<struct<field: string, reason: string, value: string>>, "
     "quarantined_at timestamp_ntz"
 )
 CATEGORY_ENTRY = "entry_no bigint, event_type string, event_category string"

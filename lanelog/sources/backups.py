@@ -1,8 +1,8 @@
 """A folder of dated backups of the event table.
 
 It holds two tables: `event_backups` with the rows of each backup under its `file_name`, and the
-catalogue `backup_files`, which says whether a backup was `finished`. A backup is entered as finished
-only after all its rows are written, so an interrupted one is never restored.
+catalogue `backup_files`, which says whether a backup was `finished`. A backup is entered as
+finished only after all its rows are written, so an interrupted one is never restored.
 """
 
 from datetime import datetime
@@ -43,18 +43,24 @@ class BackupFolder:
         entry.write.mode("append").parquet(self.folder / _CATALOGUE)
         return name
 
+    def catalogue(self) -> DataFrame:
+        """Each listed `file_name`, whether it is `finished`, and whether it `is_backup` by name."""
+        after_prefix = F.expr(f"substr(file_name, {len(PREFIX) + 1})")
+        is_backup = F.col("file_name").startswith(PREFIX) & after_prefix.endswith(self.suffix)
+        return self._table(_CATALOGUE, schemas.BACKUP_FILE).withColumn("is_backup", is_backup)
+
+    def rows(self) -> DataFrame:
+        """The event rows of all backups, each with its `file_name`."""
+        return self._table(_ROWS, schemas.BACKUP_ROW)
+
     def latest(self) -> str | None:
         """The greatest name among the finished backups, if there is any."""
-        if not self.folder.has(_CATALOGUE):
-            return None
-        catalogue = self.spark.read.schema(schemas.BACKUP_FILE).parquet(self.folder / _CATALOGUE)
-        backups = catalogue.where(f"finished AND startswith(file_name, '{PREFIX}')").where(
-            F.expr(f"substr(file_name, {len(PREFIX) + 1})").endswith(self.suffix)
-        )
-        return backups.agg(F.max("file_name")).first()[0]
+        return self.catalogue().where("finished AND is_backup").agg(F.max("file_name")).first()[0]
 
     def read(self, name: str | None) -> DataFrame:
         """The event rows of one backup; no rows if `name` is None."""
-        paths = [self.folder / _ROWS] if name else []
-        rows = self.spark.read.schema(schemas.BACKUP_ROW).parquet(*paths)
-        return rows.where(F.col("file_name") == name).select(*schemas.EVENT_COLUMNS)
+        return self.rows().where(F.col("file_name") == name).select(*schemas.EVENT_COLUMNS)
+
+    def _table(self, name: str, schema: str) -> DataFrame:
+        paths = [self.folder / name] if self.folder.has(name) else []
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -1,4 +1,7 @@
-"""A data folder: the input tables side by side, each as `<name>.parquet`."""
+"""A data folder: the input tables side by side, each as `<name>.parquet`.
+
+`stored_events.parquet` may be plain Parquet or the live event table that the loads maintain.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +9,7 @@ from lanelog import schemas
 from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.segments import prepare_segments
 from lanelog.sources.scratch import work_path
-from lanelog.sources.table import Table, event_table
+from lanelog.sources.table import Table, event_table, is_table
 
 TABLES = {
     "feed_records": schemas.FEED_RECORD,
@@ -35,6 +38,8 @@ class Dataset:
         self.spark, self.folder = spark, folder
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name == "stored_events" and is_table(self.spark, self.path(name)):
+            return event_table(self.spark, self.path(name)).read()
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def path(self, name: str) -> str:
@@ -48,4 +53,7 @@ class Dataset:
     def working_table(self) -> Table:
         """A new event table that starts as `stored_events` and can change without touching it."""
         table = event_table(self.spark, work_path(self.spark, "events"))
-        return table.adopt(self.path("stored_events"))
+        if not is_table(self.spark, self.path("stored_events")):
+            return table.adopt(self.path("stored_events"))
+        table.overwrite(self["stored_events"])
+        return table

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanelog.functions.json_text import parse_record
+from lanelog.functions.json_text import parse_record, parsed_once
 from lanelog.functions.times import slot_of
 from lanelog.operators.requests import EXTRACT_SUFFIX
 from lanelog.sources.folders import Folder
@@ -55,12 +55,13 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     root = Folder(spark, path).path
     below_root = f"slice(split(_metadata.file_path, '/'), {root.count('/') + 2}, 1000)"
     name = "regexp_replace(names[0], '^file_name=', '')"
-    return _texts(spark, root).selectExpr(
+    placed = _texts(spark, root).selectExpr(
         "line",
         f"{below_root} AS names",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS arrival",
-    ).selectExpr(
+    )
+    return placed.selectExpr(
         f"url_decode(replace({name}, '+', '%2B')) AS file_name",
         "struct(array_join(slice(names, 2, 1000), '/') AS part, split_start, arrival) AS line_id",
         "line",
@@ -75,7 +76,7 @@ def write_extracts(lines: DataFrame, path: str) -> None:
     """
     stretch = f"{DOWNLOAD_STAMP}, {slot_of('line_id', LINES_PER_PART)}"
     in_order = f"OVER (PARTITION BY {stretch} ORDER BY line_id)"
-    sortable = "lpad(CAST(CAST(first_id AS decimal(20)) + 9223372036854775808BD AS string), 20, '0')"
+    sortable = f"lpad(string(CAST(first_id AS decimal(20)) + {2**63}BD), 20, '0')"
     parted = (
         lines.selectExpr("*", f"NOT file_name <=> lag(file_name) {in_order} AS opens_part")
         .selectExpr("*", f"max(IF(opens_part, line_id, NULL)) {in_order} AS first_id")
@@ -87,8 +88,7 @@ def write_extracts(lines: DataFrame, path: str) -> None:
 def parse_extract_lines(lines: DataFrame) -> DataFrame:
     """Drop the lines of leftover files; add `download_stamp`, `is_object` and the feed columns."""
     published = lines.where(F.col("file_name").endswith(EXTRACT_SUFFIX))
-    # The generator keeps later filters from being pushed below it, where they would parse again.
-    parsed = published.selectExpr("*", f"explode(array({parse_record('line')})) AS record")
+    parsed = published.selectExpr("*", f"{parsed_once(parse_record('line'))} AS record")
     return parsed.selectExpr(
         *lines.columns,
         f"{DOWNLOAD_STAMP} AS download_stamp",

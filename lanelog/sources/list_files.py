@@ -1,7 +1,7 @@
 """Saved answers of the live service: one JSON document `{"list": [record, ...]}` per file.
 
-A file's name starts with its place in the load order, as in `17.json`. Spark does not read files of
-zero bytes, so those load nothing without being reported.
+A file's name starts with its place in the load order, as in `17.json`. Spark does not read files
+of zero bytes, so those load nothing without being reported.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from lanelog.functions.json_text import array_records, is_json
+from lanelog.functions.json_text import array_records, is_json, parsed_once
 from lanelog.functions.records import is_well_formed
 from lanelog.operators.normalize import with_types
 from lanelog.sources.folders import Folder
@@ -40,14 +40,20 @@ def _describe(texts: DataFrame) -> DataFrame:
     )
 
 
+def in_few_tasks(files: DataFrame) -> DataFrame:
+    """Read small files in as many tasks as a shuffle has. Spark would start one for every 32."""
+    spark = files.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.coalesce(max(shuffle_tasks, spark.sparkContext.defaultParallelism))
+
+
 def judge_list_files(files: DataFrame) -> DataFrame:
     """Parse each `body` into an array of `records` and give the file a `status`.
 
     A file is 'ok' only if its list is an array of well-formed records. That is decided within the
     file's row, so refusing a file whole needs no shuffle.
     """
-    # The generator keeps later filters from being pushed below it, where they would parse again.
-    parsed = files.selectExpr("*", f"explode(array({array_records('body', 'list')})) AS records")
+    parsed = files.selectExpr("*", f"{parsed_once(array_records('body', 'list'))} AS records")
     return parsed.selectExpr(
         "*",
         f"""CASE WHEN records IS NULL THEN IF({is_json("body")}, 'no_list', 'invalid_json')

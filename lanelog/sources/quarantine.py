@@ -1,25 +1,15 @@
 """Set faulty input aside, whole and with the reason, so that it can be repaired and sent again."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanelog.errors import FaultyRecordsError
-from lanelog.operators.normalize import faulty_records
-from lanelog.schemas import QUARANTINED_RECORD
+from lanelog.operators.normalize import faulty_records, with_faults
+from lanelog.schemas import LANDED_COLUMNS, QUARANTINED_RECORD
+from lanelog.sources.scratch import observed
 from lanelog.sources.table import Table
 
 
-@dataclass(frozen=True)
-class Screening:
-    """How many records were checked, how many were set aside and how many name no event type."""
-
-    records: int
-    rejected: int
-    untyped: int
-
-
 def quarantine_path(table: Table, kind: str = "records") -> str:
     """Where loads into `table` put the `records`, `lines` or `files` that they refuse."""
     return table.folder / f"quarantine/{kind}"
@@ -27,26 +17,24 @@ def quarantine_path(table: Table, kind: str = "records") -> str:
 
 def set_aside(rows: DataFrame, path: str) -> int:
     """Add `rows` to the quarantine table at `path`, with the time, and return their number."""
-    written = Observation()
     stamped = rows.selectExpr("*", "localtimestamp() AS quarantined_at")
-    stamped.observe(written, F.expr("count(1) AS rows")).write.mode("append").parquet(path)
-    return written.get["rows"]
-
-
-def quarantine_records(records: DataFrame, path: str, strict: bool = False) -> Screening:
-    """Set aside the records that are not well-formed. If `strict`, then fail if there were any."""
-    seen = Observation()
-    counted = records.observe(
-        seen,
-        F.expr("count(1) AS records"),
-        F.expr("count_if(event_type IS NULL OR event_type = '') AS untyped"),
-    )
-    rejected = set_aside(faulty_records(counted), path)
+    counted, totals = observed(stamped, "count(1) AS rows")
+    counted.write.mode("append").parquet(path)
+    return totals()["rows"]
+
+
+def quarantine_records(records: DataFrame, path: str, strict: bool = False) -> int:
+    """Set aside each feed record that is not well-formed, once, and return their number.
+
+    If `strict`, then fail if there were any.
+    """
+    faulty = faulty_records(records).groupBy(*LANDED_COLUMNS).agg(F.expr("count(1) AS copies"))
+    rejected = set_aside(with_faults(faulty), path)
     if strict and rejected:
         raise FaultyRecordsError(f"{rejected} records are not well-formed; see {path}")
-    return Screening(rejected=rejected, **seen.get)
+    return rejected
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The feed records that `quarantine_records` set aside."""
+    """The feed records that were set aside, with their `copies` and `faults`."""
     return spark.read.schema(QUARANTINED_RECORD).parquet(path)

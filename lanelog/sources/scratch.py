@@ -1,8 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they survive lost executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,15 @@ from lanelog.sources.folders import Folder, unique_name
 
 SETTING = "spark.checkpoint.dir"
 
+Totals = dict[str, Any]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise LanelogError(f"set {SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="lanelog-")
     if context.getCheckpointDir() is None:
@@ -31,17 +34,28 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def observed(rows: DataFrame, *totals: str) -> tuple[DataFrame, Callable[[], Totals]]:
+    """`rows`, and a function that gives the aggregates `totals` once they have been written."""
+    seen = Observation()
+    return rows.observe(seen, *map(F.expr, totals)), lambda: seen.get
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def checkpointed_with(rows: DataFrame, *totals: str) -> tuple[DataFrame, Totals]:
+    """Like `checkpointed`, computing the aggregates `totals` in the same pass."""
+    watched, measured = observed(rows, *totals)
+    return checkpointed(watched), measured()
+
+
 def checkpointed_with_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Like `checkpointed`, counting the rows that meet `condition` in the same pass."""
-    seen = Observation()
-    saved = checkpointed(rows.observe(seen, F.expr(f"count_if({condition}) AS matching")))
-    return saved, seen.get["matching"]
+    saved, measured = checkpointed_with(rows, f"count_if({condition}) AS matching")
+    return saved, measured["matching"]
 
 
 @contextmanager

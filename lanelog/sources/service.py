@@ -1,13 +1,18 @@
-"""Ask the event service for one window. This runs inside tasks, one request at a time."""
+"""The remote event services. Requests are rows, and tasks send them one at a time."""
 
 import json
 import random
 import time
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from http.client import HTTPException
-from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+OUTCOME = "attempts int, body string, error string"
 
 # Sends a JSON request body and returns the answer's body, raising OSError if that fails.
 Transport = Callable[[str], str]
@@ -26,27 +31,48 @@ def http_transport(url: str, timeout_s: float = 600) -> Transport:
 
 
 @dataclass(frozen=True)
-class Retries:
-    """How often to try a request, and how long to wait after the first failure."""
+class Service:
+    """How to reach a service, over how many connections, and how patiently."""
 
+    transport: Transport
+    connections: int = 8
     attempts: int = 4
     first_pause_s: float = 1.0
 
+    def with_answers(self, requests: DataFrame) -> DataFrame:
+        """Send each row's `request_body`; adds `attempts` and either `body` or `error`.
+
+        Every action on the result sends the requests again, so write it out once.
+        """
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for index, request_body in enumerate(batch["request_body"].to_pylist()):
+                    attempts, body, error = self.ask(request_body)
+                    yield (
+                        batch.slice(index, 1)
+                        .append_column("attempts", pa.array([attempts], pa.int32()))
+                        .append_column("body", pa.array([body], pa.string()))
+                        .append_column("error", pa.array([error], pa.string()))
+                    )
+
+        schema = StructType([*requests.schema, *StructType.fromDDL(OUTCOME)])
+        return requests.repartition(self.connections).mapInArrow(send, schema)
+
+    def ask(self, request_body: str) -> tuple[int, str | None, str | None]:
+        """Try until the answer is complete JSON; returns the attempts made, the body and the error.
 
-def ask(transport: Transport, request_body: str, retries: Retries) -> dict[str, Any]:
-    """Try until the answer is complete JSON; returns `attempts` and either `body` or `error`.
-
-    Pauses double and are jittered, so that tasks which failed together do not return together.
-    """
-    error = None
-    for attempt in range(retries.attempts):
-        if attempt:
-            time.sleep(retries.first_pause_s * 2 ** (attempt - 1) * random.uniform(0.5, 1.5))
-        try:
-            body = transport(request_body)
-            json.loads(body)
-        except (OSError, HTTPException, ValueError) as failure:
-            error = f"{type(failure).__name__}: {failure}"
-        else:
-            return {"attempts": attempt + 1, "body": body, "error": None}
-    return {"attempts": retries.attempts, "body": None, "error": error}
+        Pauses double and are jittered, so that tasks which failed together do not return together.
+        """
+        error = None
+        for attempt in range(self.attempts):
+            if attempt:
+                time.sleep(self.first_pause_s * 2 ** (attempt - 1) * random.uniform(0.5, 1.5))
+            try:
+                body = self.transport(request_body)
+                json.loads(body)
+            except (OSError, HTTPException, ValueError) as failure:
+                error = f"{type(failure).__name__}: {failure}"
+            else:
+                return attempt + 1, body, None
+        return self.attempts, None, error

@@ -4,6 +4,9 @@ Plain Parquet has no MERGE, and rewriting a large table for every small load is
 adds a new Parquet folder and then publishes a small numbered commit file that lists the folders
 making up the table: a base, and the change sets written since. Readers see a commit whole or not
 at all, a failed write leaves the last commit in force, and earlier versions stay readable.
+
+A large table should be bucketed by its key, see `Table.compact`. Joins with change sets and
+batches then shuffle only those, never the base.
 """
 
 import json
@@ -11,13 +14,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanelog import schemas
+from lanelog.errors import NoTableError
 from lanelog.operators.latest import latest_per_key
+from lanelog.sources.buckets import read_bucketed, write_bucketed
 from lanelog.sources.folders import Folder, unique_name
+from lanelog.sources.scratch import observed
 
 MAX_CHANGE_SETS = 30
 MAX_CHANGE_SHARE = 0.2
@@ -31,6 +37,7 @@ class Commit:
 
     version: int = 0
     base: str | None = None
+    buckets: int = 0
     changes: Sequence[str] = ()
     last_batch: int = -1
     note: Note = field(default_factory=dict)
@@ -69,10 +76,20 @@ class Table:
                 step //= 2
         self.head = self._commit_at(version)
 
+    def require(self) -> "Table":
+        """Fail if nothing was ever written here, so that a mistyped path is not taken as empty."""
+        if not self.head.version:
+            raise NoTableError(f"there is no table at {self.folder.path}")
+        return self
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current or an earlier version. Later writes do not affect the result."""
         commit = self.head if version is None else self._commit_at(version)
-        base = self._scan([commit.base] if commit.base else [], self.schema)
+        if commit.buckets:
+            path = self._resolve(commit.base)
+            base = read_bucketed(self.spark, path, self.schema, self.key, commit.buckets)
+        else:
+            base = self._scan([commit.base] if commit.base else [], self.schema)
         if not commit.changes:
             return base
         replaced = self._scan(commit.changes, self.schema).select(*self.key)
@@ -91,12 +108,12 @@ class Table:
 
     def adopt(self, parquet_path: str) -> "Table":
         """Make existing Parquet data the table's content, without copying or ever changing it."""
-        self._publish(base=Folder(self.spark, parquet_path).path, changes=())
+        self._publish(base=Folder(self.spark, parquet_path).path, buckets=0, changes=())
         return self
 
     def overwrite(self, rows: DataFrame, note: Note | None = None) -> Written:
         """Make `rows` the table's content."""
-        name, written = self._write(rows)
+        name, written = self._write(rows, self.head.buckets)
         self._publish(note, base=name, changes=())
         return written
 
@@ -137,10 +154,15 @@ class Table:
         """Record something about the table without changing its rows."""
         self._publish(note)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, so that reading it needs no join."""
-        if self.head.changes:
-            self.overwrite(self.read())
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite the table as one folder, so that reading it needs no join.
+
+        `buckets` sets the number of buckets from now on; about one per gigabyte works well.
+        """
+        buckets = self.head.buckets if buckets is None else buckets
+        if self.head.changes or buckets != self.head.buckets:
+            name, _ = self._write(self.read(), buckets)
+            self._publish(base=name, buckets=buckets, changes=())
 
     def tidy(self) -> None:
         """Merge change sets once they are many; into the base only once they are also large."""
@@ -159,11 +181,16 @@ class Table:
             rows = latest_per_key(rows, self.key, ["version"])
         return rows.drop("version")
 
-    def _write(self, rows: DataFrame) -> tuple[str, Written]:
-        name, seen = f"data/{unique_name('rows')}", Observation()
+    def _write(self, rows: DataFrame, buckets: int = 0) -> tuple[str, Written]:
+        name = f"data/{unique_name('rows')}"
         versioned = rows.selectExpr(*self.columns, f"{self.head.version + 1} AS version")
-        versioned.observe(seen, F.expr("count(1) AS rows")).write.parquet(self.folder / name)
-        return name, Written(self._scan([name], self.schema), seen.get["rows"])
+        if buckets:
+            count = write_bucketed(versioned, self.folder / name, self.key, buckets)
+        else:
+            counted, totals = observed(versioned, "count(1) AS rows")
+            counted.write.parquet(self.folder / name)
+            count = totals()["rows"]
+        return name, Written(self._scan([name], self.schema), count)
 
     def _publish(self, note: Note | None = None, **changed: Any) -> None:
         commit = replace(self.head, version=self.head.version + 1, note=note or {}, **changed)
@@ -187,6 +214,12 @@ class Table:
         return self.folder / name if name.startswith("data/") else name
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether `path` holds a `Table`, rather than plain Parquet or nothing."""
+    folder = Folder(spark, path)
+    return not folder.is_file() and folder.has("commits/1.json")
+
+
 def event_table(spark: SparkSession, path: str) -> Table:
     """The event table at `path`: one row per event. It is empty until first written."""
     return Table(spark, path, schemas.EVENT, ["event_id"])

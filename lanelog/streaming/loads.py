@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lanelog import schemas
 from lanelog.functions.events import is_pending
+from lanelog.operators.joins import not_among, touched_by
 from lanelog.operators.latest import NEWEST_VERSION, latest_per_key
 from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.normalize import (
@@ -14,14 +15,21 @@ from lanelog.operators.normalize import (
     faulty_records,
     in_state,
     typed_records,
+    with_faults,
     with_point,
 )
-from lanelog.operators.upsert import keeping_segments, touched_by
-from lanelog.sources.list_files import LOAD_ORDER, accepted_records, judge_list_files, refused_files
+from lanelog.operators.upsert import keeping_segments, with_assignments
+from lanelog.sources.list_files import (
+    LOAD_ORDER,
+    accepted_records,
+    in_few_tasks,
+    judge_list_files,
+    refused_files,
+)
 from lanelog.sources.quarantine import quarantine_path
 from lanelog.sources.scratch import staged
 from lanelog.sources.table import Table
-from lanelog.streaming.runner import feed_table, not_yet_in, writer
+from lanelog.streaming.runner import feed_table, writer
 
 
 def upsert_polls(
@@ -43,7 +51,7 @@ def upsert_polls(
 
     taken = in_state(records, state)
     winners = latest_per_key(typed_records(taken), ["event_id"], ["fetched_at", *NEWEST_VERSION])
-    rejects = writer(faulty_records(taken), table.folder / "stream-rejects", every)
+    rejects = writer(with_faults(faulty_records(taken)), table.folder / "stream-rejects", every)
     return [
         feed_table(winners, table, commit, every),
         rejects.start(quarantine_path(table, "streamed"), format="parquet"),
@@ -52,7 +60,8 @@ def upsert_polls(
 
 def assignment_table(spark: SparkSession, path: str) -> Table:
     """Per streamed event, its segment and the poll that fixed it; both null while it has none."""
-    return Table(spark, path, "event_id string, tmc string, assigned_at timestamp_ntz", ["event_id"])
+    schema = "event_id string, tmc string, assigned_at timestamp_ntz"
+    return Table(spark, path, schema, ["event_id"])
 
 
 def assign_on_close(
@@ -76,15 +85,15 @@ def assign_on_close(
         "event_id string, fetched_at timestamp_ntz, tmc string",
         key,
     )
+    first_match = "min(IF(tmc IS NULL, NULL, struct(fetched_at AS assigned_at, tmc)))"
 
     def commit(shown: DataFrame, batch_id: int) -> None:
         with staged(shown, assignments.spark) as batch:
-            settled = touched_by(stored.where("tmc IS NOT NULL").select("event_id"), batch)
-            polls = batch.join(settled, "event_id", "left_anti")
-            pending = polls.selectExpr("*", "string(NULL) AS tmc").where(is_pending())
-            poll_matches.upsert(polls.join(roads.nearest(pending, key), key, "left"), batch_id)
-            first = "min(IF(tmc IS NULL, NULL, struct(fetched_at AS assigned_at, tmc))) AS first_match"
-            touched = touched_by(poll_matches.read(), batch).groupBy("event_id").agg(F.expr(first))
+            polls = not_among(batch, stored.where("tmc IS NOT NULL"), ["event_id"])
+            unassigned = polls.selectExpr("*", "string(NULL) AS tmc")
+            poll_matches.upsert(with_assignments(unassigned, roads, is_pending()), batch_id)
+            touched = touched_by(poll_matches.read(), batch.select("event_id").distinct())
+            touched = touched.groupBy("event_id").agg(F.expr(f"{first_match} AS first_match"))
             assignments.upsert(touched.select("event_id", "first_match.*"), batch_id)
 
     versions = with_point(typed_records(in_state(records, state))).select(
@@ -94,7 +103,7 @@ def assign_on_close(
 
 
 def listed_event_table(spark: SparkSession, path: str) -> Table:
-    """Event rows with the place of the record they come from and the number of files holding them."""
+    """Event rows, each with the place of its record and the number of files that hold the event."""
     schema = f"{schemas.EVENT}, file_id bigint, file_name string, position int, files bigint"
     return Table(spark, path, schema, ["event_id"])
 
@@ -112,10 +121,11 @@ def watch_list_files(
     refused = refused_file_table(table)
 
     def commit(arrived: DataFrame, batch_id: int) -> None:
-        with staged(judge_list_files(arrived).drop("body"), table.spark) as judged:
+        with staged(judge_list_files(in_few_tasks(arrived)).drop("body"), table.spark) as judged:
             refused.upsert(refused_files(judged), batch_id)
+            records = accepted_records(judged)
             winners = latest_per_key(
-                accepted_records(judged), table.key, LOAD_ORDER, ["count(DISTINCT file_name) AS files"]
+                records, table.key, LOAD_ORDER, ["count(DISTINCT file_name) AS files"]
             )
             rivals = as_events(winners, categories).unionByName(touched_by(table.read(), winners))
             merged = latest_per_key(rivals, table.key, LOAD_ORDER, ["sum(files) AS all_files"])
@@ -137,6 +147,6 @@ def keep_distinct_versions(
 
     def commit(versions: DataFrame, batch_id: int) -> None:
         with staged(versions.distinct().selectExpr("*", digest), table.spark) as batch:
-            table.upsert(not_yet_in(table, batch), batch_id)
+            table.upsert(not_among(batch, table.read(), table.key), batch_id)
 
     return [feed_table(typed_records(records).select(*schemas.TYPED_COLUMNS), table, commit, every)]

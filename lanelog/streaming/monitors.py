@@ -8,12 +8,13 @@ from lanelog import schemas
 from lanelog.functions import times
 from lanelog.functions.events import IS_ACCIDENT, IS_CONSTRUCTION
 from lanelog.operators.categories import with_mapped_category
+from lanelog.operators.joins import not_among
 from lanelog.operators.latest import NEWEST_VERSION
 from lanelog.operators.normalize import typed_records, with_point
 from lanelog.operators.proximity import during_nearby_spans
 from lanelog.sources.scratch import staged
 from lanelog.sources.table import Table
-from lanelog.streaming.runner import add_totals, feed_table, first_sightings, not_yet_in
+from lanelog.streaming.runner import add_totals, feed_table, first_sightings
 
 LATE_AFTER = times.DAY
 EPISODE_GAP = 30 * times.MINUTE
@@ -59,7 +60,9 @@ def lifecycle_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, ["event_id"])
 
 
-def track_lifecycle(records: DataFrame, table: Table, every: str | None = None) -> list[StreamingQuery]:
+def track_lifecycle(
+    records: DataFrame, table: Table, every: str | None = None
+) -> list[StreamingQuery]:
     """Keep each event's status current, from a few values of state per event."""
     statuses = (
         typed_records(records)
@@ -162,17 +165,17 @@ def alert_on_work_zones(
         with staged(reported.distinct(), alerts.spark) as batch:
             begins, ends = batch.selectExpr("nvl(min(begins), 0)", "nvl(max(ends), 0)").first()
             earlier = seen.read().where(f"ends >= {begins} AND begins <= {ends}")
-            new = not_yet_in(seen, batch)
+            new = not_among(batch, earlier, seen.key)
             hits = _hits(new, new.unionByName(earlier))
             if seen.head.version:
                 hits = hits.union(_hits(earlier, new))
             with staged(hits.distinct()) as raised:
-                alerts.upsert(not_yet_in(alerts, raised), batch_id)
+                alerts.upsert(not_among(raised, alerts.read(), alerts.key), batch_id)
             seen.upsert(new, batch_id)
 
-    located = with_point(typed_records(records)).where("creation IS NOT NULL AND point_geom IS NOT NULL")
     reports = (
-        with_mapped_category(located, categories)
+        with_mapped_category(with_point(typed_records(records)), categories)
+        .where("creation IS NOT NULL AND point_geom IS NOT NULL")
         .where(f"{IS_ACCIDENT} OR ({IS_CONSTRUCTION} AND close_time > creation)")
         .selectExpr(
             "event_id",

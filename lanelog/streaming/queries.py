@@ -1,36 +1,25 @@
 """Run each streaming job over what has landed in a data folder, and return its table."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from lanelog.operators.normalize import flatten_point
 from lanelog.sources import list_files
 from lanelog.sources.dataset import Dataset
+from lanelog.sources.landing import stream_feed
 from lanelog.sources.scratch import work_path
 from lanelog.streaming import loads, monitors
-from lanelog.streaming.runner import stream_feed
+from lanelog.streaming.runner import await_all
 
 
 def _feed(data: Dataset) -> DataFrame:
     return stream_feed(data.spark, data.path("feed_records"))
 
 
-def _finish(queries: Sequence[StreamingQuery]) -> None:
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table kept current from the stream, the latest poll winning."""
     data = Dataset(spark, data_dir)
     table = data.working_table()
-    _finish(loads.upsert_polls(_feed(data), table, data["type_categories"]))
+    await_all(loads.upsert_polls(_feed(data), table, data["type_categories"]))
     return flatten_point(table.read())
 
 
@@ -38,7 +27,7 @@ def stream_assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment that each event got from the first poll that showed it closed near a road."""
     data = Dataset(spark, data_dir)
     table = loads.assignment_table(spark, work_path(spark, "assignments"))
-    _finish(loads.assign_on_close(_feed(data), table, data["stored_events"], data.roads()))
+    await_all(loads.assign_on_close(_feed(data), table, data["stored_events"], data.roads()))
     return table.read().where("tmc IS NOT NULL")
 
 
@@ -48,7 +37,7 @@ def stream_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
     list_files.write_list_files(data["list_files"], folder)
     table = loads.listed_event_table(spark, work_path(spark, "events"))
     arriving = list_files.stream_list_files(spark, folder)
-    _finish(loads.watch_list_files(arriving, table, data["type_categories"]))
+    await_all(loads.watch_list_files(arriving, table, data["type_categories"]))
     return table.read().select(
         "event_id",
         "file_id",
@@ -64,7 +53,7 @@ def stream_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct version in the stream, once."""
     table = loads.version_table(spark, work_path(spark, "versions"))
-    _finish(loads.keep_distinct_versions(_feed(Dataset(spark, data_dir)), table))
+    await_all(loads.keep_distinct_versions(_feed(Dataset(spark, data_dir)), table))
     return table.read().select(
         "event_id", "event_type", "creation", "open_time", "close_time", "description"
     )
@@ -74,14 +63,14 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates per hour of issue and category, and how many arrived late."""
     data = Dataset(spark, data_dir)
     table = monitors.hourly_count_table(spark, work_path(spark, "hourly-counts"))
-    _finish(monitors.count_hourly(_feed(data), table, data["type_categories"]))
+    await_all(monitors.count_hourly(_feed(data), table, data["type_categories"]))
     return table.read()
 
 
 def stream_event_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each event in the stream is open, closed or reopened."""
     table = monitors.lifecycle_table(spark, work_path(spark, "lifecycle"))
-    _finish(monitors.track_lifecycle(_feed(Dataset(spark, data_dir)), table))
+    await_all(monitors.track_lifecycle(_feed(Dataset(spark, data_dir)), table))
     return table.read()
 
 
@@ -89,7 +78,7 @@ def stream_facility_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of accidents reported on one road in quick succession."""
     data = Dataset(spark, data_dir)
     slots = monitors.accident_slot_table(spark, work_path(spark, "accident-slots"))
-    _finish(monitors.collect_accident_reports(_feed(data), slots, data["type_categories"]))
+    await_all(monitors.collect_accident_reports(_feed(data), slots, data["type_categories"]))
     return monitors.episodes(slots.read())
 
 
@@ -97,5 +86,5 @@ def stream_work_zone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised for accidents close to construction under way."""
     data = Dataset(spark, data_dir)
     alerts = monitors.alert_table(spark, work_path(spark, "alerts"))
-    _finish(monitors.alert_on_work_zones(_feed(data), alerts, data["type_categories"]))
+    await_all(monitors.alert_on_work_zones(_feed(data), alerts, data["type_categories"]))
     return alerts.read()

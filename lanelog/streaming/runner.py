@@ -1,30 +1,18 @@
-"""What the streaming jobs share: the source, exactly-once batches and two ways to merge."""
+"""What the streaming jobs share: exactly-once batches, first sightings and running totals."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lanelog.schemas import FEED_RECORD
-from lanelog.sources.folders import Folder
+from lanelog.operators.joins import touched_by
 from lanelog.sources.scratch import staged
 from lanelog.sources.table import Table
 
 
-def stream_feed(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The feed records in a landing folder, or in one file, as a stream.
-
-    `options` go to Spark's file source; `maxBytesPerTrigger` bounds the batches of a long backlog.
-    """
-    source = Folder(spark, path)
-    parent, name = source.path.rsplit("/", 1)
-    pattern = f"{parent}/{{{name}}}" if source.is_file() else source.path
-    return spark.readStream.schema(FEED_RECORD).options(**options).parquet(pattern)
-
-
 def writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer that runs `every` so often, such as '1 minute', or else once over what has landed."""
+    """A writer that runs `every` so often, such as '1 minute', or once over what has landed."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
@@ -49,11 +37,22 @@ def feed_table(
     return updates.foreachBatch(handle).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the queries of a job end. If one fails, the others are stopped too."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the first batch that has it.
 
-    Unlike `dropDuplicates` on a stream, an aggregate merges copies before the shuffle, so a flood of
-    one record does not land on one task. A row is new if all its sightings have one batch's time.
+    Unlike `dropDuplicates` on a stream, an aggregate merges copies before the shuffle, so a flood
+    of one record does not land on one task. A row is new if all its sightings have one batch time.
     """
     sightings = stream.selectExpr("*", "current_timestamp() AS batch_time").groupBy(*stream.columns)
     judged = sightings.agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
@@ -61,17 +60,10 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 def add_totals(table: Table, rows: DataFrame, totals: Sequence[str], batch_id: int) -> None:
-    """Fold `rows` into a table of aggregates; `totals` must accept their own results, as sums do."""
+    """Fold `rows` into a table of aggregates; like sums, `totals` must accept their own results."""
 
     def summed(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*table.key).agg(*map(F.expr, totals))
 
     with staged(summed(rows), table.spark) as new:
-        touched = table.read().join(new.select(*table.key), table.key, "left_semi")
-        table.upsert(summed(touched.unionByName(new)), batch_id)
-
-
-def not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows whose key the table lacks. For a small batch the table's keys are not shuffled."""
-    known = table.read().select(*table.key).join(rows.select(*table.key), table.key, "left_semi")
-    return rows.join(known, table.key, "left_anti")
+        table.upsert(summed(touched_by(table.read(), new, table.key).unionByName(new)), batch_id)

@@ -11,7 +11,8 @@ STREAM_ASSIGN_SEGMENTS = f"""
 WITH {FEED}, {parts.ROADS},
 shown AS (
     SELECT *, CAST(NULL AS VARCHAR) AS tmc FROM feed
-    WHERE state = 'NY' AND event_id NOT IN (SELECT event_id FROM stored_events WHERE tmc IS NOT NULL)
+    WHERE state = 'NY'
+        AND event_id NOT IN (SELECT event_id FROM stored_events WHERE tmc IS NOT NULL)
     QUALIFY row_number() OVER (PARTITION BY event_id, fetched_at ORDER BY {NEWEST}) = 1)
 SELECT event_id, arg_min(found, fetched_at) AS tmc, min(fetched_at) AS assigned_at
 FROM {parts.nearest(f"shown WHERE {parts.PENDING}", "event_id, fetched_at")} GROUP BY event_id"""
@@ -20,7 +21,8 @@ STREAM_LIST_FILES = f"""
 WITH {parts.LISTED}
 SELECT event_id, file_id, event_type, creation, open_time, close_time, event_category, files
 FROM {parts.categorized(parts.winners("accepted", order=parts.LAST_LISTED))}
-JOIN (SELECT event_id, count(DISTINCT file_id) AS files FROM accepted GROUP BY ALL) USING (event_id)"""
+JOIN (SELECT event_id, count(DISTINCT file_id) AS files FROM accepted GROUP BY ALL)
+    USING (event_id)"""
 
 STREAM_DISTINCT_VERSIONS = f"""
 WITH {FEED}

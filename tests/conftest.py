@@ -6,28 +6,49 @@ from pathlib import Path
 import pytest
 
 from lanelog.session import build_session
+from lanelog.sources.dataset import TABLES
+from tests.awkward import awkward_tables
+from tests.builders import write_folder
 
 pytest.register_assert_rewrite("tests.support")
 
+# Nothing here runs long enough to repay the JVM's optimising compiler.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
-@pytest.fixture(scope="session")
-def spark():
+
+@pytest.fixture(scope="session", autouse=True)
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving exposes any step that would shift local times.
             "spark.sql.session.timeZone": "America/New_York",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_data() -> str:
+    """A data folder of some thousand events."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    """A data folder full of ties, faults, crowds and borderline values."""
+    return write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_folder(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLES, []))

@@ -1,11 +1,12 @@
-"""Compare a Spark result with the DuckDB statement of it."""
+"""Ways to look at results and plans, and to compare a result with its DuckDB statement."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lanelog.sources.dataset import TABLES
 
@@ -56,3 +57,41 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> Non
     described = run_sql(f"DESCRIBE {sql}", data_dir)
     assert result.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
     assert_same_rows(result.collect(), run_sql(sql, data_dir))
+
+
+def by_key(rows: DataFrame, *columns: str, key: str = "event_id") -> dict:
+    """Each row's `columns`, as a tuple or a single value, under its `key`, which must be unique."""
+    collected = rows.selectExpr(key, *columns).collect()
+    found = {row[0]: row[1] if len(columns) == 1 else row[1:] for row in collected}
+    assert len(found) == len(collected), f"{key} repeats"
+    return found
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that Spark ends up running."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    conf = SparkSession.active().conf
+    before = {name: conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
+def metres(a: Mapping[str, float], b: Mapping[str, float]) -> float:
+    """The great-circle distance between two points, by way of their chord."""
+
+    def unit_vector(point: Mapping[str, float]) -> tuple[float, float, float]:
+        lon, lat = math.radians(point["lon"]), math.radians(point["lat"])
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    return 2 * 6_371_000 * math.asin(min(1, math.dist(unit_vector(a), unit_vector(b)) / 2))

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanelog.operators.joins import attach
+from lanelog.operators.joins import attach, fits_broadcast
 
 
 def _effective_entries(categories: DataFrame) -> DataFrame:
-    """The map with one category per `type_key`; of repeated entries the last counts."""
-    return categories.groupBy(F.expr("event_type AS type_key")).agg(
+    """The map with one category per `type_key`; of repeated entries the last counts.
+
+    A few types make up most records, so the map is broadcast whenever it measures small enough.
+    """
+    entries = categories.groupBy(F.expr("event_type AS type_key")).agg(
         F.expr("max_by(IF(event_category != '', event_category, 'other'), entry_no) AS mapped")
     )
+    return F.broadcast(entries) if fits_broadcast(categories) else entries
 
 
 def with_map_entry(rows: DataFrame, categories: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanelog.functions import geo
-from lanelog.operators.grid import BROADCAST_LIMIT_BYTES, BoxGrid
+from lanelog.operators.grid import BoxGrid
+from lanelog.operators.joins import BROADCAST_LIMIT_BYTES
 from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.segments import BUFFER_M, straight_pieces
 

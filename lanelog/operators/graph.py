@@ -11,7 +11,7 @@ from lanelog.operators.joins import attach
 from lanelog.sources.scratch import checkpointed, checkpointed_with_count
 
 # The most edges that are ever handed to one task.
-MAX_EDGES_PER_TASK = 1_000_000
+MAX_EDGES_PER_TASK = 200_000
 
 
 def with_components(

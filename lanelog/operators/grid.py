@@ -9,10 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lanelog.operators.joins import BROADCAST_LIMIT_BYTES
 from lanelog.sources.scratch import checkpointed_with
 
-BROADCAST_LIMIT_BYTES = 128 * 2**20
-
 # Each grid's cells are this many times wider than those of the one before, and a box goes to the
 # finest grid in which it is at most this many cells wide.
 _COARSENING = 8

@@ -4,6 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# The most that is ever broadcast by request, and only after being measured.
+BROADCAST_LIMIT_BYTES = 128 * 2**20
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table that is expected to be small. JSON overstates its size, which is safe."""
+    size = rows.selectExpr("sum(64 + octet_length(to_json(struct(*))))").first()[0]
+    return (size or 0) <= BROADCAST_LIMIT_BYTES
+
 
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the other columns of `lookup` to the rows with the same `key`; null equals null.

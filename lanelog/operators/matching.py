@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lanelog.functions import geo
 from lanelog.functions.events import HAS_POINT
-from lanelog.operators.grid import BROADCAST_LIMIT_BYTES, BoxGrid
-from lanelog.operators.joins import attach
+from lanelog.operators.grid import BoxGrid
+from lanelog.operators.joins import BROADCAST_LIMIT_BYTES, attach
 from lanelog.operators.segments import REACH_M, straight_pieces, with_piece_distance, with_reach_box
 
 # A point's key. The hash of one 64-bit value never collides, and unlike doubles, which Spark

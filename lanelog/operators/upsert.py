@@ -14,6 +14,7 @@ from lanelog.functions.events import is_pending
 from lanelog.functions.geo import is_point
 from lanelog.operators.joins import touched_by
 from lanelog.operators.matching import RoadMatcher
+from lanelog.sources.scratch import checkpointed_with_count
 
 MOVE_TOLERANCE_DEGREES = 1e-9
 
@@ -62,15 +63,8 @@ def newly_assigned(
 
 
 def load_changes(stored: DataFrame, batch: DataFrame, roads: RoadMatcher | None) -> DataFrame:
-    """The rows that a load of `batch` writes; `is_loaded` and `is_matched` tell why.
-
-    With `roads`, the load ends by assigning segments to all pending events, old or new.
-    """
-    loaded = keeping_segments(stored, batch).selectExpr("*", "true AS is_loaded")
-    if roads is None:
-        return loaded.selectExpr("*", "false AS is_matched")
-    states = loaded.unionByName(_still_waiting(stored, batch))
-    return with_assignments(states, roads, is_pending()).where("is_loaded OR is_matched")
+    """The rows that one load of `batch` writes; see `successive_changes`."""
+    return successive_changes(stored, batch.selectExpr("*", "0 AS step"), roads)
 
 
 def successive_changes(
@@ -78,33 +72,49 @@ def successive_changes(
 ) -> DataFrame:
     """The rows that each of several loads would write if they ran in turn, computed together.
 
-    `batches` has one event row per `event_id` and `step`, the load's number from 0. An event keeps
-    the first segment it gets, so what counts is the earliest of its states that has a match. The
-    stored state is one of them unless the first load replaces it.
+    `batches` has one event row per `event_id` and `step`, the load's number from 0. With `roads`,
+    every load ends by assigning segments to all pending events, old or new. `is_loaded` and
+    `is_matched` tell why a row is written.
+
+    Segments are worked out on a few narrow columns. The table's other columns are read only if a
+    stored event turns out to need rewriting, which in regular operation none does.
     """
-    loaded = keeping_segments(stored, batches)
     if roads is None:
-        return loaded
-    waiting = _still_waiting(stored, batches.where("step = 0")).selectExpr("*", "0 AS step")
-    states = loaded.selectExpr("*", "true AS is_loaded").unionByName(waiting)
-    first_matches = (
-        roads.with_nearest(states.where(is_pending()).select("event_id", "step", "point_geom"))
-        .where("nearest_tmc IS NOT NULL")
-        .groupBy("event_id")
-        .agg(F.expr("min(struct(step, nearest_tmc AS tmc)) AS first_match"))
+        loaded = keeping_segments(stored, batches)
+        return loaded.selectExpr("*", "true AS is_loaded", "false AS is_matched")
+    segments, healed = checkpointed_with_count(
+        _first_segments(stored, batches, roads), "NOT first.is_loaded"
+    )
+    rows = batches.selectExpr("*", "true AS is_loaded").join(segments, "event_id", "left")
+    if healed:
+        matched = _waiting(stored).join(segments.where("NOT first.is_loaded"), "event_id")
+        rows = rows.unionByName(matched)
+    return rows.selectExpr(
+        "* EXCEPT (tmc, first)",
+        "IF(step >= first.step, first.tmc, NULL) AS tmc",
+        "(step = first.step AND first.is_matched) IS TRUE AS is_matched",
     )
+
+
+def _first_segments(stored: DataFrame, batches: DataFrame, roads: RoadMatcher) -> DataFrame:
+    """Per event, the `first` of its states that has a segment, which the event then keeps.
+
+    The stored state is one of them unless the first load replaces it.
+    """
+    columns = ["event_id", "step", "close_time", "point_geom", "tmc"]
+    loaded = keeping_segments(stored, batches).selectExpr(*columns, "true AS is_loaded")
+    replaced_first = batches.where("step = 0").select("event_id")
+    waiting = _waiting(stored).join(replaced_first, "event_id", "left_anti")
     return (
-        states.join(first_matches, "event_id", "left")
-        .where("is_loaded OR step = first_match.step")
-        .withColumn("tmc", F.expr("IF(step >= first_match.step, first_match.tmc, tmc)"))
-        .select(*loaded.columns)
+        with_assignments(loaded.union(waiting.select(*loaded.columns)), roads, is_pending())
+        .where("tmc IS NOT NULL")
+        .groupBy("event_id")
+        .agg(F.expr("min(struct(step, tmc, is_loaded, is_matched)) AS first"))
     )
 
 
-def _still_waiting(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The pending stored events that the batch does not replace."""
-    pending = stored.where(is_pending()).selectExpr("*", "false AS is_loaded")
-    return pending.join(batch.select("event_id"), "event_id", "left_anti")
+def _waiting(stored: DataFrame) -> DataFrame:
+    return stored.where(is_pending()).selectExpr("*", "0 AS step", "false AS is_loaded")
 
 
 def moved_events(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lanelog.functions.records import is_malformed, is_missing, is_well_formed
 from lanelog.functions.times import literal, month_of
+from lanelog.operators.categories import with_map_entry
 from lanelog.operators.latest import NEWEST_VERSION, latest_per_key
 from lanelog.operators.normalize import typed_records, with_point
 from lanelog.operators.upsert import newer_than_stored
@@ -103,9 +104,9 @@ def unmapped_types(records: DataFrame, categories: DataFrame) -> DataFrame:
         F.expr("max(entry_no) AS near_entry_no")
     )
     return (
-        records.where(f"event_type != '' AND {is_well_formed()}")
+        with_map_entry(records.where(f"event_type != '' AND {is_well_formed()}"), categories)
+        .where("mapped IS NULL")
         .selectExpr("lower(event_type) AS type_key", "record_no", "id", "fetched_at")
-        .join(categories.selectExpr("event_type AS type_key"), "type_key", "left_anti")
         .distinct()
         .groupBy("type_key")
         .agg(

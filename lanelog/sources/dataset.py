@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanelog import schemas
 from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.segments import prepare_segments
+from lanelog.sources.landing import stream_parquet
 from lanelog.sources.scratch import work_path
 from lanelog.sources.table import Table, event_table, is_table
 
@@ -42,6 +43,10 @@ class Dataset:
             return event_table(self.spark, self.path(name)).read()
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
+    def stream(self, name: str) -> DataFrame:
+        """A table's rows as a stream."""
+        return stream_parquet(self.spark, self.path(name), TABLES[name])
+
     def path(self, name: str) -> str:
         """Where a table lies, as one file or a folder of files."""
         return f"{self.folder}/{name}.parquet"

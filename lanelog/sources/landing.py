@@ -11,6 +11,9 @@ from lanelog.schemas import FEED_RECORD, LANDED_COLUMNS
 from lanelog.sources.folders import Folder
 from lanelog.sources.scratch import observed
 
+# Spark's file source would skip a file that is copied in with a date more than a week back.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The feed records in a landing folder, with `load_month` if they are filed by it."""
@@ -18,15 +21,20 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_feed(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The feed records in a landing folder, or in one file, as a stream.
+    """The feed records in a landing folder, as a stream."""
+    return stream_parquet(spark, path, FEED_RECORD, **options)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+    """The rows of the Parquet files that arrive below a folder, or of one file, as a stream.
 
     `options` go to Spark's file source; `maxBytesPerTrigger` bounds the batches of a long backlog.
     """
     source = Folder(spark, path)
     parent, name = source.path.rsplit("/", 1)
     pattern = f"{parent}/{{{name}}}" if source.is_file() else source.path
-    reader = spark.readStream.schema(FEED_RECORD).options(recursiveFileLookup=True, **options)
-    return reader.parquet(pattern)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **ANY_FILE_AGE)
+    return reader.options(**options).parquet(pattern)
 
 
 def last_record_no(spark: SparkSession, path: str) -> int:

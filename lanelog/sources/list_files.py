@@ -15,6 +15,7 @@ from lanelog.functions.json_text import array_records, is_json, parsed_once
 from lanelog.functions.records import is_well_formed
 from lanelog.operators.normalize import with_types
 from lanelog.sources.folders import Folder
+from lanelog.sources.landing import ANY_FILE_AGE
 
 IS_GOOD_RECORD = is_well_formed("record")
 
@@ -29,7 +30,8 @@ def read_list_files(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_list_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The same columns for each file as it arrives in a folder."""
-    return _describe(spark.readStream.options(**options).text(path, wholetext=True))
+    reader = spark.readStream.options(**ANY_FILE_AGE).options(**options)
+    return _describe(reader.text(path, wholetext=True))
 
 
 def _describe(texts: DataFrame) -> DataFrame:

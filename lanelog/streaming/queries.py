@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanelog.operators.normalize import flatten_point
-from lanelog.sources import list_files
 from lanelog.sources.dataset import Dataset
-from lanelog.sources.landing import stream_feed
 from lanelog.sources.scratch import work_path
 from lanelog.streaming import loads, monitors
 from lanelog.streaming.runner import await_all
 
 
 def _feed(data: Dataset) -> DataFrame:
-    return stream_feed(data.spark, data.path("feed_records"))
+    return data.stream("feed_records")
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +30,10 @@ def stream_assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's latest record from a watched folder of saved list files."""
-    data, folder = Dataset(spark, data_dir), work_path(spark, "list-files")
-    list_files.write_list_files(data["list_files"], folder)
+    """Each event's latest record from the saved list files, taken as they arrive."""
+    data = Dataset(spark, data_dir)
     table = loads.listed_event_table(spark, work_path(spark, "events"))
-    arriving = list_files.stream_list_files(spark, folder)
+    arriving = data.stream("list_files").selectExpr("*", "file_id || '.json' AS file_name")
     await_all(loads.watch_list_files(arriving, table, data["type_categories"]))
     return table.read().select(
         "event_id",

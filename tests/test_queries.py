@@ -1,5 +1,6 @@
 """Every job gives the result that its plain SQL statement describes, on any data."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -15,11 +16,30 @@ def statement_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """All selected comparisons, under way side by side: one job alone leaves most cores idle."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(REPORTS[name](spark, data_dir), statement_of(name), data_dir)
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["folder"])
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, folder): pool.submit(compare, name, request.getfixturevalue(folder))
+        for name, folder in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["sample_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", [name for name in REPORTS if statement_of(name)])
-def test_job_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(REPORTS[name](spark, data_dir), statement_of(name), data_dir)
+def test_job_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize("name", [name for name in REPORTS if not statement_of(name)])

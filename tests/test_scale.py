@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from lanelog.errors import LanelogError
 from lanelog.functions.events import is_pending
-from lanelog.operators.joins import attach
+from lanelog.operators import joins
+from lanelog.operators.categories import with_mapped_category
 from lanelog.operators.normalize import sift_records
+from lanelog.operators.upsert import load_changes
 from lanelog.sources.dataset import Dataset
 from lanelog.sources.scratch import shared_folder, staged
-from tests.support import final_plan, settings
+from tests.builders import category_map, event, events, feed, pending, record, stored, two_roads
+from tests.support import by_key, final_plan, settings
 
 # Makes a few thousand rows look as large to Spark as billions would.
 AS_IF_LARGE = {
@@ -29,7 +32,7 @@ AS_IF_LARGE = {
 def test_a_key_with_a_third_of_the_rows_is_split_even_between_aggregations(spark, how):
     rows = spark.range(90_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, NULL, id) AS key")
     with settings(AS_IF_LARGE):
-        sized = attach(rows, rows.groupBy("key").count(), ["key"], how)
+        sized = joins.attach(rows, rows.groupBy("key").count(), ["key"], how)
         totals = sized.groupBy("key").agg(F.max("count").alias("size"), F.max("id").alias("last"))
         crowded = totals.where("size > 1")
         assert "SortMergeJoin(skew=true)" in final_plan(crowded)
@@ -42,6 +45,22 @@ def test_a_load_scans_the_feed_once_and_reduces_it_before_the_shuffle(spark, sam
     assert "partial_max_by" in plan[plan.index("Exchange") :]
 
 
+def test_a_load_reads_no_wide_columns_of_the_table_unless_it_has_to_rewrite_rows(tmp_path):
+    table = stored(tmp_path, pending("off the map", -75, 42), event("updated", tmc="T1"))
+    changes = load_changes(table.read(), events(event("updated")), two_roads())
+    assert "FileScan" not in final_plan(changes)
+    assert by_key(changes, "tmc") == {"updated": "T1"}
+
+
+def test_a_category_map_is_broadcast_only_if_it_measures_small(monkeypatch):
+    with settings(AS_IF_LARGE):
+        assert "Broadcast" in final_plan(with_mapped_category(feed(record("E1")), category_map()))
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
+        shuffled = with_mapped_category(feed(record("E1")), category_map())
+        assert "Broadcast" not in final_plan(shuffled)
+        assert shuffled.first().event_category == "accident"
+
+
 def test_matching_reads_only_pending_points_and_never_leaves_the_jvm(spark, sample_data):
     data = Dataset(spark, sample_data)
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):

@@ -1,5 +1,6 @@
 """Streams give the same table however their input is cut, ordered, repeated or interrupted."""
 
+import os
 from pathlib import Path
 from random import Random
 
@@ -17,6 +18,9 @@ from lanelog.streaming import loads, monitors, sql
 from lanelog.streaming.runner import await_all
 from tests.support import assert_matches_sql, run_sql
 
+# The last part keeps an old file date, as one restored from elsewhere would.
+LONG_AGO = 1_500_000_000
+
 
 class Replay:
     """Feeds a job the awkward data in three shuffled, overlapping parts, restarting it for each.
@@ -41,7 +45,10 @@ class Replay:
     def land(self, part: int):
         records = pq.read_table(self.data.path("feed_records"))
         order = Random(1).sample(range(len(records)), len(records))
-        pq.write_table(records.take(order[part::3] + order[:50]), self.landing / f"{part}.parquet")
+        path = self.landing / f"{part}.parquet"
+        pq.write_table(records.take(order[part::3] + order[:50]), path)
+        if part == 2:
+            os.utime(path, (LONG_AGO, LONG_AGO))
         return stream_feed(self.data.spark, str(self.landing))
 
     @staticmethod

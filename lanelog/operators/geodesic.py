@@ -1,7 +1,5 @@
 """Choose candidate segments by true buffers on the spheroid, as a spatial database does."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +34,14 @@ class GeodesicMatcher(RoadMatcher):
         shapes = segments.select("segment_id", "tmc", "polylines")
         super().__init__(shapes.join(_buffer_boxes(shapes), "segment_id"), broadcast_limit)
 
-    def _pairs(self, spots: DataFrame, grid: BoxGrid, also_on: Sequence[str] = ()) -> DataFrame:
+    def _pairs(self, spots: DataFrame, grid: BoxGrid) -> DataFrame:
         """Narrow the margin around each segment's box to the extent of the spot's own buffer."""
         position = {axis: F.expr(value) for axis, value in geo.geocentric_m("point_geom").items()}
         overlap = " AND ".join(
             f"greatest(min_{axis} - {axis}, {axis} - max_{axis}) + {_MARGIN_M} <= {half}"
             for axis, half in _half_extents("point_geom").items()
         )
-        return grid.join(spots.withColumns(position), also_on).where(overlap)
+        return grid.join(spots.withColumns(position), self._same).where(overlap)
 
 
 def _half_extents(point: str) -> dict[str, str]:

@@ -5,7 +5,8 @@ geometry is worked out once per distinct point and distinct shape, and then atta
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from lanelog.operators.segments import REACH_M, straight_pieces, with_piece_dist
 
 # A point's key. The hash of one 64-bit value never collides, and unlike doubles, which Spark
 # normalises anew for each step, it lets groupings and windows share one shuffle.
-_SPOT = {"lon_key": "xxhash64(point_geom.lon)", "lat_key": "xxhash64(point_geom.lat)"}
+_POINT_KEY = {"lon_key": "xxhash64(point_geom.lon)", "lat_key": "xxhash64(point_geom.lat)"}
 
 _BOX_BYTES = "128"
 _SHAPE_BYTES = "192 + octet_length(tmc) + 32 * (size(polylines) + size(flatten(polylines)))"
@@ -41,66 +42,82 @@ class RoadMatcher:
     def __init__(self, segments: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> None:
         self.segments = segments
         self._broadcast_limit = broadcast_limit
+        self._same: Sequence[str] = ()
+        self._shapes: BoxGrid | None = None
+
+    def agreeing_in(self, *columns: str) -> Self:
+        """The same rule among just the segments that equal the event in these text columns."""
+        narrowed = copy(self)
+        narrowed._same, narrowed._shapes = columns, None
+        return narrowed
 
     def with_nearest(self, events: DataFrame, where: str = HAS_POINT) -> DataFrame:
         """Add the winner as `nearest_tmc` and the least `distance`; null without a candidate."""
+        if self._shapes is None:
+            # Rows with the same lines always tie, so only their smallest code can ever win.
+            alike = self.segments.groupBy(*self._box_columns, "polylines", *self._same)
+            self._shapes = self._grid(alike.agg(F.expr("min(tmc) AS tmc")), _SHAPE_BYTES)
         nearest = (
-            self._ranked(_spots(events, where), self._shapes, ["tmc"])
+            self._ranked(self._spots(events, where), self._shapes, ["tmc"])
             .where("is_nearest")
-            .groupBy(*_SPOT)
+            .groupBy(*self._spot)
             .agg(F.expr("min(tmc) AS nearest_tmc"), F.expr("min(distance) AS distance"))
         )
-        return _attach_by_spot(events, where, nearest, "left")
+        return self._attached(events, where, nearest, "left")
 
     def candidates(self, events: DataFrame, where: str = HAS_POINT) -> DataFrame:
         """One row per `event_id` and candidate (`segment_id`, `tmc`), with its `distance`.
 
         `min_distance` and `candidates` sum up the event's rows; `is_nearest` marks the tied best.
         """
-        rows = self.segments.select("segment_id", "tmc", "polylines", *self._box_columns)
-        ranked = self._ranked(
-            _spots(events, where), self._grid(rows, _SHAPE_BYTES), ["segment_id", "tmc"]
-        )
-        asked = events.where(where).select("event_id", "point_geom")
-        return _attach_by_spot(asked, "true", ranked, "inner").drop("point_geom")
-
-    def with_reach(
-        self, events: DataFrame, where: str = HAS_POINT, own_code: bool = False
-    ) -> DataFrame:
-        """Add `in_reach`: whether there is a candidate; if `own_code`, one with the event's tmc."""
-        same = ["tmc"] if own_code else []
-        boxes = self.segments.select(*same, *self._box_columns).distinct()
-        grid = self._grid(boxes, " + ".join([_BOX_BYTES, *(f"octet_length({c})" for c in same)]))
-        pairs = self._pairs(_spots(events, where, same), grid, same)
-        reached = pairs.selectExpr(*_SPOT, *same, "true AS in_reach").distinct()
-        return _attach_by_spot(events, where, reached, "left", same).fillna({"in_reach": False})
-
-    def _pairs(self, spots: DataFrame, grid: BoxGrid, also_on: Sequence[str] = ()) -> DataFrame:
+        labels = ["segment_id", "tmc"]
+        rows = self.segments.select(*labels, "polylines", *self._box_columns, *self._same)
+        ranked = self._ranked(self._spots(events, where), self._grid(rows, _SHAPE_BYTES), labels)
+        asked = events.where(where).select("event_id", "point_geom", *self._same)
+        return self._attached(asked, "true", ranked, "inner").drop("point_geom")
+
+    def with_reach(self, events: DataFrame, where: str = HAS_POINT) -> DataFrame:
+        """Add `in_reach`: whether the event has any candidate."""
+        boxes = self.segments.select(*self._box_columns, *self._same).distinct()
+        pairs = self._pairs(self._spots(events, where), self._grid(boxes, _BOX_BYTES))
+        reached = pairs.select(*self._spot).distinct().selectExpr("*", "true AS in_reach")
+        return self._attached(events, where, reached, "left").fillna({"in_reach": False})
+
+    def _spots(self, events: DataFrame, where: str) -> DataFrame:
+        """The distinct points of the events that are looked up."""
+        point = "struct(min(point_geom.lon) AS lon, min(point_geom.lat) AS lat) AS point_geom"
+        return _with_point_key(events.where(where)).groupBy(*self._spot).agg(F.expr(point))
+
+    def _pairs(self, spots: DataFrame, grid: BoxGrid) -> DataFrame:
         """Each spot with each of its candidates."""
-        return grid.join(spots.select("*", "point_geom.*"), also_on)
+        return grid.join(spots.select("*", "point_geom.*"), self._same)
 
-    def _distances(self, pairs: DataFrame, labels: Sequence[str]) -> DataFrame:
-        """The `distance` from each spot to each of its candidates that counts."""
-        return _least_distances(with_piece_distance(straight_pieces(pairs)), labels)
+    def _distances(self, pairs: DataFrame, pair: Sequence[str]) -> DataFrame:
+        """The `distance` of each pair that counts; the columns `pair` tell them apart."""
+        return _least_distances(with_piece_distance(straight_pieces(pairs)), pair)
 
     def _ranked(self, spots: DataFrame, grid: BoxGrid, labels: Sequence[str]) -> DataFrame:
-        of_spot = f"OVER (PARTITION BY {', '.join(_SPOT)})"
+        of_spot = f"OVER (PARTITION BY {', '.join(self._spot)})"
         return (
-            self._distances(self._pairs(spots, grid), labels)
+            self._distances(self._pairs(spots, grid), [*self._spot, *labels])
             .selectExpr(
                 "*", f"min(distance) {of_spot} AS min_distance", f"count(1) {of_spot} AS candidates"
             )
             .selectExpr("*", f"distance - min_distance <= {self.tie}D AS is_nearest")
         )
 
-    @cached_property
-    def _shapes(self) -> BoxGrid:
-        """Rows with the same lines always tie, so only their smallest code can ever win."""
-        alike = self.segments.groupBy(*self._box_columns, "polylines")
-        return self._grid(alike.agg(F.expr("min(tmc) AS tmc")), _SHAPE_BYTES)
+    def _attached(self, events: DataFrame, where: str, found: DataFrame, how: str) -> DataFrame:
+        asking = _with_point_key(events).selectExpr("*", f"({where}) AS is_asked")
+        answers = found.selectExpr("*", "true AS is_asked")
+        return attach(asking, answers, [*self._spot, "is_asked"], how).drop(*_POINT_KEY, "is_asked")
 
     def _grid(self, boxes: DataFrame, row_bytes: str) -> BoxGrid:
-        return BoxGrid(boxes, self.axes, self.finest_cell, row_bytes, self._broadcast_limit)
+        size = " + ".join([row_bytes, *(f"nvl(octet_length({name}), 0)" for name in self._same)])
+        return BoxGrid(boxes, self.axes, self.finest_cell, size, self._broadcast_limit)
+
+    @property
+    def _spot(self) -> list[str]:
+        return [*_POINT_KEY, *self._same]
 
     @property
     def _box_columns(self) -> list[str]:
@@ -137,32 +154,15 @@ class MetreMatcher(RoadMatcher):
             }
         )
 
-    def _distances(self, pairs: DataFrame, labels: Sequence[str]) -> DataFrame:
+    def _distances(self, pairs: DataFrame, pair: Sequence[str]) -> DataFrame:
         scaled = pairs.selectExpr("*", f"{geo.metres_per_degree_lon('lat')} AS east_m")
         pieces = with_piece_distance(straight_pieces(scaled), "east_m", geo.METRES_PER_DEGREE_LAT)
-        return _least_distances(pieces, labels).where(f"distance <= {self.limit_m}D")
-
-
-def _least_distances(pieces: DataFrame, labels: Sequence[str]) -> DataFrame:
-    return pieces.groupBy(*_SPOT, *labels).agg(F.expr("min(distance) AS distance"))
-
-
-def _spot_keys() -> list[str]:
-    return [f"{value} AS {name}" for name, value in _SPOT.items()]
+        return _least_distances(pieces, pair).where(f"distance <= {self.limit_m}D")
 
 
-def _spots(events: DataFrame, where: str, also_by: Sequence[str] = ()) -> DataFrame:
-    """The distinct points of the events that are looked up."""
-    return (
-        events.where(where)
-        .groupBy(*map(F.expr, _spot_keys()), *also_by)
-        .agg(F.expr("struct(min(point_geom.lon) AS lon, min(point_geom.lat) AS lat) AS point_geom"))
-    )
+def _least_distances(pieces: DataFrame, pair: Sequence[str]) -> DataFrame:
+    return pieces.groupBy(*pair).agg(F.expr("min(distance) AS distance"))
 
 
-def _attach_by_spot(
-    events: DataFrame, where: str, found: DataFrame, how: str, also_by: Sequence[str] = ()
-) -> DataFrame:
-    keyed = events.selectExpr("*", *_spot_keys(), f"({where}) AS is_asked")
-    answers = found.selectExpr("*", "true AS is_asked")
-    return attach(keyed, answers, [*_SPOT, "is_asked", *also_by], how).drop(*_SPOT, "is_asked")
+def _with_point_key(events: DataFrame) -> DataFrame:
+    return events.selectExpr("*", *(f"{value} AS {name}" for name, value in _POINT_KEY.items()))

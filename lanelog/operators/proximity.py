@@ -14,7 +14,7 @@ from lanelog.functions.geo import geocentric_m, great_circle_m
 from lanelog.functions.times import DAY, slot_of
 from lanelog.operators.graph import with_components
 from lanelog.operators.joins import attach
-from lanelog.sources.scratch import checkpointed
+from lanelog.sources.scratch import checkpointed, checkpointed_with
 
 _AXES = ("x", "y", "z")
 _CUBE = [f"cube_{axis}" for axis in _AXES]
@@ -22,7 +22,7 @@ _CUBE = [f"cube_{axis}" for axis in _AXES]
 # Each level of time slots is this many times wider than the one before.
 _SLOT_GROWTH = 16
 
-# More spans than this starting in one cube on one day make a crowd.
+# More events than this in one cube and stretch of time make a crowd.
 CROWD = 200
 
 
@@ -123,7 +123,7 @@ def _lookbacks(spans: DataFrame, radius_m: float, crowd: int) -> Iterator[int]:
 
 
 def with_proximity_groups(
-    events: DataFrame, kind: str, radius_m: float, max_gap: int
+    events: DataFrame, kind: str, radius_m: float, max_gap: int, crowd: int = CROWD
 ) -> DataFrame:
     """Add a `component` that is equal for events joined by a chain of links.
 
@@ -132,7 +132,8 @@ def with_proximity_groups(
 
     Events are gathered in clumps: cubes and time slots so small that everything inside is linked.
     Only clumps are compared, and a clump has a bounded number of neighbours, so a crowd of reports
-    at one place costs no more per event than a quiet road.
+    at one place costs no more per event than a quiet road. Most neighbours are decided by their
+    bounds or by one event of each; only the doubtful rest compare their points.
     """
     clump_side_m = 0.57 * radius_m
     clump = [kind, "slot", *(f"clump_{axis}" for axis in _AXES)]
@@ -144,6 +145,7 @@ def with_proximity_groups(
     clumps = checkpointed(
         placed.groupBy(*clump).agg(
             F.expr("min(event_id) AS node"),
+            F.expr("count(1) AS size"),
             F.expr("min(struct(instant, point)) AS earliest"),
             F.expr("max(struct(instant, point)) AS latest"),
             *(
@@ -153,35 +155,48 @@ def with_proximity_groups(
             ),
         )
     )
-    members = attach(placed, clumps.select(*clump, "node"), clump)
-    links = _clump_links(clumps, members, kind, radius_m, max_gap)
-    return with_components(members.select(*events.columns, "node"), links).drop("node")
+    members = attach(placed, clumps.select(*clump, "node"), clump).select(*events.columns, "node")
+    neighbours, measured = checkpointed_with(
+        _neighbouring_clumps(clumps, kind, radius_m, max_gap),
+        "nvl(max(IF(is_linked, 0, smaller_size)), 0) AS doubtful_size",
+    )
+    links = neighbours.where("is_linked").select("a", "b")
+    doubtful = neighbours.where("NOT is_linked").select("a", "b")
+    if measured["doubtful_size"] > crowd:
+        doubtful = _not_yet_joined(doubtful, clumps.select("node"), links)
+    if measured["doubtful_size"]:
+        links = links.union(_confirmed_links(doubtful, members, radius_m, max_gap))
+    return with_components(members, links).drop("node")
 
 
-def _clump_links(
-    clumps: DataFrame, members: DataFrame, kind: str, radius_m: float, max_gap: int
-) -> DataFrame:
-    """The pairs of clumps (a, b) that hold a linked pair of events.
+def _not_yet_joined(pairs: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs that no chain of `links` joins already; within a crowd there are hardly any."""
+    parts = checkpointed(with_components(nodes, links))
+    for end in ("a", "b"):
+        pairs = attach(pairs, parts.toDF(end, f"{end}_part"), [end])
+    return checkpointed(pairs.where("a_part != b_part"))
 
-    Most pairs are decided by the clumps' bounds or by one event of each. Only the rest compare
-    their distinct points.
-    """
-    neighbours = checkpointed(_neighbouring_clumps(clumps, kind, radius_m, max_gap))
-    sites = members.groupBy("node", "point").agg(F.min("instant"), F.max("instant"))
-    confirmed = (
-        neighbours.where("NOT is_linked")
-        .join(sites.toDF("a", "a_point", "a_first", "a_last"), "a")
-        .join(
-            sites.toDF("b_node", "b_point", "b_first", "b_last"),
-            F.expr(
-                f"b = b_node AND b_first - a_last <= {max_gap} "
-                f"AND {great_circle_m('a_point', 'b_point')} <= {radius_m}D"
-            ),
-            "left_semi",
-        )
+
+def _confirmed_links(
+    pairs: DataFrame, members: DataFrame, radius_m: float, max_gap: int
+) -> DataFrame:
+    """Those pairs of clumps that hold a linked pair of events, by comparing distinct points."""
+    involved = pairs.selectExpr("explode(array(a, b)) AS node").distinct()
+    sites = checkpointed(
+        attach(members, involved, ["node"])
+        .groupBy("node", "point")
+        .agg(F.min("instant"), F.max("instant"))
+    )
+    is_close = (
+        f"b = b_node AND b_first - a_last <= {max_gap} "
+        f"AND {great_circle_m('a_point', 'b_point')} <= {radius_m}D"
+    )
+    return (
+        pairs.join(sites.toDF("a", "a_point", "a_first", "a_last"), "a")
+        .join(sites.toDF("b_node", "b_point", "b_first", "b_last"), F.expr(is_close), "left_semi")
+        .select("a", "b")
+        .distinct()
     )
-    certain = neighbours.where("is_linked").select("a", "b")
-    return certain.union(confirmed.select("a", "b").distinct())
 
 
 def _neighbouring_clumps(clumps: DataFrame, kind: str, radius_m: float, max_gap: int) -> DataFrame:
@@ -203,6 +218,9 @@ def _neighbouring_clumps(clumps: DataFrame, kind: str, radius_m: float, max_gap:
         .where(f"other.earliest.instant - one.latest.instant <= {max_gap}")
         .where(f"hypot(hypot({gaps[0]}, {gaps[1]}), {gaps[2]}) <= {radius_m + 0.001}D")
         .selectExpr(
-            "one.node AS a", "other.node AS b", f"{sample_distance} <= {radius_m}D AS is_linked"
+            "one.node AS a",
+            "other.node AS b",
+            "least(one.size, other.size) AS smaller_size",
+            f"{sample_distance} <= {radius_m}D AS is_linked",
         )
     )

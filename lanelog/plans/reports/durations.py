@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from lanelog.functions import times
 from lanelog.functions.events import IS_CLOSED, SPAN_MICROS
 from lanelog.functions.times import DAY, HOUR, MINUTE, SECOND
+from lanelog.operators.joins import attach
 from lanelog.operators.ordered import summarize_exactly, with_running_total
 from lanelog.operators.requests import month_windows
 
+# Travel-time data divides each day into 288 epochs of this length, numbered from 0.
+EPOCH = 5 * MINUTE
+
 _HOURS_PER_ARRAY = 4096
 
 
@@ -40,6 +44,71 @@ def clearance_times(events: DataFrame) -> DataFrame:
     )
 
 
+def overdue_events(events: DataFrame, quantile: float = 0.99) -> DataFrame:
+    """The open events that have been silent for longer than nearly all of their category last.
+
+    Their closing record was probably never loaded, and until one is they get no road segment.
+    Silence is counted up to the table's latest update. The suggested close is the category's median
+    duration after the start, but not before the event was last heard of.
+    """
+    closed = events.where(IS_CLOSED).selectExpr(
+        "event_category", f"{SPAN_MICROS} DIV {SECOND} AS seconds"
+    )
+    usual = summarize_exactly(
+        closed, ["event_category"], "seconds", {"median_seconds": 0.5, "limit_seconds": quantile}
+    )
+    still_open = (
+        events.where("close_time IS NULL AND creation IS NOT NULL")
+        .withColumn("now", events.agg(F.max("open_time")).scalar())
+        .selectExpr("*", "greatest(creation, open_time) AS last_heard")
+        .selectExpr("*", f"{times.micros_between('last_heard', 'now')} AS silence")
+    )
+    return (
+        attach(still_open, usual, ["event_category"])
+        .where(f"silence / {SECOND} > limit_seconds")
+        .selectExpr(
+            "event_id",
+            "event_category",
+            "last_heard",
+            f"silence / {DAY} AS silent_days",
+            "greatest(last_heard, creation + floor(median_seconds) * INTERVAL 1 SECOND) "
+            "AS suggested_close",
+        )
+    )
+
+
+def affected_epochs(events: DataFrame) -> DataFrame:
+    """Per segment, day and category, the unbroken runs of epochs that events touch.
+
+    This is the form in which events join to travel times, which come by segment, day and epoch.
+    Events are first merged by their first epoch, so no window has more than 288 rows.
+    """
+    midnight, key = "CAST(day AS timestamp_ntz)", ["tmc", "day", "event_category"]
+    begins, ends = (times.micros_between(midnight, time) for time in ("creation", "close_time"))
+    in_order = f"PARTITION BY {', '.join(key)} ORDER BY first_epoch"
+    reached = f"max(last_epoch) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        events.where("tmc IS NOT NULL AND close_time > creation")
+        .selectExpr("*", "explode(sequence(0, datediff(close_time, creation))) AS day_no")
+        .selectExpr("*", "date_add(creation, day_no) AS day")
+        .where(f"{ends} > 0")
+        .groupBy(*key, F.expr(f"int(greatest(0, {begins}) DIV {EPOCH}) AS first_epoch"))
+        .agg(
+            F.expr(f"int((least({DAY}, max({ends})) - 1) DIV {EPOCH}) AS last_epoch"),
+            F.expr("count(1) AS events"),
+        )
+        .selectExpr("*", f"first_epoch > {reached} + 1 AS after_gap")
+        .selectExpr("*", f"count_if(after_gap) OVER ({in_order}) AS run")
+        .groupBy(*key, "run")
+        .agg(
+            F.expr("min(first_epoch) AS first_epoch"),
+            F.expr("max(last_epoch) AS last_epoch"),
+            F.expr("sum(events) AS events"),
+        )
+        .drop("run")
+    )
+
+
 def blocked_time(events: DataFrame) -> DataFrame:
     """Per segment and month, the time covered by at least one event and the most events at once.
 

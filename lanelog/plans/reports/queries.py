@@ -44,6 +44,16 @@ def segment_blocked_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.blocked_time(Dataset(spark, data_dir)["stored_events"])
 
 
+def segment_day_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-minute epochs in which events affected each segment, for joining to travel times."""
+    return durations.affected_epochs(Dataset(spark, data_dir)["stored_events"])
+
+
+def overdue_open_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that were never closed although they must be over, with a likely close time."""
+    return durations.overdue_events(Dataset(spark, data_dir)["stored_events"])
+
+
 def open_events_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly series of the events under way, by category."""
     return durations.events_under_way(Dataset(spark, data_dir)["stored_events"])

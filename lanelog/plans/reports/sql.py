@@ -105,3 +105,34 @@ SELECT event_id, k.record_no, k.event_type, k.creation, k.open_time, k.close_tim
     newest.close_time AS final_close_time
 FROM {parts.winners("feed", "fetched_at <= TIMESTAMP '2018-10-01'")} k
 JOIN {parts.winners("feed")} newest USING (event_id)"""
+
+SEGMENT_DAY_EPOCHS = """
+WITH touched AS MATERIALIZED (
+    SELECT event_id, tmc, event_category, CAST(moment AS DATE) AS day,
+        CAST(hour(moment) * 12 + minute(moment) // 5 AS INTEGER) AS epoch
+    FROM (
+        SELECT *, unnest(range(time_bucket(INTERVAL 5 MINUTE, creation), close_time,
+            INTERVAL 5 MINUTE)) AS moment
+        FROM stored_events WHERE tmc IS NOT NULL AND close_time > creation)),
+runs AS (
+    SELECT *,
+        epoch - dense_rank() OVER (PARTITION BY tmc, day, event_category ORDER BY epoch) AS run
+    FROM touched)
+SELECT tmc, day, event_category, min(epoch) AS first_epoch, max(epoch) AS last_epoch,
+    count(DISTINCT event_id) AS events
+FROM runs GROUP BY tmc, day, event_category, run"""
+
+OVERDUE_OPEN_EVENTS = """
+WITH usual AS (
+    SELECT event_category AS category,
+        quantile_cont((epoch_us(close_time) - epoch_us(creation)) // 1000000, [0.5, 0.99])
+            AS seconds
+    FROM stored_events WHERE close_time >= creation GROUP BY ALL),
+silent AS (
+    SELECT *, greatest(creation, open_time) AS last_heard,
+        (SELECT epoch_us(max(open_time)) FROM stored_events) - epoch_us(last_heard) AS micros
+    FROM stored_events WHERE close_time IS NULL AND creation IS NOT NULL)
+SELECT event_id, event_category, last_heard, micros / 86400e6 AS silent_days,
+    greatest(last_heard, creation + to_seconds(floor(seconds[1]))) AS suggested_close
+FROM silent JOIN usual ON category IS NOT DISTINCT FROM event_category
+WHERE micros / 1e6 > seconds[2]"""

@@ -5,23 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanelog.functions.events import EARLIEST_CLOSE, HAS_POINT, IS_MARKED, is_pending
+from lanelog.functions.events import EARLIEST_CLOSE, HAS_POINT, is_pending
 from lanelog.functions.times import literal
 from lanelog.operators.joins import attach
-from lanelog.operators.latest import latest_per_key
 from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.upsert import newly_assigned
 from lanelog.sources.scratch import checkpointed
 from lanelog.sources.table import Table, Written
 
-# Readings of an event's reported coordinates as longitude and latitude, in the order tried.
-POINT_REPAIRS = {
-    "as_reported": ("longitude", "latitude"),
-    "sign_lost": ("-longitude", "latitude"),
-    "swapped": ("latitude", "longitude"),
-    "swapped_and_sign_lost": ("-latitude", "longitude"),
-}
-
 
 def assign_pending(
     table: Table, roads: RoadMatcher, closed_since: datetime | None = None
@@ -54,7 +45,8 @@ def stale_assignments(events: DataFrame, roads: RoadMatcher) -> DataFrame:
     assigned = events.where("tmc IS NOT NULL").select("event_id", "tmc", "point_geom")
     stale = checkpointed(roads.with_nearest(assigned).where("NOT tmc <=> nearest_tmc"))
     known = roads.segments.selectExpr("tmc", "true AS is_known").distinct()
-    return attach(roads.with_reach(stale, own_code=True), known, ["tmc"], "left").selectExpr(
+    reached = roads.agreeing_in("tmc").with_reach(stale)
+    return attach(reached, known, ["tmc"], "left").selectExpr(
         "event_id",
         "tmc AS stored_tmc",
         "nearest_tmc AS fresh_tmc",
@@ -98,58 +90,3 @@ def coverage_by_area(events: DataFrame, roads: RoadMatcher) -> DataFrame:
             "assigned / events AS assigned_share",
         )
     )
-
-
-def suggest_by_mile_marker(events: DataFrame, max_tenths: int = 5) -> DataFrame:
-    """For each event without point and segment, the segment of an event at a nearby mile marker.
-
-    Donors are first reduced to one per road and tenth of a mile, so a busy road costs no more per
-    event than a quiet one.
-    """
-    marked = events.where(IS_MARKED).selectExpr(
-        "event_id", "facility", "tmc", "point_geom", "int(round(from_mile_marker * 10)) AS tenth"
-    )
-    offers = (
-        marked.where("tmc IS NOT NULL")
-        .groupBy("facility", "tenth")
-        .agg(F.expr("min(struct(tmc, event_id)) AS donor"))
-        .selectExpr("*", f"explode(sequence({-max_tenths}, {max_tenths})) AS shift")
-        .groupBy("facility", F.expr("tenth + shift AS tenth"))
-        .agg(F.expr("min(struct(abs(shift) AS apart, donor)) AS offer"))
-    )
-    targets = marked.where(f"tmc IS NULL AND NOT {HAS_POINT}")
-    return attach(targets, offers, ["facility", "tenth"], "left").selectExpr(
-        "event_id",
-        "offer.donor.tmc AS suggested_tmc",
-        "offer.donor.event_id AS donor_id",
-        "offer.apart AS tenths_apart",
-    )
-
-
-def suggest_points(events: DataFrame, roads: RoadMatcher) -> DataFrame:
-    """For each event without a point on the network, the first repair that puts it on it.
-
-    The feed swaps coordinates and loses minus signs, and file loads leave some points out. The road
-    map is the judge of which reading of the reported coordinates makes sense.
-    """
-    reported = events.where("longitude IS NOT NULL AND latitude IS NOT NULL").select(
-        "event_id", "longitude", "latitude", "point_geom"
-    )
-    readings = ", ".join(
-        f"struct('{repair}' AS repair, struct({lon} AS lon, {lat} AS lat) AS point_geom)"
-        for repair, (lon, lat) in POINT_REPAIRS.items()
-    )
-    attempts = checkpointed(
-        roads.with_reach(reported)
-        .where("NOT in_reach")
-        .selectExpr("event_id", f"posexplode(array({readings})) AS (attempt, reading)")
-        .select("event_id", "attempt", "reading.*")
-    )
-    successes = roads.with_nearest(attempts).where("nearest_tmc IS NOT NULL")
-    return latest_per_key(successes, ["event_id"], ["-attempt"]).selectExpr(
-        "event_id",
-        "repair",
-        "point_geom.lon AS point_lon",
-        "point_geom.lat AS point_lat",
-        "nearest_tmc AS suggested_tmc",
-    )

@@ -6,7 +6,7 @@ from lanelog.functions.events import HAS_POINT, is_pending
 from lanelog.operators.geodesic import GeodesicMatcher
 from lanelog.operators.matching import MetreMatcher
 from lanelog.operators.segments import prepare_segments, usable_segments
-from lanelog.plans.roads import assignment, network
+from lanelog.plans.roads import assignment, network, suggestions
 from lanelog.plans.roads.extents import covered_segments
 from lanelog.plans.roads.road_map import apply_edition, load_road_map
 from lanelog.sources.dataset import Dataset
@@ -67,13 +67,20 @@ def assignment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locate_by_mile_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested segments for events without a point, from events at nearby mile markers."""
-    return assignment.suggest_by_mile_marker(Dataset(spark, data_dir)["stored_events"])
+    return suggestions.suggest_by_mile_marker(Dataset(spark, data_dir)["stored_events"])
 
 
 def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired points and suggested segments for the events that lie off the road network."""
     data = Dataset(spark, data_dir)
-    return assignment.suggest_points(data["stored_events"], data.roads())
+    return suggestions.suggest_points(data["stored_events"], data.roads())
+
+
+def directional_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's segment on the road and in the direction it names, beside the standard one."""
+    data = Dataset(spark, data_dir)
+    segments = prepare_segments(data["road_segments"])
+    return suggestions.suggest_by_direction(data["stored_events"], segments)
 
 
 def event_extent_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,3 +147,20 @@ SELECT event_id, repair, point_geom.lon AS point_lon, point_geom.lat AS point_la
 FROM attempts JOIN {nearest(f"attempts WHERE {has_point()}", "event_id, attempt")}
     USING (event_id, attempt)
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY attempt) = 1"""
+
+DIRECTIONAL_ASSIGNMENT = f"""
+WITH {ROADS},
+located AS (SELECT * EXCLUDE (tmc) FROM stored_events WHERE {has_point()}),
+tiered AS (
+    SELECT event_id, tmc, distance,
+        lower(trim(facility, ' ')) = nullif(lower(trim(road_name, ' ')), '') AS on_road,
+        regexp_extract(lower(description), '(north|south|east|west)bound') AS stated,
+        CASE WHEN on_road AND stated <> '' AND stated = lower(direction) THEN 1
+             WHEN on_road THEN 2 ELSE 3 END AS tier
+    FROM {parts.candidates("located")} JOIN roads USING (segment_id, tmc)
+    JOIN located USING (event_id)
+    QUALIFY tier = min(tier) OVER (PARTITION BY event_id)),
+best AS (FROM tiered QUALIFY distance <= min(distance) OVER (PARTITION BY event_id) + 1e-12)
+SELECT event_id, min(tmc) AS tmc, ['road_and_direction', 'road', 'position'][tier] AS matched_on,
+    found AS standard_tmc
+FROM best JOIN {nearest("located")} USING (event_id) GROUP BY event_id, tier, found"""

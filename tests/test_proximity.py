@@ -24,7 +24,8 @@ def scattered(random: Random) -> dict:
     )
 
 
-def test_proximity_groups_are_the_chains_of_close_events():
+@pytest.mark.parametrize("crowd", [0, 10**6])
+def test_proximity_groups_are_the_chains_of_close_events(crowd):
     random = Random(1)
     rows = [
         (f"E{number}", random.choice("ab"), random.randrange(-20, 20) * 5, scattered(random))
@@ -38,7 +39,7 @@ def test_proximity_groups_are_the_chains_of_close_events():
 
     reports = frame(f"event_id string, kind string, instant bigint, point {POINT}", rows)
     found = defaultdict(set)
-    for row in with_proximity_groups(reports, "kind", 100, 20).collect():
+    for row in with_proximity_groups(reports, "kind", 100, 20, crowd).collect():
         found[row.component].add(row.event_id)
     assert set(map(frozenset, found.values())) == set(map(frozenset, group_of.values()))
     assert max(map(len, found.values())) > 20

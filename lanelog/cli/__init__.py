@@ -37,7 +37,7 @@ COMMANDS = (
     archives.merge_extracts,
     archives.backup,
     archives.restore,
-    archives.import_dump,
+    archives.import_events,
     archives.export_dump,
     archives.compact,
     reports.report,

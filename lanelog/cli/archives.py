@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from lanelog import schemas
 from lanelog.functions.times import stamp
 from lanelog.operators.marks import resume_point
 from lanelog.plans.backups.restore import back_up, restore_latest
@@ -11,7 +12,7 @@ from lanelog.plans.extracts import publish
 from lanelog.plans.extracts.archive import compact_into_archive
 from lanelog.plans.extracts.fetch import answer_table, download_extract
 from lanelog.sources.backups import DUMP_SUFFIX, PREFIX, BackupFolder
-from lanelog.sources.dumps import read_event_dump, write_event_dump
+from lanelog.sources.dumps import DUMP_SUFFIXES, read_event_dump, write_event_dump
 from lanelog.sources.extracts import read_extracts
 from lanelog.sources.landing import read_feed
 from lanelog.sources.scratch import work_path
@@ -64,10 +65,13 @@ def restore(spark: SparkSession, backups: str, events: str) -> dict:
     return {"restored": restore_latest(BackupFolder(spark, backups), event_table(spark, events))}
 
 
-def import_dump(spark: SparkSession, source: str, events: str) -> dict:
-    """Replace the event table's content by a plain SQL dump of a PostGIS event table."""
-    rows, table = read_event_dump(spark, source), event_table(spark, events)
-    return {"stored": table.overwrite(rows, note={"restored_from": source}).count}
+def import_events(spark: SparkSession, source: str, events: str) -> dict:
+    """Replace the event table's content by a Parquet table or a SQL dump of a PostGIS table."""
+    if source.endswith(DUMP_SUFFIXES):
+        rows = read_event_dump(spark, source)
+    else:
+        rows = spark.read.schema(schemas.EVENT).parquet(source)
+    return {"stored": event_table(spark, events).overwrite(rows, {"imported_from": source}).count}
 
 
 def export_dump(spark: SparkSession, events: str, output: str) -> dict:

@@ -17,7 +17,7 @@ from lanelog.plans.loads.recategorize import recategorize as apply_category_map
 from lanelog.plans.roads.assignment import assign_pending
 from lanelog.plans.roads.road_map import apply_edition, load_road_map
 from lanelog.sources.category_map import read_category_map
-from lanelog.sources.dumps import read_road_dump
+from lanelog.sources.dumps import DUMP_SUFFIXES, read_road_dump
 from lanelog.sources.landing import read_feed, stream_feed
 from lanelog.sources.service import Service, http_transport
 from lanelog.sources.table import event_table, road_table
@@ -159,7 +159,7 @@ def recategorize(spark: SparkSession, events: str, categories: str) -> dict:
 
 def load_roads(spark: SparkSession, source: str, roads: str) -> dict:
     """Validate a road map, given as Parquet or as a SQL dump, and store it for matching."""
-    if source.endswith((".sql", ".sql.gz")):
+    if source.endswith(DUMP_SUFFIXES):
         segments = read_road_dump(spark, source)
     else:
         segments = spark.read.schema(schemas.ROAD_SEGMENT).parquet(source)

@@ -1,9 +1,11 @@
 """The options of all commands. An option means the same wherever it occurs."""
 
+from argparse import ArgumentTypeError
 from datetime import date, datetime
 from typing import Any
 
 from lanelog.cli.reports import REPORTS
+from lanelog.errors import InvalidRangeError
 from lanelog.operators.requests import parse_bound
 from lanelog.plans.loads.backfill import months_between
 
@@ -17,6 +19,14 @@ def months(text: str) -> list[date]:
     return listed
 
 
+def moment(text: str) -> datetime:
+    """A local time, such as `2018-01-05 03:04:05`."""
+    try:
+        return parse_bound(text)
+    except InvalidRangeError as error:
+        raise ArgumentTypeError(error) from error
+
+
 def _flag(purpose: str) -> dict[str, Any]:
     return {"action": "store_true", "help": purpose}
 
@@ -26,10 +36,10 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "backups": {"help": "backup folder"},
     "buckets": {"type": int, "help": "bucket the table from now on; about one per gigabyte"},
     "categories": {"help": "category map: a Parquet table or a .json file"},
-    "closed_since": {"type": parse_bound, "help": "look only at events closed from then on"},
+    "closed_since": {"type": moment, "help": "look only at events closed from then on"},
     "connections": {"type": int, "help": "requests under way at a time"},
     "data": {"help": "data folder holding the input tables as <name>.parquet"},
-    "end": {"type": parse_bound, "help": "last second, yyyy-MM-dd HH:mm:ss"},
+    "end": {"type": moment, "help": "last second, yyyy-MM-dd HH:mm:ss"},
     "events": {"help": "folder of the event table"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
     "feed": {"help": "landing folder of feed records"},
@@ -40,7 +50,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "roads": {"help": "folder of the stored road map"},
     "rule": {"choices": ("degrees", "metres", "geodesic"), "help": "how to find the nearest road"},
     "source": {"help": "file or folder to read"},
-    "start": {"type": parse_bound, "help": "first second, yyyy-MM-dd HH:mm:ss"},
+    "start": {"type": moment, "help": "first second, yyyy-MM-dd HH:mm:ss"},
     "state": {"type": lambda text: text or None, "help": "state to take; empty for all"},
     "strict": _flag("fail on any faulty input, after setting it aside"),
     "url": {"help": "address of the event service"},

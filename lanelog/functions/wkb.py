@@ -50,7 +50,9 @@ def _vertex(wkb: str, position: str) -> str:
 
 
 def _count(wkb: str, position: str) -> str:
-    return f"int({_integer(wkb, position, _COUNT)})"
+    """A number of parts; null if the text is too short to hold so many."""
+    count = _integer(wkb, position, _COUNT)
+    return f"IF({count} * {_HEADER} < length({wkb}), int({count}), NULL)"
 
 
 def _integer(wkb: str, position: str, digits: int) -> str:

@@ -10,9 +10,9 @@ from lanelog.functions.json_text import parse_record
 from lanelog.operators.marks import high_water_mark
 from lanelog.operators.requests import FILTERS, month_windows, resolve_requests, service_requests
 from lanelog.plans.extracts import archive, publish, serve
-from lanelog.sources.dataset import Dataset, no_rows
+from lanelog.sources.dataset import Dataset
 from lanelog.sources.extracts import read_lines
-from lanelog.sources.scratch import work_path
+from lanelog.sources.scratch import no_rows, work_path
 
 DOWNLOAD_TIME = datetime(2019, 4, 1, 6, 30)
 HISTORY_RANGE = "2017-08-01 00:00:00", "2019-02-28 23:59:59"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lanelog import schemas
 from lanelog.functions.times import stamp
 from lanelog.sources.folders import Folder
+from lanelog.sources.scratch import no_rows
 
 PREFIX = "events."
 PARQUET_SUFFIX = ".parquet"
@@ -62,5 +63,6 @@ class BackupFolder:
         return self.rows().where(F.col("file_name") == name).select(*schemas.EVENT_COLUMNS)
 
     def _table(self, name: str, schema: str) -> DataFrame:
-        paths = [self.folder / name] if self.folder.has(name) else []
-        return self.spark.read.schema(schema).parquet(*paths)
+        if not self.folder.has(name):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.folder / name)

@@ -27,11 +27,6 @@ TABLES = {
 }
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty result with the given columns."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 class Dataset:
     """Read-only access to a data folder: `Dataset(spark, folder)["feed_records"]`."""
 

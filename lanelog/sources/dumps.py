@@ -16,6 +16,8 @@ from lanelog.functions import wkb
 from lanelog.sources.extracts import write_lines
 from lanelog.sources.folders import Folder
 
+DUMP_SUFFIXES = (".sql", ".sql.gz")
+
 # The characters that COPY writes as a backslash and a letter, by code point.
 _ESCAPED = {8: "b", 9: "t", 10: "n", 11: "v", 12: "f", 13: "r"}
 

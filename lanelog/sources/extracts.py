@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanelog.functions.json_text import parse_record, parsed_once
-from lanelog.functions.times import slot_of
 from lanelog.operators.requests import EXTRACT_SUFFIX
 from lanelog.sources.folders import Folder
 
 # Gzip cannot be split, so this bounds the work of the task that later reads a part.
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 DOWNLOAD_STAMP = "split_part(file_name, '.', 2)"
 
@@ -53,28 +52,32 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     `line_id` is a struct of the part's name and the line's place in it, and orders like a number.
     """
     root = Folder(spark, path).path
-    below_root = f"slice(split(_metadata.file_path, '/'), {root.count('/') + 2}, 1000)"
-    name = "regexp_replace(names[0], '^file_name=', '')"
     placed = _texts(spark, root).selectExpr(
         "line",
-        f"{below_root} AS names",
+        f"element_at(split(_metadata.file_path, '/', {root.count('/') + 2}), -1) AS below_root",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS arrival",
     )
-    return placed.selectExpr(
-        f"url_decode(replace({name}, '+', '%2B')) AS file_name",
-        "struct(array_join(slice(names, 2, 1000), '/') AS part, split_start, arrival) AS line_id",
+    name = _percent_decoded("substring_index(below_root, '/', 1)")
+    unpacked_name = _percent_decoded("split_part(name, '=', 2)")
+    return placed.selectExpr("*", f"{name} AS name").selectExpr(
+        f"IF(startswith(name, 'file_name='), {unpacked_name}, name) AS file_name",
+        "struct(regexp_replace(below_root, '^[^/]*', '') AS part, split_start, arrival) AS line_id",
         "line",
     )
 
 
+def _percent_decoded(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"
+
+
 def write_extracts(lines: DataFrame, path: str) -> None:
     """Unpack a table of extract lines (`file_name`, `line_id`, `line`) into compressed files.
 
     Each part is named by its first `line_id`, and ends where another extract with the same download
     stamp has a line, so that `read_extracts` can restore the order among all lines that compete.
     """
-    stretch = f"{DOWNLOAD_STAMP}, {slot_of('line_id', LINES_PER_PART)}"
+    stretch = f"{DOWNLOAD_STAMP}, line_id DIV {LINES_PER_PART}"
     in_order = f"OVER (PARTITION BY {stretch} ORDER BY line_id)"
     sortable = f"lpad(string(CAST(first_id AS decimal(20)) + {2**63}BD), 20, '0')"
     parted = (

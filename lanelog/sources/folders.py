@@ -35,6 +35,12 @@ class Folder:
         """Whether the path names a single file after all."""
         return self._fs.isFile(self._hadoop_path(self.path))
 
+    def holds_parquet(self) -> bool:
+        """Whether the path is a Parquet file, or a folder with such files directly in it."""
+        root = self._hadoop_path(self.path)
+        entries = self._fs.listStatus(root) if self._fs.exists(root) else []
+        return any(entry.getPath().getName().endswith(".parquet") for entry in entries)
+
     def size(self) -> int:
         """The bytes held by all files below the folder."""
         return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()

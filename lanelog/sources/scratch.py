@@ -34,6 +34,11 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty result with the given columns, which Spark knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+
+
 def observed(rows: DataFrame, *totals: str) -> tuple[DataFrame, Callable[[], Totals]]:
     """`rows`, and a function that gives the aggregates `totals` once they have been written."""
     seen = Observation()

@@ -23,7 +23,7 @@ from lanelog.errors import NoTableError
 from lanelog.operators.latest import latest_per_key
 from lanelog.sources.buckets import read_bucketed, write_bucketed
 from lanelog.sources.folders import Folder, unique_name
-from lanelog.sources.scratch import observed
+from lanelog.sources.scratch import no_rows, observed
 
 MAX_CHANGE_SETS = 30
 MAX_CHANGE_SHARE = 0.2
@@ -65,6 +65,8 @@ class Table:
         self._commits = Folder(spark, self.folder / "commits")
         self.head = Commit()
         self.refresh()
+        if not self.head.version and self.folder.holds_parquet():
+            raise NoTableError(f"{self.folder.path} is plain Parquet; import it into a new folder")
 
     def refresh(self) -> None:
         """Move to the newest version. Versions have no gaps, so doubling steps find it quickly."""
@@ -103,8 +105,10 @@ class Table:
 
     def notes(self, fields: str) -> DataFrame:
         """One row per commit with the declared `fields` of the note that its writer left."""
-        paths = [self._commits.path] if self.head.version else []
-        return self.spark.read.schema(f"note struct<{fields}>").json(paths).select("note.*")
+        if not self.head.version:
+            return no_rows(self.spark, fields)
+        commits = self.spark.read.schema(f"note struct<{fields}>").json(self._commits.path)
+        return commits.select("note.*")
 
     def adopt(self, parquet_path: str) -> "Table":
         """Make existing Parquet data the table's content, without copying or ever changing it."""
@@ -203,8 +207,9 @@ class Table:
         return Commit(**json.loads(self._commits.read_text(f"{version}.json")))
 
     def _scan(self, names: Sequence[str], schema: str) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*map(self._resolve, names))
-        return rows if names else rows.limit(0)
+        if not names:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self._resolve, names))
 
     def _size(self, name: str) -> int:
         return Folder(self.spark, self._resolve(name)).size()

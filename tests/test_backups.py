@@ -86,12 +86,13 @@ def test_road_geometry_is_decoded_bit_for_bit(spark, tmp_path):
     lines.append([(0.0, 5e-324), (-180.0, 1.0)])
     packed = [struct.pack(f"<I{2 * len(line)}d", len(line), *sum(line, ())) for line in lines]
     parts = b"".join(struct.pack("<BI", 1, 2) + line for line in packed)
-    shapes = [geometry(5, struct.pack("<I", 4) + parts), geometry(2, packed[0]), geometry(3, b"")]
+    shapes = [geometry(5, struct.pack("<I", 4) + parts), geometry(2, packed[0])]
+    shapes += [geometry(3, b""), geometry(2, b"\xff" * 36)]
     rows = [f"{no}\t{shape}\tT{no}" for no, shape in enumerate([*shapes, "\\N"])]
 
     path = dump(tmp_path / "roads.sql.gz", "ogc_fid, wkb_geometry, tmc", rows)
     found = by_key(read_road_dump(spark, path), "polylines", key="segment_id")
-    assert found == {0: lines, 1: lines[:1], 2: None, 3: None}
+    assert found == {0: lines, 1: lines[:1], 2: None, 3: None, 4: None}
 
 
 def test_the_parts_of_a_written_dump_form_one_script(tmp_path):

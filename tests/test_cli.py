@@ -61,7 +61,7 @@ def test_copies_of_the_table_hold_the_same_events(run, tmp_path):
     name = run("backup --events ~/live --backups ~/backups")["backup"]
     assert run("restore --events ~/copy --backups ~/backups") == {"restored": name}
     dump = run("export-dump --events ~/copy --output ~/dumps")["dump"]
-    assert run("import-dump --events ~/imported --source", dump) == {"stored": 2}
+    assert run("import-events --events ~/imported --source", dump) == {"stored": 2}
     assert run("recategorize --events ~/imported --categories ~/map.json") == {"changed": 0}
 
     run("extract-feed --feed ~/feed --events ~/live --output ~/extracts")

@@ -17,7 +17,7 @@ from lanelog.operators.requests import month_windows, one_range, parse_range, se
 from lanelog.operators.search import filter_events
 from lanelog.plans.extracts.archive import compact_into_archive, read_archive
 from lanelog.plans.extracts.publish import extract_answers, extract_feed
-from lanelog.sources.extracts import read_extracts
+from lanelog.sources.extracts import read_extracts, write_extracts
 from tests.builders import at, event, events, feed, frame, record
 from tests.support import by_key
 
@@ -118,6 +118,15 @@ def test_published_extracts_merge_into_an_archive(spark, tmp_path):
     assert [row.reason for row in set_aside.collect()] == ["missing_id"] * 2
 
 
+def test_unpacked_extracts_keep_their_names_and_line_order(spark, tmp_path):
+    names = ["a=b c+d%41:é.1.ndjson.gz", "plain.1.ndjson.gz"]
+    line_ids = [-(2**63), -1, 0, 9, 10, 3_000_000, 2**63 - 1]
+    lines = [(line_id, names[no % 3 == 0], f"line {no}") for no, line_id in enumerate(line_ids)]
+    write_extracts(frame(schemas.EXTRACT_LINE, reversed(lines)), f"{tmp_path}/un packed")
+    found = read_extracts(spark, f"{tmp_path}/un packed").orderBy("line_id").drop("line_id")
+    assert found.collect() == [line[1:] for line in lines]
+
+
 def test_empty_filters_do_not_constrain():
     rows = events(
         event("hit", state="NY", facility="A"),

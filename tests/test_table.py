@@ -35,6 +35,16 @@ def test_a_new_table_is_empty_unless_it_is_required(opened):
         opened().require()
 
 
+def test_plain_parquet_is_not_mistaken_for_an_empty_table_but_can_be_adopted(opened, tmp_path):
+    rows(a=1).write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(NoTableError):
+        opened("plain")
+    before = sorted((tmp_path / "plain").iterdir())
+    opened().adopt(str(tmp_path / "plain")).upsert(rows(b=2))
+    assert content(opened()) == [("a", 1), ("b", 2)]
+    assert sorted((tmp_path / "plain").iterdir()) == before
+
+
 def test_upserts_replace_whole_rows_and_leave_earlier_versions_readable(opened):
     table = opened()
     table.overwrite(rows(a=1, b=2))

@@ -22,7 +22,6 @@ from lanelog.sources.landing import read_feed, stream_feed
 from lanelog.sources.service import Service, http_transport
 from lanelog.sources.table import event_table, road_table
 from lanelog.streaming.loads import upsert_polls
-from lanelog.streaming.runner import await_all
 
 _RULES = {"degrees": RoadMatcher, "metres": MetreMatcher, "geodesic": GeodesicMatcher}
 
@@ -135,7 +134,7 @@ def stream(
 ) -> dict:
     """Upsert whatever has landed since the last run, or keep doing so as it lands."""
     table, entries = event_table(spark, events), read_category_map(spark, categories)
-    await_all(upsert_polls(stream_feed(spark, feed), table, entries, state, every))
+    upsert_polls(stream_feed(spark, feed), table, entries, state, every).awaitTermination()
     return {"version": table.head.version, "last_batch": table.head.last_batch}
 
 

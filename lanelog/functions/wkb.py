@@ -26,7 +26,8 @@ def polylines(wkb: str) -> str:
         (so_far, unused) -> struct(
             {next_line} + {_COUNT} + {_VERTEX} * {_count(wkb, next_line)} AS position,
             array_append(so_far.lines, {_line(wkb, next_line)}) AS lines)).lines"""
-    return f"""CASE WHEN {_is_kind(wkb, _LINE)} THEN array({_line(wkb, body)})
+    return f"""CASE WHEN {_count(wkb, body)} IS NULL THEN NULL
+                    WHEN {_is_kind(wkb, _LINE)} THEN array({_line(wkb, body)})
                     WHEN {_is_kind(wkb, _MULTI_LINE)} THEN {lines} END"""
 
 

@@ -74,12 +74,14 @@ def newest_versions(records: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["event_id"], NEWEST_VERSION).drop("record_no")
 
 
-def sift_records(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def sift_records(
+    records: DataFrame, per: Sequence[str] = (), first_by: Sequence[str] = ()
+) -> DataFrame:
     """Like `newest_versions`, but the same pass over the feed also finds the faulty records.
 
-    Each of those gives a row with the whole record as `rejected`, which is null in the other rows.
-    `copies` counts the records that a row stands for and `untyped` those without an event type.
-    Versions compete only if they agree in the columns `per`.
+    Write the result out and take it apart with `split_sifted`. `copies` counts the records that a
+    row stands for and `untyped` those without an event type. Versions compete only if they agree in
+    the columns `per`, and the columns `first_by` count before a version's age.
     """
     judged = records.selectExpr(
         *LANDED_COLUMNS, *per, f"IF({is_well_formed()}, NULL, record_no) AS faulty_no"
@@ -87,11 +89,18 @@ def sift_records(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     kept = latest_per_key(
         judged,
         ["id", "faulty_no", *per],
-        [times.sortable_text("last_update"), "record_no"],
+        [*first_by, times.sortable_text("last_update"), "record_no"],
         ["count(1) AS copies", f"count_if({is_missing('event_type')}) AS untyped"],
     )
-    rejected = f"IF(faulty_no IS NULL, NULL, struct({', '.join(LANDED_COLUMNS)})) AS rejected"
-    return with_types(kept.selectExpr(*FEED_COLUMNS, *per, "copies", "untyped", rejected))
+    whole = f"IF(faulty_no IS NULL, NULL, struct({', '.join(LANDED_COLUMNS)})) AS rejected"
+    return with_types(kept.selectExpr("*", whole))
+
+
+def split_sifted(sifted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed winners, and the faulty records, whole, with their `copies` and `faults`."""
+    winners = sifted.where("faulty_no IS NULL").drop("faulty_no", "rejected", "untyped")
+    faulty = sifted.where("faulty_no IS NOT NULL").select("rejected.*", "copies")
+    return winners, with_faults(faulty)
 
 
 def with_point(typed: DataFrame) -> DataFrame:

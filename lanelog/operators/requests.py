@@ -70,7 +70,7 @@ def extract_name(start: datetime, end: datetime, downloaded_at: datetime) -> str
 
 
 def resolve_requests(requests: DataFrame, mark: datetime | None) -> DataFrame:
-    """Fill in default bounds, judge each request and name the extracts of the valid ones.
+    """Fill in default bounds, check each request and name the extracts of the valid ones.
 
     A null start stands for the event table's `mark` and a null end for the time of the request.
     Adds `start_text`, `end_text`, `range_start`, `range_end`, `status`, `months`, `extract_name`.

@@ -20,9 +20,9 @@ from lanelog.operators.normalize import (
     as_events,
     in_state,
     sift_records,
+    split_sifted,
     starting_between,
     typed_records,
-    with_faults,
 )
 from lanelog.operators.requests import Bound, parse_bound
 from lanelog.operators.upsert import load_changes, newer_than_stored, rematching_moved
@@ -150,15 +150,14 @@ def staged_batch(
     )
     with staged(sifted) as rows:
         fetched, rejected, untyped = (totals()[name] for name in ("fetched", "rejected", "untyped"))
+        events, faulty = split_sifted(rows)
         if rejected:
-            faulty = rows.where("rejected.record_no IS NOT NULL").select("rejected.*", "copies")
-            set_aside(with_faults(faulty), quarantine_path(table))
+            set_aside(faulty, quarantine_path(table))
         if strict and (rejected or untyped):
             raise FaultyRecordsError(
                 f"{untyped} records have no event type and {rejected} are not well-formed; "
                 f"the latter are in {quarantine_path(table)}"
             )
-        events = rows.where("rejected.record_no IS NULL").drop("rejected", "untyped")
         yield Batch(events, fetched, rejected)
 
 

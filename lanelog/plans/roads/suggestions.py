@@ -54,7 +54,7 @@ def suggest_points(events: DataFrame, roads: RoadMatcher) -> DataFrame:
     """For each event without a point on the network, the first repair that puts it on it.
 
     The feed swaps coordinates and loses minus signs, and file loads leave some points out. The road
-    map is the judge of which reading of the reported coordinates makes sense.
+    map tells which reading of the reported coordinates makes sense.
     """
     reported = events.where("longitude IS NOT NULL AND latitude IS NOT NULL").select(
         "event_id", "longitude", "latitude", "point_geom"

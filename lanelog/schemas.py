@@ -49,11 +49,9 @@ TYPED_RECORD = ", ".join(f"{field.column} {field.kind}" for field in FIELDS)
 EVENT = f"{TYPED_RECORD}, event_category string, point_geom {POINT}, tmc string"
 
 FEED_RECORD = f"record_no bigint, fetched_at timestamp_ntz, {RAW_RECORD}"
-QUARANTINED_RECORD = (
-    f"{FEED_RECORD}, copies bigint, "
-    "faults array<struct<field: string, reason: string, value: string>>, "
-    "quarantined_at timestamp_ntz"
-)
+FAULT = "struct<field: string, reason: string, value: string>"
+REJECTED_RECORD = f"{FEED_RECORD}, copies bigint, faults array<{FAULT}>"
+QUARANTINED_RECORD = f"{REJECTED_RECORD}, quarantined_at timestamp_ntz"
 CATEGORY_ENTRY = "entry_no bigint, event_type string, event_category string"
 ROAD_SEGMENT = (
     "segment_id bigint, tmc string, road_name string, direction string, county string, "

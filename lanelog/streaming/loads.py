@@ -1,4 +1,4 @@
-"""Keep tables of events current from a stream. Each function returns the queries it started."""
+"""Keep tables of events current from a stream. Each job returns the query that it started."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.normalize import (
     HOME_STATE,
     as_events,
-    faulty_records,
     in_state,
+    sift_records,
+    split_sifted,
     typed_records,
-    with_faults,
     with_point,
 )
 from lanelog.operators.upsert import keeping_segments, with_assignments
@@ -29,7 +29,9 @@ from lanelog.sources.list_files import (
 from lanelog.sources.quarantine import quarantine_path
 from lanelog.sources.scratch import staged
 from lanelog.sources.table import Table
-from lanelog.streaming.runner import feed_table, writer
+from lanelog.streaming.runner import feed_table
+
+_RANK = "struct<fetched_at: timestamp_ntz, open_time: timestamp_ntz, record_no: bigint>"
 
 
 def upsert_polls(
@@ -38,24 +40,37 @@ def upsert_polls(
     categories: DataFrame,
     state: str | None = HOME_STATE,
     every: str | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Upsert each event's record from the latest poll into the event table, keeping its segment.
 
-    The stream's state remembers each event's winner, so a poll that turns up late cannot undo a
-    newer one. A second query appends the faulty records to the table's quarantine.
+    A narrow table beside it remembers the rank of each event's winner, so that a poll which turns
+    up late cannot undo a newer one. Faulty records go to the `streamed_rejects`.
     """
+    rejects = streamed_rejects(table)
+    ranks = Table(table.spark, table.folder / "polls", f"event_id string, rank {_RANK}", table.key)
+
+    def commit(arrived: DataFrame, batch_id: int) -> None:
+        sifted = sift_records(arrived, first_by=["fetched_at"])
+        with staged(as_events(sifted, categories), table.spark) as rows:
+            batch, faulty = split_sifted(rows)
+            known = touched_by(ranks.read(), batch).withColumnRenamed("rank", "known_rank")
+            newer = (
+                batch.selectExpr("*", "struct(fetched_at, open_time, record_no) AS rank")
+                .join(known, "event_id", "left")
+                .where("known_rank IS NULL OR rank > known_rank")
+            )
+            rejects.upsert(faulty, batch_id)
+            table.refresh()
+            table.upsert(keeping_segments(table.read(), newer), batch_id)
+            ranks.upsert(newer, batch_id)
+
+    return feed_table(in_state(records, state), ranks, commit, every)
 
-    def commit(winners: DataFrame, batch_id: int) -> None:
-        with staged(as_events(winners, categories), table.spark) as batch:
-            table.upsert(keeping_segments(table.read(), batch), batch_id)
 
-    taken = in_state(records, state)
-    winners = latest_per_key(typed_records(taken), ["event_id"], ["fetched_at", *NEWEST_VERSION])
-    rejects = writer(with_faults(faulty_records(taken)), table.folder / "stream-rejects", every)
-    return [
-        feed_table(winners, table, commit, every),
-        rejects.start(quarantine_path(table, "streamed"), format="parquet"),
-    ]
+def streamed_rejects(events: Table) -> Table:
+    """The records that `upsert_polls` set aside, each once, with their `faults`."""
+    path = quarantine_path(events, "streamed")
+    return Table(events.spark, path, schemas.REJECTED_RECORD, ["record_no"])
 
 
 def assignment_table(spark: SparkSession, path: str) -> Table:
@@ -71,7 +86,7 @@ def assign_on_close(
     roads: RoadMatcher,
     state: str | None = HOME_STATE,
     every: str | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Fix the segment of each event without one by the first poll that shows it closed near a road.
 
     A late record can correct what an earlier poll showed, and so take an assignment back. The match
@@ -99,7 +114,7 @@ def assign_on_close(
     versions = with_point(typed_records(in_state(records, state))).select(
         *key, *NEWEST_VERSION, "close_time", "point_geom"
     )
-    return [feed_table(latest_per_key(versions, key, NEWEST_VERSION), assignments, commit, every)]
+    return feed_table(latest_per_key(versions, key, NEWEST_VERSION), assignments, commit, every)
 
 
 def listed_event_table(spark: SparkSession, path: str) -> Table:
@@ -116,7 +131,7 @@ def refused_file_table(events: Table) -> Table:
 
 def watch_list_files(
     files: DataFrame, table: Table, categories: DataFrame, every: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep each event's record from the last file in load order; faulty files are refused whole."""
     refused = refused_file_table(table)
 
@@ -131,7 +146,7 @@ def watch_list_files(
             merged = latest_per_key(rivals, table.key, LOAD_ORDER, ["sum(files) AS all_files"])
             table.upsert(merged.withColumn("files", F.col("all_files")), batch_id)
 
-    return [feed_table(files, table, commit, every)]
+    return feed_table(files, table, commit, every)
 
 
 def version_table(spark: SparkSession, path: str) -> Table:
@@ -141,7 +156,7 @@ def version_table(spark: SparkSession, path: str) -> Table:
 
 def keep_distinct_versions(
     records: DataFrame, table: Table, every: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append each version once, however late it is sent again. Only digests are looked up."""
     digest = f"unhex(sha2(to_json(struct({', '.join(schemas.TYPED_COLUMNS)})), 256)) AS digest"
 
@@ -149,4 +164,4 @@ def keep_distinct_versions(
         with staged(versions.distinct().selectExpr("*", digest), table.spark) as batch:
             table.upsert(not_among(batch, table.read(), table.key), batch_id)
 
-    return [feed_table(typed_records(records).select(*schemas.TYPED_COLUMNS), table, commit, every)]
+    return feed_table(typed_records(records).select(*schemas.TYPED_COLUMNS), table, commit, every)

@@ -1,4 +1,4 @@
-"""Live views of the feed. Each function that takes a stream returns the queries it started."""
+"""Live views of the feed. Each function that takes a stream returns the query that it started."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def hourly_count_table(spark: SparkSession, path: str) -> Table:
 
 def count_hourly(
     records: DataFrame, table: Table, categories: DataFrame, every: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Count each record once, in the hour it was issued; late records correct that hour's row."""
     issued = typed_records(records).where("open_time IS NOT NULL")
     updates = with_mapped_category(issued, categories).selectExpr(
@@ -48,7 +48,7 @@ def count_hourly(
     def commit(new: DataFrame, batch_id: int) -> None:
         add_totals(table, new, totals, batch_id)
 
-    return [feed_table(first_sightings(updates), table, commit, every)]
+    return feed_table(first_sightings(updates), table, commit, every)
 
 
 def lifecycle_table(spark: SparkSession, path: str) -> Table:
@@ -60,9 +60,7 @@ def lifecycle_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, ["event_id"])
 
 
-def track_lifecycle(
-    records: DataFrame, table: Table, every: str | None = None
-) -> list[StreamingQuery]:
+def track_lifecycle(records: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Keep each event's status current, from a few values of state per event."""
     statuses = (
         typed_records(records)
@@ -79,7 +77,7 @@ def track_lifecycle(
             "WHEN first_closed_seen IS NOT NULL THEN 'reopened' ELSE 'open' END AS status",
         )
     )
-    return [feed_table(statuses, table, table.upsert, every)]
+    return feed_table(statuses, table, table.upsert, every)
 
 
 def accident_slot_table(spark: SparkSession, path: str) -> Table:
@@ -93,7 +91,7 @@ def accident_slot_table(spark: SparkSession, path: str) -> Table:
 
 def collect_accident_reports(
     records: DataFrame, slots: Table, categories: DataFrame, every: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Add each distinct accident report to its road's time slot.
 
     Reports in one slot always belong to one episode. So a late report changes a single row, even
@@ -118,7 +116,7 @@ def collect_accident_reports(
         add_totals(slots, slotted, totals, batch_id)
 
     distinct = first_sightings(reports.select("facility", "event_id", "creation"))
-    return [feed_table(distinct, slots, commit, every)]
+    return feed_table(distinct, slots, commit, every)
 
 
 def episodes(slots: DataFrame) -> DataFrame:
@@ -148,7 +146,7 @@ def alert_table(spark: SparkSession, path: str) -> Table:
 
 def alert_on_work_zones(
     records: DataFrame, alerts: Table, categories: DataFrame, every: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Raise an alert for an accident near construction that any version shows as under way.
 
     Either side may come first, so both are remembered in a table. A batch's new accidents meet all
@@ -185,7 +183,7 @@ def alert_on_work_zones(
             "point_geom AS point",
         )
     )
-    return [feed_table(reports, seen, commit, every)]
+    return feed_table(reports, seen, commit, every)
 
 
 def _hits(accidents_among: DataFrame, zones_among: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from lanelog.operators.normalize import flatten_point
 from lanelog.sources.dataset import Dataset
 from lanelog.sources.scratch import work_path
 from lanelog.streaming import loads, monitors
-from lanelog.streaming.runner import await_all
 
 
 def _feed(data: Dataset) -> DataFrame:
@@ -17,7 +16,8 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table kept current from the stream, the latest poll winning."""
     data = Dataset(spark, data_dir)
     table = data.working_table()
-    await_all(loads.upsert_polls(_feed(data), table, data["type_categories"]))
+    query = loads.upsert_polls(_feed(data), table, data["type_categories"])
+    query.awaitTermination()
     return flatten_point(table.read())
 
 
@@ -25,7 +25,8 @@ def stream_assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment that each event got from the first poll that showed it closed near a road."""
     data = Dataset(spark, data_dir)
     table = loads.assignment_table(spark, work_path(spark, "assignments"))
-    await_all(loads.assign_on_close(_feed(data), table, data["stored_events"], data.roads()))
+    query = loads.assign_on_close(_feed(data), table, data["stored_events"], data.roads())
+    query.awaitTermination()
     return table.read().where("tmc IS NOT NULL")
 
 
@@ -34,7 +35,8 @@ def stream_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = loads.listed_event_table(spark, work_path(spark, "events"))
     arriving = data.stream("list_files").selectExpr("*", "file_id || '.json' AS file_name")
-    await_all(loads.watch_list_files(arriving, table, data["type_categories"]))
+    query = loads.watch_list_files(arriving, table, data["type_categories"])
+    query.awaitTermination()
     return table.read().select(
         "event_id",
         "file_id",
@@ -50,7 +52,8 @@ def stream_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct version in the stream, once."""
     table = loads.version_table(spark, work_path(spark, "versions"))
-    await_all(loads.keep_distinct_versions(_feed(Dataset(spark, data_dir)), table))
+    query = loads.keep_distinct_versions(_feed(Dataset(spark, data_dir)), table)
+    query.awaitTermination()
     return table.read().select(
         "event_id", "event_type", "creation", "open_time", "close_time", "description"
     )
@@ -60,14 +63,16 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates per hour of issue and category, and how many arrived late."""
     data = Dataset(spark, data_dir)
     table = monitors.hourly_count_table(spark, work_path(spark, "hourly-counts"))
-    await_all(monitors.count_hourly(_feed(data), table, data["type_categories"]))
+    query = monitors.count_hourly(_feed(data), table, data["type_categories"])
+    query.awaitTermination()
     return table.read()
 
 
 def stream_event_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each event in the stream is open, closed or reopened."""
     table = monitors.lifecycle_table(spark, work_path(spark, "lifecycle"))
-    await_all(monitors.track_lifecycle(_feed(Dataset(spark, data_dir)), table))
+    query = monitors.track_lifecycle(_feed(Dataset(spark, data_dir)), table)
+    query.awaitTermination()
     return table.read()
 
 
@@ -75,7 +80,8 @@ def stream_facility_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of accidents reported on one road in quick succession."""
     data = Dataset(spark, data_dir)
     slots = monitors.accident_slot_table(spark, work_path(spark, "accident-slots"))
-    await_all(monitors.collect_accident_reports(_feed(data), slots, data["type_categories"]))
+    query = monitors.collect_accident_reports(_feed(data), slots, data["type_categories"])
+    query.awaitTermination()
     return monitors.episodes(slots.read())
 
 
@@ -83,5 +89,6 @@ def stream_work_zone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised for accidents close to construction under way."""
     data = Dataset(spark, data_dir)
     alerts = monitors.alert_table(spark, work_path(spark, "alerts"))
-    await_all(monitors.alert_on_work_zones(_feed(data), alerts, data["type_categories"]))
+    query = monitors.alert_on_work_zones(_feed(data), alerts, data["type_categories"])
+    query.awaitTermination()
     return alerts.read()

@@ -4,25 +4,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from lanelog.operators.joins import touched_by
 from lanelog.sources.scratch import staged
 from lanelog.sources.table import Table
 
 
-def writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer that runs `every` so often, such as '1 minute', or once over what has landed."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-
-
 def feed_table(
     stream: DataFrame, table: Table, commit: Callable[[DataFrame, int], object], every: str | None
 ) -> StreamingQuery:
     """Start a stream whose batches `commit` writes, ending with an upsert into `table`.
 
-    An aggregated stream hands over only the rows that the batch changed.
+    It runs `every` so often, such as '1 minute', or else once over what has landed. An aggregated
+    stream hands over only the rows that the batch changed.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -33,19 +28,14 @@ def feed_table(
         else:
             commit(batch, batch_id)
 
-    updates = writer(stream, table.folder / "stream", every).outputMode("update")
-    return updates.foreachBatch(handle).start()
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until the queries of a job end. If one fails, the others are stopped too."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
-    finally:
-        for query in queries:
-            query.stop()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        stream.writeStream.option("checkpointLocation", table.folder / "stream")
+        .trigger(**trigger)
+        .outputMode("update")
+        .foreachBatch(handle)
+        .start()
+    )
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

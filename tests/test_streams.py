@@ -12,11 +12,9 @@ from lanelog.operators.normalize import faulty_records, flatten_point, in_state
 from lanelog.sources.dataset import Dataset
 from lanelog.sources.landing import stream_feed
 from lanelog.sources.list_files import stream_list_files
-from lanelog.sources.quarantine import quarantine_path
 from lanelog.sources.table import Table
 from lanelog.streaming import loads, monitors, sql
-from lanelog.streaming.runner import await_all
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, by_key, run_sql
 
 # The last part keeps an old file date, as one restored from elsewhere would.
 LONG_AGO = 1_500_000_000
@@ -39,8 +37,8 @@ class Replay:
             if part == 1:
                 with self.monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                     patch.setattr(table, "upsert", self.crashing(table.upsert, crash_after_commit))
-                    await_all(job(stream, table, *inputs))
-            await_all(job(stream, table, *inputs))
+                    job(stream, table, *inputs).awaitTermination()
+            job(stream, table, *inputs).awaitTermination()
 
     def land(self, part: int):
         records = pq.read_table(self.data.path("feed_records"))
@@ -84,7 +82,8 @@ def test_upserted_polls(spark, data, replay):
     assert_matches_sql(flatten_point(table.read()), sql.STREAM_UPSERT, data.folder)
 
     faulty = faulty_records(in_state(spark.read.parquet(str(replay.landing)), "NY"))
-    assert spark.read.parquet(quarantine_path(table, "streamed")).count() == faulty.count() > 0
+    rejects = by_key(loads.streamed_rejects(table).read(), "size(faults)", key="record_no")
+    assert set(rejects) == {row.record_no for row in faulty.collect()} and min(rejects.values()) > 0
 
 
 def test_assignments(spark, data, replay):

@@ -4,14 +4,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lanelog.sources.scratch import checkpointed_with
+
 # The most that is ever broadcast by request, and only after being measured.
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 
+# The size of a table as JSON, plus what a hash table needs for each row.
+_BYTES = "nvl(sum(64 + octet_length(to_json(struct({columns})))), 0) AS bytes"
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table that is expected to be small. JSON overstates its size, which is safe."""
-    size = rows.selectExpr("sum(64 + octet_length(to_json(struct(*))))").first()[0]
-    return (size or 0) <= BROADCAST_LIMIT_BYTES
+    """Measure a table that is cheap to compute and expected to be small."""
+    size = rows.selectExpr(_BYTES.format(columns="*")).first()
+    return size["bytes"] <= BROADCAST_LIMIT_BYTES
+
+
+def prepared_lookup(rows: DataFrame) -> DataFrame:
+    """Compute a table once for repeated joins, and have it broadcast if it measures small."""
+    saved, size = checkpointed_with(rows, _BYTES.format(columns=", ".join(rows.columns)))
+    return saved.hint("broadcast") if size["bytes"] <= BROADCAST_LIMIT_BYTES else saved
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -15,14 +15,16 @@ from lanelog.functions import geo
 from lanelog.functions.events import HAS_POINT
 from lanelog.operators.grid import BoxGrid
 from lanelog.operators.joins import BROADCAST_LIMIT_BYTES, attach
+from lanelog.operators.latest import latest_per_key
 from lanelog.operators.segments import REACH_M, straight_pieces, with_piece_distance, with_reach_box
+from lanelog.operators.tasks import spread
 
 # A point's key. The hash of one 64-bit value never collides, and unlike doubles, which Spark
 # normalises anew for each step, it lets groupings and windows share one shuffle.
 _POINT_KEY = {"lon_key": "xxhash64(point_geom.lon)", "lat_key": "xxhash64(point_geom.lat)"}
 
 _BOX_BYTES = "128"
-_SHAPE_BYTES = "192 + octet_length(tmc) + 32 * (size(polylines) + size(flatten(polylines)))"
+_SHAPE_BYTES = "240 + octet_length(tmc) + 32 * (size(polylines) + size(flatten(polylines)))"
 
 
 class RoadMatcher:
@@ -70,11 +72,22 @@ class RoadMatcher:
 
         `min_distance` and `candidates` sum up the event's rows; `is_nearest` marks the tied best.
         """
-        labels = ["segment_id", "tmc"]
-        rows = self.segments.select(*labels, "polylines", *self._box_columns, *self._same)
-        ranked = self._ranked(self._spots(events, where), self._grid(rows, _SHAPE_BYTES), labels)
+        rows = self.segments.selectExpr("*", "unhex(sha2(to_json(polylines), 256)) AS shape")
+        shapes = latest_per_key(
+            rows.select("shape", "tmc", "polylines", *self._box_columns, *self._same),
+            ["shape", *self._same],
+            ["tmc"],
+            ["count(1) AS copies"],
+        )
+        ranked = self._ranked(
+            self._spots(events, where), self._grid(shapes, _SHAPE_BYTES), ["shape", "copies"]
+        ).selectExpr("*", f"sum(copies) {self._of_spot} AS candidates")
         asked = events.where(where).select("event_id", "point_geom", *self._same)
-        return self._attached(asked, "true", ranked, "inner").drop("point_geom")
+        return attach(
+            self._attached(asked, "true", ranked, "inner"),
+            rows.select("shape", "segment_id", "tmc", *self._same),
+            ["shape", *self._same],
+        ).drop("point_geom", "shape", "copies")
 
     def with_reach(self, events: DataFrame, where: str = HAS_POINT) -> DataFrame:
         """Add `in_reach`: whether the event has any candidate."""
@@ -86,7 +99,8 @@ class RoadMatcher:
     def _spots(self, events: DataFrame, where: str) -> DataFrame:
         """The distinct points of the events that are looked up."""
         point = "struct(min(point_geom.lon) AS lon, min(point_geom.lat) AS lat) AS point_geom"
-        return _with_point_key(events.where(where)).groupBy(*self._spot).agg(F.expr(point))
+        spots = _with_point_key(events.where(where)).groupBy(*self._spot).agg(F.expr(point))
+        return spread(spots, self._spot)
 
     def _pairs(self, spots: DataFrame, grid: BoxGrid) -> DataFrame:
         """Each spot with each of its candidates."""
@@ -97,12 +111,9 @@ class RoadMatcher:
         return _least_distances(with_piece_distance(straight_pieces(pairs)), pair)
 
     def _ranked(self, spots: DataFrame, grid: BoxGrid, labels: Sequence[str]) -> DataFrame:
-        of_spot = f"OVER (PARTITION BY {', '.join(self._spot)})"
         return (
             self._distances(self._pairs(spots, grid), [*self._spot, *labels])
-            .selectExpr(
-                "*", f"min(distance) {of_spot} AS min_distance", f"count(1) {of_spot} AS candidates"
-            )
+            .selectExpr("*", f"min(distance) {self._of_spot} AS min_distance")
             .selectExpr("*", f"distance - min_distance <= {self.tie}D AS is_nearest")
         )
 
@@ -119,6 +130,10 @@ class RoadMatcher:
     def _spot(self) -> list[str]:
         return [*_POINT_KEY, *self._same]
 
+    @property
+    def _of_spot(self) -> str:
+        return f"OVER (PARTITION BY {', '.join(self._spot)})"
+
     @property
     def _box_columns(self) -> list[str]:
         return [f"{end}_{axis}" for end in ("min", "max") for axis in self.axes]

@@ -9,8 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanelog.operators.joins import attach
-
 
 def with_running_total(
     rows: DataFrame, key: Sequence[str], order: str, value: str, block: str
@@ -20,25 +18,25 @@ def with_running_total(
     Rows must be unique in `key` and `order`, so aggregate first. `block` is an expression that
     never decreases along `order`, such as the day of a time.
     """
-    by_group = f"PARTITION BY {', '.join(key)}" if key else ""
-    blocked = rows.selectExpr("*", f"{block} AS block")
+    group = ", ".join(f"block.{name}" for name in key)
+    of_group = f"PARTITION BY {group}" if key else ""
+    blocked = rows.selectExpr("*", f"struct({', '.join([*key, f'{block} AS number'])}) AS block")
     within = blocked.selectExpr(
         "*",
-        f"sum({value}) OVER (PARTITION BY {', '.join([*key, 'block'])} ORDER BY {order} "
-        "ROWS UNBOUNDED PRECEDING) AS running",
+        f"sum({value}) OVER (PARTITION BY block ORDER BY {order} ROWS UNBOUNDED PRECEDING) "
+        "AS running",
     )
     carried = (
-        blocked.groupBy(*key, "block")
+        blocked.groupBy("block")
         .agg(F.expr(f"sum({value}) AS block_sum"))
         .selectExpr(
-            *key,
             "block",
-            f"sum(block_sum) OVER ({by_group} ORDER BY block ROWS UNBOUNDED PRECEDING) "
+            f"sum(block_sum) OVER ({of_group} ORDER BY block.number ROWS UNBOUNDED PRECEDING) "
             "- block_sum AS carried",
-            f"sum(block_sum) OVER ({by_group}) AS total",
+            f"sum(block_sum) OVER ({of_group}) AS total",
         )
     )
-    joined = attach(within, carried, [*key, "block"])
+    joined = within.join(carried, "block")
     return joined.withColumn("running", F.expr("carried + running")).drop("block", "carried")
 
 

@@ -14,12 +14,12 @@ from lanelog.operators.categories import category_votes
 from lanelog.operators.joins import attach
 from lanelog.operators.latest import latest_per_key
 from lanelog.operators.normalize import as_events, with_point, with_types
+from lanelog.operators.tasks import in_few_tasks
 from lanelog.operators.upsert import keeping_segments
 from lanelog.sources.extracts import parse_extract_lines, read_extracts
 from lanelog.sources.list_files import (
     LOAD_ORDER,
     accepted_records,
-    in_few_tasks,
     judge_list_files,
     read_list_files,
     refused_files,

@@ -15,6 +15,7 @@ from lanelog.operators.graph import follow_links
 from lanelog.operators.grid import BoxGrid
 from lanelog.operators.joins import attach
 from lanelog.operators.matching import RoadMatcher
+from lanelog.operators.tasks import spread
 from lanelog.sources.scratch import checkpointed
 
 _ROAD = ["road_name", "direction"]
@@ -31,10 +32,11 @@ def covered_segments(events: DataFrame, usable: DataFrame) -> DataFrame:
     marked = events.where(IS_MARKED).withColumnRenamed("facility", "road_name")
     placed = checkpointed(_place_on_carriageways(marked.where(HAS_POINT), segments))
     ranges = checkpointed(marker_ranges(segments, placed))
+    stretches = spread(_stretches(marked, placed, ranges), ["event_id"])
 
     # Both sides are listed under each mile they touch; a pair is kept where its overlap begins.
     overlaps = (
-        _by_mile(_stretches(marked, placed, ranges), "low", "high")
+        _by_mile(stretches, "low", "high")
         .join(_by_mile(ranges, "low_marker", "high_marker"), [*_ROAD, "mile"])
         .selectExpr("*", "greatest(low, low_marker) AS begins", "least(high, high_marker) AS ends")
         .where("begins < ends AND floor(begins) = mile")
@@ -113,9 +115,8 @@ def marker_ranges(segments: DataFrame, placed: DataFrame) -> DataFrame:
 def _place_on_carriageways(events: DataFrame, segments: DataFrame) -> DataFrame:
     """For each event and nearby carriageway of its road, the `mile` of the nearest spot on it."""
     spot = ["road_name", "point_geom"]
-    pairs = _piece_grid(segments).join(
-        events.select(*spot).distinct().select("*", "point_geom.*"), also_on=["road_name"]
-    )
+    spots = spread(events.select(*spot).distinct(), spot).select("*", "point_geom.*")
+    pairs = _piece_grid(segments).join(spots, also_on=["road_name"])
     nearest = (
         shapes.with_piece_distance(pairs, "east_m", geo.METRES_PER_DEGREE_LAT)
         .groupBy(*spot, "carriageway", "direction")

@@ -6,7 +6,7 @@ from lanelog.functions.events import HAS_POINT, is_pending
 from lanelog.operators.geodesic import GeodesicMatcher
 from lanelog.operators.matching import MetreMatcher
 from lanelog.operators.segments import prepare_segments, usable_segments
-from lanelog.plans.roads import assignment, network, suggestions
+from lanelog.plans.roads import assignment, exposure, network, suggestions
 from lanelog.plans.roads.extents import covered_segments
 from lanelog.plans.roads.road_map import apply_edition, load_road_map
 from lanelog.sources.dataset import Dataset
@@ -115,4 +115,4 @@ def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def downstream_accident_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each segment code, the accidents up to five segments ahead."""
     data = Dataset(spark, data_dir)
-    return network.accidents_ahead(usable_segments(data["road_segments"]), data["stored_events"])
+    return exposure.accidents_ahead(usable_segments(data["road_segments"]), data["stored_events"])

@@ -11,8 +11,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A few bytes of points or codes fan out into much work, so small shuffles stay parallel.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Streams never drop late records, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -42,13 +42,6 @@ def _describe(texts: DataFrame) -> DataFrame:
     )
 
 
-def in_few_tasks(files: DataFrame) -> DataFrame:
-    """Read small files in as many tasks as a shuffle has. Spark would start one for every 32."""
-    spark = files.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.coalesce(max(shuffle_tasks, spark.sparkContext.defaultParallelism))
-
-
 def judge_list_files(files: DataFrame) -> DataFrame:
     """Parse each `body` into an array of `records` and give the file a `status`.
 

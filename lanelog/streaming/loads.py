@@ -18,14 +18,9 @@ from lanelog.operators.normalize import (
     typed_records,
     with_point,
 )
+from lanelog.operators.tasks import in_few_tasks
 from lanelog.operators.upsert import keeping_segments, with_assignments
-from lanelog.sources.list_files import (
-    LOAD_ORDER,
-    accepted_records,
-    in_few_tasks,
-    judge_list_files,
-    refused_files,
-)
+from lanelog.sources.list_files import LOAD_ORDER, accepted_records, judge_list_files, refused_files
 from lanelog.sources.quarantine import quarantine_path
 from lanelog.sources.scratch import staged
 from lanelog.sources.table import Table

@@ -9,8 +9,8 @@ from lanelog.functions.geo import METRES_PER_MILE
 from lanelog.operators.graph import follow_links, with_components
 from lanelog.operators.segments import usable_segments
 from lanelog.plans.roads import queries, sql
+from lanelog.plans.roads.exposure import accidents_ahead
 from lanelog.plans.roads.extents import covered_segments
-from lanelog.plans.roads.network import accidents_ahead
 from lanelog.sources.dataset import Dataset
 from tests.builders import event, events, frame, point, segment, segments
 from tests.support import assert_matches_sql, by_key, metres

@@ -12,6 +12,7 @@ from lanelog.functions.events import is_pending
 from lanelog.operators import joins
 from lanelog.operators.categories import with_mapped_category
 from lanelog.operators.normalize import sift_records
+from lanelog.operators.tasks import spread
 from lanelog.operators.upsert import load_changes
 from lanelog.sources.dataset import Dataset
 from lanelog.sources.scratch import shared_folder, staged
@@ -39,6 +40,11 @@ def test_a_key_with_a_third_of_the_rows_is_split_even_between_aggregations(spark
         assert crowded.collect() == [(None, 30_000, 89_997)]
 
 
+def test_spread_rows_stay_spread_however_few_bytes_they_are(spark):
+    distinct = spark.range(100).selectExpr("id % 50 AS key").distinct()
+    assert spread(distinct, ["key"]).rdd.getNumPartitions() >= 8
+
+
 def test_a_load_scans_the_feed_once_and_reduces_it_before_the_shuffle(spark, sample_data):
     plan = final_plan(sift_records(Dataset(spark, sample_data)["feed_records"]))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)

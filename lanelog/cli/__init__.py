@@ -14,7 +14,7 @@ from dataclasses import asdict, is_dataclass
 from pyspark.sql import SparkSession
 
 import lanelog
-from lanelog.cli import archives, loads, reports
+from lanelog.cli import archives, loads, reports, streams
 from lanelog.cli.options import OPTIONS
 from lanelog.errors import LanelogError
 from lanelog.session import build_session
@@ -27,7 +27,9 @@ COMMANDS = (
     loads.backfill,
     loads.load_files,
     loads.load_extracts,
-    loads.stream,
+    streams.stream,
+    streams.monitor,
+    loads.check_feed,
     loads.assign,
     loads.recategorize,
     loads.load_roads,
@@ -39,6 +41,7 @@ COMMANDS = (
     archives.restore,
     archives.import_events,
     archives.export_dump,
+    archives.export_payload,
     archives.compact,
     reports.report,
     reports.search,

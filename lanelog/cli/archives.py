@@ -12,12 +12,14 @@ from lanelog.plans.extracts import publish
 from lanelog.plans.extracts.archive import compact_into_archive
 from lanelog.plans.extracts.fetch import answer_table, download_extract
 from lanelog.sources.backups import DUMP_SUFFIX, PREFIX, BackupFolder
+from lanelog.sources.category_map import read_category_map
 from lanelog.sources.dumps import DUMP_SUFFIXES, read_event_dump, write_event_dump
 from lanelog.sources.extracts import read_extracts
 from lanelog.sources.landing import read_feed
 from lanelog.sources.scratch import work_path
 from lanelog.sources.service import Service, http_transport
 from lanelog.sources.table import event_table
+from lanelog.sources.tsv import write_payload
 
 
 def extract(
@@ -80,6 +82,12 @@ def export_dump(spark: SparkSession, events: str, output: str) -> dict:
     return {"dump": write_event_dump(rows, output, PREFIX + stamp(datetime.now()) + DUMP_SUFFIX)}
 
 
+def export_payload(spark: SparkSession, feed: str, categories: str, output: str) -> dict:
+    """Write the landed records as the tab-separated text that a database bulk load takes."""
+    write_payload(read_feed(spark, feed), read_category_map(spark, categories), output)
+    return {"output": output}
+
+
 def compact(spark: SparkSession, events: str, buckets: int | None = None) -> dict:
     """Rewrite the event table in one piece, so that reading it is a plain scan again."""
     table = event_table(spark, events)

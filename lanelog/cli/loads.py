@@ -18,10 +18,10 @@ from lanelog.plans.roads.assignment import assign_pending
 from lanelog.plans.roads.road_map import apply_edition, load_road_map
 from lanelog.sources.category_map import read_category_map
 from lanelog.sources.dumps import DUMP_SUFFIXES, read_road_dump
-from lanelog.sources.landing import read_feed, stream_feed
+from lanelog.sources.landing import read_feed
+from lanelog.sources.quarantine import quarantine_records
 from lanelog.sources.service import Service, http_transport
 from lanelog.sources.table import event_table, road_table
-from lanelog.streaming.loads import upsert_polls
 
 _RULES = {"degrees": RoadMatcher, "metres": MetreMatcher, "geodesic": GeodesicMatcher}
 
@@ -124,18 +124,9 @@ def load_extracts(
     return file_loads.load_extracts(source, event_table(spark, events), entries)
 
 
-def stream(
-    spark: SparkSession,
-    feed: str,
-    events: str,
-    categories: str,
-    state: str | None = HOME_STATE,
-    every: str | None = None,
-) -> dict:
-    """Upsert whatever has landed since the last run, or keep doing so as it lands."""
-    table, entries = event_table(spark, events), read_category_map(spark, categories)
-    upsert_polls(stream_feed(spark, feed), table, entries, state, every).awaitTermination()
-    return {"version": table.head.version, "last_batch": table.head.last_batch}
+def check_feed(spark: SparkSession, feed: str, output: str, strict: bool = False) -> dict:
+    """Set aside every landed record that is not well-formed, without loading anything."""
+    return {"rejected": quarantine_records(read_feed(spark, feed), output, strict)}
 
 
 def assign(

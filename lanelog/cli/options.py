@@ -5,6 +5,7 @@ from datetime import date, datetime
 from typing import Any
 
 from lanelog.cli.reports import REPORTS
+from lanelog.cli.streams import VIEWS
 from lanelog.errors import InvalidRangeError
 from lanelog.operators.requests import parse_bound
 from lanelog.plans.loads.backfill import months_between
@@ -54,5 +55,6 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "state": {"type": lambda text: text or None, "help": "state to take; empty for all"},
     "strict": _flag("fail on any faulty input, after setting it aside"),
     "url": {"help": "address of the event service"},
+    "view": {"choices": sorted(VIEWS), "help": "what to keep up to date"},
     "where": {"nargs": 2, "action": "append", "metavar": ("COLUMN", "VALUE"), "help": "a filter"},
 }

@@ -11,11 +11,14 @@ from lanelog.sources.table import Table
 _LOG2_REGISTERS = 15
 
 # Percentiles are off by at most one part in this many of the rows.
-_PERCENTILE_ACCURACY = 10_000
+_PERCENTILE_ACCURACY = 2_000
 
 # Counts of frequent values are off by at most about 3 / _VALUES_TRACKED of all rows.
 _VALUES_TRACKED = 6_000
 
+# The tasks' summaries are merged in this many groups first, so that no task has to read them all.
+_MERGE_GROUPS = 256
+
 FLOODABLE_FIELDS = ("id", "facility", "event_type", "county")
 
 
@@ -69,13 +72,21 @@ def arrival_delays(records: DataFrame) -> DataFrame:
 def frequent_values(records: DataFrame, min_share: float = 0.004) -> DataFrame:
     """The values that an estimated `min_share` or more of all records hold, field by field."""
     most = int(1 / min_share) + 1
+    summaries = records.groupBy(F.expr(f"pmod(spark_partition_id(), {_MERGE_GROUPS})")).agg(
+        F.expr("count(1) AS records"),
+        *(
+            F.expr(f"approx_top_k_accumulate(nvl({name}, ''), {_VALUES_TRACKED}) AS {name}")
+            for name in FLOODABLE_FIELDS
+        ),
+    )
     tops = ", ".join(
-        f"'{name}', approx_top_k({name}, {most}, {_VALUES_TRACKED}) FILTER (WHERE {name} != '')"
+        f"'{name}', approx_top_k_estimate(approx_top_k_combine({name}, {_VALUES_TRACKED}), {most})"
         for name in FLOODABLE_FIELDS
     )
     return (
-        records.selectExpr(f"map({tops}) AS tops", "count(1) AS total_records")
+        summaries.groupBy(F.lit("all"))
+        .agg(F.expr(f"map({tops}) AS tops"), F.expr("sum(records) AS total_records"))
         .selectExpr("explode(tops) AS (field, top)", "total_records")
         .selectExpr("field", "inline(top) AS (value, approx_records)", "total_records")
-        .where(f"approx_records >= {min_share}D * total_records")
+        .where(f"value != '' AND approx_records >= {min_share}D * total_records")
     )

@@ -5,10 +5,12 @@ from datetime import date
 
 import pytest
 
-from lanelog import cli
+from lanelog import cli, schemas
 from lanelog.cli.options import months
 from lanelog.sources.landing import land_records
-from tests.builders import closed_at, feed, list_body, record, segment, segments
+from lanelog.sources.tsv import read_payload
+from tests.builders import closed_at, feed, frame, list_body, record, segment, segments
+from tests.services import echoing
 
 
 @pytest.fixture
@@ -55,6 +57,10 @@ def test_from_an_empty_folder_to_a_report(spark, run, tmp_path):
     found = run(f"search {table} --output ~/found --where tmc T1 --start", "2018-6-1 00:00:00")
     assert [row.event_id for row in spark.read.parquet(found["output"]).collect()] == ["June"]
 
+    frame(schemas.ROAD_REVISION, [(1, "T1", True)]).write.parquet(str(tmp_path / "revisions"))
+    revised = run(f"revise-roads --source ~/revisions --roads ~/roads {table}")
+    assert revised == {"edition": 2, "rematched": 2}
+
 
 def test_copies_of_the_table_hold_the_same_events(run, tmp_path):
     assert run("rebuild --events ~/live --feed ~/feed --categories ~/map.json")["stored"] == 2
@@ -74,6 +80,27 @@ def test_copies_of_the_table_hold_the_same_events(run, tmp_path):
     assert run("stream --feed ~/feed --events ~/june --categories ~/map.json")["last_batch"] == 0
 
 
+def test_the_services_are_asked_from_the_mark_on(run, monkeypatch):
+    monkeypatch.setattr(cli.loads, "http_transport", lambda url: echoing("list").transport)
+    monkeypatch.setattr(cli.archives, "http_transport", lambda url: echoing("data").transport)
+    run("rebuild --events ~/live --feed ~/feed --categories ~/map.json")
+
+    asked = "--url https://events.invalid --events ~/live --end"
+    assert run(f"poll --feed ~/feed {asked}", "2018-07-01 00:00:00") == {"landed": 2}
+    extract = run(f"extract --output ~/extracts {asked}", "2018-07-01 00:00:00")
+    assert extract["name"].startswith("20180601T100000-20180701T000000.")
+
+
+def test_the_feed_can_be_checked_exported_and_monitored(spark, run, tmp_path):
+    assert run("check-feed --feed ~/feed --output ~/faulty") == {"rejected": 1}
+    inputs = "--feed ~/feed --categories ~/map.json --output"
+    assert read_payload(spark, run(f"export-payload {inputs} ~/payload")["output"]).count() == 3
+    for view in ("lifecycle", "accident-slots"):
+        assert run(f"monitor --view {view} {inputs} ~/{view}") == {"version": 1, "last_batch": 0}
+        open_table = cli.streams.VIEWS[view][0]
+        assert open_table(spark, str(tmp_path / view)).read().count() == 2
+
+
 def test_a_refused_job_explains_itself_and_exits_with_an_error(tmp_path, capsys):
     assert cli.main(["backup", "--events", f"{tmp_path}/typo", "--backups", str(tmp_path)]) == 1
     assert "there is no table" in capsys.readouterr().err

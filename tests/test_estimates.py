@@ -77,6 +77,16 @@ def test_frequent_values_are_all_found_and_rare_ones_are_not(spark, data_dir):
         assert abs(estimate - exact[field, value]) <= 0.002 * total + 1
 
 
+def test_a_flood_is_found_among_far_more_values_than_a_sketch_holds(spark):
+    ids = "CASE WHEN id % 200 = 0 THEN 'flood' WHEN id % 400 = 1 THEN 'rare' ELSE string(id) END"
+    records = spark.range(400_000, numPartitions=20).selectExpr(
+        f"{ids} AS id", "'' AS facility", "string(NULL) AS event_type", "'' AS county"
+    )
+    assert sketches.frequent_values(records).collect() == [
+        ("id", "flood", pytest.approx(2000, abs=0.002 * 400_000), 400_000)
+    ]
+
+
 def test_categories_are_learnt_from_descriptions(spark, sample_data):
     rows = learning.learn_event_category(spark, sample_data).collect()
     labelled = [row for row in rows if row.label]

@@ -2,11 +2,9 @@
 
 import io
 import json
-import sys
 import urllib.request
 
 import pytest
-from pyspark import cloudpickle
 
 from lanelog import schemas
 from lanelog.errors import BrokenAnswerError
@@ -17,25 +15,12 @@ from lanelog.sources.extracts import read_lines
 from lanelog.sources.landing import read_feed
 from lanelog.sources.service import Service, http_transport
 from tests.builders import at, frame, list_body, record
+from tests.services import echoing
 from tests.support import by_key
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 QUARTER = "2018-01-15 00:00:00", "2018-03-31 23:59:59"
 
 
-def echoing(key: str, label: str = "", failing_month: str | None = None) -> Service:
-    """A service whose answer is one record made from the request."""
-
-    def answer(request_body: str) -> str:
-        request = json.loads(request_body)
-        if request["startDateTime"][5:7] == failing_month:
-            raise TimeoutError("no answer")
-        return json.dumps({key: [{**request, "id": label + request["startDateTime"][5:7]}]})
-
-    return Service(answer, connections=2, attempts=2, first_pause_s=0)
-
-
 def test_a_request_is_repeated_until_the_answer_is_complete():
     outcomes = iter([ConnectionResetError("reset"), '{"data": [', '{"data": []}'])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lanelog.functions import geo
 from lanelog.functions.events import HAS_POINT
 from lanelog.operators.grid import BoxGrid
-from lanelog.operators.joins import BROADCAST_LIMIT_BYTES, attach
+from lanelog.operators.joins import BROADCAST_LIMIT_BYTES, attach, prepared_lookup
 from lanelog.operators.latest import latest_per_key
 from lanelog.operators.segments import REACH_M, straight_pieces, with_piece_distance, with_reach_box
 from lanelog.operators.tasks import spread
@@ -65,7 +65,7 @@ class RoadMatcher:
             .groupBy(*self._spot)
             .agg(F.expr("min(tmc) AS nearest_tmc"), F.expr("min(distance) AS distance"))
         )
-        return self._attached(events, where, nearest, "left")
+        return self._attached(events, where, prepared_lookup(nearest), "left")
 
     def candidates(self, events: DataFrame, where: str = HAS_POINT) -> DataFrame:
         """One row per `event_id` and candidate (`segment_id`, `tmc`), with its `distance`.
@@ -93,7 +93,7 @@ class RoadMatcher:
         """Add `in_reach`: whether the event has any candidate."""
         boxes = self.segments.select(*self._box_columns, *self._same).distinct()
         pairs = self._pairs(self._spots(events, where), self._grid(boxes, _BOX_BYTES))
-        reached = pairs.select(*self._spot).distinct().selectExpr("*", "true AS in_reach")
+        reached = prepared_lookup(pairs.selectExpr(*self._spot, "true AS in_reach").distinct())
         return self._attached(events, where, reached, "left").fillna({"in_reach": False})
 
     def _spots(self, events: DataFrame, where: str) -> DataFrame:

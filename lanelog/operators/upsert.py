@@ -14,7 +14,7 @@ from lanelog.functions.events import is_pending
 from lanelog.functions.geo import is_point
 from lanelog.operators.joins import touched_by
 from lanelog.operators.matching import RoadMatcher
-from lanelog.sources.scratch import checkpointed_with_count
+from lanelog.sources.scratch import checkpointed, checkpointed_with_count
 
 MOVE_TOLERANCE_DEGREES = 1e-9
 
@@ -105,8 +105,9 @@ def _first_segments(stored: DataFrame, batches: DataFrame, roads: RoadMatcher) -
     loaded = keeping_segments(stored, batches).selectExpr(*columns, "true AS is_loaded")
     replaced_first = batches.where("step = 0").select("event_id")
     waiting = _waiting(stored).join(replaced_first, "event_id", "left_anti")
+    states = checkpointed(loaded.union(waiting.select(*loaded.columns)))
     return (
-        with_assignments(loaded.union(waiting.select(*loaded.columns)), roads, is_pending())
+        with_assignments(states, roads, is_pending())
         .where("tmc IS NOT NULL")
         .groupBy("event_id")
         .agg(F.expr("min(struct(step, tmc, is_loaded, is_matched)) AS first"))

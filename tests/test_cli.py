@@ -23,8 +23,8 @@ def run(tmp_path, capsys):
 
     (tmp_path / "map.json").write_text('{"crash": "accident"}')
     records = feed(
-        record("May", "2018/05/01 00:00:00", **closed_at(-74, 42)),
-        record("June", **closed_at(-74, 42)),
+        record("May", "2018/05/01 00:00:00", facility="Pike", **closed_at(-74, 42)),
+        record("June", facility="Pike", **closed_at(-74, 42)),
         record("faulty", point_lat="n/a"),
     )
     land_records(records, str(tmp_path / "feed"))

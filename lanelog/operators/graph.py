@@ -69,16 +69,23 @@ def _relabel(labelled: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over arrays: hook larger roots under smaller ones, flatten, repeat."""
     edges = pa.Table.from_batches(list(batches))
     ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    parent = np.arange(len(ends.dictionary))
+    roots = component_roots(*ends.indices.to_numpy().reshape(2, -1), len(ends.dictionary))
+    yield pa.record_batch([ends.dictionary, ends.dictionary.take(roots)], ["node", "component"])
+
+
+def component_roots(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """The smallest node that each of the nodes 0, 1, ... reaches over the edges (a, b).
+
+    Union-find over arrays: hook larger roots under smaller ones, flatten, repeat.
+    """
+    parent = np.arange(nodes)
     while (parent[a] != parent[b]).any():
         np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
         while (parent != parent[parent]).any():
             parent = parent[parent]
-    yield pa.record_batch([ends.dictionary, ends.dictionary.take(parent)], ["node", "component"])
+    return parent
 
 
 def follow_links(links: DataFrame) -> DataFrame:

@@ -154,8 +154,8 @@ class ClassModel:
             owners = owners_of(pc.binary_length(classes).to_numpy() + 1)
             return [np.bincount(owners, steps[sequence[:-1], sequence[1:]])]
 
-        total = int(self.transitions.sum())
-        knows_end = int(total > 0)
+        total, ends = int(self.transitions.sum()), int(self.transitions[BORDER].sum())
+        knows_end = int(ends > 0)
         distinct = int(self.vocabulary.types.sum()) + knows_end
         walked = with_computed(looked_up, F.col("classes"), walk, "log_steps double")
         return walked.selectExpr(
@@ -164,7 +164,8 @@ class ClassModel:
             "length(classes) + 1L AS n_tokens",
             f"n_known + {knows_end} AS n_known",
             f"{total}L AS train_tokens",
-            f"log_counts - n_tokens * log10({total + distinct + 1}) AS base_score",
+            f"log_counts + log10({ends + 1}) - n_tokens * log10({total + distinct + 1}) "
+            "AS base_score",
             "log_steps + log_discounted AS score",
             "power(10, -score / n_tokens) AS perplexity",
         )

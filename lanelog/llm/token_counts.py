@@ -66,7 +66,7 @@ class UnigramCounter:
     def count(self, text: str) -> int:
         """The number of tokens in a text."""
         normalized = self.normalize(text)
-        if self._pieces_span_words:
+        if self._tokens_span_words:
             return self._best_path_length(normalized)
         return sum(map(self._word_counts.__getitem__, _WORD.findall(normalized)))
 
@@ -115,9 +115,9 @@ class UnigramCounter:
         return min(self.scores.values()) - UNKNOWN_PENALTY
 
     @cached_property
-    def _pieces_span_words(self) -> bool:
-        """If none does, every path passes each word's start, and words can be counted alone."""
-        return not all(map(_WORD.fullmatch, self.scores))
+    def _tokens_span_words(self) -> bool:
+        """If none can, every path passes each word's start, and words can be counted alone."""
+        return "▁" not in self.scores or not all(map(_WORD.fullmatch, self.scores))
 
     @cached_property
     def _word_counts(self) -> Memo:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lanelog.llm.arrays import owners_of
-from lanelog.llm.batches import map_slices, private_name, text_of, with_computed
+from lanelog.llm.batches import map_slices, packed_with_text, private_name, text_of, with_computed
 from lanelog.operators.graph import component_roots, with_components
 from lanelog.operators.joins import attach, prepared_lookup
 from lanelog.sources.scratch import checkpointed, checkpointed_with_count
@@ -172,17 +172,21 @@ def near_duplicate_groups(
     return group_fingerprints(printed, max_distance)
 
 
-def drop_near_duplicates(docs: DataFrame, text: str = "text", **settings: int) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame,
+    text: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+) -> DataFrame:
     """Keep the document with the smallest `doc_id` of each group, with all its columns.
 
-    Rows that share an id, or have none, stay if any of them heads a group, each of their texts
-    once. `settings` are those of `near_duplicate_groups`.
+    If several rows of a group have that id, or none has any, one stays for each fingerprint.
     """
-    key = private_name()
+    groups = near_duplicate_groups(docs, text, shingle_words, max_distance)
+    key, is_first = private_name(), "doc_id <=> component_id"
     exceptions, repeated = checkpointed_with_count(
-        near_duplicate_groups(docs, text, **settings)
-        .groupBy(F.col("doc_id").alias(key))
-        .agg(F.expr("bool_or(doc_id <=> component_id) AS stays"), F.expr("count(1) AS copies"))
+        groups.groupBy(F.col("doc_id").alias(key))
+        .agg(F.expr(f"bool_or({is_first}) AS stays"), F.expr("count(1) AS copies"))
         .where("copies > 1 OR NOT stays"),
         "stays",
     )
@@ -190,5 +194,9 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", **settings: int) -
     kept = docs.join(prepared_lookup(exceptions.select(key)), same_id, "left_anti")
     if not repeated:
         return kept
-    copies = docs.join(prepared_lookup(exceptions.where("stays").select(key)), same_id, "left_semi")
-    return kept.union(copies.dropDuplicates(["doc_id", text]))
+    # An id does not tell which of its rows is meant, so these few are fingerprinted again.
+    shared = docs.join(prepared_lookup(exceptions.where("stays").select(key)), same_id, "left_semi")
+    rows = packed_with_text(shared, text).withColumn("doc_id", F.col("row.doc_id"))
+    firsts = groups.where(is_first).select("doc_id", "fingerprint").distinct()
+    chosen = attach(with_fingerprints(rows, "text", shingle_words), firsts, firsts.columns)
+    return kept.union(chosen.dropDuplicates(firsts.columns).select("row.*"))

@@ -22,6 +22,7 @@ from lanelog.llm.arrays import bounds_of
 from lanelog.llm.batches import Memo, text_of, with_computed
 
 # The split pattern that belongs to the GPT-2 family of rank files. No token spans two matches.
+# Which of the very newest Unicode characters are letters depends on the version of `regex`.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Where joining is plain concatenation, a subtree of this many leaves is folded in one step.

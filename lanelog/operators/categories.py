@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanelog.operators.joins import attach, fits_broadcast
+from lanelog.operators.joins import attach, broadcast_if_small, measure
 
 
 def _effective_entries(categories: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def _effective_entries(categories: DataFrame) -> DataFrame:
     entries = categories.groupBy(F.expr("event_type AS type_key")).agg(
         F.expr("max_by(IF(event_category != '', event_category, 'other'), entry_no) AS mapped")
     )
-    return F.broadcast(entries) if fits_broadcast(categories) else entries
+    return broadcast_if_small(entries, measure(categories))
 
 
 def with_map_entry(rows: DataFrame, categories: DataFrame) -> DataFrame:

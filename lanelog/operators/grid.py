@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lanelog.operators.joins import BROADCAST_LIMIT_BYTES
-from lanelog.sources.scratch import checkpointed_with
+from lanelog.sources.scratch import Store, checkpointed_with
 
 # Each grid's cells are this many times wider than those of the one before, and a box goes to the
 # finest grid in which it is at most this many cells wide.
@@ -23,7 +23,8 @@ class BoxGrid:
     Boxes have the columns `min_<axis>` and `max_<axis>`; points have a column for each axis.
     `row_bytes` is an expression for the size of one box's row. The boxes are broadcast only if all
     their listings together stay within `broadcast_limit`. Otherwise both sides are shuffled by
-    cell, and adaptive execution splits the cells that hold too many points.
+    cell, and adaptive execution splits the cells that hold too many points. `store` keeps
+    the boxes with their cells and their measured size.
     """
 
     def __init__(
@@ -33,15 +34,17 @@ class BoxGrid:
         finest_cell: float,
         row_bytes: str,
         broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+        store: Store = checkpointed_with,
     ) -> None:
         self._axes, self._finest_cell = axes, finest_cell
         extents = ", ".join(f"(max_{axis} - min_{axis}) / {finest_cell}D" for axis in axes)
         levelled = boxes.selectExpr(
             "*", f"int(log({_COARSENING}, greatest(1D, {extents}))) AS level"
         ).selectExpr("*", f"{self._cell_width('level')} AS cell_width")
-        listings = " * ".join(f"size({self._touched_cells(axis)})" for axis in axes)
-        self._boxes, measured = checkpointed_with(
-            levelled,
+        cells = (f"{self._touched_cells(axis)} AS cells_{axis}" for axis in axes)
+        listings = " * ".join(f"size(cells_{axis})" for axis in axes)
+        self._boxes, measured = store(
+            levelled.selectExpr("* EXCEPT (cell_width)", *cells),
             "collect_set(level) AS levels",
             f"nvl(sum({listings} * bigint({row_bytes})), 0) AS bytes",
         )
@@ -53,8 +56,9 @@ class BoxGrid:
         cell = [f"cell_{axis}" for axis in self._axes]
         listed = self._boxes
         for axis in self._axes:
-            listed = listed.selectExpr("*", f"explode({self._touched_cells(axis)}) AS cell_{axis}")
-        listed = listed.drop("cell_width").hint("broadcast" if self.is_broadcast else "merge")
+            touched = f"cells_{axis}"
+            listed = listed.selectExpr("*", f"explode({touched}) AS cell_{axis}").drop(touched)
+        listed = listed.hint("broadcast" if self.is_broadcast else "merge")
 
         grids = ", ".join(
             f"struct({level} AS level, {self._cell_width(level)} AS cell_width)"

@@ -9,20 +9,31 @@ from lanelog.sources.scratch import checkpointed_with
 # The most that is ever broadcast by request, and only after being measured.
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 
-# The size of a table as JSON, plus what a hash table needs for each row.
-_BYTES = "nvl(sum(64 + octet_length(to_json(struct({columns})))), 0) AS bytes"
 
+def size_total(columns: Sequence[str]) -> str:
+    """The aggregate `bytes`: these columns as JSON, plus what a hash table needs for each row."""
+    return f"nvl(sum(64 + octet_length(to_json(struct({', '.join(columns)})))), 0) AS bytes"
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table that is cheap to compute and expected to be small."""
-    size = rows.selectExpr(_BYTES.format(columns="*")).first()
-    return size["bytes"] <= BROADCAST_LIMIT_BYTES
+
+def is_small(measured_bytes: int) -> bool:
+    """Whether a table with this `size_total` may be broadcast."""
+    return measured_bytes <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Have a table broadcast if its `size_total` allows it."""
+    return rows.hint("broadcast") if is_small(measured_bytes) else rows
+
+
+def measure(rows: DataFrame) -> int:
+    """The `size_total` of a table that is cheap to compute."""
+    return rows.selectExpr(size_total(rows.columns)).first()["bytes"]
 
 
 def prepared_lookup(rows: DataFrame) -> DataFrame:
     """Compute a table once for repeated joins, and have it broadcast if it measures small."""
-    saved, size = checkpointed_with(rows, _BYTES.format(columns=", ".join(rows.columns)))
-    return saved.hint("broadcast") if size["bytes"] <= BROADCAST_LIMIT_BYTES else saved
+    saved, size = checkpointed_with(rows, size_total(rows.columns))
+    return broadcast_if_small(saved, size["bytes"])
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -18,6 +18,7 @@ from lanelog.operators.joins import BROADCAST_LIMIT_BYTES, attach, prepared_look
 from lanelog.operators.latest import latest_per_key
 from lanelog.operators.segments import REACH_M, straight_pieces, with_piece_distance, with_reach_box
 from lanelog.operators.tasks import spread
+from lanelog.sources.scratch import Store, checkpointed_with
 
 # A point's key. The hash of one 64-bit value never collides, and unlike doubles, which Spark
 # normalises anew for each step, it lets groupings and windows share one shuffle.
@@ -53,12 +54,17 @@ class RoadMatcher:
         narrowed._same, narrowed._shapes = columns, None
         return narrowed
 
+    def indexed(self, store: Store = checkpointed_with) -> Self:
+        """File the distinct shapes under their grid cells now, unless `store` already has them."""
+        # Rows with the same lines always tie, so only their smallest code can ever win.
+        alike = self.segments.groupBy(*self._box_columns, "polylines", *self._same)
+        self._shapes = self._grid(alike.agg(F.expr("min(tmc) AS tmc")), _SHAPE_BYTES, store)
+        return self
+
     def with_nearest(self, events: DataFrame, where: str = HAS_POINT) -> DataFrame:
         """Add the winner as `nearest_tmc` and the least `distance`; null without a candidate."""
         if self._shapes is None:
-            # Rows with the same lines always tie, so only their smallest code can ever win.
-            alike = self.segments.groupBy(*self._box_columns, "polylines", *self._same)
-            self._shapes = self._grid(alike.agg(F.expr("min(tmc) AS tmc")), _SHAPE_BYTES)
+            self.indexed()
         nearest = (
             self._ranked(self._spots(events, where), self._shapes, ["tmc"])
             .where("is_nearest")
@@ -122,9 +128,9 @@ class RoadMatcher:
         answers = found.selectExpr("*", "true AS is_asked")
         return attach(asking, answers, [*self._spot, "is_asked"], how).drop(*_POINT_KEY, "is_asked")
 
-    def _grid(self, boxes: DataFrame, row_bytes: str) -> BoxGrid:
+    def _grid(self, boxes: DataFrame, row_bytes: str, store: Store = checkpointed_with) -> BoxGrid:
         size = " + ".join([row_bytes, *(f"nvl(octet_length({name}), 0)" for name in self._same)])
-        return BoxGrid(boxes, self.axes, self.finest_cell, size, self._broadcast_limit)
+        return BoxGrid(boxes, self.axes, self.finest_cell, size, self._broadcast_limit, store)
 
     @property
     def _spot(self) -> list[str]:

@@ -36,12 +36,16 @@ def with_load_month(records: DataFrame) -> DataFrame:
 def starting_between(records: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The feed records that a load from `start` through `end` has to store or quarantine.
 
-    Of a landing folder that is filed by `load_month`, only the range's months are read.
+    Of a landing folder that is filed by `load_month`, only the range's months are read. Of any
+    other, the scan can skip the row groups whose statistics rule the range out.
     """
     if "load_month" in records.columns:
         months = F.col("load_month").between(start.date().replace(day=1), end.date())
         records = records.where(months)
-    in_range = records.where(f"{LOAD_TIME} BETWEEN {times.literal(start)} AND {times.literal(end)}")
+    between = f"BETWEEN {times.literal(start)} AND {times.literal(end)}"
+    dashed = f"start_date_time BETWEEN '{start}' AND '{end}'"
+    plausible = records.where(f"{dashed} OR {dashed.replace('-', '/')} OR fetched_at {between}")
+    in_range = plausible.where(f"{LOAD_TIME} {between}")
     return in_range.where(f"start_date_time != '' OR NOT {is_well_formed()}")
 
 
@@ -68,6 +72,12 @@ def typed_records(records: DataFrame) -> DataFrame:
     return with_types(records.where(is_well_formed()))
 
 
+def judge_records(records: DataFrame) -> DataFrame:
+    """Every record typed; one that is not well-formed also comes whole, as `rejected`."""
+    whole = f"IF({is_well_formed()}, NULL, struct({', '.join(LANDED_COLUMNS)})) AS rejected"
+    return with_types(records.selectExpr("*", whole))
+
+
 def newest_versions(records: DataFrame) -> DataFrame:
     """The typed row of each event's newest well-formed feed record."""
     versions = typed_records(records).select("record_no", *TYPED_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanelog.functions.times import literal, month_of
-from lanelog.operators.joins import fits_broadcast
+from lanelog.operators.joins import is_small, measure
 from lanelog.operators.requests import month_windows
 
 # The typed column that each filter of a request applies to, the most selective first.
@@ -65,7 +65,7 @@ def matching_records(requests: DataFrame, typed: DataFrame) -> DataFrame:
         f"(wanted.{name} IS NULL OR wanted.{name} = {column})"
         for name, column in FILTERED_COLUMNS.items()
     )
-    strategy = "broadcast" if fits_broadcast(filed) else "merge"
+    strategy = "broadcast" if is_small(measure(filed)) else "merge"
     return (
         lookups.join(filed.hint(strategy), ["month_start", "filed_under"])
         .where(f"creation BETWEEN window_start AND window_end AND {agrees}")

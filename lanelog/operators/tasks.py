@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -11,16 +11,10 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Adaptive execution goes by bytes and would hand all of a narrow table to a few tasks.
     """
     # Naming a column twice keeps Spark from merging this shuffle with an earlier one by `key`.
-    return rows.repartition(_task_count(rows), *key, key[0])
+    return rows.repartition(task_count(rows.sparkSession), *key, key[0])
 
 
-def in_few_tasks(files: DataFrame) -> DataFrame:
-    """Read many small files in one wave of tasks. Spark would start one for every 32 files."""
-    return files.coalesce(_task_count(files))
-
-
-def _task_count(rows: DataFrame) -> int:
+def task_count(spark: SparkSession) -> int:
     """One task per core, or as many as the session asks for in shuffles if that is more."""
-    spark = rows.sparkSession
     asked_for = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return max(asked_for, spark.sparkContext.defaultParallelism)

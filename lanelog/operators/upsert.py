@@ -1,10 +1,11 @@
 """Work out the rows that a load has to write to the event table.
 
-Each function returns only new and changed rows, so the cost of writing follows the size of the
-load and not that of the table. An incoming row replaces the stored one whole, nulls included,
-except for `tmc`, which the feed does not know.
+A load writes its batch and the older events that it gives a segment, so the cost of writing follows
+the size of the load and not that of the table. An incoming row replaces the stored one whole, even
+if they are equal, nulls included, except for `tmc`, which the feed does not know.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,16 @@ from pyspark.sql import functions as F
 
 from lanelog.functions.events import is_pending
 from lanelog.functions.geo import is_point
-from lanelog.operators.joins import touched_by
+from lanelog.functions.times import dashed_text
+from lanelog.operators.joins import broadcast_if_small, prepared_lookup, size_total, touched_by
 from lanelog.operators.matching import RoadMatcher
-from lanelog.sources.scratch import checkpointed, checkpointed_with_count
+from lanelog.sources.scratch import checkpointed_with
 
 MOVE_TOLERANCE_DEGREES = 1e-9
 
+# The step of an event's stored state; loads count from 0.
+_STORED = -1
+
 _MOVED = f"""
     IF({is_point("old_point")} AND {is_point("point_geom")},
        greatest(abs(old_point.lon - point_geom.lon), abs(old_point.lat - point_geom.lat))
@@ -25,10 +30,15 @@ _MOVED = f"""
        {is_point("old_point")} != {is_point("point_geom")})"""
 
 
+def stored_rows_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows of the batch's events, found without a shuffle if its keys measure small."""
+    return touched_by(stored, prepared_lookup(batch.select("event_id")))
+
+
 def keeping_segments(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's rows, each with the `tmc` that its event has in the table, if any."""
     assigned = stored.where("tmc IS NOT NULL").select("event_id", "tmc")
-    return batch.drop("tmc").join(touched_by(assigned, batch), "event_id", "left")
+    return batch.drop("tmc").join(stored_rows_of(batch, assigned), "event_id", "left")
 
 
 def newer_than_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -39,7 +49,7 @@ def newer_than_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
     known = stored.selectExpr(
         "event_id", "open_time AS stored_update", "close_time AS stored_close", "true AS is_stored"
     )
-    return batch.join(known, "event_id", "left").where(
+    return batch.join(stored_rows_of(batch, known), "event_id", "left").where(
         "is_stored IS NULL OR coalesce(open_time > stored_update, open_time IS NOT NULL)"
     )
 
@@ -62,60 +72,85 @@ def newly_assigned(
     return with_assignments(pending, roads, "true").where("is_matched")
 
 
-def load_changes(stored: DataFrame, batch: DataFrame, roads: RoadMatcher | None) -> DataFrame:
-    """The rows that one load of `batch` writes; see `successive_changes`."""
-    return successive_changes(stored, batch.selectExpr("*", "0 AS step"), roads)
-
-
-def successive_changes(
-    stored: DataFrame, batches: DataFrame, roads: RoadMatcher | None
-) -> DataFrame:
-    """The rows that each of several loads would write if they ran in turn, computed together.
-
-    `batches` has one event row per `event_id` and `step`, the load's number from 0. With `roads`,
-    every load ends by assigning segments to all pending events, old or new. `is_loaded` and
-    `is_matched` tell why a row is written.
-
-    Segments are worked out on a few narrow columns. The table's other columns are read only if a
-    stored event turns out to need rewriting, which in regular operation none does.
-    """
-    if roads is None:
-        loaded = keeping_segments(stored, batches)
-        return loaded.selectExpr("*", "true AS is_loaded", "false AS is_matched")
-    segments, healed = checkpointed_with_count(
-        _first_segments(stored, batches, roads), "NOT first.is_loaded"
-    )
-    rows = batches.selectExpr("*", "true AS is_loaded").join(segments, "event_id", "left")
-    if healed:
-        matched = _waiting(stored).join(segments.where("NOT first.is_loaded"), "event_id")
-        rows = rows.unionByName(matched)
-    return rows.selectExpr(
-        "* EXCEPT (tmc, first)",
-        "IF(step >= first.step, first.tmc, NULL) AS tmc",
-        "(step = first.step AND first.is_matched) IS TRUE AS is_matched",
-    )
-
+@dataclass(frozen=True)
+class Merge:
+    """One or more loads set against the table, by a single scan of its narrow columns.
 
-def _first_segments(stored: DataFrame, batches: DataFrame, roads: RoadMatcher) -> DataFrame:
-    """Per event, the `first` of its states that has a segment, which the event then keeps.
-
-    The stored state is one of them unless the first load replaces it.
+    `batches` has one event row per `event_id` and `step`, the load's number from 0. `states` holds
+    the same rows in a few columns, and those of the stored events that wait for a segment.
+    `table_rows` is the table's size before the first load, `mark` its latest start after the last.
     """
-    columns = ["event_id", "step", "close_time", "point_geom", "tmc"]
-    loaded = keeping_segments(stored, batches).selectExpr(*columns, "true AS is_loaded")
-    replaced_first = batches.where("step = 0").select("event_id")
-    waiting = _waiting(stored).join(replaced_first, "event_id", "left_anti")
-    states = checkpointed(loaded.union(waiting.select(*loaded.columns)))
-    return (
-        with_assignments(states, roads, is_pending())
-        .where("tmc IS NOT NULL")
-        .groupBy("event_id")
-        .agg(F.expr("min(struct(step, tmc, is_loaded, is_matched)) AS first"))
-    )
-
 
-def _waiting(stored: DataFrame) -> DataFrame:
-    return stored.where(is_pending()).selectExpr("*", "0 AS step", "false AS is_loaded")
+    stored: DataFrame
+    batches: DataFrame
+    states: DataFrame
+    pending: int
+    table_rows: int
+    mark: datetime | None
+
+    @classmethod
+    def of(cls, stored: DataFrame, batches: DataFrame, key_bytes: int) -> "Merge":
+        """`key_bytes` is the measured size of the batches' event ids."""
+        narrow = ["event_id", "close_time", "point_geom", "tmc"]
+        keys = batches.selectExpr("event_id", "true AS is_touched").distinct()
+        # All rows that do not concern the loads add up to one, which has no event id.
+        is_concerned = f"is_touched OR {is_pending()}"
+        before = (
+            stored.join(broadcast_if_small(keys, key_bytes), "event_id", "left")
+            .groupBy(F.when(F.expr(is_concerned), F.struct(*narrow)).alias("row"))
+            .agg(F.expr("max(creation) AS creation"), F.expr("count(1) AS table_rows"))
+            .selectExpr("row.*", "creation", "table_rows", f"{_STORED} AS step")
+        )
+        in_turn = "OVER (PARTITION BY event_id ORDER BY step)"
+        is_asked = f"(step >= 0 OR ({is_pending()} AND NOT next_step <=> 0))"
+        states, seen = checkpointed_with(
+            before.union(batches.selectExpr(*narrow, "creation", "0L", "step")).selectExpr(
+                "* EXCEPT (tmc)",
+                f"first_value(IF(step = {_STORED}, tmc, NULL)) {in_turn} AS tmc",
+                f"step >= 0 AND lag(step) {in_turn} IS NULL AS is_new",
+                f"lead(step) {in_turn} AS next_step",
+            ),
+            f"count_if({is_asked} AND {is_pending()}) AS pending",
+            "nvl(sum(table_rows), 0) AS table_rows",
+            f"{dashed_text('max(IF(next_step IS NULL, creation, NULL))')} AS mark",
+        )
+        mark = seen["mark"] and datetime.fromisoformat(seen["mark"])
+        return cls(stored, batches, states.where(is_asked), **{**seen, "mark": mark})
+
+    def changes(self, roads: RoadMatcher | None) -> DataFrame:
+        """The rows that each load would write if they ran in turn, computed together.
+
+        With `roads`, every load ends by assigning segments to all pending events, old or new.
+        `is_loaded` and `is_matched` tell why a row is written. The road map is read only if some
+        event is pending, and the table's other columns only if a stored event turns out to need
+        rewriting, which in regular operation none does.
+        """
+        segments, seen = checkpointed_with(
+            self._first_segments(roads),
+            "count_if(NOT first.is_loaded) AS healed",
+            size_total(["event_id", "first"]),
+        )
+        segments = broadcast_if_small(segments, seen["bytes"])
+        rows = self.batches.selectExpr("*", "true AS is_loaded").join(segments, "event_id", "left")
+        if seen["healed"]:
+            waiting = self.stored.where(is_pending())
+            healed = waiting.join(segments.where("NOT first.is_loaded"), "event_id")
+            rows = rows.unionByName(healed.selectExpr("*", "0 AS step", "false AS is_loaded"))
+        return rows.selectExpr(
+            "* EXCEPT (tmc, first)",
+            "IF(step >= first.step, first.tmc, NULL) AS tmc",
+            "(step = first.step AND first.is_matched) IS TRUE AS is_matched",
+        )
+
+    def _first_segments(self, roads: RoadMatcher | None) -> DataFrame:
+        """Per event, the `first` of its states that has a segment, which the event then keeps."""
+        if roads is not None and self.pending:
+            states = with_assignments(self.states, roads, is_pending())
+        else:
+            states = self.states.selectExpr("*", "false AS is_matched")
+        state = "struct(greatest(step, 0) AS step, tmc, step >= 0 AS is_loaded, is_matched)"
+        assigned = states.where("tmc IS NOT NULL")
+        return assigned.groupBy("event_id").agg(F.expr(f"min({state}) AS first"))
 
 
 def moved_events(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -129,7 +164,7 @@ def rematching_moved(stored: DataFrame, batch: DataFrame, roads: RoadMatcher) ->
     old = stored.selectExpr("event_id", "point_geom AS old_point", "tmc", "true AS is_stored")
     compared = (
         batch.drop("tmc")
-        .join(touched_by(old, batch), "event_id", "left")
+        .join(stored_rows_of(batch, old), "event_id", "left")
         .selectExpr("*", f"is_stored AND {_MOVED} AS moved")
         .withColumn("tmc", F.expr("IF(moved, NULL, tmc)"))
     )

@@ -2,7 +2,7 @@
 
 The result is that of one load per month, in order, but the feed, the table and the road map are
 processed once for all months. A month's ledger entry is part of its commit, so the ledger and the
-table can never disagree about what is done.
+table can never disagree about what is done: a restore, import or rebuild empties the ledger too.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from lanelog.errors import BackfillError, FaultyRecordsError, InvalidRangeError
 from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.normalize import HOME_STATE, in_state, starting_between, with_load_month
-from lanelog.operators.upsert import successive_changes
+from lanelog.operators.upsert import Merge
 from lanelog.plans.loads.feed import staged_batch
-from lanelog.sources.table import Note, Table
+from lanelog.sources.table import Note, Table, Written
 
 LEDGER = (
     "backfill string, run_no int, month_start date, window_start timestamp_ntz, "
@@ -27,9 +27,6 @@ LEDGER = (
     "table_rows bigint, error string"
 )
 
-# The step in which the events that are already stored count as inserted.
-_BEFORE = -1
-
 
 def months_between(first: date, last: date) -> list[date]:
     """The first days of the months from that of `first` through that of `last`."""
@@ -107,7 +104,7 @@ class Backfill:
                 entry = self._entry(month, run_no, "loaded", **counts[step])
                 self.table.publish_step(written, step, entry)
 
-    def _prepare(self, months: Sequence[date]) -> tuple[str, list[Note]]:
+    def _prepare(self, months: Sequence[date]) -> tuple[Written, list[Note]]:
         """Write what each month changes, still unpublished, and count it."""
         first, last = _bounds(months[0])[0], _bounds(months[-1])[1]
         listed = ", ".join(f"DATE '{month}'" for month in months)
@@ -118,9 +115,9 @@ class Backfill:
         )
         stored = self.table.read()
         with staged_batch(records, self.table, self.categories, self.strict, ["step"]) as batch:
-            batches = batch.events.select(*stored.columns, "step")
-            written = self.table.write_steps(successive_changes(stored, batches, self.roads))
-            return written, _count_steps(stored, batch.events, len(months))
+            merge = Merge.of(stored, batch.events.select(*stored.columns, "step"), batch.key_bytes)
+            written = self.table.write_steps(merge.changes(self.roads))
+            return written, _count_steps(merge, batch.events, len(months))
 
     def _entry(self, month: date, run_no: int, outcome: str, **details: object) -> Note:
         start, end = _bounds(month)
@@ -135,14 +132,10 @@ class Backfill:
         }
 
 
-def _count_steps(stored: DataFrame, batches: DataFrame, steps: int) -> list[Note]:
+def _count_steps(merge: Merge, batches: DataFrame, steps: int) -> list[Note]:
     """Per step: records taken, events inserted and replaced, and the table's size afterwards."""
-    insertions = (
-        stored.selectExpr("event_id", f"{_BEFORE} AS step")
-        .union(batches.select("event_id", "step"))
-        .groupBy("event_id")
-        .agg(F.expr("min(step) AS step"))
-        .selectExpr("step", "0 AS copies", "0 AS events", "1 AS inserted")
+    insertions = merge.states.where("is_new").selectExpr(
+        "step", "0 AS copies", "0 AS events", "1 AS inserted"
     )
     totals = (
         batches.selectExpr("step", "copies", "1 AS events", "0 AS inserted")
@@ -151,8 +144,8 @@ def _count_steps(stored: DataFrame, batches: DataFrame, steps: int) -> list[Note
         .sum("copies", "events", "inserted")
     )
     by_step = {step: sums for step, *sums in totals.collect()}
-    counts, table_rows = [], 0
-    for step in range(_BEFORE, steps):
+    counts, table_rows = [], merge.table_rows
+    for step in range(steps):
         records, events, inserted = by_step.get(step, (0, 0, 0))
         table_rows += inserted
         counts.append(
@@ -163,4 +156,4 @@ def _count_steps(stored: DataFrame, batches: DataFrame, steps: int) -> list[Note
                 "table_rows": table_rows,
             }
         )
-    return counts[1:]
+    return counts

@@ -13,22 +13,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lanelog.errors import FaultyRecordsError
+from lanelog.operators.joins import size_total
 from lanelog.operators.marks import resume_point
 from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.normalize import (
     HOME_STATE,
     as_events,
     in_state,
+    judge_records,
     sift_records,
     split_sifted,
     starting_between,
-    typed_records,
 )
 from lanelog.operators.requests import Bound, parse_bound
-from lanelog.operators.upsert import load_changes, newer_than_stored, rematching_moved
+from lanelog.operators.upsert import Merge, newer_than_stored, rematching_moved
 from lanelog.schemas import EVENT_COLUMNS
 from lanelog.sources.quarantine import quarantine_path, quarantine_records, set_aside
-from lanelog.sources.scratch import observed, staged
+from lanelog.sources.scratch import checkpointed, observed, staged
 from lanelog.sources.table import Table
 
 _log = logging.getLogger(__name__)
@@ -51,6 +52,17 @@ class Batch:
     events: DataFrame
     fetched: int
     rejected: int
+    key_bytes: int
+
+
+def load_bounds(table: Table, start: Bound | None, end: Bound | None) -> tuple[datetime, datetime]:
+    """The bounds of a load: by default the table's high-water mark and now.
+
+    A load leaves the new mark in its commit, so the next one need not scan the table for it.
+    """
+    if start is None:
+        start = table.head.note.get("mark") or resume_point(table.read())
+    return parse_bound(start), parse_bound(datetime.now() if end is None else end)
 
 
 def incremental_load(
@@ -67,9 +79,7 @@ def incremental_load(
 
     The mark's own second is read again, which is harmless, as is repeating a whole load.
     """
-    first = resume_point(table.read()) if start is None else parse_bound(start)
-    last = parse_bound(datetime.now() if end is None else end)
-    window = starting_between(in_state(records, state), first, last)
+    window = starting_between(in_state(records, state), *load_bounds(table, start, end))
     return load_records(window, table, categories, roads, strict=strict)
 
 
@@ -88,15 +98,14 @@ def load_records(
     """
     stored = table.read(version=0 if rebuild else None)
     with staged_batch(records, table, categories, strict) as batch:
+        merge = Merge.of(stored, _as_one_step(batch.events), batch.key_bytes)
         changes, totals = observed(
-            load_changes(stored, batch.events.select(*EVENT_COLUMNS), roads),
+            merge.changes(roads),
             "count_if(is_loaded) AS stored",
             "count_if(is_matched) AS assigned",
         )
-        if rebuild:
-            table.overwrite(changes)
-        else:
-            table.upsert(changes)
+        write = table.overwrite if rebuild else table.upsert
+        write(changes, note={"mark": merge.mark and str(merge.mark)})
     report = LoadReport(batch.fetched, batch.rejected, **totals())
     _log.info("version %s of %s: %s", table.head.version, table.folder.path, report)
     return report
@@ -129,9 +138,12 @@ def load_late_updates(
     """
     stored = table.read()
     with staged_batch(records, table, categories, strict=False) as batch:
-        late = newer_than_stored(batch.events, stored).select(*EVENT_COLUMNS)
-        with staged(late) as news:
-            return table.upsert(load_changes(stored, news, roads)).rows
+        with staged(_as_one_step(newer_than_stored(batch.events, stored))) as news:
+            return table.upsert(Merge.of(stored, news, batch.key_bytes).changes(roads)).rows
+
+
+def _as_one_step(events: DataFrame) -> DataFrame:
+    return events.selectExpr(*EVENT_COLUMNS, "0 AS step")
 
 
 @contextmanager
@@ -147,18 +159,19 @@ def staged_batch(
         "nvl(sum(copies), 0) AS fetched",
         "nvl(sum(IF(rejected IS NULL, 0, copies)), 0) AS rejected",
         "nvl(sum(untyped), 0) AS untyped",
+        size_total(table.key),
     )
     with staged(sifted) as rows:
         fetched, rejected, untyped = (totals()[name] for name in ("fetched", "rejected", "untyped"))
         events, faulty = split_sifted(rows)
         if rejected:
-            set_aside(faulty, quarantine_path(table))
+            set_aside(faulty, quarantine_path(table), ["record_no"])
         if strict and (rejected or untyped):
             raise FaultyRecordsError(
                 f"{untyped} records have no event type and {rejected} are not well-formed; "
                 f"the latter are in {quarantine_path(table)}"
             )
-        yield Batch(events, fetched, rejected)
+        yield Batch(events, fetched, rejected, totals()["bytes"])
 
 
 def stage_records(records: DataFrame, categories: DataFrame, folder: str) -> DataFrame:
@@ -167,7 +180,9 @@ def stage_records(records: DataFrame, categories: DataFrame, folder: str) -> Dat
     The others go to `quarantine` in the same folder. Returns the staged rows together with the
     columns that the event table does not have, such as `record_no`.
     """
-    quarantine_records(records, f"{folder}/quarantine")
-    events = as_events(typed_records(records), categories)
+    judged = checkpointed(as_events(judge_records(records), categories))
+    faulty = judged.where("rejected IS NOT NULL").select("rejected.*")
+    quarantine_records(faulty, f"{folder}/quarantine")
+    events = judged.where("rejected IS NULL").drop("rejected")
     events.select(*EVENT_COLUMNS).write.parquet(f"{folder}/staging")
     return events

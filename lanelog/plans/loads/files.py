@@ -14,7 +14,6 @@ from lanelog.operators.categories import category_votes
 from lanelog.operators.joins import attach
 from lanelog.operators.latest import latest_per_key
 from lanelog.operators.normalize import as_events, with_point, with_types
-from lanelog.operators.tasks import in_few_tasks
 from lanelog.operators.upsert import keeping_segments
 from lanelog.sources.extracts import parse_extract_lines, read_extracts
 from lanelog.sources.list_files import (
@@ -39,16 +38,20 @@ class FileLoadReport:
 
 
 def load_list_files(path: str, table: Table, strict: bool = False) -> FileLoadReport:
-    """Upsert the saved answers at `path` as one load; a faulty file is refused whole.
+    """Load a saved answer, a folder of them or a glob; see `load_saved_answers`."""
+    return load_saved_answers(read_list_files(table.spark, path), table, strict)
+
+
+def load_saved_answers(bodies: DataFrame, table: Table, strict: bool = False) -> FileLoadReport:
+    """Upsert answers (`file_id`, `file_name`, `body`) as one load; a faulty one is refused whole.
 
     This load needs no category map: a type gets the category that most of its stored events have.
     Events of a type without history stay without category and point, which marks them for review
     and keeps them from being matched to a road.
     """
     stored, quarantine = table.read(), quarantine_path(table, "files")
-    bodies = in_few_tasks(read_list_files(table.spark, path))
     with staged(judge_list_files(bodies).drop("body")) as files:
-        refused = set_aside(refused_files(files), quarantine)
+        refused = set_aside(refused_files(files), quarantine, ["file_name", "reason"])
         if strict and refused:
             raise FaultyRecordsError(f"{refused} files are faulty; see {quarantine}")
         history = category_votes(stored).selectExpr(
@@ -77,7 +80,7 @@ def load_extracts(path: str, table: Table, categories: DataFrame) -> FileLoadRep
             "IF(is_object, 'faulty_record', 'unreadable') AS reason",
             f"IF(is_object, {faults()}, NULL) AS faults",
         )
-        refused = set_aside(faulty, quarantine)
+        refused = set_aside(faulty, quarantine, ["file_name", "line"])
         winners = latest_per_key(
             with_types(lines.where("is_good").drop("line", "file_name")),
             ["event_id"],

@@ -24,6 +24,7 @@ from lanelog.operators.upsert import moved_events
 from lanelog.plans.backups.restore import restore_latest
 from lanelog.plans.loads import feed, files
 from lanelog.plans.loads.backfill import Backfill, listed_months, months_between
+from lanelog.plans.loads.consolidate import RAW_TABLES, all_records, event_sources, merge_sources
 from lanelog.plans.loads.poll import land_saved_answers
 from lanelog.plans.loads.recategorize import recategorize
 from lanelog.plans.roads.assignment import assign_pending
@@ -32,7 +33,7 @@ from lanelog.sources.backups import DUMP_SUFFIX, BackupFolder
 from lanelog.sources.dataset import Dataset
 from lanelog.sources.extracts import write_extracts
 from lanelog.sources.landing import read_feed
-from lanelog.sources.list_files import write_list_files
+from lanelog.sources.list_files import with_file_names
 from lanelog.sources.quarantine import quarantine_records, read_quarantine
 from lanelog.sources.scratch import work_path
 from lanelog.sources.table import Table, event_table
@@ -143,9 +144,8 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after loading the saved list files, with categories from its own history."""
     data = Dataset(spark, data_dir)
-    table, folder = data.working_table(), work_path(spark, "list-files")
-    write_list_files(data["list_files"], folder)
-    files.load_list_files(folder, table)
+    table = data.working_table()
+    files.load_saved_answers(with_file_names(data["list_files"]), table)
     return flatten_point(table.read())
 
 
@@ -158,6 +158,14 @@ def load_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_point(table.read())
 
 
+def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table with each event's newest version from any source, and which that was."""
+    data = Dataset(spark, data_dir)
+    table, records = data.working_table(), all_records(*(data[name] for name in RAW_TABLES))
+    merge_sources(records, table, data["type_categories"])
+    return flatten_point(table.read()).join(event_sources(table).read(), "event_id")
+
+
 def assign_since_last_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a load, the segments of just the events that closed since the previous last update."""
     data = Dataset(spark, data_dir)

@@ -7,8 +7,8 @@ from lanelog import schemas
 from lanelog.functions.geo import length_m
 from lanelog.operators.joins import touched_by
 from lanelog.operators.latest import latest_per_key
-from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.segments import first_row_per_code, prepare_segments, unusable_segments
+from lanelog.sources.road_index import indexed_roads
 from lanelog.sources.scratch import checkpointed
 from lanelog.sources.table import Table
 
@@ -20,12 +20,13 @@ def rejected_segments(roads: Table) -> Table:
 
 
 def load_road_map(segments: DataFrame, roads: Table) -> DataFrame:
-    """Store the usable segments with their reach boxes as a new edition, and describe every row.
+    """Store the usable segments as a new edition, with reach boxes and index; describe every row.
 
     An edition replaces the one before, so loading a map again duplicates nothing.
     """
     rejected = rejected_segments(roads).overwrite(unusable_segments(segments)).rows
     stored = roads.overwrite(prepare_segments(segments)).rows
+    indexed_roads(roads)
     return stored.selectExpr(
         "segment_id",
         "tmc",
@@ -47,10 +48,10 @@ def apply_edition(revisions: DataFrame, roads: Table, events: Table) -> DataFram
     two commits, running it again completes it. Returns the affected events' `old_tmc`, `new_tmc`.
     """
     revised = checkpointed(latest_per_key(revisions.where("tmc != ''"), ["tmc"], ["revision_id"]))
-    edition = roads.overwrite(_revised_map(roads.read(), revised)).rows
+    roads.overwrite(_revised_map(roads.read(), revised))
 
     affected = touched_by(events.read(), revised, ["tmc"]).withColumnRenamed("tmc", "old_tmc")
-    matched = RoadMatcher(edition).with_nearest(affected).withColumnRenamed("nearest_tmc", "tmc")
+    matched = indexed_roads(roads).with_nearest(affected).withColumnRenamed("nearest_tmc", "tmc")
     written = events.upsert(matched).rows.selectExpr("event_id", "tmc AS new_tmc")
     return affected.select("event_id", "old_tmc").join(written, "event_id")
 

@@ -37,9 +37,20 @@ class Folder:
 
     def holds_parquet(self) -> bool:
         """Whether the path is a Parquet file, or a folder with such files directly in it."""
+        return any(name.endswith(".parquet") for name in self.names())
+
+    def names(self) -> list[str]:
+        """The names in the folder; none if there is no such folder."""
         root = self._hadoop_path(self.path)
         entries = self._fs.listStatus(root) if self._fs.exists(root) else []
-        return any(entry.getPath().getName().endswith(".parquet") for entry in entries)
+        return [entry.getPath().getName() for entry in entries]
+
+    def empty_files(self) -> list[str]:
+        """The visible files of zero bytes that the path names, as a file, a folder or a glob."""
+        matches = self._fs.globStatus(self._hadoop_path(self.path)) or []
+        entries = (entry for match in matches for entry in self._fs.listStatus(match.getPath()))
+        names = (one.getPath().getName() for one in entries if not one.getLen() and one.isFile())
+        return [name for name in names if not name.startswith(("_", "."))]
 
     def size(self) -> int:
         """The bytes held by all files below the folder."""

@@ -1,15 +1,11 @@
 """Saved answers of the live service: one JSON document `{"list": [record, ...]}` per file.
 
 A file's name starts with its place in the load order, as in `17.json`. Spark does not read files
-of zero bytes, so those load nothing without being reported.
+of zero bytes, so those are taken from the folder's listing.
 """
 
-from collections.abc import Iterator
-from uuid import uuid4
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanelog.functions.json_text import array_records, is_json, parsed_once
 from lanelog.functions.records import is_well_formed
@@ -25,20 +21,32 @@ LOAD_ORDER = ("file_id", "file_name", "open_time", "position")
 
 def read_list_files(spark: SparkSession, path: str) -> DataFrame:
     """`file_id`, `file_name` and `body` of a file, a folder of files or a glob."""
-    return _describe(spark.read.text(path, wholetext=True))
+    return _describe(spark.read.text(path, wholetext=True)).union(empty_list_files(spark, path))
 
 
 def stream_list_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The same columns for each file as it arrives in a folder."""
+    """The same columns for each file, other than the `empty_list_files`, as it arrives."""
     reader = spark.readStream.options(**ANY_FILE_AGE).options(**options)
     return _describe(reader.text(path, wholetext=True))
 
 
-def _describe(texts: DataFrame) -> DataFrame:
-    return texts.selectExpr(
-        "try_cast(regexp_extract(_metadata.file_name, '^-?[0-9]+', 0) AS bigint) AS file_id",
-        "_metadata.file_name AS file_name",
-        "value AS body",
+def empty_list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The same columns for the files of zero bytes."""
+    names = F.lit(Folder(spark, path).empty_files()).cast("array<string>")
+    listed = spark.range(1, numPartitions=1).select(F.explode(names).alias("name"))
+    return _describe(listed, name="name", body="''")
+
+
+def with_file_names(saved: DataFrame) -> DataFrame:
+    """Give a table or stream of saved answers (`file_id`, `body`) the names of their files."""
+    return saved.selectExpr("file_id", "file_id || '.json' AS file_name", "body")
+
+
+def _describe(rows: DataFrame, name: str = "_metadata.file_name", body: str = "value") -> DataFrame:
+    return rows.selectExpr(
+        f"try_cast(regexp_extract({name}, '^-?[0-9]+', 0) AS bigint) AS file_id",
+        f"{name} AS file_name",
+        f"{body} AS body",
     )
 
 
@@ -68,27 +76,3 @@ def accepted_records(judged: DataFrame) -> DataFrame:
 def refused_files(judged: DataFrame) -> DataFrame:
     """`file_id`, `file_name` and `reason` of the files that load nothing."""
     return judged.where("status != 'ok'").selectExpr("file_id", "file_name", "status AS reason")
-
-
-def write_list_files(files: DataFrame, path: str) -> None:
-    """Unpack a table of saved answers (`file_id`, `body`) into a folder, one file for each.
-
-    Tasks write under hidden names and then rename, so a watching stream never sees half a file and
-    a retried task only writes the same file again.
-    """
-    folder = Folder(files.sparkSession, path)
-    folder.create()
-    location = folder.path.removeprefix("file:")
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(location)
-        for batch in batches:
-            for file in batch.to_pylist():
-                draft = f"{root}/_draft-{uuid4().hex}"
-                with file_system.open_output_stream(draft) as stream:
-                    stream.write(f"{file['body']}\n".encode())
-                file_system.move(draft, f"{root}/{file['file_id']}.json")
-            yield batch.select(["file_id"])
-
-    written = files.select("file_id", "body").mapInArrow(unpack, "file_id bigint")
-    written.write.format("noop").mode("append").save()

@@ -1,12 +1,16 @@
 """Set faulty input aside, whole and with the reason, so that it can be repaired and sent again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanelog.errors import FaultyRecordsError
+from lanelog.operators.joins import not_among
 from lanelog.operators.normalize import faulty_records, with_faults
 from lanelog.schemas import LANDED_COLUMNS, QUARANTINED_RECORD
-from lanelog.sources.scratch import observed
+from lanelog.sources.folders import Folder
+from lanelog.sources.scratch import checkpointed, observed
 from lanelog.sources.table import Table
 
 
@@ -15,10 +19,17 @@ def quarantine_path(table: Table, kind: str = "records") -> str:
     return table.folder / f"quarantine/{kind}"
 
 
-def set_aside(rows: DataFrame, path: str) -> int:
-    """Add `rows` to the quarantine table at `path`, with the time, and return their number."""
+def set_aside(rows: DataFrame, path: str, key: Sequence[str]) -> int:
+    """Add `rows` to the quarantine table at `path`, with the time, and return their number.
+
+    Rows whose `key` an earlier run has set aside are counted but not added again.
+    """
+    spark = rows.sparkSession
     stamped = rows.selectExpr("*", "localtimestamp() AS quarantined_at")
     counted, totals = observed(stamped, "count(1) AS rows")
+    if Folder(spark, path).holds_parquet():
+        earlier = spark.read.schema(rows.schema).parquet(path)
+        counted = not_among(checkpointed(counted), earlier, key).select(*stamped.columns)
     counted.write.mode("append").parquet(path)
     return totals()["rows"]
 
@@ -29,7 +40,7 @@ def quarantine_records(records: DataFrame, path: str, strict: bool = False) -> i
     If `strict`, then fail if there were any.
     """
     faulty = faulty_records(records).groupBy(*LANDED_COLUMNS).agg(F.expr("count(1) AS copies"))
-    rejected = set_aside(with_faults(faulty), path)
+    rejected = set_aside(with_faults(faulty), path, ["record_no"])
     if strict and rejected:
         raise FaultyRecordsError(f"{rejected} records are not well-formed; see {path}")
     return rejected

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they survive lost executors."""
 
+import json
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -15,6 +16,9 @@ SETTING = "spark.checkpoint.dir"
 
 Totals = dict[str, Any]
 
+# Computes rows once, together with some aggregates, and returns both.
+Store = Callable[..., tuple[DataFrame, Totals]]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -57,6 +61,22 @@ def checkpointed_with(rows: DataFrame, *totals: str) -> tuple[DataFrame, Totals]
     return checkpointed(watched), measured()
 
 
+def written_once(folder: Folder, name: str) -> Store:
+    """Like `checkpointed_with`, but the result is published under `name` and used by later runs."""
+
+    def store(rows: DataFrame, *totals: str) -> tuple[DataFrame, Totals]:
+        spark = rows.sparkSession
+        if not folder.has(name):
+            with folder.publishing(name) as draft:
+                watched, measured = observed(rows, *totals)
+                watched.write.parquet(f"{draft}/rows")
+                Folder(spark, draft).publish_text("totals.json", json.dumps(measured()))
+        saved = spark.read.schema(rows.schema).parquet(folder / f"{name}/rows")
+        return saved, json.loads(folder.read_text(f"{name}/totals.json"))
+
+    return store
+
+
 def checkpointed_with_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Like `checkpointed`, counting the rows that meet `condition` in the same pass."""
     saved, measured = checkpointed_with(rows, f"count_if({condition}) AS matching")

@@ -5,8 +5,8 @@ adds a new Parquet folder and then publishes a small numbered commit file that l
 making up the table: a base, and the change sets written since. Readers see a commit whole or not
 at all, a failed write leaves the last commit in force, and earlier versions stay readable.
 
-A large table should be bucketed by its key, see `Table.compact`. Joins with change sets and
-batches then shuffle only those, never the base.
+Reading never shuffles the base. The keys of the change sets are measured as they are written, and
+broadcast while they are few. Before they outgrow that, the base is bucketed by its key.
 """
 
 import json
@@ -20,46 +20,66 @@ from pyspark.sql.types import StructType
 
 from lanelog import schemas
 from lanelog.errors import NoTableError
+from lanelog.operators.joins import broadcast_if_small, is_small, size_total
 from lanelog.operators.latest import latest_per_key
+from lanelog.operators.tasks import task_count
 from lanelog.sources.buckets import read_bucketed, write_bucketed
 from lanelog.sources.folders import Folder, unique_name
 from lanelog.sources.scratch import no_rows, observed
 
 MAX_CHANGE_SETS = 30
 MAX_CHANGE_SHARE = 0.2
+UNMEASURED = 2**62
 
 Note = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its folders, the last stream batch in it and the writer's note."""
+    """One version of a table: its folders, the last stream batch in it and the writer's note.
+
+    `key_bytes` is the measured size of the change sets' keys, and `replaced_in` the last version
+    that replaced the table's whole content.
+    """
 
     version: int = 0
     base: str | None = None
     buckets: int = 0
     changes: Sequence[str] = ()
+    key_bytes: int = UNMEASURED
+    replaced_in: int = 0
     last_batch: int = -1
     note: Note = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Written:
-    """The rows of one write, as read back, and their number."""
+    """The rows of one write, as read back, their number, their folder and their keys' size."""
 
     rows: DataFrame
     count: int
+    name: str = ""
+    key_bytes: int = 0
 
 
 class Table:
     """A handle on one version of a table, which moves on with its own writes and `refresh`.
 
     A table has one writer at a time. A write through a handle that has fallen behind fails with
-    `AlreadyPublishedError` instead of undoing the other writer's work.
+    `AlreadyPublishedError` instead of undoing the other writer's work. A `bucketed` table is
+    bucketed whenever it is written whole, any other from its first compaction on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
-        self.spark, self.schema, self.key = spark, schema, list(key)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        bucketed: bool = False,
+    ) -> None:
+        self.spark, self.schema, self.key, self.bucketed = spark, schema, list(key), bucketed
+        self._stored_schema = f"{schema}, version int"
         self.columns = StructType.fromDDL(schema).names
         self.folder = Folder(spark, path)
         self._commits = Folder(spark, self.folder / "commits")
@@ -87,72 +107,67 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current or an earlier version. Later writes do not affect the result."""
         commit = self.head if version is None else self._commit_at(version)
-        if commit.buckets:
-            path = self._resolve(commit.base)
-            base = read_bucketed(self.spark, path, self.schema, self.key, commit.buckets)
-        else:
-            base = self._scan([commit.base] if commit.base else [], self.schema)
-        if not commit.changes:
-            return base
-        replaced = self._scan(commit.changes, self.schema).select(*self.key)
-        kept = base.join(replaced, self.key, "left_anti").select(*base.columns)
-        return kept.unionByName(self._changed_rows(commit))
+        return self._rows(commit).drop("version")
 
     def changed_keys(self) -> DataFrame:
-        """The keys upserted since the table was last written whole, with their last `version`."""
-        rows = self._scan(self.head.changes, f"{self.schema}, version int")
-        return rows.groupBy(*self.key).agg(F.expr("max(version) AS version"))
+        """The keys upserted since the content was last replaced, with their last `version`."""
+        versions = self._rows(self.head).select(*self.key, "version")
+        return versions.where(F.col("version") > self.head.replaced_in)
 
     def notes(self, fields: str) -> DataFrame:
-        """One row per commit with the declared `fields` of the note that its writer left."""
+        """The declared `fields` of each commit's note, since the content was last replaced."""
         if not self.head.version:
             return no_rows(self.spark, fields)
-        commits = self.spark.read.schema(f"note struct<{fields}>").json(self._commits.path)
-        return commits.select("note.*")
+        reader = self.spark.read.schema(f"version int, note struct<{fields}>")
+        commits = reader.json(self._commits.path)
+        return commits.where(F.col("version") >= self.head.replaced_in).select("note.*")
 
     def adopt(self, parquet_path: str) -> "Table":
         """Make existing Parquet data the table's content, without copying or ever changing it."""
-        self._publish(base=Folder(self.spark, parquet_path).path, buckets=0, changes=())
+        self._replace(Folder(self.spark, parquet_path).path, buckets=0)
         return self
 
     def overwrite(self, rows: DataFrame, note: Note | None = None) -> Written:
         """Make `rows` the table's content."""
-        name, written = self._write(rows, self.head.buckets)
-        self._publish(note, base=name, changes=())
+        buckets = self._usual_buckets() if self.bucketed else self.head.buckets
+        written = self._write(self._stamped(rows), buckets)
+        self._replace(written.name, buckets, note)
         return written
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether the stream that feeds the table has already committed this batch."""
         return batch_id <= self.head.last_batch
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> Written:
+    def upsert(
+        self, rows: DataFrame, batch_id: int | None = None, note: Note | None = None
+    ) -> Written:
         """Insert `rows`, one per key, replacing stored rows whole.
 
         A stream passes its `batch_id`; a batch that the table already holds is skipped.
         """
         if batch_id is not None and self.holds_batch(batch_id):
             return Written(self._scan([], self.schema), 0)
-        name, written = self._write(rows)
+        written = self._write(self._stamped(rows))
         self._publish(
-            changes=[*self.head.changes, name] if written.count else self.head.changes,
+            note,
+            changes=[*self.head.changes, written.name] if written.count else self.head.changes,
+            key_bytes=self.head.key_bytes + written.key_bytes,
             last_batch=self.head.last_batch if batch_id is None else batch_id,
         )
         self.tidy()
         return written
 
-    def write_steps(self, rows: DataFrame) -> str:
+    def write_steps(self, rows: DataFrame) -> Written:
         """Write several upserts in one job, numbered from 0 in `step`, without publishing any."""
-        name = f"data/{unique_name('steps')}"
-        versioned = rows.withColumn("version", F.expr(f"{self.head.version + 1} + step"))
-        conformed = versioned.select(*self.columns, "version", "step")
-        conformed.write.partitionBy("step").parquet(self.folder / name)
-        return name
+        version = f"{self.head.version + 1} + step AS version"
+        return self._write(rows.selectExpr(*self.columns, version, "step"), folders=["step"])
 
-    def publish_step(self, written: str, step: int, note: Note) -> None:
+    def publish_step(self, written: Written, step: int, note: Note) -> None:
         """Publish one of the upserts of `write_steps`. Call it for each step in order."""
-        name = f"{written}/step={step}"
+        name = f"{written.name}/step={step}"
         added = [name] if self.folder.has(name) else []
-        self._publish(note, changes=[*self.head.changes, *added])
+        key_bytes = self.head.key_bytes + (0 if step else written.key_bytes)
+        self._publish(note, changes=[*self.head.changes, *added], key_bytes=key_bytes)
 
     def add_note(self, note: Note) -> None:
         """Record something about the table without changing its rows."""
@@ -161,40 +176,66 @@ class Table:
     def compact(self, buckets: int | None = None) -> None:
         """Rewrite the table as one folder, so that reading it needs no join.
 
-        `buckets` sets the number of buckets from now on; about one per gigabyte works well.
+        `buckets` sets the number of buckets from now on; about one per gigabyte works well. A
+        table that has none yet gets as many as the session has shuffle partitions.
         """
-        buckets = self.head.buckets if buckets is None else buckets
+        buckets = self._usual_buckets() if buckets is None else buckets
         if self.head.changes or buckets != self.head.buckets:
-            name, _ = self._write(self.read(), buckets)
-            self._publish(base=name, buckets=buckets, changes=())
+            written = self._write(self._rows(self.head), buckets)
+            self._publish(base=written.name, buckets=buckets, changes=(), key_bytes=0)
 
     def tidy(self) -> None:
-        """Merge change sets once they are many; into the base only once they are also large."""
-        if len(self.head.changes) <= MAX_CHANGE_SETS:
-            return
-        changed_bytes = sum(self._size(name) for name in self.head.changes)
-        if not self.head.base or changed_bytes > MAX_CHANGE_SHARE * self._size(self.head.base):
+        """Merge change sets once they are many; into the base only once they are also large, or
+        would have a base without buckets shuffled by every read. Rows keep their versions."""
+        head = self.head
+        if head.base and head.changes and not (head.buckets or is_small(head.key_bytes)):
             self.compact()
+        elif len(head.changes) > MAX_CHANGE_SETS:
+            changed_bytes = sum(self._size(name) for name in head.changes)
+            if not head.base or changed_bytes > MAX_CHANGE_SHARE * self._size(head.base):
+                self.compact()
+            else:
+                merged = self._write(self._changed_rows(head))
+                self._publish(changes=[merged.name], key_bytes=merged.key_bytes)
+
+    def _rows(self, commit: Commit) -> DataFrame:
+        """A commit's rows, each with the `version` that wrote it; null if it was adopted."""
+        if commit.buckets:
+            path = self._resolve(commit.base)
+            base = read_bucketed(self.spark, path, self._stored_schema, self.key, commit.buckets)
+        elif commit.base and not self._is_own(commit.base):
+            base = self._scan([commit.base], self.schema).selectExpr("*", "int(NULL) AS version")
         else:
-            name, _ = self._write(self._changed_rows(self.head))
-            self._publish(changes=[name])
+            base = self._scan([commit.base] if commit.base else [], self._stored_schema)
+        if not commit.changes:
+            return base
+        replaced = self._scan(commit.changes, self.schema).select(*self.key)
+        kept = base.join(broadcast_if_small(replaced, commit.key_bytes), self.key, "left_anti")
+        return kept.select(*base.columns).unionByName(self._changed_rows(commit))
 
     def _changed_rows(self, commit: Commit) -> DataFrame:
-        rows = self._scan(commit.changes, f"{self.schema}, version int")
-        if len(commit.changes) > 1:
-            rows = latest_per_key(rows, self.key, ["version"])
-        return rows.drop("version")
+        rows = self._scan(commit.changes, self._stored_schema)
+        return latest_per_key(rows, self.key, ["version"]) if len(commit.changes) > 1 else rows
 
-    def _write(self, rows: DataFrame, buckets: int = 0) -> tuple[str, Written]:
+    def _usual_buckets(self) -> int:
+        return self.head.buckets or task_count(self.spark)
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.columns, f"{self.head.version + 1} AS version")
+
+    def _write(self, rows: DataFrame, buckets: int = 0, folders: Sequence[str] = ()) -> Written:
         name = f"data/{unique_name('rows')}"
-        versioned = rows.selectExpr(*self.columns, f"{self.head.version + 1} AS version")
         if buckets:
-            count = write_bucketed(versioned, self.folder / name, self.key, buckets)
+            count, key_bytes = write_bucketed(rows, self.folder / name, self.key, buckets), 0
         else:
-            counted, totals = observed(versioned, "count(1) AS rows")
-            counted.write.parquet(self.folder / name)
-            count = totals()["rows"]
-        return name, Written(self._scan([name], self.schema), count)
+            counted, totals = observed(rows, "count(1) AS rows", size_total(self.key))
+            counted.write.partitionBy(*folders).parquet(self.folder / name)
+            count, key_bytes = totals()["rows"], totals()["bytes"]
+        return Written(self._scan([name], self.schema), count, name, key_bytes)
+
+    def _replace(self, base: str, buckets: int, note: Note | None = None) -> None:
+        whole = {"base": base, "buckets": buckets, "replaced_in": self.head.version + 1}
+        self._publish(note, changes=(), key_bytes=0, **whole)
 
     def _publish(self, note: Note | None = None, **changed: Any) -> None:
         commit = replace(self.head, version=self.head.version + 1, note=note or {}, **changed)
@@ -203,7 +244,7 @@ class Table:
 
     def _commit_at(self, version: int) -> Commit:
         if version == 0:
-            return Commit()
+            return Commit(key_bytes=0)
         return Commit(**json.loads(self._commits.read_text(f"{version}.json")))
 
     def _scan(self, names: Sequence[str], schema: str) -> DataFrame:
@@ -216,7 +257,11 @@ class Table:
 
     def _resolve(self, name: str) -> str:
         """The table's own folders are named relative to it, so that it can be moved."""
-        return self.folder / name if name.startswith("data/") else name
+        return self.folder / name if self._is_own(name) else name
+
+    @staticmethod
+    def _is_own(name: str) -> bool:
+        return name.startswith("data/")
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
@@ -227,7 +272,7 @@ def is_table(spark: SparkSession, path: str) -> bool:
 
 def event_table(spark: SparkSession, path: str) -> Table:
     """The event table at `path`: one row per event. It is empty until first written."""
-    return Table(spark, path, schemas.EVENT, ["event_id"])
+    return Table(spark, path, schemas.EVENT, ["event_id"], bucketed=True)
 
 
 def road_table(spark: SparkSession, path: str) -> Table:

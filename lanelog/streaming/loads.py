@@ -18,9 +18,15 @@ from lanelog.operators.normalize import (
     typed_records,
     with_point,
 )
-from lanelog.operators.tasks import in_few_tasks
-from lanelog.operators.upsert import keeping_segments, with_assignments
-from lanelog.sources.list_files import LOAD_ORDER, accepted_records, judge_list_files, refused_files
+from lanelog.operators.upsert import keeping_segments, stored_rows_of, with_assignments
+from lanelog.sources.list_files import (
+    LOAD_ORDER,
+    accepted_records,
+    empty_list_files,
+    judge_list_files,
+    refused_files,
+    stream_list_files,
+)
 from lanelog.sources.quarantine import quarantine_path
 from lanelog.sources.scratch import staged
 from lanelog.sources.table import Table
@@ -48,7 +54,7 @@ def upsert_polls(
         sifted = sift_records(arrived, first_by=["fetched_at"])
         with staged(as_events(sifted, categories), table.spark) as rows:
             batch, faulty = split_sifted(rows)
-            known = touched_by(ranks.read(), batch).withColumnRenamed("rank", "known_rank")
+            known = stored_rows_of(batch, ranks.read()).withColumnRenamed("rank", "known_rank")
             newer = (
                 batch.selectExpr("*", "struct(fetched_at, open_time, record_no) AS rank")
                 .join(known, "event_id", "left")
@@ -125,13 +131,18 @@ def refused_file_table(events: Table) -> Table:
 
 
 def watch_list_files(
-    files: DataFrame, table: Table, categories: DataFrame, every: str | None = None
+    files: DataFrame | str, table: Table, categories: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each event's record from the last file in load order; faulty files are refused whole."""
-    refused = refused_file_table(table)
+    """Keep each event's record from the last file in load order; faulty files are refused whole.
+
+    `files` is the folder to watch, or a stream of `file_id`, `file_name` and `body`.
+    """
+    refused, is_folder = refused_file_table(table), isinstance(files, str)
 
     def commit(arrived: DataFrame, batch_id: int) -> None:
-        with staged(judge_list_files(in_few_tasks(arrived)).drop("body"), table.spark) as judged:
+        if is_folder:
+            arrived = arrived.union(empty_list_files(arrived.sparkSession, files))
+        with staged(judge_list_files(arrived).drop("body"), table.spark) as judged:
             refused.upsert(refused_files(judged), batch_id)
             records = accepted_records(judged)
             winners = latest_per_key(
@@ -141,7 +152,8 @@ def watch_list_files(
             merged = latest_per_key(rivals, table.key, LOAD_ORDER, ["sum(files) AS all_files"])
             table.upsert(merged.withColumn("files", F.col("all_files")), batch_id)
 
-    return feed_table(files, table, commit, every)
+    stream = stream_list_files(table.spark, files) if is_folder else files
+    return feed_table(stream, table, commit, every)
 
 
 def version_table(spark: SparkSession, path: str) -> Table:

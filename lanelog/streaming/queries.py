@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanelog.operators.normalize import flatten_point
 from lanelog.sources.dataset import Dataset
+from lanelog.sources.list_files import with_file_names
 from lanelog.sources.scratch import work_path
 from lanelog.streaming import loads, monitors
 
@@ -34,7 +35,7 @@ def stream_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's latest record from the saved list files, taken as they arrive."""
     data = Dataset(spark, data_dir)
     table = loads.listed_event_table(spark, work_path(spark, "events"))
-    arriving = data.stream("list_files").selectExpr("*", "file_id || '.json' AS file_name")
+    arriving = with_file_names(data.stream("list_files"))
     query = loads.watch_list_files(arriving, table, data["type_categories"])
     query.awaitTermination()
     return table.read().select(

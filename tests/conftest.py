@@ -39,7 +39,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A data folder of some thousand events."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return str(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,9 @@ from datetime import date
 import pytest
 
 from lanelog.errors import BackfillError, InvalidRangeError
+from lanelog.plans.backups.restore import back_up, restore_latest
 from lanelog.plans.loads.backfill import Backfill, months_between
+from lanelog.sources.backups import BackupFolder
 from tests.builders import at, category_map, closed_at, feed, pending, record, stored, two_roads
 from tests.support import assert_same_rows, by_key
 
@@ -78,3 +80,14 @@ def test_a_failed_month_is_reported_does_not_block_the_others_and_is_tried_again
         (1, MARCH, "loaded"),
         (2, FEBRUARY, "loaded"),
     ]
+
+
+def test_a_backfill_after_a_restore_loads_its_months_again(spark, tmp_path):
+    table, backups = stored(tmp_path, pending("old", 0, 0)), BackupFolder(spark, f"{tmp_path}/b")
+    backfill = Backfill("winter", feed(started_in(JANUARY, "E1")), table, category_map())
+    back_up(table, backups)
+    backfill.run([JANUARY])
+    restore_latest(backups, table)
+    assert backfill.ledger().isEmpty()
+    assert backfill.run([JANUARY]).select("inserted", "table_rows").collect() == [(1, 2)]
+    assert set(by_key(table.read(), "tmc")) == {"old", "E1"}

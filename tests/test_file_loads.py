@@ -6,10 +6,23 @@ import json
 
 import pytest
 
+from lanelog import schemas
 from lanelog.errors import FaultyRecordsError
+from lanelog.plans.loads.consolidate import all_records, event_sources, merge_sources
 from lanelog.plans.loads.files import load_extracts, load_list_files
 from lanelog.sources.tsv import write_payload
-from tests.builders import as_json, category_map, closed_at, event, feed, list_body, record, stored
+from tests.builders import (
+    as_json,
+    at,
+    category_map,
+    closed_at,
+    event,
+    feed,
+    frame,
+    list_body,
+    record,
+    stored,
+)
 from tests.support import by_key
 
 
@@ -28,6 +41,8 @@ def saved(tmp_path):
         "12.json": '{"list": {}}',
         "13.json": list_body(record("cut off"))[:-1],
         "14.json": list_body(),
+        "15.json": "",
+        "_SUCCESS": "",
     }
     for name, body in bodies.items():
         (folder / name).write_text(body)
@@ -36,23 +51,26 @@ def saved(tmp_path):
 
 def test_faulty_files_are_refused_whole_and_categories_come_from_history(spark, tmp_path, saved):
     table = stored(tmp_path, event("E1", event_type="Crash", event_category="other", tmc="T1"))
+    load_list_files(saved, table)
     report = load_list_files(saved, table)
 
     assert by_key(table.read(), "facility", "event_category", "point_geom", "tmc") == {
         "E1": ("listed last", "other", (-74, 42), "T1"),
         "E2": (None, None, None, None),
     }
-    assert (report.stored, report.refused) == (2, 3)
+    assert (report.stored, report.refused) == (2, 4)
     assert by_key(spark.read.parquet(report.quarantine), "reason", key="file_name") == {
         "11.json": "bad_records",
         "12.json": "no_list",
         "13.json": "invalid_json",
+        "15.json": "invalid_json",
     }
 
 
-def test_a_strict_file_load_loads_nothing_if_a_file_is_faulty(tmp_path, saved):
+@pytest.mark.parametrize("files", ["", "15.json", "1[045].json"])
+def test_a_strict_file_load_loads_nothing_if_a_file_is_faulty(tmp_path, saved, files):
     with pytest.raises(FaultyRecordsError):
-        load_list_files(saved, stored(tmp_path), strict=True)
+        load_list_files(f"{saved}/{files}", stored(tmp_path), strict=True)
     assert stored(tmp_path).read().isEmpty()
     assert load_list_files(f"{saved}/9.json", stored(tmp_path), strict=True).stored == 1
 
@@ -78,6 +96,39 @@ def test_the_latest_download_wins_even_with_an_older_version(spark, tmp_path):
     assert refused == dict.fromkeys(["unreadable", "faulty_record"], list(extracts)[1])
 
 
+def test_the_newest_version_of_any_source_wins_and_faults_are_set_aside(spark, tmp_path):
+    def version(name: str, minute: int, facility: str, **fields) -> dict:
+        return record(name, last_update=f"2018/06/01 10:0{minute}:00", facility=facility, **fields)
+
+    archived = list_body(version("newest", 9, "archive"), version("tied", 5, "archive"))
+    line = json.dumps(as_json(version("tied", 5, "extract")))
+    listed = list_body(version("tied", 5, "list"), version("faulty", 5, "list", point_lat="?"))
+    records = all_records(
+        feed(version("as stored", 5, "feed"), version("newest", 6, "feed")),
+        frame("file_id bigint, body string", [(1, listed), (2, ""), (3, "{}"), (4, list_body())]),
+        frame(schemas.EXTRACT_LINE, [(1, "a.ndjson.gz", line), (2, "a.ndjson.gz", "{")]),
+        frame("response_id bigint, body string", [(1, archived.replace("list", "data"))]),
+    )
+    known = {"open_time": at("2018-06-01 10:05"), "facility": "stored", "tmc": "T1"}
+    table = stored(tmp_path, *(event(name, **known) for name in ("as stored", "newest", "alone")))
+    report = merge_sources(records, table, category_map())
+
+    merged = table.read().join(event_sources(table).read(), "event_id")
+    assert by_key(merged, "facility", "source", "sources", "tmc") == {
+        "alone": ("stored", "stored", 1, "T1"),
+        "as stored": ("stored", "stored", 2, "T1"),
+        "newest": ("archive", "archive", 3, "T1"),
+        "tied": ("list", "list", 3, None),
+    }
+    refused = spark.read.parquet(report.quarantine).select("source", "origin", "reason")
+    assert sorted(refused.collect()) == [
+        ("extract", 2, "unreadable"),
+        ("list", 1, "faulty_record"),
+        ("list", 2, "invalid_json"),
+        ("list", 3, "no_array"),
+    ]
+
+
 def test_the_payload_is_readable_by_other_csv_parsers(tmp_path):
     text = ' a\t"b"\r\nc\\ '
     write_payload(feed(record("E1", summary_description=text)), category_map(), f"{tmp_path}/out")

@@ -7,6 +7,7 @@ from lanelog.plans.loads.feed import (
     LoadReport,
     incremental_load,
     load_and_rematch,
+    load_bounds,
     load_late_updates,
     load_records,
 )
@@ -17,6 +18,7 @@ from tests.builders import (
     category_map,
     closed_at,
     event,
+    events,
     feed,
     pending,
     record,
@@ -56,8 +58,18 @@ def test_a_load_replaces_rows_whole_keeps_segments_and_heals_older_events(spark,
     assert by_key(quarantined, "faults.field", key="id") == {"faulty": ["point_lat"]}
 
     once = table.read().collect()
-    incremental_load(records, table, category_map(), two_roads(), "2018-06-01 09:00:00", END)
+    start = "2018-06-01 09:00:00"
+    assert incremental_load(records, table, category_map(), two_roads(), start, END).rejected == 1
     assert_same_rows(table.read().collect(), once)
+    assert read_quarantine(spark, quarantine_path(table)).count() == 1
+
+
+def test_the_mark_in_a_commit_follows_an_event_that_moves_back(tmp_path):
+    table = stored(tmp_path, event("runner-up", "2018-06-15"), event("latest", "2018-07-01"))
+    load_records(feed(record("latest")), table, category_map())
+    assert table.head.note == {"mark": "2018-06-15 00:00:00"}
+    table.upsert(events(event("by hand", "2018-08-01")))
+    assert load_bounds(table, None, END)[0] == at("2018-08-01")
 
 
 def test_a_load_reads_the_second_of_the_mark_again(tmp_path):

@@ -11,12 +11,13 @@ from lanelog.errors import LanelogError
 from lanelog.functions.events import is_pending
 from lanelog.operators import joins
 from lanelog.operators.categories import with_mapped_category
-from lanelog.operators.normalize import sift_records
+from lanelog.operators.matching import RoadMatcher
+from lanelog.operators.normalize import sift_records, starting_between
 from lanelog.operators.tasks import spread
-from lanelog.operators.upsert import load_changes
+from lanelog.operators.upsert import Merge
 from lanelog.sources.dataset import Dataset
 from lanelog.sources.scratch import shared_folder, staged
-from tests.builders import category_map, event, events, feed, pending, record, stored, two_roads
+from tests.builders import at, category_map, event, events, feed, pending, record, stored, two_roads
 from tests.support import by_key, final_plan, settings
 
 # Makes a few thousand rows look as large to Spark as billions would.
@@ -53,11 +54,35 @@ def test_a_load_scans_the_feed_once_and_reduces_it_before_the_shuffle(spark, sam
 
 def test_a_load_reads_no_wide_columns_of_the_table_unless_it_has_to_rewrite_rows(tmp_path):
     table = stored(tmp_path, pending("off the map", -75, 42), event("updated", tmc="T1"))
-    changes = load_changes(table.read(), events(event("updated")), two_roads())
+    batch = events(event("updated")).selectExpr("*", "0 AS step")
+    changes = Merge.of(table.read(), batch, key_bytes=100).changes(two_roads())
     assert "FileScan" not in final_plan(changes)
     assert by_key(changes, "tmc") == {"updated": "T1"}
 
 
+def test_a_load_scans_the_table_once_and_no_road_map_if_nothing_is_pending(spark, tmp_path):
+    table = stored(tmp_path, event("updated", tmc="T1"), event("latest", "2018-07-01"))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    unreadable = RoadMatcher(two_roads().segments.where("assert_true(tmc = '') IS NULL"))
+    batch = events(event("updated"), event("new")).selectExpr("*", "0 AS step")
+    merge = Merge.of(table.read().mapInArrow(counting, table.schema), batch, key_bytes=100)
+    assert by_key(merge.changes(unreadable), "tmc") == {"updated": "T1", "new": None}
+    assert (rows_read.value, merge.table_rows, str(merge.mark)) == (2, 2, "2018-07-01 00:00:00")
+
+
+def test_the_bounds_of_a_load_reach_the_scan_of_an_unfiled_feed(spark, sample_data):
+    records = Dataset(spark, sample_data)["feed_records"]
+    with settings({"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(starting_between(records, at("2018-06-01"), at("2018-06-02")))
+    assert "GreaterThanOrEqual(start_date_time,2018/06/01 00:00:00)" in plan
+
+
 def test_a_category_map_is_broadcast_only_if_it_measures_small(monkeypatch):
     with settings(AS_IF_LARGE):
         assert "Broadcast" in final_plan(with_mapped_category(feed(record("E1")), category_map()))

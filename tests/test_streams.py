@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 from lanelog.operators.normalize import faulty_records, flatten_point, in_state
 from lanelog.sources.dataset import Dataset
 from lanelog.sources.landing import stream_feed
-from lanelog.sources.list_files import stream_list_files
 from lanelog.sources.table import Table
 from lanelog.streaming import loads, monitors, sql
 from tests.support import assert_matches_sql, by_key, run_sql
@@ -62,8 +61,9 @@ class Replay:
 class FileReplay(Replay):
     def land(self, part: int):
         for file in pq.read_table(self.data.path("list_files")).to_pylist()[part::3]:
-            (self.landing / f"{file['file_id']}.json").write_text(f"{file['body']}\n")
-        return stream_list_files(self.data.spark, str(self.landing))
+            (self.landing / f"{file['file_id']}.json").write_text(file["body"])
+        (self.landing / f"empty {part}.json").touch()
+        return str(self.landing)
 
 
 @pytest.fixture
@@ -100,8 +100,9 @@ def test_watched_list_files(spark, data, tmp_path, monkeypatch):
     replay.run(loads.watch_list_files, table, data["type_categories"])
     columns = [name for name, *_ in run_sql(f"DESCRIBE {sql.STREAM_LIST_FILES}", data.folder)]
     assert_matches_sql(table.read().select(columns), sql.STREAM_LIST_FILES, data.folder)
-    reasons = {row.reason for row in loads.refused_file_table(table).read().collect()}
-    assert reasons == {"invalid_json", "no_list", "bad_records"}
+    reasons = by_key(loads.refused_file_table(table).read(), "reason", key="file_name")
+    assert set(reasons.values()) == {"invalid_json", "no_list", "bad_records"}
+    assert [reasons[f"empty {part}.json"] for part in range(3)] == ["invalid_json"] * 3
 
 
 def test_distinct_versions(spark, data, replay):

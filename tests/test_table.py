@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lanelog.errors import AlreadyPublishedError, NoTableError
+from lanelog.operators import joins
 from lanelog.operators.joins import touched_by
 from lanelog.sources import table as tables
 from lanelog.sources.table import Table
-from tests.builders import frame
+from tests.builders import event, events, frame, stored
 from tests.support import final_plan, settings
 
 SCHEMA = "name string, size int"
@@ -84,16 +85,17 @@ def test_a_replayed_batch_changes_nothing(opened):
 
 
 @pytest.mark.parametrize(("share", "change_sets"), [(0, 0), (1000, 1)])
-def test_many_change_sets_are_merged(opened, monkeypatch, share, change_sets):
+def test_merged_change_sets_keep_their_rows_versions(opened, monkeypatch, share, change_sets):
     monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
     monkeypatch.setattr(tables, "MAX_CHANGE_SHARE", share)
     table = opened()
     table.overwrite(rows(a=0, b=0))
-    for batch_id in range(3):
-        table.upsert(rows(a=batch_id), batch_id)
+    for batch_id, batch in enumerate([rows(a=0, c=0), rows(a=1), rows(a=2)]):
+        table.upsert(batch, batch_id)
     assert (len(table.head.changes), table.head.last_batch) == (change_sets, 2)
+    assert sorted(table.changed_keys().collect()) == [("a", 4), ("c", 2)]
     table.upsert(rows(b=5))
-    assert content(opened()) == [("a", 2), ("b", 5)]
+    assert content(opened()) == [("a", 2), ("b", 5), ("c", 0)]
 
 
 def test_a_table_can_be_copied_to_another_place(opened, tmp_path):
@@ -114,3 +116,26 @@ def test_the_base_of_a_bucketed_table_is_never_shuffled(spark, opened):
         plan = final_plan(touched_by(opened().read(), rows(a=0, b=0), table.key))
     above_base = plan[: plan.index("SelectedBucketsCount")]
     assert "Exchange" not in above_base
+
+
+@pytest.mark.parametrize("batch_is_large", [False, True])
+@pytest.mark.parametrize("is_adopted", [False, True])
+def test_no_read_of_the_event_table_shuffles_its_base(
+    tmp_path, monkeypatch, is_adopted, batch_is_large
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10 if batch_is_large else 1000)
+    table, base = stored(tmp_path), events(event("kept"), event("replaced"))
+    if is_adopted:
+        base.write.parquet(f"{tmp_path}/plain")
+        table.adopt(f"{tmp_path}/plain")
+    else:
+        table.overwrite(base)
+    table.upsert(events(event("replaced", tmc="T1")))
+    assert len(table.head.changes) == (0 if is_adopted and batch_is_large else 1)
+
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        read = stored(tmp_path).read().select("event_id", "tmc")
+        plan = final_plan(read)
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+    assert ("Broadcast" in plan) != batch_is_large
+    assert sorted(read.collect()) == [("kept", None), ("replaced", "T1")]

@@ -13,10 +13,10 @@ _STRICT = (
 )
 _END = "lanelog_end_of_text"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_NUMBER_AFTER_KEY = (
-    r'"(?<=[A-Za-z]")[ \t\r\n]*:[ \t\r\n]*'
-    r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"
-)
+_NUMBER = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+_NUMBER_AFTER_KEY = rf'"(?<=[A-Za-z]")[ \t\r\n]*:[ \t\r\n]*{_NUMBER}(?=\s*[,}}])'
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+){_NUMBER}'
+_BOX = "lanelog_number"
 _RECORD_KEYS = ", ".join(f"{field.json_key}: string" for field in FIELDS)
 
 
@@ -51,6 +51,15 @@ def _quote_numbers(text: str) -> str:
     return f"""regexp_replace({text}, r'{_NUMBER_AFTER_KEY}', '":"$1"')"""
 
 
+def _box_numbers(text: str) -> str:
+    """Put every number outside strings into an object, as text, which parsing leaves as it is."""
+    return f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1{{"{_BOX}":"$3"}}')"""
+
+
+def _unbox_numbers(text: str) -> str:
+    return rf"""regexp_replace({text}, r'\{{"{_BOX}":"([^"]*)"}}', '$1')"""
+
+
 def _mark_strings(text: str) -> str:
     """Put an `s` at the start of every string and key, to know strings after parsing."""
     return f"""regexp_replace({text}, r'{_STRING}', '"s$1"')"""
@@ -76,15 +85,15 @@ def parse_record(text: str) -> str:
 def array_elements(text: str, key: str) -> str:
     """The JSON text of each element of the array under a top-level `key`.
 
-    Null unless `text` is one complete JSON object with such an array. Fractions keep the precision
-    of a double. Arrays of objects, the usual case, take one parse; others take a second one to find
-    the strings that need their quotes back.
+    Null unless `text` is one complete JSON object with such an array. Numbers keep the digits they
+    were written with. Arrays of objects, the usual case, take one parse; others take a second one
+    to find the strings that need their quotes back.
     """
     marked = f"from_json({_mark_strings(text)}, 's{key} array<string>').s{key}"
     requoted = r"regexp_replace(to_json(array(item)), r'\A\[|\]\z', '')"
-    return _let(
+    boxed = _let(
         "items",
-        f"{_whole_object(text, f'{key}: array<string>')}.{key}",
+        f"{_whole_object(_box_numbers(text), f'{key}: array<string>')}.{key}",
         rf"""CASE
             WHEN items IS NULL THEN NULL
             WHEN forall(items, item -> startswith(item, '{{'))
@@ -93,6 +102,7 @@ def array_elements(text: str, key: str) -> str:
                 IF(startswith(mark, 's'), {requoted}, coalesce(item, 'null')))
         END""",
     )
+    return f"transform({boxed}, element -> {_unbox_numbers('element')})"
 
 
 def array_records(text: str, key: str) -> str:

@@ -1,7 +1,8 @@
 """Merge overlapping extracts into one raw archive with a single line per event.
 
 An archive is a folder of `lines` (compressed JSON lines by start month), an `index` that tells
-where each line came from, and the lines `set_aside` because they are unreadable or have no id.
+where each line came from, and the lines `set_aside` because they are unreadable or have no id. A
+file of lines cannot hold a line feed within a line, so the index keeps such a line's `original`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,39 +15,40 @@ from lanelog.sources.extracts import parse_extract_lines, read_lines, write_line
 from lanelog.sources.folders import Folder
 from lanelog.sources.scratch import staged
 
-_INDEX = "id string, source_file string, copies bigint, files bigint"
+_INDEX = "id string, source_file string, copies bigint, files bigint, original string"
 
 
 def compact_into_archive(lines: DataFrame, output_folder: str, name: str) -> str:
     """Publish each event's last line from the latest download, and return the archive's path."""
-    parsed = parse_extract_lines(lines)
-    unusable = parsed.where(is_missing("id")).selectExpr(
-        "file_name", "line", "IF(is_object, 'missing_id', 'unreadable') AS reason"
+    parsed = parse_extract_lines(lines).select(
+        "id", "line", "file_name", "start_date_time", "download_stamp", "line_id", "is_object"
     )
-    kept = latest_per_key(
-        parsed.where("id != ''").select(
-            "id", "line", "file_name", "start_date_time", "download_stamp", "line_id"
-        ),
-        ["id"],
-        ["download_stamp", "line_id"],
-        ["count(1) AS copies", "count(DISTINCT file_name) AS files"],
-    )
-    month = f"coalesce({month_text(time_or_null('start_date_time'))}, 'unknown') AS month"
     folder = Folder(lines.sparkSession, output_folder)
-    with folder.publishing(name) as draft, staged(kept) as winners:
-        write_lines(winners.selectExpr(month, "line").hint("rebalance", "month"), f"{draft}/lines")
-        index = winners.selectExpr("id", "file_name AS source_file", "copies", "files")
-        index.write.parquet(f"{draft}/index")
+    with folder.publishing(name) as draft, staged(parsed) as rows:
+        _write_winners(rows.where("id != ''"), draft)
+        unusable = rows.where(is_missing("id")).selectExpr(
+            "file_name", "line", "IF(is_object, 'missing_id', 'unreadable') AS reason"
+        )
         unusable.write.parquet(f"{draft}/set_aside")
     return folder / name
 
 
+def _write_winners(lines: DataFrame, archive: str) -> None:
+    totals = ["count(1) AS copies", "count(DISTINCT file_name) AS files"]
+    month = f"coalesce({month_text(time_or_null('start_date_time'))}, 'unknown') AS month"
+    original = r"IF(contains(line, '\n'), line, NULL) AS original"
+    with staged(latest_per_key(lines, ["id"], ["download_stamp", "line_id"], totals)) as kept:
+        write_lines(kept.selectExpr(month, "line").hint("rebalance", "month"), f"{archive}/lines")
+        index = kept.selectExpr("id", "file_name AS source_file", "copies", "files", original)
+        index.write.parquet(f"{archive}/index")
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Each line of an archive with its event's `id`, its `month` and where it came from."""
     lines = read_lines(spark, f"{path}/lines").selectExpr(
         "*", f"explode(array({parse_record('line')}.id)) AS id"
     )
     index = spark.read.schema(_INDEX).parquet(f"{path}/index")
-    return lines.join(index.hint("merge"), "id").select(
-        "id", "line", "source_file", "month", "copies", "files"
+    return lines.join(index.hint("merge"), "id").selectExpr(
+        "id", "coalesce(original, line) AS line", "source_file", "month", "copies", "files"
     )

@@ -9,6 +9,7 @@ from tests.builders import frame
 DOCUMENTS = [
     '{"list": [{"id": "a", "pointLAT": 1.50}, {"id": 2e3, "x": {"id": "inner"}}], "n": 2}',
     '{"list": [1, "two", "{\\"id\\": 3}", null, true, [4], {"a": [{}]}, "\\u007b}"]}',
+    '{"list": [1e400, -0, {"a1": [0.1234567890123456789012345, "2.50 \\" 3.0"], "b": -1.0E+2}]}',
     '\n{ "list" : [ ] }\t',
     '{"list": {"0": {}}}',
     '{"list": "[]"}',
@@ -33,7 +34,7 @@ DOCUMENTS = [
 def damaged_documents() -> list[str]:
     """The documents, every prefix of the first, and copies with one character changed."""
     random, texts = Random(5), [DOCUMENTS[0][:end] for end in range(len(DOCUMENTS[0]))]
-    for text in DOCUMENTS[:2] * 300:
+    for text in DOCUMENTS[:3] * 300:
         place = random.randrange(len(text))
         texts.append(text[:place] + random.choice(["", *'{}[]",: 0e-\\']) + text[place + 1 :])
     return DOCUMENTS + texts
@@ -63,10 +64,12 @@ def test_only_one_complete_value_is_json():
     assert evaluate(json_text.is_json("body"), texts) == {t: bool(parsed(t)) for t in texts}
 
 
-def test_array_elements_keep_their_values():
+def test_array_elements_keep_their_values_and_every_digit():
+    exactly = {"parse_float": tuple, "parse_int": tuple}
     found = evaluate(json_text.array_elements("body", "list"), damaged_documents())
     for text, elements in found.items():
-        assert (elements and [json.loads(item) for item in elements]) == listed(text), text
+        values = elements and [json.loads(item, **exactly) for item in elements]
+        assert values == listed(text, **exactly), text
 
 
 def test_records_keep_numbers_as_they_were_written():

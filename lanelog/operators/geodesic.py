@@ -64,13 +64,13 @@ def _half_extents(point: str) -> dict[str, str]:
 def _buffer_boxes(segments: DataFrame) -> DataFrame:
     """Per `segment_id`, the box of its buffer and the margin in which another buffer may meet it.
 
-    A line's buffer is the union of its points' buffers.
+    A line's buffer is the union of its points' buffers. A piece follows the great circle, which
+    lies straight above the chord between its ends.
     """
     span = "hypot(head.lon - tail.lon, head.lat - tail.lat)"
-    sample = ", ".join(
-        f"tail.{axis} + (head.{axis} - tail.{axis}) * step / steps AS {axis}"
-        for axis in ("lon", "lat")
-    )
+    tail, head = geo.geocentric_m("tail"), geo.geocentric_m("head")
+    chord = [f"{tail[axis]} * (steps - step) + {head[axis]} * step AS {axis}" for axis in tail]
+    sample = "degrees(atan2(y, x)) AS lon, degrees(atan2(z, hypot(x, y))) AS lat"
     centre, half = geo.geocentric_m("sample"), _half_extents("sample")
     borders = [
         f"{end}({centre[axis]} {sign} {half[axis]}) {sign} {_MARGIN_M} AS {end}_{axis}"
@@ -81,6 +81,7 @@ def _buffer_boxes(segments: DataFrame) -> DataFrame:
         straight_pieces(segments)
         .selectExpr("*", f"floor({span} / {_SAMPLE_DEGREES}D) + 1 AS steps")
         .selectExpr("*", "explode(sequence(0, steps)) AS step")
+        .selectExpr("segment_id", *chord)
         .selectExpr("segment_id", f"struct({sample}) AS sample")
         .groupBy("segment_id")
         .agg(*map(F.expr, borders))

@@ -14,6 +14,7 @@ from lanelog.plans.roads import queries
 from lanelog.plans.roads.assignment import assign_pending
 from lanelog.plans.roads.road_map import apply_edition, load_road_map, rejected_segments
 from lanelog.sources.dataset import Dataset
+from lanelog.sources.road_index import indexed_roads
 from lanelog.sources.table import road_table
 from tests.builders import at, events, frame, pending, segment, segments, stored, two_roads
 from tests.support import assert_same_rows, by_key, final_plan
@@ -114,6 +115,15 @@ def test_geodesic_candidates_are_those_whose_buffer_boxes_overlap():
     assert len(found) > 200
 
 
+def test_a_long_piece_follows_the_great_circle():
+    """From 46° W to 44° W along 42° N the great circle rises to atan(tan 42° / cos 1°)."""
+    summit = np.degrees(np.arctan(np.tan(np.radians(42)) / np.cos(np.radians(1))))
+    roads = GeodesicMatcher(segments(segment("long", (-46, 42), (-44, 42))))
+    places = {"110 m north": summit + 0.001, "220 m north": summit + 0.002}
+    found = roads.with_nearest(events(*(pending(name, -45, lat) for name, lat in places.items())))
+    assert by_key(found, "nearest_tmc") == {"110 m north": "long", "220 m north": None}
+
+
 def test_geodesic_assignments_agree_wherever_a_road_is_close(spark, sample_data):
     close = queries.segment_candidates(spark, sample_data).where("min_distance < 0.001")
     standard, geodesic = (
@@ -154,3 +164,11 @@ def test_a_new_edition_keeps_the_old_one_and_rematches_only_affected_events(spar
     assert by_key(table.read(), "tmc") == {"on it": "NEW", "not": "X"}
     editions = [[row.tmc for row in roads.read(version).collect()] for version in (2, 3)]
     assert editions == [["OLD"], ["NEW"]]
+
+
+def test_matching_on_a_stored_edition_reads_only_its_index(spark, tmp_path):
+    load_road_map(segments(north_south("T1", -74)), road_table(spark, f"{tmp_path}/roads"))
+    for part in tmp_path.glob("roads/data/*/*.parquet"):
+        part.write_text("spoilt on purpose: reading the segments again would fail")
+    roads = indexed_roads(road_table(spark, f"{tmp_path}/roads"))
+    assert roads.with_nearest(events(pending("E1", -74, 42))).first().nearest_tmc == "T1"

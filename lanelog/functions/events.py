@@ -18,6 +18,9 @@ IS_CONSTRUCTION = "event_category = 'construction'"
 IS_CLOSED = "close_time >= creation"
 SPAN_MICROS = micros_between("creation", "close_time")
 
+# The direction of travel that an event's description names, as the road map writes it.
+STATED_DIRECTION = "regexp_substr(lower(description), '(north|south|east|west)bound')"
+
 
 def is_pending(closed_since: datetime | None = None) -> str:
     """Whether an event waits for a road segment: it is closed and located, but has none."""

@@ -3,7 +3,6 @@
 EARTH_RADIUS_M = 6_371_000
 METRES_PER_DEGREE_LAT = 110_574
 METRES_PER_DEGREE_LON = 111_320
-METRES_PER_MILE = 1609.344
 
 
 def _wrap(angle: str) -> str:

@@ -1,175 +1,202 @@
 """Match events that stretch between two mile markers to all the segments they cover.
 
-The road map has no mile markers, but events carry both a marker and a point. So the segments of
-each road and direction are joined into carriageways, the events on a carriageway tell where its
-markers start and which way they run, and every segment gets its range of markers.
+An event's point and words choose its route: one road in one direction. Roads of the same name
+elsewhere are other routes and never enter the chain. Where the map's count of miles begins again
+halfway along a road, the events' markers run on, so the carriageways are joined under one count.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanelog.functions import geo
-from lanelog.functions.events import HAS_POINT, IS_MARKED, MAX_MARKER
-from lanelog.operators import segments as shapes
+from lanelog.functions.events import STATED_DIRECTION
 from lanelog.operators.graph import follow_links
-from lanelog.operators.grid import BoxGrid
 from lanelog.operators.joins import attach
 from lanelog.operators.matching import RoadMatcher
-from lanelog.operators.tasks import spread
+from lanelog.operators.segments import END_VERTEX, START_VERTEX, with_reach_box
 from lanelog.sources.scratch import checkpointed
 
+# An event whose markers are farther than this from the miles at its point contradicts itself.
+MAX_DISAGREEMENT_MILES = 2
+
 _ROAD = ["road_name", "direction"]
+_ROUNDING_MILES = 1e-9
 
 
-def covered_segments(events: DataFrame, usable: DataFrame) -> DataFrame:
-    """One row per event with two different mile markers and segment of its road between them.
+def covered_segments(events: DataFrame, usable: DataFrame, markers: DataFrame) -> DataFrame:
+    """Every event with two different mile markers, with one row per segment between them.
 
-    `position` counts from the first marker towards the second, and `covered_miles` is the part of
-    the segment that the event covers. The direction is that of the event's nearest segment; for an
-    event that cannot be placed it is the road's first, and `is_placed` is false.
+    `position` counts from the first marker towards the second, `covered_miles` is the part of the
+    segment that the event covers, and `uncovered_miles` what no segment covers of the event.
+    `is_placed` tells whether its point chose the route; otherwise the road's name and the direction
+    in its description must leave only one. The `status` is 'covered' or 'partial', or else the
+    event has one row without a segment: 'bad_markers', 'unknown_road', 'ambiguous',
+    'markers_disagree' with the point, or 'uncovered'.
     """
-    segments = checkpointed(carriageways(usable))
-    marked = events.where(IS_MARKED).withColumnRenamed("facility", "road_name")
-    placed = checkpointed(_place_on_carriageways(marked.where(HAS_POINT), segments))
-    ranges = checkpointed(marker_ranges(segments, placed))
-    stretches = spread(_stretches(marked, placed, ranges), ["event_id"])
-
-    # Both sides are listed under each mile they touch; a pair is kept where its overlap begins.
-    overlaps = (
-        _by_mile(stretches, "low", "high")
-        .join(_by_mile(ranges, "low_marker", "high_marker"), [*_ROAD, "mile"])
-        .selectExpr("*", "greatest(low, low_marker) AS begins", "least(high, high_marker) AS ends")
-        .where("begins < ends AND floor(begins) = mile")
+    segments = route_segments(usable, markers)
+    routes = checkpointed(
+        segments.groupBy("route", *_ROAD).agg(
+            F.expr("min(low_mile) AS route_low"),
+            F.expr("max(high_mile) AS route_high"),
+            F.expr("(max(high_mile) - min(low_mile)) / count(1) AS slot_miles"),
+        )
     )
-    return overlaps.selectExpr(
-        "event_id",
-        "row_number() OVER (PARTITION BY event_id ORDER BY heading * begins, tmc) AS position",
-        "tmc",
-        *_ROAD,
-        "IF(heading > 0, begins, ends) AS from_mile_marker",
-        "IF(heading > 0, ends, begins) AS to_mile_marker",
-        "ends - begins AS covered_miles",
-        "is_placed",
+    stretches = checkpointed(_on_routes(_stretches(events), segments, routes))
+    parts = _overlaps(stretches.where("refusal IS NULL"), segments, routes.drop(*_ROAD))
+    of_event = "PARTITION BY event_id"
+    position = f"row_number() OVER ({of_event} ORDER BY heading * begins)"
+    rest = f"high - low - nvl(sum(ends - begins) OVER ({of_event}), 0)"
+    return (
+        stretches.select("event_id", "low", "high", "heading", "refusal", "is_placed")
+        .join(parts, "event_id", "left")
+        .selectExpr("*", f"greatest(0D, round({rest}, 9)) AS uncovered_miles")
+        .selectExpr(
+            "event_id",
+            "CASE WHEN tmc IS NULL THEN nvl(refusal, 'uncovered') "
+            "WHEN uncovered_miles > 0 THEN 'partial' ELSE 'covered' END AS status",
+            "is_placed",
+            "IF(refusal <=> 'bad_markers', NULL, uncovered_miles) AS uncovered_miles",
+            f"nvl2(tmc, {position}, NULL) AS position",
+            "tmc",
+            *_ROAD,
+            "IF(heading > 0, begins, ends) AS from_mile_marker",
+            "IF(heading > 0, ends, begins) AS to_mile_marker",
+            "ends - begins AS covered_miles",
+        )
     )
 
 
-def carriageways(usable: DataFrame) -> DataFrame:
-    """Chain the segments of each road and direction end to start.
-
-    Adds `miles`, the `carriageway` (its first segment's id) and `start_mile`, the way driven on it
-    before the segment. Of a road's segments between the same two junctions only the first counts,
-    and at a fork the segments with the lowest ids continue the chain.
-    """
-    named = (
-        shapes.first_row_per_code(usable.where("road_name IS NOT NULL"))
-        .fillna({"direction": ""})
-        .selectExpr("*", f"array({shapes.START_VERTEX}, {shapes.END_VERTEX}) AS junctions")
-    )
-    segments = checkpointed(
-        shapes.first_row_per(named, [*_ROAD, "junctions"]).selectExpr(
-            "*", f"{geo.length_m('polylines')} / {geo.METRES_PER_MILE}D AS miles"
+def route_segments(usable: DataFrame, markers: DataFrame) -> DataFrame:
+    """The named segments with two finite, different miles, each on its `route` from `low_mile` to
+    `high_mile`. `counts_up` tells whether miles rise in the direction of travel."""
+    marked = checkpointed(
+        usable.join(markers, "segment_id")
+        .where("road_name IS NOT NULL AND start_mile != end_mile")
+        .where(_is_finite("end_mile - start_mile"))
+        .selectExpr("*", "end_mile > start_mile AS counts_up")
+        .selectExpr(
+            "segment_id",
+            "tmc",
+            "road_name",
+            "lower(direction) AS direction",
+            "polylines",
+            "carriageway_id",
+            "counts_up",
+            "least(start_mile, end_mile) AS low_mile",
+            "greatest(start_mile, end_mile) AS high_mile",
         )
     )
+    joined = attach(marked, _continuations(marked), ["carriageway_id"], "left")
+    shifted = {end: F.expr(f"{end} + nvl(length, 0)") for end in ("low_mile", "high_mile")}
+    route = F.struct(F.coalesce("root", "carriageway_id").alias("first"), *_ROAD)
+    return checkpointed(joined.withColumns({"route": route, **shifted}).drop("root", "length"))
+
+
+def _continuations(marked: DataFrame) -> DataFrame:
+    """For each carriageway whose count begins where that of another of its road and direction
+    ends: the first in that line (`root`), and the `length` to add to its miles."""
+    low_end = f"IF(counts_up, {START_VERTEX}, {END_VERTEX})"
+    high_end = f"IF(counts_up, {END_VERTEX}, {START_VERTEX})"
+    ends = marked.groupBy("carriageway_id", *_ROAD).agg(
+        F.expr(f"min(struct(low_mile AS mile, {low_end} AS vertex)) AS first"),
+        F.expr(f"max(struct(high_mile AS mile, {high_end} AS vertex)) AS last"),
+    )
     links = (
-        segments.selectExpr("*", "posexplode(junctions) AS (side, junction)")
-        .groupBy(*_ROAD, "junction")
+        ends.selectExpr("*", "posexplode(array(first, last)) AS (side, end)")
+        .groupBy(*_ROAD, "end.vertex")
         .agg(
-            F.expr("min(IF(side = 0, segment_id, NULL)) AS node"),
-            F.expr("min(IF(side = 1, struct(segment_id, miles), NULL)) AS arriving"),
+            F.expr("min(IF(side = 0, struct(carriageway_id AS id, end.mile), NULL)) AS begins"),
+            F.expr("min(IF(side = 1, struct(carriageway_id AS id, end.mile), NULL)) AS ends"),
         )
-        .selectExpr("node", "arriving.segment_id AS parent", "arriving.miles AS length")
-        .where("node != parent")
+        .where("begins.id != ends.id")
+        .groupBy(F.expr("begins.id AS node"))
+        .agg(F.expr("min(struct(ends.id AS parent, ends.mile - begins.mile AS length)) AS link"))
     )
-    return segments.join(follow_links(links), F.expr("segment_id = node"), "left").selectExpr(
-        "tmc",
-        *_ROAD,
-        "polylines",
-        "miles",
-        "coalesce(root, segment_id) AS carriageway",
-        "nvl(length, 0) AS start_mile",
+    return follow_links(links.select("node", "link.*")).withColumnRenamed("node", "carriageway_id")
+
+
+def _is_finite(number: str) -> str:
+    return f"abs({number}) < double('inf')"
+
+
+def _stretches(events: DataFrame) -> DataFrame:
+    return events.where("from_mile_marker != to_mile_marker").selectExpr(
+        "event_id",
+        "facility AS road_name",
+        f"{STATED_DIRECTION} AS stated",
+        "point_geom",
+        "least(from_mile_marker, to_mile_marker) AS low",
+        "greatest(from_mile_marker, to_mile_marker) AS high",
+        "sign(to_mile_marker - from_mile_marker) AS heading",
     )
 
 
-def marker_ranges(segments: DataFrame, placed: DataFrame) -> DataFrame:
-    """The markers from `low_marker` to `high_marker` of each segment whose carriageway has events.
+def _on_routes(stretches: DataFrame, segments: DataFrame, routes: DataFrame) -> DataFrame:
+    """Give each stretch its `route`, or the `refusal` that says why it has none.
 
-    Markers either rise or fall along a carriageway. The reading under which its events agree better
-    wins, and medians keep a few misplaced events from shifting the result.
+    Of the segments of its road in reach, those whose miles agree with its markers come first, then
+    those in its stated direction, the nearest, and those that count in the way of its markers.
     """
-    quartiles = "array(0.25, 0.5, 0.75)"
-    readings = placed.groupBy("carriageway").agg(
-        F.expr(f"approx_percentile(from_mile_marker - mile, {quartiles}) AS if_rising"),
-        F.expr(f"approx_percentile(from_mile_marker + mile, {quartiles}) AS if_falling"),
+    roads = RoadMatcher(with_reach_box(segments)).agreeing_in("road_name")
+    disagrees = f"greatest(low - high_mile, low_mile - high) > {MAX_DISAGREEMENT_MILES}"
+    preference = "(direction = stated) IS NOT TRUE, round(distance, 9), counts_up != (heading > 0)"
+    placed = (
+        roads.candidates(stretches)
+        .select("event_id", "segment_id", "distance")
+        .join(segments.drop("road_name"), "segment_id")
+        .join(stretches, "event_id")
+        .groupBy("event_id")
+        .agg(F.expr(f"min(struct({disagrees} AS disagrees, {preference}, route)) AS place"))
+    )
+    named = (
+        routes.selectExpr("*", "explode(array_distinct(array(direction, NULL))) AS stated")
+        .groupBy("road_name", "stated")
+        .agg(F.expr("count(1) AS namesakes"), F.expr("min(route) AS named_route"))
     )
+    refusal = f"""CASE WHEN NOT {_is_finite("high - low")} THEN 'bad_markers'
+        WHEN place IS NOT NULL THEN IF(place.disagrees, 'markers_disagree', NULL)
+        WHEN namesakes IS NULL THEN 'unknown_road' WHEN namesakes > 1 THEN 'ambiguous' END"""
     return (
-        attach(segments, readings, ["carriageway"])
+        attach(stretches, named, ["road_name", "stated"], "left")
+        .join(placed, "event_id", "left")
         .selectExpr(
-            "*",
-            "IF(if_rising[2] - if_rising[0] <= if_falling[2] - if_falling[0], "
-            "if_rising[1] + start_mile, if_falling[1] - start_mile - miles) AS low_marker",
+            "event_id",
+            "low",
+            "high",
+            "heading",
+            "coalesce(place.route, named_route) AS route",
+            "place IS NOT NULL AS is_placed",
+            f"{refusal} AS refusal",
         )
-        .selectExpr("tmc", *_ROAD, "low_marker", "low_marker + miles AS high_marker")
     )
 
 
-def _place_on_carriageways(events: DataFrame, segments: DataFrame) -> DataFrame:
-    """For each event and nearby carriageway of its road, the `mile` of the nearest spot on it."""
-    spot = ["road_name", "point_geom"]
-    spots = spread(events.select(*spot).distinct(), spot).select("*", "point_geom.*")
-    pairs = _piece_grid(segments).join(spots, also_on=["road_name"])
-    nearest = (
-        shapes.with_piece_distance(pairs, "east_m", geo.METRES_PER_DEGREE_LAT)
-        .groupBy(*spot, "carriageway", "direction")
-        .agg(F.expr("min(struct(distance, tmc, head_mile - miles * (1 - share) AS mile)) AS best"))
-        .select(*spot, "carriageway", "direction", "best.*")
-        .where(f"distance <= {shapes.REACH_M}")
-    )
-    return attach(events.select("event_id", "from_mile_marker", *spot), nearest, spot).drop(*spot)
-
+def _overlaps(stretches: DataFrame, segments: DataFrame, routes: DataFrame) -> DataFrame:
+    """Where each stretch `begins` and `ends` on each segment of its route.
 
-def _piece_grid(segments: DataFrame) -> BoxGrid:
-    """The segments' straight pieces, each with the way driven on its carriageway up to its head."""
-    driven = "sum(miles) OVER (PARTITION BY tmc ORDER BY line_no, piece_no)"
-    pieces = (
-        shapes.straight_pieces(segments.drop("miles"))
-        .selectExpr("*", f"{geo.great_circle_m('tail', 'head')} / {geo.METRES_PER_MILE}D AS miles")
-        .selectExpr(
-            "* EXCEPT (start_mile, line_no, piece_no)",
-            f"start_mile + {driven} AS head_mile",
-            f"{geo.metres_per_degree_lon('(tail.lat + head.lat) / 2')} AS east_m",
-            "array(array(tail, head)) AS polylines",
-        )
-    )
-    row_bytes = "256 + octet_length(concat(tmc, road_name, direction))"
-    boxes = shapes.with_reach_box(pieces).drop("polylines")
-    return BoxGrid(boxes, RoadMatcher.axes, RoadMatcher.finest_cell, row_bytes)
+    Miles that two segments claim go to the lower one. Both sides are listed under the slots of the
+    route that they touch, and a pair is kept in the slot where its overlap begins.
+    """
 
+    def by_slot(rows: DataFrame, low: str, high: str) -> DataFrame:
+        first, last = _slot(f"greatest({low}, route_low)"), _slot(f"least({high}, route_high)")
+        inside = attach(rows, routes, ["route"]).where(f"{low} < route_high AND {high} > route_low")
+        return inside.selectExpr("*", f"explode(sequence({first}, {last})) AS slot")
 
-def _stretches(marked: DataFrame, placed: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each event's direction and its markers `low` to `high`, cut to those that its road has."""
-    own_direction = placed.groupBy("event_id").agg(
-        F.expr("min_by(direction, struct(round(distance, 1), tmc)) AS own_direction")
-    )
-    roads = ranges.groupBy("road_name").agg(
-        F.expr("min(direction) AS first_direction"),
-        F.expr("min(low_marker) AS road_low"),
-        F.expr("max(high_marker) AS road_high"),
+    claimed = (
+        "max(high_mile) OVER (PARTITION BY route ORDER BY low_mile, segment_id "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    ranged = marked.where(f"abs(to_mile_marker) <= {MAX_MARKER}")
+    own = segments.selectExpr(
+        "route", "tmc", *_ROAD, "high_mile", f"greatest(low_mile, {claimed}) AS own_from"
+    ).where("own_from < high_mile")
+    asked = by_slot(stretches, "low", "high").select("event_id", "low", "high", "route", "slot")
     return (
-        attach(ranged.join(own_direction, "event_id", "left"), roads, ["road_name"])
-        .selectExpr(
-            "event_id",
-            "road_name",
-            "coalesce(own_direction, first_direction) AS direction",
-            "own_direction IS NOT NULL AS is_placed",
-            "sign(to_mile_marker - from_mile_marker) AS heading",
-            "greatest(road_low, least(from_mile_marker, to_mile_marker)) AS low",
-            "least(road_high, greatest(from_mile_marker, to_mile_marker)) AS high",
-        )
-        .where("low < high")
+        attach(asked, by_slot(own, "own_from", "high_mile"), ["route", "slot"])
+        .selectExpr("*", "greatest(low, own_from) AS begins", "least(high, high_mile) AS ends")
+        .where(f"ends - begins > {_ROUNDING_MILES}D AND {_slot('begins')} = slot")
+        .select("event_id", "tmc", *_ROAD, "begins", "ends")
     )
 
 
-def _by_mile(rows: DataFrame, low: str, high: str) -> DataFrame:
-    return rows.selectExpr("*", f"explode(sequence(floor({low}), floor({high}))) AS mile")
+def _slot(mile: str) -> str:
+    return f"floor(({mile} - route_low) / slot_miles)"

@@ -84,9 +84,10 @@ def directional_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_extent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chain of segments that each event covers between its two mile markers."""
+    """The chain of segments that each event covers between its two mile markers, or why not."""
     data = Dataset(spark, data_dir)
-    return covered_segments(data["stored_events"], usable_segments(data["road_segments"]))
+    usable = usable_segments(data["road_segments"])
+    return covered_segments(data["stored_events"], usable, data["segment_markers"])
 
 
 def load_road_segments(spark: SparkSession, data_dir: str) -> DataFrame:

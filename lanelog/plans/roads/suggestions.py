@@ -6,7 +6,7 @@ Suggestions are for review; nothing here changes the event table.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanelog.functions.events import HAS_POINT, IS_MARKED
+from lanelog.functions.events import HAS_POINT, IS_MARKED, STATED_DIRECTION
 from lanelog.operators.joins import attach
 from lanelog.operators.latest import latest_per_key
 from lanelog.operators.matching import RoadMatcher
@@ -20,9 +20,6 @@ POINT_REPAIRS = {
     "swapped_and_sign_lost": ("-latitude", "longitude"),
 }
 
-# The direction of travel as descriptions and the road map write it.
-DIRECTION = "(north|south|east|west)bound"
-
 
 def suggest_by_mile_marker(events: DataFrame, max_tenths: int = 5) -> DataFrame:
     """For each event without point and segment, the segment of an event at a nearby mile marker.
@@ -91,9 +88,9 @@ def suggest_by_direction(events: DataFrame, prepared: DataFrame) -> DataFrame:
         name = f"nullif(lower(trim({road})), '')"
         return f"array({direction} || ' on ' || {name}, 'on ' || {name}, 'anywhere')"
 
-    stated = f"nullif(regexp_extract(lower(description), '{DIRECTION}', 0), '')"
+    stated = lanes("facility", STATED_DIRECTION)
     asked = events.where(HAS_POINT).selectExpr(
-        "event_id", "point_geom", f"posexplode({lanes('facility', stated)}) AS (tier, lane)"
+        "event_id", "point_geom", f"posexplode({stated}) AS (tier, lane)"
     )
     offered = prepared.selectExpr("*", f"explode({lanes('road_name', 'lower(direction)')}) AS lane")
     return (

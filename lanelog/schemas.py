@@ -59,6 +59,8 @@ ROAD_SEGMENT = (
 )
 PREPARED_SEGMENT = f"{ROAD_SEGMENT}, min_lon double, min_lat double, max_lon double, max_lat double"
 ROAD_REVISION = f"revision_id bigint, tmc string, retired boolean, polylines {POLYLINES}"
+SEGMENT_MARKER = "segment_id bigint, carriageway_id bigint, start_mile double, end_mile double"
+POLL = "poll_id bigint, poller string, polled_at timestamp_ntz, http_status int, records bigint"
 LIST_FILE = "file_id bigint, saved_at timestamp_ntz, body string"
 ARCHIVE_RESPONSE = (
     "response_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, body string"

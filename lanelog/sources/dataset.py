@@ -18,6 +18,8 @@ TABLES = {
     "type_categories": schemas.CATEGORY_ENTRY,
     "road_segments": schemas.ROAD_SEGMENT,
     "road_revisions": schemas.ROAD_REVISION,
+    "segment_markers": schemas.SEGMENT_MARKER,
+    "poll_log": schemas.POLL,
     "list_files": schemas.LIST_FILE,
     "archive_responses": schemas.ARCHIVE_RESPONSE,
     "extract_lines": schemas.EXTRACT_LINE,

@@ -105,6 +105,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for name, size in zip(backup_names, (200, 150, 10, 5, 5, 5))
             for row in [*maker.sample(events, size), maker.event("gone")]
         ],
+        "segment_markers": [maker.segment_marker(number - 8) for number in range(120)],
+        "poll_log": maker.poll_log(400),
     }
 
 
@@ -213,6 +215,27 @@ class _Maker(Random):
             "polylines": self.rarely(odd, [line], 0.2),
         }
 
+    def segment_marker(self, segment_id: int) -> dict:
+        return {
+            "segment_id": segment_id,
+            "carriageway_id": self.rarely([0], self.randrange(12), 0.3),
+            "start_mile": self.marker(),
+            "end_mile": self.marker(),
+        }
+
+    def poll_log(self, size: int) -> list[dict]:
+        rows = [
+            {
+                "poll_id": number,
+                "poller": self.rarely(["late", "North "], self.choice(["North", "north"])),
+                "polled_at": self.moment(DAYS) + timedelta(microseconds=self.choice([0, 0, 0, 1])),
+                "http_status": self.choice([200, 200, 200, 299, 199, 300, 503, None]),
+                "records": self.choice([0, 5, 5, None]),
+            }
+            for number in range(size)
+        ]
+        return rows + self.choices(rows, k=size // 10)
+
     def json_record(self) -> str:
         members = as_json(self.record())
         for key in self.sample(sorted(members)[:6], 2):

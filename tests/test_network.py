@@ -1,11 +1,12 @@
 """Graph operators and the road network, compared with plain searches."""
 
+import math
 from collections import defaultdict
 from random import Random
 
 import pytest
 
-from lanelog.functions.geo import METRES_PER_MILE
+from lanelog import schemas
 from lanelog.operators.graph import follow_links, with_components
 from lanelog.operators.segments import usable_segments
 from lanelog.plans.roads import queries, sql
@@ -13,9 +14,7 @@ from lanelog.plans.roads.exposure import accidents_ahead
 from lanelog.plans.roads.extents import covered_segments
 from lanelog.sources.dataset import Dataset
 from tests.builders import event, events, frame, point, segment, segments
-from tests.support import assert_matches_sql, by_key, metres
-
-DEGREES_PER_MILE = METRES_PER_MILE / metres(point(0, 0), point(0, 1))
+from tests.support import assert_matches_sql, by_key
 
 
 @pytest.mark.parametrize("max_edges_per_task", [0, 20, 10**6])
@@ -50,53 +49,87 @@ def test_the_walk_ahead_does_not_depend_on_what_counts_as_a_hub(spark, awkward_d
     assert_matches_sql(ahead, sql.DOWNSTREAM_ACCIDENT_EXPOSURE, awkward_data)
 
 
-def test_an_extent_covers_the_chain_between_its_markers_on_its_own_carriageway():
-    def place(direction: str, marker: float) -> tuple[float, float]:
-        return {"N": -74, "S": -74.0005}[direction], 42 + (marker - 10) * DEGREES_PER_MILE
+def test_extents_stay_on_their_own_route_and_every_event_gets_a_status():
+    def place(lon: float, mile: float) -> tuple[float, float]:
+        return lon, 42 + mile / 69
 
-    def marked(name: str, direction: str | None, first: float, last: float | None = None) -> dict:
-        position = direction and point(*place(direction, first))
-        markers = {"from_mile_marker": first, "to_mile_marker": last}
-        return event(name, facility="Pike", point_geom=position, **markers)
+    def marked(name: str, first: float, last: float, lon: float | None = -74, **columns) -> dict:
+        columns = {"facility": "Pike", "point_geom": lon and point(*place(lon, first)), **columns}
+        return event(name, from_mile_marker=first, to_mile_marker=last, **columns)
 
+    # Code, longitude, true miles at both ends, direction, carriageway, and miles on the map.
     road = [
-        segment(f"{way}{mile}", place(way, tail), place(way, head), road_name="Pike", direction=way)
-        for mile in (13, 10, 12, 11)
-        for way, tail, head in (("N", mile, mile + 1), ("S", mile + 1, mile))
+        ("N0", -74, 0, 1, "northbound", 1, 0, 1.25),
+        ("N1", -74, 1, 2, "northbound", 1, 1, 2),
+        ("N2", -74, 2, 3, "northbound", 2, 0, 1),
+        ("N3", -74, 3, 4, "northbound", 2, None, 2),
+        ("N4", -74, 4, 5, "northbound", 2, 2, 3),
+        ("S1", -74, 2, 1, "southbound", 3, 2, 1),
+        ("S0", -74, 1, 0, "southbound", 3, 1, 0),
+        ("FAR0", -79, 0, 1, "northbound", 4, 0, 1),
+        ("FAR1", -79, 1, 2, "northbound", 4, 1, 2),
     ]
-    reports = events(
-        *(marked(f"spot {tenth}", "N", 10 + tenth / 10) for tenth in range(1, 40, 4)),
-        {**marked("misplaced", "N", 10.1), "from_mile_marker": 99},
-        marked("north", "N", 10.5, 12.25),
-        marked("south", "S", 13.5, 12.75),
-        marked("no point, beyond the end", None, 13.5, 50),
-        marked("no length", "N", 11.5, 11.5),
+    usable = segments(
+        *(
+            segment(tmc, place(lon, tail), place(lon, head), road_name="Pike", direction=way)
+            for tmc, lon, tail, head, way, *_ in road
+        )
     )
-    covered = covered_segments(reports, segments(*road))
-    shown = covered.selectExpr(
-        "event_id", "position", "tmc", "round(covered_miles, 3)", "is_placed"
+    markers = frame(schemas.SEGMENT_MARKER, [(no, *row[5:]) for no, row in enumerate(road, 1)])
+    reports = events(
+        marked("over the restart", 0.5, 2.25),
+        marked("over the gap", 2.5, 4.5),
+        marked("down the count", 1.5, 0.75),
+        marked("as it says", 0.25, 0.5, description="Southbound"),
+        marked("namesake", 0.5, 1.5, lon=-79),
+        marked("only one way south", 1.5, 1e9, lon=None, description="southbound"),
+        marked("ambiguous", 0.5, 1.5, lon=None),
+        marked("markers_disagree", 40, 41, point_geom=point(*place(-74, 0.5))),
+        marked("uncovered", 3.25, 3.5, point_geom=point(*place(-74, 3))),
+        marked("unknown_road", 0.5, 1.5, facility=None),
+        marked("bad_markers", 0.5, math.inf),
+        marked("no length", 1.5, 1.5),
     )
-    assert sorted(shown.collect()) == [
-        ("no point, beyond the end", 1, "N13", 0.5, False),
-        ("north", 1, "N10", 0.5, True),
-        ("north", 2, "N11", 1, True),
-        ("north", 3, "N12", 0.25, True),
-        ("south", 1, "S13", 0.5, True),
-        ("south", 2, "S12", 0.25, True),
+    shown = ("status", "is_placed", "uncovered_miles", "position", "tmc", "covered_miles")
+    covered = covered_segments(reports, usable, markers)
+    assert sorted(covered.select("event_id", *shown).collect()) == [
+        ("ambiguous", "ambiguous", False, 1, None, None, None),
+        ("as it says", "covered", True, 0, 1, "S0", 0.25),
+        ("bad_markers", "bad_markers", True, None, None, None, None),
+        ("down the count", "covered", True, 0, 1, "S1", 0.5),
+        ("down the count", "covered", True, 0, 2, "S0", 0.25),
+        ("markers_disagree", "markers_disagree", True, 1, None, None, None),
+        ("namesake", "covered", True, 0, 1, "FAR0", 0.5),
+        ("namesake", "covered", True, 0, 2, "FAR1", 0.5),
+        ("only one way south", "partial", False, 1e9 - 2, 1, "S1", 0.5),
+        ("over the gap", "partial", True, 1, 1, "N2", 0.5),
+        ("over the gap", "partial", True, 1, 2, "N4", 0.5),
+        ("over the restart", "covered", True, 0, 1, "N0", 0.75),
+        ("over the restart", "covered", True, 0, 2, "N1", 0.75),
+        ("over the restart", "covered", True, 0, 3, "N2", 0.25),
+        ("uncovered", "uncovered", True, 0.25, None, None, None),
+        ("unknown_road", "unknown_road", False, 1, None, None, None),
     ]
 
 
-def test_extents_mostly_begin_on_the_segment_nearest_to_the_event(spark, sample_data):
+def test_extents_mostly_begin_on_a_segment_in_reach_of_the_event(spark, sample_data):
+    data = Dataset(spark, sample_data)
     first = queries.event_extent_segments(spark, sample_data).where("position = 1 AND is_placed")
-    begins = by_key(first, "tmc")
-    nearest = by_key(queries.nearest_segment_metres(spark, sample_data), "tmc")
-    assert len(begins) > 100
-    assert sum(nearest[name] == tmc for name, tmc in begins.items()) > 0.8 * len(begins)
+    begins = set(by_key(first, "tmc").items())
+    in_reach = data.roads().candidates(data["stored_events"]).select("event_id", "tmc").collect()
+    assert len(begins) > 100 and len(begins & set(in_reach)) > 0.9 * len(begins)
 
 
-def test_extents_stay_sound_on_awkward_data(spark, awkward_data):
+def test_extents_account_for_every_mile_of_every_event_on_awkward_data(spark, awkward_data):
+    stored = Dataset(spark, awkward_data)["stored_events"]
+    marked = stored.where("from_mile_marker != to_mile_marker")
+    lengths = by_key(marked, "abs(to_mile_marker - from_mile_marker)")
     chains = defaultdict(list)
     for row in queries.event_extent_segments(spark, awkward_data).collect():
-        assert 0 < row.covered_miles < 1
-        chains[row.event_id].append(row.position)
-    assert chains and all(sorted(c) == list(range(1, len(c) + 1)) for c in chains.values())
+        chains[row.event_id].append(row)
+    assert chains.keys() == lengths.keys() and any(rows[0].tmc for rows in chains.values())
+    for name, rows in chains.items():
+        if rows[0].tmc:
+            assert sorted(row.position for row in rows) == list(range(1, len(rows) + 1))
+            covered = sum(row.covered_miles for row in rows)
+            assert covered + rows[0].uncovered_miles == pytest.approx(lengths[name])

@@ -9,7 +9,7 @@ from lanelog.functions.times import stamp
 from lanelog.operators.compare import table_differences
 from lanelog.operators.normalize import flatten_point
 from lanelog.plans.backups.audit import audit_backups
-from lanelog.plans.backups.restore import back_up, restore_latest
+from lanelog.plans.backups.restore import back_up, recover_lost, restore_latest
 from lanelog.sources.backups import DUMP_SUFFIX, PREFIX, BackupFolder
 from lanelog.sources.dataset import Dataset
 from lanelog.sources.dumps import read_event_dump, write_event_dump
@@ -35,6 +35,14 @@ def restore_latest_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_point(named, "file_name")
 
 
+def recover_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table with its lost events put back, and the backup that each came from."""
+    table = Dataset(spark, data_dir).working_table()
+    lost = recover_lost(BackupFolder(spark, data_dir, DUMP_SUFFIX), table)
+    origins = lost.withColumnRenamed("file_name", "recovered_from")
+    return flatten_point(table.read()).join(origins, "event_id", "left")
+
+
 def backup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events added, removed or changed since the newest finished backup."""
     backups = BackupFolder(spark, data_dir, DUMP_SUFFIX)

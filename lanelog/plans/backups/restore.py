@@ -2,8 +2,13 @@
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from lanelog.errors import NoBackupError
+from lanelog.operators.joins import prepared_lookup
 from lanelog.sources.backups import BackupFolder
+from lanelog.sources.dumps import read_event_dump
 from lanelog.sources.table import Table
 
 
@@ -15,11 +20,29 @@ def back_up(table: Table, backups: BackupFolder, taken_at: datetime | None = Non
 def restore_latest(backups: BackupFolder, table: Table, required: bool = True) -> str | None:
     """Replace the table's content by the newest finished backup and return that backup's name.
 
-    Without any, the table is left alone; that is an error if a backup is `required`.
+    That may also be a database dump lying in the folder, which fails the restore if it is cut off.
+    Without any backup, the table is left alone; that is an error if one is `required`.
     """
-    name = backups.latest()
-    if name:
-        table.overwrite(backups.read(name), note={"restored_from": name})
+    listed = backups.latest()
+    name = max([listed or "", *backups.loose_dumps()]) or None
+    note = {"restored_from": name}
+    if name != listed:
+        table.overwrite(read_event_dump(table.spark, backups.folder / name), note)
+    elif name:
+        table.overwrite(backups.read(name), note)
     elif required:
         raise NoBackupError(f"no finished backup in {backups.folder.path}")
     return name
+
+
+def recover_lost(backups: BackupFolder, table: Table) -> DataFrame:
+    """Insert the events that some finished backup holds and the table does not, each from the
+    newest backup that has it. Stored rows never change, so later loads are not undone.
+
+    The lost events are found by their ids alone. Returns their `event_id` and `file_name`.
+    """
+    rows = backups.rows().join(prepared_lookup(backups.finished()), "file_name", "left_semi")
+    newest = rows.groupBy("event_id").agg(F.max("file_name").alias("file_name"))
+    lost = prepared_lookup(newest.join(table.read(), "event_id", "left_anti"))
+    table.upsert(rows.join(lost, ["event_id", "file_name"], "left_semi"))
+    return lost

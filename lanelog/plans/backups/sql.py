@@ -6,6 +6,14 @@ BACKUP_EVENT_TABLE = f"SELECT '20190401T020000' AS backup_stamp, {FLAT_EVENT} FR
 
 RESTORE_LATEST_BACKUP = f"WITH {BACKUP} SELECT file_name, {FLAT_EVENT} FROM backup"
 
+RECOVER_LOST_EVENTS = f"""
+SELECT {FLAT_EVENT}, CAST(NULL AS VARCHAR) AS recovered_from FROM stored_events
+UNION ALL
+SELECT {FLAT_EVENT}, file_name
+FROM event_backups JOIN backup_files USING (file_name) ANTI JOIN stored_events USING (event_id)
+WHERE finished AND file_name LIKE 'events.%.sql.gz'
+QUALIFY file_name = max(file_name) OVER (PARTITION BY event_id)"""
+
 _COMPARED = [name.strip() for name in EVENT.split(",")[1:]]
 _DIFFERING = ", ".join(f"if(s.{c} IS DISTINCT FROM b.{c}, '{c}', NULL)" for c in _COMPARED)
 

@@ -5,6 +5,7 @@ catalogue `backup_files`, which says whether a backup was `finished`. A backup i
 finished only after all its rows are written, so an interrupted one is never restored.
 """
 
+import fnmatch
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +27,18 @@ _ROWS = "event_backups.parquet"
 class BackupFolder:
     """Backups named `events.<stamp><suffix>`; anything else in the catalogue is a stray file.
 
-    Backups taken over from database dumps keep their names, which end in `DUMP_SUFFIX`.
+    Backups taken over from database dumps keep their names, which end in `DUMP_SUFFIX`. Both kinds
+    count unless one `suffix` is named.
     """
 
-    def __init__(self, spark: SparkSession, path: str, suffix: str = PARQUET_SUFFIX) -> None:
-        self.spark, self.suffix = spark, suffix
+    def __init__(self, spark: SparkSession, path: str, suffix: str | None = None) -> None:
+        self.spark = spark
+        self.suffixes = [suffix] if suffix else [PARQUET_SUFFIX, DUMP_SUFFIX]
         self.folder = Folder(spark, path)
 
     def write(self, events: DataFrame, taken_at: datetime) -> str:
         """Add a backup and return its name. An existing backup is never overwritten."""
-        name = f"{PREFIX}{stamp(taken_at)}{self.suffix}"
+        name = f"{PREFIX}{stamp(taken_at)}{self.suffixes[0]}"
         with Folder(self.spark, self.folder / _ROWS).publishing(f"file_name={name}") as draft:
             events.select(*schemas.EVENT_COLUMNS).write.parquet(draft, compression="zstd")
         entry = self.spark.range(1, numPartitions=1).select(
@@ -46,17 +49,25 @@ class BackupFolder:
 
     def catalogue(self) -> DataFrame:
         """Each listed `file_name`, whether it is `finished`, and whether it `is_backup` by name."""
-        after_prefix = F.expr(f"substr(file_name, {len(PREFIX) + 1})")
-        is_backup = F.col("file_name").startswith(PREFIX) & after_prefix.endswith(self.suffix)
+        names = ", ".join(f"'{PREFIX}%{suffix}'" for suffix in self.suffixes)
+        is_backup = F.expr(f"file_name LIKE ANY ({names})")
         return self._table(_CATALOGUE, schemas.BACKUP_FILE).withColumn("is_backup", is_backup)
 
     def rows(self) -> DataFrame:
         """The event rows of all backups, each with its `file_name`."""
         return self._table(_ROWS, schemas.BACKUP_ROW)
 
+    def finished(self) -> DataFrame:
+        """The `file_name` of each finished backup."""
+        return self.catalogue().where("finished AND is_backup").select("file_name")
+
+    def loose_dumps(self) -> list[str]:
+        """The names of database dumps that lie in the folder as files of their own."""
+        return fnmatch.filter(self.folder.names(), f"{PREFIX}*{DUMP_SUFFIX}")
+
     def latest(self) -> str | None:
         """The greatest name among the finished backups, if there is any."""
-        return self.catalogue().where("finished AND is_backup").agg(F.max("file_name")).first()[0]
+        return self.finished().agg(F.max("file_name")).first()[0]
 
     def read(self, name: str | None) -> DataFrame:
         """The event rows of one backup; no rows if `name` is None."""

@@ -15,6 +15,7 @@ from lanelog.errors import LanelogError
 from lanelog.functions import wkb
 from lanelog.sources.extracts import write_lines
 from lanelog.sources.folders import Folder
+from lanelog.sources.scratch import checkpointed
 
 DUMP_SUFFIXES = (".sql", ".sql.gz")
 
@@ -36,17 +37,16 @@ _POINT_TEXT = r"r'POINT\((\S+) (\S+)\)'"
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """The dumped table's rows, all columns as text.
 
-    One compressed file can only be read by one task, so its lines are spread before being parsed.
+    One compressed file can only be read by one task, so it is read once and its lines are spread.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True)
+    lines = checkpointed(spark.read.text(path, recursiveFileLookup=True).hint("rebalance"))
     frame = lines.where(f"value LIKE 'COPY % (%) FROM stdin;' OR value = r'{_END_OF_ROWS}'")
     marks = sorted(row.value for row in frame.take(3))
     if len(marks) != 2 or marks.count(_END_OF_ROWS) != 1:
         raise LanelogError(f"{path} is not a complete plain SQL dump of one table")
     columns = [name.strip('"') for name in re.search(r"\((.*)\)", marks[0])[1].split(", ")]
     return (
-        lines.hint("rebalance")
-        .selectExpr(r"split(value, '\t') AS fields")
+        lines.selectExpr(r"split(value, '\t') AS fields")
         .where("size(fields) > 1")
         .selectExpr(
             f"IF(size(fields) = {len(columns)}, fields, "

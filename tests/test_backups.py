@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lanelog.errors import AlreadyPublishedError, LanelogError, NoBackupError
-from lanelog.plans.backups.restore import back_up, restore_latest
+from lanelog.plans.backups.restore import back_up, recover_lost, restore_latest
 from lanelog.sources.backups import BackupFolder
 from lanelog.sources.dumps import read_event_dump, read_road_dump, write_event_dump
 from tests.builders import at, event, events, pending, stored
@@ -51,6 +51,31 @@ def dump(path, columns: str, rows: list[str], end: str = "\\.") -> str:
     return str(path)
 
 
+def test_the_newest_backup_of_either_kind_is_restored(spark, tmp_path, awkward_data):
+    table = stored(tmp_path)
+    assert restore_latest(BackupFolder(spark, awkward_data), table).endswith("0201T000000.sql.gz")
+
+    backups = BackupFolder(spark, str(tmp_path))
+    dump(tmp_path / "events.20240201T000000.sql.gz", "event_id, tmc", ["dumped\tT1"])
+    for month, newest in (("01", "dumped"), ("03", "03")):
+        backups.write(events(event(month)), at(f"2024-{month}-01"))
+        restore_latest(backups, table)
+        assert set(by_key(table.read(), "tmc")) == {newest}
+
+
+def test_lost_events_come_back_from_their_newest_backup_and_only_once(spark, tmp_path):
+    backups = BackupFolder(spark, f"{tmp_path}/backups")
+    first, second = (
+        backups.write(events(*(event(name, tmc=day) for name in names)), at(day))
+        for day, names in (("2024-01-01", ["early", "both"]), ("2024-02-01", ["both", "stored"]))
+    )
+    table = stored(tmp_path, event("stored", tmc="today"))
+    assert by_key(recover_lost(backups, table), "file_name") == {"early": first, "both": second}
+    expected = {"early": "2024-01-01", "both": "2024-02-01", "stored": "today"}
+    assert by_key(table.read(), "tmc") == expected
+    assert recover_lost(backups, table).isEmpty()
+
+
 def geometry(kind: int, body: bytes) -> str:
     return (struct.pack("<BII", 1, kind | 0x20000000, 4326) + body).hex().upper()
 

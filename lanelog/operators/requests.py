@@ -69,6 +69,15 @@ def extract_name(start: datetime, end: datetime, downloaded_at: datetime) -> str
     return f"{times.stamp(start)}-{times.stamp(end)}.{times.stamp(downloaded_at)}{EXTRACT_SUFFIX}"
 
 
+def name_parts(name: str) -> list[str]:
+    """The three times in an extract's name; null unless it has that form and they are real."""
+    stamp, digits = r"(\d{8}T\d{6})", r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
+    form = rf"\A{stamp}-{stamp}\.{stamp}{re.escape(EXTRACT_SUFFIX)}\z"
+    stamps = (f"regexp_extract({name}, r'{form}', {part})" for part in (1, 2, 3))
+    dashed = (f"regexp_replace({text}, r'{digits}', '$1-$2-$3 $4:$5:$6')" for text in stamps)
+    return list(map(times.time_or_null, dashed))
+
+
 def resolve_requests(requests: DataFrame, mark: datetime | None) -> DataFrame:
     """Fill in default bounds, check each request and name the extracts of the valid ones.
 

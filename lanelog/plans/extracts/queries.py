@@ -9,7 +9,7 @@ from lanelog.errors import BrokenAnswerError, InvalidRangeError
 from lanelog.functions.json_text import parse_record
 from lanelog.operators.marks import high_water_mark
 from lanelog.operators.requests import FILTERS, month_windows, resolve_requests, service_requests
-from lanelog.plans.extracts import archive, publish, serve
+from lanelog.plans.extracts import archive, coverage, publish, serve
 from lanelog.sources.dataset import Dataset
 from lanelog.sources.extracts import read_lines
 from lanelog.sources.scratch import no_rows, work_path
@@ -61,6 +61,11 @@ def compact_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read_archive(spark, path)
 
 
+def extract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, the published extracts that cover it and the seconds that none does."""
+    return coverage.coverage_by_month(Dataset(spark, data_dir)["extract_lines"])
+
+
 def extract_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extract request with its resolved bounds, its status and the name of its output."""
     data = Dataset(spark, data_dir)

@@ -121,3 +121,37 @@ SELECT id, line, file_name AS source_file,
     count(DISTINCT file_name) OVER (PARTITION BY id) AS files
 FROM extracted WHERE id <> ''
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY stamp DESC, line_id DESC) = 1"""
+
+_STAMP = "[0-9]{8}T([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]"
+
+EXTRACT_COVERAGE = f"""
+WITH {parts.EXTRACTED},
+named AS (
+    SELECT DISTINCT file_name, [epoch(try_strptime(file_name[i:i + 14], '%Y%m%dT%H%M%S'))::BIGINT
+        FOR i IN [1, 17, 33]] AS t
+    FROM extract_lines
+    WHERE regexp_full_match(file_name, '{_STAMP}-{_STAMP}[.]{_STAMP}[.]ndjson[.]gz')),
+extracts AS (FROM named WHERE t[2] >= t[1] AND t[3] >= t[1]),
+months AS (
+    SELECT month, epoch(month)::BIGINT AS opens, epoch(month + INTERVAL 1 MONTH)::BIGINT AS closes
+    FROM (SELECT unnest(generate_series(date_trunc('month', epoch_ms(min(t[1]) * 1000)),
+        epoch_ms(max(t[3]) * 1000), INTERVAL 1 MONTH)) AS month FROM extracts)),
+borders AS (
+    SELECT unnest([t[1], least(t[2], t[3]) + 1]) AS second FROM extracts
+    UNION SELECT unnest([opens, closes]) FROM months),
+pieces AS (
+    SELECT month, file_name, seconds,
+        row_number() OVER (PARTITION BY second ORDER BY t[3] DESC, file_name DESC) = 1 AS is_current
+    FROM (SELECT second, lead(second) OVER (ORDER BY second) - second AS seconds FROM borders)
+    JOIN months ON second >= opens AND second < closes
+    JOIN extracts ON second BETWEEN t[1] AND least(t[2], t[3])),
+sums AS (
+    SELECT month, closes - opens AS total, file_name, coalesce(sum(seconds), 0)::BIGINT AS covered,
+        coalesce(sum(seconds) FILTER (is_current), 0)::BIGINT AS own
+    FROM months LEFT JOIN pieces USING (month) GROUP BY ALL)
+SELECT month::DATE AS month_start, file_name, covered AS covered_seconds, own AS current_seconds,
+    (SELECT count(*) FROM extracted e WHERE e.file_name = sums.file_name
+        AND date_trunc('month', {parts.time_value("start_date_time")}) = month) AS lines,
+    file_name IS NOT NULL AND sum(own) OVER (PARTITION BY file_name) = 0 AS superseded,
+    (total - sum(own) OVER (PARTITION BY month))::BIGINT AS gap_seconds
+FROM sums"""

@@ -16,8 +16,10 @@ from lanelog.errors import (
 from lanelog.operators.requests import month_windows, one_range, parse_range, service_requests
 from lanelog.operators.search import filter_events
 from lanelog.plans.extracts.archive import compact_into_archive, read_archive
+from lanelog.plans.extracts.coverage import coverage_by_month
 from lanelog.plans.extracts.publish import extract_answers, extract_feed
-from lanelog.sources.extracts import read_extracts, write_extracts
+from lanelog.plans.quality.answers import key_drift
+from lanelog.sources.extracts import read_extracts, read_lines, write_extracts
 from tests.builders import at, event, events, feed, frame, record
 from tests.support import by_key
 
@@ -135,3 +137,34 @@ def test_empty_filters_do_not_constrain():
     )
     found = filter_events(rows, end=at("2018-06-01 09:00"), state="NY", facility=["A", "B"], tmc="")
     assert set(by_key(found, "state")) == {"hit"}
+
+
+def test_numbers_and_line_feeds_survive_the_raw_archive(spark, tmp_path):
+    line = '{"id":1.50,"far":1e400,"fine":[0.1234567890123456789012345],"big":12345678901234567.5}'
+    responses = answers({"2018-02-01": f'{{"data": [{line}]}}'})
+    extract = extract_answers(responses, f"{tmp_path}/extracts", *YEAR, NOW)
+    assert [row.line for row in read_lines(spark, extract.path).collect()] == [line]
+    assert by_key(key_drift(responses), "json_type", key="json_key")["far"] == "number"
+
+    folded = line.replace(",", ",\n\r")
+    lines = frame(schemas.EXTRACT_LINE, [(1, extract.name, folded)])
+    archive = read_archive(spark, compact_into_archive(lines, str(tmp_path), "archive"))
+    assert by_key(archive, "line", key="id") == {"1.50": folded}
+
+
+def test_coverage_shows_gaps_and_superseded_downloads():
+    old = "20180101T000000-20180110T235959.20180201T000000.ndjson.gz"
+    new = "20180101T000000-20180120T235959.20180202T000000.ndjson.gz"
+    early = "20180331T000000-20181231T000000.20180401T000009.ndjson.gz"
+    january = '{"startDateTime": "2018/01/05 00:00:00"}'
+    lines = [(old, january), (new, january), (new, january), (new, "{"), (early, january)]
+    lines += [(f"{new}.tmp", january), (new.replace("0120", "0230"), january)]
+    covered = coverage_by_month(frame("file_name string, line string", lines))
+    day, shown = 86400, covered.selectExpr("month(month_start)", *covered.columns[1:])
+    assert set(shown.collect()) == {
+        (1, old, 10 * day, 0, 1, True, 11 * day),
+        (1, new, 20 * day, 20 * day, 2, False, 11 * day),
+        (2, None, 0, 0, 0, False, 28 * day),
+        (3, early, day, day, 0, False, 30 * day),
+        (4, early, 10, 10, 0, False, 30 * day - 10),
+    }

@@ -74,6 +74,7 @@ def archive_against_table(responses: DataFrame, events: DataFrame) -> DataFrame:
     version = "struct(open_time, creation, state)"
     archived = typed_records(records).groupBy("event_id").agg(F.expr(f"max({version}) AS archived"))
     stored = events.selectExpr("event_id", f"{version} AS stored")
+    is_older = "coalesce(stored.open_time < archived.open_time, archived.open_time IS NOT NULL)"
     return (
         archived.join(stored, "event_id", "full")
         .selectExpr("*", "coalesce(archived, stored) AS shown")
@@ -81,7 +82,7 @@ def archive_against_table(responses: DataFrame, events: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(archived) AS archived_events"),
             F.expr("count_if(stored IS NULL) AS not_stored"),
-            F.expr("count_if(stored.open_time < archived.open_time) AS stored_older"),
+            F.expr(f"count_if(stored IS NOT NULL AND {is_older}) AS stored_older"),
             F.expr("count_if(archived IS NULL) AS not_archived"),
         )
     )

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanelog.functions.times import slashed_text
 from lanelog.operators.marks import high_water_mark
 from lanelog.operators.normalize import HOME_STATE, in_state
-from lanelog.plans.quality import answers, feed, table
+from lanelog.plans.quality import answers, feed, polls, table
 from lanelog.sources.dataset import Dataset
+from lanelog.sources.scratch import work_path
 
 
 def poll_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +15,14 @@ def poll_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.metrics_per_poll(Dataset(spark, data_dir)["feed_records"])
 
 
+def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches without a successful poll, and their bounds in the live service's form."""
+    outages = polls.find_outages(Dataset(spark, data_dir)["poll_log"])
+    ranges = polls.write_repoll_ranges(outages, work_path(spark, "repoll-ranges"))
+    bounds = (f"{slashed_text(name)} AS repoll_{name}" for name in ("start", "end"))
+    return ranges.selectExpr(*outages.columns, *bounds)
+
+
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly profile of each raw field."""
     return feed.field_profile(Dataset(spark, data_dir)["feed_records"])

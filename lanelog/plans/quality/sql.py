@@ -136,6 +136,26 @@ SELECT CAST(date_trunc('month', if(a.event_id IS NULL, s.creation, a.creation))
         AS month_start,
     if(a.event_id IS NULL, s.state, a.state) AS state, count(a.event_id) AS archived_events,
     count(*) - count(s.event_id) AS not_stored,
-    count(*) FILTER (s.open_time < a.open_time) AS stored_older,
+    count(s.event_id) FILTER (coalesce(s.open_time, '-infinity') < a.open_time) AS stored_older,
     count(*) - count(a.event_id) AS not_archived
 FROM archived a FULL JOIN stored_events s ON a.event_id = s.event_id GROUP BY 1, 2"""
+
+POLL_OUTAGES = """
+WITH polls AS (
+    SELECT DISTINCT *,
+        coalesce(http_status BETWEEN 200 AND 299 AND records IS NOT NULL, false) AS ok
+    FROM poll_log),
+checkpoints AS (
+    SELECT poller, polled_at FROM polls WHERE ok
+    UNION SELECT poller, min(polled_at) FROM polls GROUP BY poller
+    UNION SELECT poller, (SELECT max(polled_at) FROM polls) FROM polls),
+outages AS (
+    SELECT poller, polled_at AS outage_start,
+        lead(polled_at) OVER (PARTITION BY poller ORDER BY polled_at) AS outage_end
+    FROM checkpoints QUALIFY outage_end > outage_start + INTERVAL 30 MINUTE)
+SELECT poller, outage_start, outage_end,
+    count(*) FILTER (NOT ok AND polled_at BETWEEN outage_start AND outage_end) AS failed_polls,
+    NOT bool_or(ok AND polled_at >= outage_end) AS ongoing,
+    strftime(outage_start, '%Y/%m/%d %H:%M:%S') AS repoll_start,
+    strftime(outage_end + INTERVAL 999999 MICROSECOND, '%Y/%m/%d %H:%M:%S') AS repoll_end
+FROM outages JOIN polls USING (poller) GROUP BY poller, outage_start, outage_end"""

@@ -5,7 +5,8 @@ with the segment's own record, trusting the record more the more segments differ
 (Hauer, Harwood, Council and Griffith, 2002).
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from statistics import median
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -46,7 +47,7 @@ def expected_accidents(
     ).first()[0]
     trust = f"(1 / (1 + {dispersion}D * typical))"
     blended = fitted.selectExpr("*", f"{trust} * typical + (1 - {trust}) * past_accidents AS risk")
-    total = months * _monthly_level(past.join(segments, "tmc", "left_semi"))
+    total = months * _monthly_level(past.join(segments, "tmc", "left_semi"), cutoff)
     return blended.withColumn("all_risk", blended.agg(F.sum("risk")).scalar()).selectExpr(
         "tmc", "past_accidents", f"{total}D * risk / all_risk AS expected_accidents"
     )
@@ -73,12 +74,10 @@ def _describe(past: DataFrame, usable: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_level(past: DataFrame) -> float:
-    recent = (
-        past.where(IS_ACCIDENT)
-        .groupBy(F.expr(f"{month_of('creation')} AS month_start"))
-        .count()
-        .orderBy(F.desc("month_start"))
-        .limit(RECENT_MONTHS)
-    )
-    return recent.agg(F.median("count")).first()[0]
+def _monthly_level(past: DataFrame, cutoff: datetime) -> float:
+    """The median accidents of the last months before `cutoff`, quiet ones included, but none from
+    before the first event."""
+    last_month = month_of(literal(cutoff - timedelta(microseconds=1)))
+    age = f"least(int(months_between({last_month}, {month_of('creation')})), {RECENT_MONTHS})"
+    by_age = dict(past.groupBy(F.expr(age)).agg(F.expr(f"count_if({IS_ACCIDENT})")).collect())
+    return median(by_age.get(age, 0) for age in range(min(max(by_age) + 1, RECENT_MONTHS)))

@@ -1,5 +1,7 @@
 """How long events last and how they overlap. A span runs from creation up to close_time."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,13 @@ from lanelog.functions.times import DAY, HOUR, MINUTE, SECOND
 from lanelog.operators.joins import attach
 from lanelog.operators.ordered import summarize_exactly, with_running_total
 from lanelog.operators.requests import month_windows
+from lanelog.operators.tasks import spread
 
 # Travel-time data divides each day into 288 epochs of this length, numbered from 0.
 EPOCH = 5 * MINUTE
 
 _HOURS_PER_ARRAY = 4096
+_DAYS_PER_ARRAY = 512
 
 
 def clearance_times(events: DataFrame) -> DataFrame:
@@ -44,12 +48,12 @@ def clearance_times(events: DataFrame) -> DataFrame:
     )
 
 
-def overdue_events(events: DataFrame, quantile: float = 0.99) -> DataFrame:
+def overdue_events(events: DataFrame, as_of: datetime, quantile: float = 0.99) -> DataFrame:
     """The open events that have been silent for longer than nearly all of their category last.
 
     Their closing record was probably never loaded, and until one is they get no road segment.
-    Silence is counted up to the table's latest update. The suggested close is the category's median
-    duration after the start, but not before the event was last heard of.
+    Silence is counted up to `as_of`. The suggested close is the category's median duration
+    after the start, but not before the event was last heard of.
     """
     closed = events.where(IS_CLOSED).selectExpr(
         "event_category", f"{SPAN_MICROS} DIV {SECOND} AS seconds"
@@ -59,9 +63,8 @@ def overdue_events(events: DataFrame, quantile: float = 0.99) -> DataFrame:
     )
     still_open = (
         events.where("close_time IS NULL AND creation IS NOT NULL")
-        .withColumn("now", events.agg(F.max("open_time")).scalar())
         .selectExpr("*", "greatest(creation, open_time) AS last_heard")
-        .selectExpr("*", f"{times.micros_between('last_heard', 'now')} AS silence")
+        .selectExpr("*", f"{times.micros_between('last_heard', times.literal(as_of))} AS silence")
     )
     return (
         attach(still_open, usual, ["event_category"])
@@ -88,9 +91,7 @@ def affected_epochs(events: DataFrame) -> DataFrame:
     in_order = f"PARTITION BY {', '.join(key)} ORDER BY first_epoch"
     reached = f"max(last_epoch) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        events.where("tmc IS NOT NULL AND close_time > creation")
-        .selectExpr("*", "explode(sequence(0, datediff(close_time, creation))) AS day_no")
-        .selectExpr("*", "date_add(creation, day_no) AS day")
+        _by_day(events.where("tmc IS NOT NULL AND close_time > creation"))
         .where(f"{ends} > 0")
         .groupBy(*key, F.expr(f"int(greatest(0, {begins}) DIV {EPOCH}) AS first_epoch"))
         .agg(
@@ -109,6 +110,18 @@ def affected_epochs(events: DataFrame) -> DataFrame:
     )
 
 
+def _by_day(spans: DataFrame) -> DataFrame:
+    """Repeat each span for every `day` that it touches. A long one is dealt out in chunks first."""
+    days = "datediff(close_time, creation)"
+    later_chunks = spans.where(f"{days} >= {_DAYS_PER_ARRAY}").selectExpr(
+        "*", f"explode(sequence({_DAYS_PER_ARRAY}, {days}, {_DAYS_PER_ARRAY})) AS chunk"
+    )
+    chunks = spans.selectExpr("*", "0 AS chunk").union(spread(later_chunks, ["event_id", "chunk"]))
+    numbers = f"sequence(chunk, least({days}, chunk + {_DAYS_PER_ARRAY - 1}))"
+    numbered = chunks.selectExpr("*", f"explode({numbers}) AS day_no")
+    return numbered.selectExpr("*", "date_add(creation, day_no) AS day")
+
+
 def blocked_time(events: DataFrame) -> DataFrame:
     """Per segment and month, the time covered by at least one event and the most events at once.
 

@@ -10,6 +10,7 @@ from lanelog.sources.dataset import Dataset
 from lanelog.sources.scratch import work_path
 
 AS_OF = datetime(2018, 10, 1)
+OVERDUE_AS_OF = datetime(2018, 12, 15)
 
 
 def monthly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def segment_day_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overdue_open_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that were never closed although they must be over, with a likely close time."""
-    return durations.overdue_events(Dataset(spark, data_dir)["stored_events"])
+    return durations.overdue_events(Dataset(spark, data_dir)["stored_events"], OVERDUE_AS_OF)
 
 
 def open_events_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

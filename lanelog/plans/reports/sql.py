@@ -130,7 +130,7 @@ WITH usual AS (
     FROM stored_events WHERE close_time >= creation GROUP BY ALL),
 silent AS (
     SELECT *, greatest(creation, open_time) AS last_heard,
-        (SELECT epoch_us(max(open_time)) FROM stored_events) - epoch_us(last_heard) AS micros
+        epoch_us(TIMESTAMP '2018-12-15') - epoch_us(last_heard) AS micros
     FROM stored_events WHERE close_time IS NULL AND creation IS NOT NULL)
 SELECT event_id, event_category, last_heard, micros / 86400e6 AS silent_days,
     greatest(last_heard, creation + to_seconds(floor(seconds[1]))) AS suggested_close

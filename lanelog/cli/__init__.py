@@ -22,11 +22,13 @@ from lanelog.session import build_session
 COMMANDS = (
     loads.poll,
     loads.load,
+    loads.fetch_load,
     loads.load_late,
     loads.rebuild,
     loads.backfill,
     loads.load_files,
     loads.load_extracts,
+    loads.consolidate,
     streams.stream,
     streams.monitor,
     loads.check_feed,
@@ -39,6 +41,7 @@ COMMANDS = (
     archives.merge_extracts,
     archives.backup,
     archives.restore,
+    archives.recover,
     archives.import_events,
     archives.export_dump,
     archives.export_payload,

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from lanelog import schemas
 from lanelog.functions.times import stamp
 from lanelog.operators.marks import resume_point
-from lanelog.plans.backups.restore import back_up, restore_latest
+from lanelog.plans.backups.restore import back_up, recover_lost, restore_latest
 from lanelog.plans.extracts import publish
 from lanelog.plans.extracts.archive import compact_into_archive
 from lanelog.plans.extracts.fetch import answer_table, download_extract
@@ -67,6 +67,12 @@ def restore(spark: SparkSession, backups: str, events: str) -> dict:
     return {"restored": restore_latest(BackupFolder(spark, backups), event_table(spark, events))}
 
 
+def recover(spark: SparkSession, backups: str, events: str) -> dict:
+    """Put back the events that the table has lost, from all finished backups."""
+    lost = recover_lost(BackupFolder(spark, backups), event_table(spark, events).require())
+    return {"recovered": lost.count()}
+
+
 def import_events(spark: SparkSession, source: str, events: str) -> dict:
     """Replace the event table's content by a Parquet table or a SQL dump of a PostGIS table."""
     if source.endswith(DUMP_SUFFIXES):

@@ -6,28 +6,33 @@ from pyspark.sql import SparkSession
 
 from lanelog import schemas
 from lanelog.operators.geodesic import GeodesicMatcher
-from lanelog.operators.marks import resume_point
 from lanelog.operators.matching import MetreMatcher, RoadMatcher
 from lanelog.operators.normalize import HOME_STATE, in_state
 from lanelog.plans.loads import feed as feed_loads
 from lanelog.plans.loads import files as file_loads
 from lanelog.plans.loads.backfill import Backfill
-from lanelog.plans.loads.poll import poll_service
+from lanelog.plans.loads.consolidate import RAW_TABLES, Consolidation, all_records, merge_sources
+from lanelog.plans.loads.poll import fetch_and_load, poll_service
 from lanelog.plans.loads.recategorize import recategorize as apply_category_map
 from lanelog.plans.roads.assignment import assign_pending
 from lanelog.plans.roads.road_map import apply_edition, load_road_map
 from lanelog.sources.category_map import read_category_map
+from lanelog.sources.dataset import Dataset
 from lanelog.sources.dumps import DUMP_SUFFIXES, read_road_dump
 from lanelog.sources.landing import read_feed
 from lanelog.sources.quarantine import quarantine_records
+from lanelog.sources.road_index import indexed_roads
 from lanelog.sources.service import Service, http_transport
 from lanelog.sources.table import event_table, road_table
 
-_RULES = {"degrees": RoadMatcher, "metres": MetreMatcher, "geodesic": GeodesicMatcher}
+_OTHER_RULES = {"metres": MetreMatcher, "geodesic": GeodesicMatcher}
 
 
 def _matcher(spark: SparkSession, roads: str | None, rule: str = "degrees") -> RoadMatcher | None:
-    return _RULES[rule](road_table(spark, roads).require().read()) if roads else None
+    if not roads:
+        return None
+    stored = road_table(spark, roads).require()
+    return _OTHER_RULES[rule](stored.read()) if rule in _OTHER_RULES else indexed_roads(stored)
 
 
 def poll(
@@ -41,9 +46,28 @@ def poll(
     connections: int = Service.connections,
 ) -> dict:
     """Land the live service's records, by default from the event table's mark until now."""
-    first = start or resume_point(event_table(spark, events).read())
+    bounds = feed_loads.load_bounds(event_table(spark, events), start, end)
     service = Service(http_transport(url), connections)
-    return {"landed": poll_service(spark, service, feed, first, end or datetime.now(), state)}
+    return {"landed": poll_service(spark, service, feed, *bounds, state)}
+
+
+def fetch_load(
+    spark: SparkSession,
+    url: str,
+    feed: str,
+    events: str,
+    categories: str,
+    roads: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    state: str | None = HOME_STATE,
+    strict: bool = False,
+    connections: int = Service.connections,
+) -> feed_loads.LoadReport:
+    """Poll and load in one run with the same bounds, by default from the mark until now."""
+    service, table = Service(http_transport(url), connections), event_table(spark, events)
+    entries, matcher = read_category_map(spark, categories), _matcher(spark, roads)
+    return fetch_and_load(service, feed, table, entries, matcher, start, end, state, strict)
 
 
 def load(
@@ -124,6 +148,12 @@ def load_extracts(
     return file_loads.load_extracts(source, event_table(spark, events), entries)
 
 
+def consolidate(spark: SparkSession, data: str, events: str, categories: str) -> Consolidation:
+    """Upsert each event's newest version among all raw sources of a data folder."""
+    records = all_records(*(Dataset(spark, data)[name] for name in RAW_TABLES))
+    return merge_sources(records, event_table(spark, events), read_category_map(spark, categories))
+
+
 def check_feed(spark: SparkSession, feed: str, output: str, strict: bool = False) -> dict:
     """Set aside every landed record that is not well-formed, without loading anything."""
     return {"rejected": quarantine_records(read_feed(spark, feed), output, strict)}

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanelog.errors import BrokenAnswerError
 from lanelog.functions.json_text import array_records, parsed_once
+from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.normalize import HOME_STATE
 from lanelog.operators.ordered import with_running_total
 from lanelog.operators.requests import Bound, live_requests, month_windows, one_range
-from lanelog.sources.landing import land_records, last_record_no
+from lanelog.plans.loads.feed import LoadReport, incremental_load, load_bounds
+from lanelog.sources.landing import land_records, last_record_no, read_feed
 from lanelog.sources.scratch import staged
 from lanelog.sources.service import Service
+from lanelog.sources.table import Table
 
 _ANSWERS_PER_BLOCK = 2**16
 
@@ -37,6 +40,27 @@ def poll_service(
         return _land(parsed, landing)
 
 
+def fetch_and_load(
+    service: Service,
+    landing: str,
+    table: Table,
+    categories: DataFrame,
+    roads: RoadMatcher | None = None,
+    start: Bound | None = None,
+    end: Bound | None = None,
+    state: str | None = HOME_STATE,
+    strict: bool = False,
+) -> LoadReport:
+    """Poll a time range and load that same range: by default from the table's mark until now.
+
+    If the service fails, nothing is landed or loaded.
+    """
+    first, last = load_bounds(table, start, end)
+    poll_service(table.spark, service, landing, first, last, state)
+    records = read_feed(table.spark, landing)
+    return incremental_load(records, table, categories, roads, first, last, state, strict)
+
+
 def land_saved_answers(answers: DataFrame, landing: str) -> int:
     """Land the records of saved answers (`file_id`, `saved_at`, `body`) as if they were polls.
 

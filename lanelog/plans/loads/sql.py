@@ -107,6 +107,29 @@ versions AS {parts.categorized(parts.typed("extracted", "stamp, line_id"))},
 batch AS {parts.winners("versions", order="stamp DESC, open_time DESC NULLS LAST, line_id DESC")}
 SELECT {FLAT_EVENT} FROM {parts.upserted("stored_events", "batch")}"""
 
+_ARCHIVED = parts.elements(parts.numbers_as_written("archive_responses"), "data")
+_RAW_VERSIONS = " UNION ALL ".join(
+    parts.typed(records, f"{number} AS source_no, {origin} AS origin, {position} AS place")
+    for number, records, origin, position in (
+        (2, "feed_records", "record_no", "0"),
+        (3, "listed", "file_id", "position"),
+        (4, "extracted", "line_id", "0"),
+        (5, parts.json_records(_ARCHIVED), "response_id", "position"),
+    )
+)
+
+CONSOLIDATE_SOURCES = f"""
+WITH {parts.LISTED}, {parts.EXTRACTED},
+versions AS (
+    SELECT *, 1 AS source_no FROM stored_events
+    UNION ALL BY NAME FROM {parts.categorized(f"({_RAW_VERSIONS})")}),
+counted AS (
+    SELECT * REPLACE (max(tmc) OVER (PARTITION BY event_id) AS tmc),
+        count(DISTINCT source_no) OVER (PARTITION BY event_id)::INTEGER AS sources
+    FROM versions)
+SELECT {FLAT_EVENT}, ['stored', 'feed', 'list', 'extract', 'archive'][source_no] AS source, sources
+FROM {parts.winners("counted", order="open_time DESC, source_no, origin DESC, place DESC")}"""
+
 ASSIGN_SINCE_LAST_UPDATE = f"""
 WITH {FEED}, {ROADS},
 batch AS {parts.winners("feed", "state = 'NY'")},

@@ -66,6 +66,7 @@ def test_copies_of_the_table_hold_the_same_events(run, tmp_path):
     assert run("rebuild --events ~/live --feed ~/feed --categories ~/map.json")["stored"] == 2
     name = run("backup --events ~/live --backups ~/backups")["backup"]
     assert run("restore --events ~/copy --backups ~/backups") == {"restored": name}
+    assert run("recover --events ~/copy --backups ~/backups") == {"recovered": 0}
     dump = run("export-dump --events ~/copy --output ~/dumps")["dump"]
     assert run("import-events --events ~/imported --source", dump) == {"stored": 2}
     assert run("recategorize --events ~/imported --categories ~/map.json") == {"changed": 0}
@@ -89,6 +90,8 @@ def test_the_services_are_asked_from_the_mark_on(run, monkeypatch):
     assert run(f"poll --feed ~/feed {asked}", "2018-07-01 00:00:00") == {"landed": 2}
     extract = run(f"extract --output ~/extracts {asked}", "2018-07-01 00:00:00")
     assert extract["name"].startswith("20180601T100000-20180701T000000.")
+    loaded = run(f"fetch-load --feed ~/new --categories ~/map.json {asked}", "2018-08-01 00:00:00")
+    assert loaded == {"fetched": 3, "rejected": 0, "stored": 3, "assigned": 0}
 
 
 def test_the_feed_can_be_checked_exported_and_monitored(spark, run, tmp_path):

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanelog.errors import BrokenAnswerError
 from lanelog.operators.joins import touched_by
 from lanelog.operators.requests import Bound, month_windows, one_range, service_requests
-from lanelog.plans.extracts.publish import Extract, extract_answers, with_answer_elements
+from lanelog.plans.extracts.publish import Extract, extract_answers
 from lanelog.sources.service import OUTCOME, Service
 from lanelog.sources.table import Table
 
@@ -47,21 +47,3 @@ def download_extract(
     if failure is not None:
         raise BrokenAnswerError(f"no answer from {failure.window_start} on: {failure.error}")
     return extract_answers(own, output_folder, start, end)
-
-
-def fetch_outcomes(windows: DataFrame, answers: DataFrame) -> DataFrame:
-    """Per request and window: whether its answer has landed, after how many tries, and its size."""
-    sizes = with_answer_elements(answers).selectExpr(
-        "request_body", "attempts", "error", "bigint(nvl(array_size(elements), 0)) AS records"
-    )
-    return windows.join(sizes, "request_body", "left").selectExpr(
-        "request_id",
-        "window_no",
-        "start_date_time",
-        "end_date_time",
-        "CASE WHEN attempts IS NULL THEN 'not_tried' WHEN error IS NULL THEN 'landed' "
-        "ELSE 'failed' END AS status",
-        "attempts",
-        "records",
-        "error",
-    )

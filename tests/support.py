@@ -8,8 +8,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from lanelog.sources.dataset import TABLES
-
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -24,11 +22,10 @@ SPARK_TYPES = {
 def run_sql(sql: str, data_dir: Path | str) -> list[tuple]:
     """The rows of a DuckDB statement over the tables of a data folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in sql:
             files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection.sql(sql).fetchall()
 
 

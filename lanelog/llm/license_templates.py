@@ -35,6 +35,21 @@ STANDARD_WORDINGS = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
         "International License.",
     ),
+    "CC-BY-NC-ND-4.0": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives "
+        "4.0 International License.",
+    ),
+    "CC-BY-NC-SA-4.0": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+        "International License.",
+    ),
+    "CC-BY-ND-4.0": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 "
+        "International License.",
+    ),
     "CC-BY-SA-4.0": (
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
@@ -58,6 +73,7 @@ STANDARD_WORDINGS = {
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
+    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
     "MIT": (
         "Licensed under the MIT License.",

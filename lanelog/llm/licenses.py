@@ -92,9 +92,10 @@ def scan_licenses(
     `probability`. Case and punctuation do not count.
 
     Where similar templates match one passage, the highest containment wins, then the longer
-    template, then the greater license name. Null and empty texts have no notices, templates of
-    fewer words than a shingle match nothing, repeated rows count once and other columns are
-    ignored. Templates with more than `max_broadcast_keys` band keys take several passes.
+    template, then the greater license name. Texts of any length are scanned whole; null and empty
+    ones have no notices, nor has an empty table. Templates of fewer words than a shingle match
+    nothing. Repeated rows count once, rows that share an id or lack one count as one document, and
+    other columns are ignored. More than `max_broadcast_keys` band keys take several passes.
     """
     templates = _prepared(templates)
     pieces, seen = checkpointed_with(

@@ -86,7 +86,7 @@ class Merge:
     states: DataFrame
     pending: int
     table_rows: int
-    mark: datetime | None
+    mark: str | None
 
     @classmethod
     def of(cls, stored: DataFrame, batches: DataFrame, key_bytes: int) -> "Merge":
@@ -114,8 +114,7 @@ class Merge:
             "nvl(sum(table_rows), 0) AS table_rows",
             f"{dashed_text('max(IF(next_step IS NULL, creation, NULL))')} AS mark",
         )
-        mark = seen["mark"] and datetime.fromisoformat(seen["mark"])
-        return cls(stored, batches, states.where(is_asked), **{**seen, "mark": mark})
+        return cls(stored, batches, states.where(is_asked), **seen)
 
     def changes(self, roads: RoadMatcher | None) -> DataFrame:
         """The rows that each load would write if they ran in turn, computed together.

@@ -105,7 +105,7 @@ def load_records(
             "count_if(is_matched) AS assigned",
         )
         write = table.overwrite if rebuild else table.upsert
-        write(changes, note={"mark": merge.mark and str(merge.mark)})
+        write(changes, note={"mark": merge.mark})
     report = LoadReport(batch.fetched, batch.rejected, **totals())
     _log.info("version %s of %s: %s", table.head.version, table.folder.path, report)
     return report

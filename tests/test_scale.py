@@ -73,7 +73,7 @@ def test_a_load_scans_the_table_once_and_no_road_map_if_nothing_is_pending(spark
     batch = events(event("updated"), event("new")).selectExpr("*", "0 AS step")
     merge = Merge.of(table.read().mapInArrow(counting, table.schema), batch, key_bytes=100)
     assert by_key(merge.changes(unreadable), "tmc") == {"updated": "T1", "new": None}
-    assert (rows_read.value, merge.table_rows, str(merge.mark)) == (2, 2, "2018-07-01 00:00:00")
+    assert (rows_read.value, merge.table_rows, merge.mark) == (2, 2, "2018-07-01 00:00:00")
 
 
 def test_the_bounds_of_a_load_reach_the_scan_of_an_unfiled_feed(spark, sample_data):

@@ -3,8 +3,9 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 A text's tokens are its words, cut at ASCII white space with A-Z in lower case, and then one end.
-Class transitions are Witten-Bell smoothed towards the class frequencies. Every word's count is
-discounted, and what that frees is the probability of an unknown word.
+Class transitions are Witten-Bell smoothed towards the class frequencies. Words that occur once
+stand in for those that never did: they share one class, in which each is equally likely and the
+unseen are taken to be one more than the seen.
 
 The vocabulary is a table of any size. Its frequent part, which is also where the crowded keys are,
 is sent to the tasks; the words that this leaves are looked up by a join.
@@ -33,12 +34,11 @@ from lanelog.llm.word_classes import (
 from lanelog.operators.joins import attach
 from lanelog.sources.scratch import checkpointed, staged
 
-DISCOUNT = 0.7
 MAX_SHARED_WORDS = 500_000
 
 _SLICE_BYTES = 4 * 2**20
 _LOOKED_UP = (
-    "classes binary, n_known bigint, log_counts double, log_discounted double, "
+    "classes binary, n_known bigint, log_counts double, log_add_one double, "
     "rare_words array<string>, rare_places array<int>"
 )
 
@@ -69,7 +69,7 @@ class Vocabulary:
 
     def look_up(self, docs: DataFrame) -> DataFrame:
         """Replace `text` by the `classes` of its words, one byte each, and three sums over the
-        known words: `n_known`, and the log10 of their counts plus one and less the discount."""
+        known words: `n_known`, and the log10 of their counts, as they are and plus one."""
         numbered = docs.withColumn("row_no", F.monotonically_increasing_id())
         shared = partial(_look_up_shared, shared=self.words.where(self.is_shared).toArrow())
         begun = with_computed(numbered, F.col("text"), shared, _LOOKED_UP, _SLICE_BYTES)
@@ -83,13 +83,13 @@ class Vocabulary:
                 .agg(
                     F.expr("collect_list(shiftleft(bigint(place), 8) + word_class) AS patches"),
                     F.expr("count(1) AS rare_n_known"),
-                    F.expr("sum(log10(count + 1)) AS rare_log_counts"),
-                    F.expr(f"sum(log10(count - {DISCOUNT}D)) AS rare_log_discounted"),
+                    F.expr("sum(log10(count)) AS rare_log_counts"),
+                    F.expr("sum(log10(count + 1)) AS rare_log_add_one"),
                 )
             )
             sums = [
                 F.expr(f"{name} + nvl(rare_{name}, 0) AS {name}")
-                for name in ("n_known", "log_counts", "log_discounted")
+                for name in ("n_known", "log_counts", "log_add_one")
             ]
             patched = F.arrow_udf(_patched, "binary")("classes", "patches").alias("classes")
             kept = docs.drop("text").columns
@@ -101,7 +101,7 @@ def _look_up_shared(texts: pa.Array, shared: pa.Table) -> list:
     owners, entries = owners_of(words.counts), pc.index_in(words.distinct, shared["word"])
     counts = shared["count"].take(entries).fill_null(0).to_numpy()
     classes = shared["word_class"].take(entries).fill_null(UNKNOWN).to_numpy().astype(np.uint8)
-    terms = (counts > 0, np.log10(counts + 1), np.log10(np.where(counts, counts - DISCOUNT, 1)))
+    terms = (counts > 0, np.log10(counts.clip(1)), np.log10(counts + 1))
     n_known, *logs = (np.bincount(owners, term[words.ids], len(texts)) for term in terms)
     rare = np.flatnonzero((counts == 0)[words.ids])
     return [
@@ -141,7 +141,8 @@ class ClassModel:
         - `base_score`: the text's log10 probability under add-one unigrams, for comparison
         - `score` and `perplexity`: its log10 probability under this model, and that per token
 
-        A null or empty text is the end token alone. A model that has seen no text scores 0.
+        Texts of any length are scored whole; a null or empty one is the end token alone. A model
+        that has seen no text scores 0, and an empty table gives no rows.
         """
         texts = docs.select("doc_id", text_of(text).alias("text"))
         return self._scored(self.vocabulary.look_up(texts))
@@ -164,25 +165,22 @@ class ClassModel:
             "length(classes) + 1L AS n_tokens",
             f"n_known + {knows_end} AS n_known",
             f"{total}L AS train_tokens",
-            f"log_counts + log10({ends + 1}) - n_tokens * log10({total + distinct + 1}) "
+            f"log_add_one + log10({ends + 1}) - n_tokens * log10({total + distinct + 1}) "
             "AS base_score",
-            "log_steps + log_discounted AS score",
+            "log_steps + log_counts AS score",
             "power(10, -score / n_tokens) AS perplexity",
         )
 
     def _log_steps(self) -> np.ndarray:
-        """By previous and own class, a token's log10 probability per unit of discounted count."""
-        counts, total = self.transitions, self.transitions.sum()
-        if not total:
-            return np.zeros(counts.shape)
+        """By previous and own class, the log10 probability of a token whose count is 1."""
+        counts, mass = self.transitions, self.vocabulary.tokens.copy()
+        frequencies = counts.sum(axis=0)
+        frequencies[UNKNOWN] += 1
+        mass[UNKNOWN] += mass[UNKNOWN] + 1
         novelty = np.maximum((counts > 0).sum(axis=1, keepdims=True), 1)
-        smoothed = counts + novelty * counts.sum(axis=0) / total
-        unknown = DISCOUNT * (self.vocabulary.types.sum() + 1) / total
-        mass = self.vocabulary.tokens - DISCOUNT * self.vocabulary.types
-        steps = (1 - unknown) * smoothed / smoothed.sum(axis=1, keepdims=True)
-        steps /= np.where(mass > 0, mass, 1)
-        steps[:, UNKNOWN] = unknown
-        return np.log10(steps, out=np.full(steps.shape, -np.inf), where=steps > 0)
+        smoothed = counts + novelty * frequencies / frequencies.sum()
+        steps = smoothed / smoothed.sum(axis=1, keepdims=True) / mass.clip(1)
+        return np.log10(steps, out=np.zeros(steps.shape), where=steps > 0)
 
 
 def fit_and_score(

@@ -194,7 +194,7 @@ class _Seeds:
         """The words with their counts and classes. Frequent words stay where they are.
 
         To first order, a move gains the pointwise mutual information between the new class and each
-        of the word's neighbours.
+        of the word's neighbours. One occurrence is no evidence, so such a word stays `UNKNOWN`.
         """
         sizes = self.between.sum(axis=1)
         information = np.log((self.between + 1) / (np.outer(sizes, sizes) / sizes.sum() + 1))
@@ -202,7 +202,8 @@ class _Seeds:
         moved = FIRST_WORD_CLASS + gains[:, FIRST_WORD_CLASS:].argmax(axis=1)
         number = pc.index_in(words, self.frequent).fill_null(-1).to_numpy()
         chosen = np.where(number < 0, moved, self.assigned[number + FIRST_WORD_CLASS])
-        return words, neighbours[:, : len(sizes)].sum(axis=1).astype(np.int64), chosen
+        counts = neighbours[:, : len(sizes)].sum(axis=1).astype(np.int64)
+        return words, counts, np.where(counts > 1, chosen, UNKNOWN)
 
 
 def _summed_contexts(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanelog.llm import queries
-from lanelog.llm.class_model import DISCOUNT, fit_and_score
+from lanelog.llm.class_model import fit_and_score
 from lanelog.llm.word_classes import (
     BORDER,
     FIRST_WORD_CLASS,
@@ -55,17 +55,14 @@ def plain_scores(texts: list, training: list, classes: dict) -> list[float]:
     counts = Counter(token for text in training for token in tokens_of(text))
     steps = Counter(step for text in training for step in pairwise(path(text)))
     sizes = Counter(after for _, after in steps.elements())
-    followers, types = Counter(before for before, _ in steps), Counter([*classes.values(), BORDER])
-    total = counts.total()
-    unknown = DISCOUNT * len(counts) / total
+    followers = Counter(before for before, _ in steps)
 
     def probability(token: bytes | None, before: int, own: int) -> float:
-        if own == UNKNOWN:
-            return unknown
+        frequency = (sizes[own] + (own == UNKNOWN)) / (counts.total() + 1)
         novelty = max(followers[before], 1)
-        transition = (steps[before, own] + novelty * sizes[own] / total) / (sizes[before] + novelty)
-        emission = (counts[token] - DISCOUNT) / (sizes[own] - DISCOUNT * types[own])
-        return (1 - unknown) * transition * emission
+        transition = (steps[before, own] + novelty * frequency) / (sizes[before] + novelty)
+        emission = 1 / (2 * sizes[own] + 1) if own == UNKNOWN else counts[token] / sizes[own]
+        return transition * emission
 
     return [
         sum(map(math.log10, map(probability, tokens_of(text), path(text), path(text)[1:])))
@@ -118,11 +115,11 @@ def test_scores_follow_the_formula_however_words_are_looked_up(max_shared_words)
 
 def test_a_fitted_model_scores_other_texts_row_for_row_and_prefers_the_usual_order():
     model, _ = fit_and_score(documents(["the cat sleeps", "a dog barks"] * 20), classes=5)
-    others = documents(["a cat barks", "barks cat a"])
+    others = documents(["a cat barks", "barks cat a", "x y z"])
     rows = sorted(model.score(others.union(others)).collect())
-    assert [row.doc_id for row in rows] == [0, 0, 1, 1] and rows[0] == rows[1]
+    assert [row.doc_id for row in rows] == [0, 0, 1, 1, 2, 2] and rows[0] == rows[1]
     assert rows[0].base_score == pytest.approx(rows[2].base_score)
-    assert rows[0].perplexity < 2.5 and rows[2].perplexity > 20
+    assert rows[0].perplexity < 2.5 and rows[2].perplexity > 20 and rows[4].perplexity > 20
 
 
 def test_a_model_without_training_texts_knows_nothing():

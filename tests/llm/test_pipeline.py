@@ -38,7 +38,8 @@ def planted(sample_data) -> dict[str, str | None]:
 
 def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, sample_data, planted, tmp_path):
     names = dict(enumerate(planted, 10**6))
-    rows = [(number, planted[name], None, None, None) for number, name in names.items()]
+    texts = zip(names, planted.values())
+    rows = [(number, text, None, None, text and len(text)) for number, text in texts]
     sample = read_table(spark, sample_data, "documents")
     docs = with_clashes(sample.union(frame(DOCUMENTS, rows + rows[:1])), "score", "fingerprint")
     columns, results = docs.columns, []

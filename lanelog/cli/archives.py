@@ -31,11 +31,12 @@ def extract(
     end: datetime | None = None,
     answers: str | None = None,
     connections: int = Service.connections,
+    window_hours: int | None = None,
 ) -> publish.Extract:
     """Publish the history service's records, by default from the table's mark until now."""
     first = start or resume_point(event_table(spark, events).read())
     kept = answer_table(spark, answers or work_path(spark, "answers"))
-    service = Service(http_transport(url), connections)
+    service = Service(http_transport(url), connections, window_hours=window_hours)
     return download_extract(service, kept, output, first, end or datetime.now())
 
 

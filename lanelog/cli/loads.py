@@ -44,10 +44,11 @@ def poll(
     end: datetime | None = None,
     state: str | None = HOME_STATE,
     connections: int = Service.connections,
+    window_hours: int | None = None,
 ) -> dict:
     """Land the live service's records, by default from the event table's mark until now."""
     bounds = feed_loads.load_bounds(event_table(spark, events), start, end)
-    service = Service(http_transport(url), connections)
+    service = Service(http_transport(url), connections, window_hours=window_hours)
     return {"landed": poll_service(spark, service, feed, *bounds, state)}
 
 
@@ -63,9 +64,11 @@ def fetch_load(
     state: str | None = HOME_STATE,
     strict: bool = False,
     connections: int = Service.connections,
+    window_hours: int | None = None,
 ) -> feed_loads.LoadReport:
     """Poll and load in one run with the same bounds, by default from the mark until now."""
-    service, table = Service(http_transport(url), connections), event_table(spark, events)
+    service = Service(http_transport(url), connections, window_hours=window_hours)
+    table = event_table(spark, events)
     entries, matcher = read_category_map(spark, categories), _matcher(spark, roads)
     return fetch_and_load(service, feed, table, entries, matcher, start, end, state, strict)
 

@@ -57,4 +57,5 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "url": {"help": "address of the event service"},
     "view": {"choices": sorted(VIEWS), "help": "what to keep up to date"},
     "where": {"nargs": 2, "action": "append", "metavar": ("COLUMN", "VALUE"), "help": "a filter"},
+    "window_hours": {"type": int, "help": "ask for so many hours at a time instead of a month"},
 }

@@ -136,6 +136,25 @@ def month_windows(ranges: DataFrame) -> DataFrame:
     )
 
 
+def request_windows(ranges: DataFrame, max_hours: int | None = None) -> DataFrame:
+    """The `month_windows`, cut into pieces of at most `max_hours` to keep answers small.
+
+    `window_no` still rises with time, but then has gaps.
+    """
+    months = month_windows(ranges)
+    if max_hours is None:
+        return months
+    width, per_month = f"INTERVAL {max_hours} HOURS", 31 * 24 // max_hours + 1
+    last = f"{times.micros_between('window_start', 'window_end')} DIV {max_hours * times.HOUR}"
+    piece_end = f"window_start + (piece + 1) * {width} - INTERVAL 1 SECOND"
+    return months.selectExpr("*", f"explode(sequence(0, {last})) AS piece").selectExpr(
+        "* EXCEPT (window_no, window_start, window_end, piece)",
+        f"int((window_no - 1) * {per_month} + piece + 1) AS window_no",
+        f"window_start + piece * {width} AS window_start",
+        f"least(window_end, {piece_end}) AS window_end",
+    )
+
+
 def service_requests(windows: DataFrame) -> DataFrame:
     """Spell out what to ask the history service for each window, up to the JSON `request_body`.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanelog.errors import BrokenAnswerError
 from lanelog.operators.joins import touched_by
-from lanelog.operators.requests import Bound, month_windows, one_range, service_requests
+from lanelog.operators.requests import Bound, one_range, request_windows, service_requests
 from lanelog.plans.extracts.publish import Extract, extract_answers
 from lanelog.sources.service import OUTCOME, Service
 from lanelog.sources.table import Table
@@ -40,7 +40,8 @@ def download_extract(
 
     If a month fails, nothing is published, but the others stay in `answers` for the next try.
     """
-    windows = service_requests(month_windows(one_range(answers.spark, start, end)))
+    whole = one_range(answers.spark, start, end)
+    windows = service_requests(request_windows(whole, service.window_hours))
     fetch_windows(windows, answers, service)
     own = touched_by(answers.read(), windows, ["request_body"])
     failure = own.where("error IS NOT NULL").select("window_start", "error").first()

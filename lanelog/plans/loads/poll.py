@@ -7,7 +7,7 @@ from lanelog.functions.json_text import array_records, parsed_once
 from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.normalize import HOME_STATE
 from lanelog.operators.ordered import with_running_total
-from lanelog.operators.requests import Bound, live_requests, month_windows, one_range
+from lanelog.operators.requests import Bound, live_requests, one_range, request_windows
 from lanelog.plans.loads.feed import LoadReport, incremental_load, load_bounds
 from lanelog.sources.landing import land_records, last_record_no, read_feed
 from lanelog.sources.scratch import staged
@@ -25,11 +25,12 @@ def poll_service(
     end: Bound,
     state: str | None = HOME_STATE,
 ) -> int:
-    """Ask the live service for a time range, month by month, and land all of it or nothing.
+    """Ask the live service for a time range, window by window, and land all of it or nothing.
 
     Returns the number of records landed.
     """
-    requests = live_requests(month_windows(one_range(spark, start, end)), state)
+    windows = request_windows(one_range(spark, start, end), service.window_hours)
+    requests = live_requests(windows, state)
     answers = service.with_answers(requests.select("window_no", "request_body")).selectExpr(
         "window_no AS file_id", "localtimestamp() AS saved_at", "body", "error"
     )

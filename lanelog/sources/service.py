@@ -32,12 +32,16 @@ def http_transport(url: str, timeout_s: float = 600) -> Transport:
 
 @dataclass(frozen=True)
 class Service:
-    """How to reach a service, over how many connections, and how patiently."""
+    """How to reach a service, over how many connections, and how patiently.
+
+    A task holds a whole answer, so ask a busy service for `window_hours` at a time, not for months.
+    """
 
     transport: Transport
     connections: int = 8
     attempts: int = 4
     first_pause_s: float = 1.0
+    window_hours: int | None = None
 
     def with_answers(self, requests: DataFrame) -> DataFrame:
         """Send each row's `request_body`; adds `attempts` and either `body` or `error`.

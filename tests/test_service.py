@@ -3,6 +3,7 @@
 import io
 import json
 import urllib.request
+from dataclasses import replace
 
 import pytest
 
@@ -53,6 +54,19 @@ def test_a_download_publishes_nothing_until_every_month_is_there_and_resumes(spa
     assert ids == {"2018-01": "first 01", "2018-02": "second 02", "2018-03": "first 03"}
 
 
+def test_a_busy_service_is_asked_in_short_windows_that_leave_no_gap(spark, tmp_path):
+    service, answers = replace(echoing("data"), window_hours=12), answer_table(spark, str(tmp_path))
+    bounds = "2018-01-31 06:00:00", "2018-02-01 12:00:00"
+    lines = read_lines(spark, download_extract(service, answers, f"{tmp_path}/out", *bounds).path)
+    asked = [json.loads(row.line) for row in lines.collect()]
+    assert sorted((one["startDateTime"], one["endDateTime"]) for one in asked) == [
+        ("2018-01-31 06:00:00", "2018-01-31 17:59:59"),
+        ("2018-01-31 18:00:00", "2018-01-31 23:59:59"),
+        ("2018-02-01 00:00:00", "2018-02-01 11:59:59"),
+        ("2018-02-01 12:00:00", "2018-02-01 12:00:00"),
+    ]
+
+
 def test_landed_records_are_numbered_on_and_loads_read_only_their_months(spark, tmp_path):
     landing = str(tmp_path / "landing")
     assert poll_service(spark, echoing("list"), landing, *QUARTER) == 3

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanelog.llm.arrays import bounds_of
+from lanelog.llm.arrays import as_binaries, bounds_of
 from lanelog.llm.batches import Memo, text_of, with_computed
 
 # The split pattern that belongs to the GPT-2 family of rank files. No token spans two matches.
@@ -144,13 +144,7 @@ def with_token_ids(docs: DataFrame, vocabulary: ByteBpe, text: str = "text") ->
     Null and empty texts have no tokens. Every row is encoded by itself, repeated ones too; other
     columns are kept unless they have one of the two new names.
     """
-
-    def encode(texts: pa.Array) -> tuple[pa.Array, list[int]]:
-        ids = [vocabulary.encode(one) for one in texts.to_pylist()]
-        lengths = list(map(len, ids))
-        bounds = pa.array(bounds_of(lengths), pa.int32())
-        return pa.ListArray.from_arrays(bounds, np.concatenate(ids)), lengths
-
+    encode = partial(_encode_texts, vocabulary)
     return with_computed(docs, text_of(text), encode, "token_ids array<int>, n_tokens bigint")
 
 
@@ -160,8 +154,37 @@ def with_decoded(rows: DataFrame, vocabulary: ByteBpe, ids: str = "token_ids") -
     It is null if the list is null or holds a null or an id that the vocabulary lacks. Bytes are
     returned because a part of an encoding may end inside a character.
     """
+    return with_computed(
+        rows, F.col(ids), lambda lists: [_decode_lists(vocabulary, lists)], "decoded binary"
+    )
+
+
+def with_round_trip(
+    docs: DataFrame, vocabulary: ByteBpe, text: str = "text", packed: bool = False
+) -> DataFrame:
+    """`with_token_ids` and then `with_decoded`, in one Python worker per task instead of two.
+
+    If `packed`, the ids come as little-endian 32-bit integers, the form that training loaders read.
+    """
 
-    def decode_one(listed: pa.ListScalar) -> bytes | None:
+    def there_and_back(texts: pa.Array) -> tuple:
+        lists, lengths = _encode_texts(vocabulary, texts)
+        as_bytes = as_binaries(lists.values.to_numpy().astype("<u4"), bounds_of(lengths))
+        return as_bytes if packed else lists, lengths, _decode_lists(vocabulary, lists)
+
+    schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint, decoded binary"
+    return with_computed(docs, text_of(text), there_and_back, schema)
+
+
+def _encode_texts(vocabulary: ByteBpe, texts: pa.Array) -> tuple[pa.Array, list[int]]:
+    ids = [vocabulary.encode(text) for text in texts.to_pylist()]
+    lengths = list(map(len, ids))
+    bounds = pa.array(bounds_of(lengths), pa.int32())
+    return pa.ListArray.from_arrays(bounds, np.concatenate(ids)), lengths
+
+
+def _decode_lists(vocabulary: ByteBpe, lists: pa.Array) -> list[bytes | None]:
+    def decode(listed: pa.ListScalar) -> bytes | None:
         if not listed.is_valid or listed.values.null_count:
             return None
         try:
@@ -169,6 +192,4 @@ def with_decoded(rows: DataFrame, vocabulary: ByteBpe, ids: str = "token_ids") -
         except KeyError:
             return None
 
-    return with_computed(
-        rows, F.col(ids), lambda lists: [list(map(decode_one, lists))], "decoded binary"
-    )
+    return list(map(decode, lists))

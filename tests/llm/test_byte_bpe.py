@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lanelog.llm import queries
-from lanelog.llm.byte_bpe import ByteBpe, with_decoded, with_token_ids
+from lanelog.llm.byte_bpe import ByteBpe, with_decoded, with_round_trip, with_token_ids
 from lanelog.llm.corpus import tokenizer_file
 from tests.builders import frame
 from tests.llm.texts import ODD_TEXTS, by_doc, documents, prose, sample_column, with_clashes
@@ -72,12 +72,14 @@ def test_odd_and_very_long_texts_make_the_round_trip(vocabulary, expected_ids):
     unbroken = prose(2, 5000).replace(" ", "").replace(".", "").replace("\n", "")
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 100_000), "=" * 20_001, "a" * 20_001, unbroken]
     docs = with_clashes(documents(texts), "token_ids", "decoded")
-    rows = with_decoded(with_token_ids(docs, vocabulary), vocabulary)
-    assert by_doc(rows, "token_ids", "n_tokens", "decoded", "row") == {
+    expected = {
         number: (ids := expected_ids(text or ""), len(ids), (text or "").encode(), "mine")
         for number, text in enumerate(texts)
     }
-    assert with_decoded(with_token_ids(documents([]), vocabulary), vocabulary).collect() == []
+    for table, wanted in ((docs, expected), (docs.limit(0), {})):
+        in_two_steps = with_decoded(with_token_ids(table, vocabulary), vocabulary)
+        for rows in (in_two_steps, with_round_trip(table, vocabulary)):
+            assert by_doc(rows, "token_ids", "n_tokens", "decoded", "row") == wanted
 
 
 def test_lists_that_are_no_encoding_decode_to_null(vocabulary):

@@ -1,6 +1,9 @@
 """From raw documents to training tokens, in five stages that each start from a written table.
 
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT
+
+Every stage reads whole texts of any length and turns an empty table into an empty one. All but the
+last return their input's columns, whatever further ones it has. Nulls outside `text` pass through.
 """
 
 import argparse
@@ -8,8 +11,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanelog.llm.batches import text_of
-from lanelog.llm.byte_bpe import ByteBpe, with_decoded, with_token_ids
+from lanelog.llm.batches import private_name, text_of
+from lanelog.llm.byte_bpe import ByteBpe, with_round_trip
 from lanelog.llm.corpus import read_table, tokenizer_file
 from lanelog.llm.decontamination import decontaminate
 from lanelog.llm.language_id import keep_languages
@@ -21,30 +24,49 @@ from lanelog.sources.scratch import work_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not recognisably in one of the corpus's languages."""
+    """Drop the documents that are not recognisably in one of the corpus's languages.
+
+    Null and empty texts go, as do those without a letter. Repeated rows share their fate.
+    """
     return keep_languages(docs, fit_languages(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's labels takes for junk."""
+    """Drop the documents that a model learned from the folder's labels takes for junk.
+
+    A null text is judged as an empty one and repeated rows share their fate. A score on the
+    threshold passes, and without labels everything does.
+    """
     return drop_low_quality(docs, fit_quality(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Repeated rows are copies, and null and blank texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the contaminated documents and cut benchmark passages out of the others."""
-    cleaned = decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Drop the contaminated documents and cut benchmark passages out of the others.
+
+    `n_chars` follows a cut. Null and empty texts stay, and repeated rows share their fate.
+    """
+    before, length = private_name(), F.length("text")
+    cleaned = decontaminate(docs.withColumn(before, length), read_table(spark, sf_dir, "benchmark"))
+    n_chars = F.when(length < F.col(before), length).otherwise(F.col("n_chars"))
+    return cleaned.withColumn("n_chars", n_chars).drop(before)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`; `round_trip` tells that they decode to it again."""
+    """Replace each text by its `token_ids`; `round_trip` tells that they decode to it again.
+
+    Null and empty texts have no tokens, and repeated rows stay repeated. Columns named `token_ids`,
+    `n_tokens`, `round_trip` or `decoded` give way.
+    """
     vocabulary = ByteBpe.from_rank_file(tokenizer_file(BYTE_RANKS_FILE))
-    decoded = with_decoded(with_token_ids(docs, vocabulary), vocabulary)
+    decoded = with_round_trip(docs, vocabulary)
     round_trip = F.col("decoded") == text_of("text").cast("binary")
     return decoded.withColumn("round_trip", round_trip).drop("text", "decoded")
 

@@ -1,14 +1,10 @@
 """Each operator applied to a whole table of a corpus folder, as a function of (spark, data_dir)."""
 
-from hashlib import sha256
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanelog.llm.additive_model import AdditiveModel
-from lanelog.llm.batches import with_computed
-from lanelog.llm.byte_bpe import ByteBpe, with_decoded, with_token_ids
+from lanelog.llm.byte_bpe import ByteBpe, with_round_trip
 from lanelog.llm.class_model import fit_and_score
 from lanelog.llm.corpus import read_table, tokenizer_file
 from lanelog.llm.decontamination import with_contamination
@@ -69,15 +65,10 @@ def byte_bpe_digests(
     spark: SparkSession, data_dir: str, tokenizers: str | None = None
 ) -> DataFrame:
     """Encode and decode each document, and give digests of the ids and of the decoded bytes."""
-
-    def digest(lists: pa.Array) -> list[list[str]]:
-        return [[sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]]
-
     vocabulary = ByteBpe.from_rank_file(tokenizer_file(BYTE_RANKS_FILE, tokenizers))
-    encoded = with_token_ids(read_table(spark, data_dir, "documents"), vocabulary)
-    decoded = with_decoded(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256))
-    digested = with_computed(decoded, F.col("token_ids"), digest, "ids_sha256 string")
-    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    encoded = with_round_trip(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
+    digests = "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    return encoded.selectExpr("doc_id", "n_tokens", *digests)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

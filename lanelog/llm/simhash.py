@@ -9,7 +9,6 @@ Crowded cells are not searched. Their points go on to a grid with twice as many
 one of single bits, where no cell can be crowded. No link is lost and no cell is ever large.
 """
 
-from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import batched, repeat
 

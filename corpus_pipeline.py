@@ -22,12 +22,21 @@ from lanelog.llm.simhash import drop_near_duplicates
 from lanelog.session import build_session
 from lanelog.sources.scratch import work_path
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """The operators work on a few megabytes at a time, so larger batches only take up memory."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "4000k")
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not recognisably in one of the corpus's languages.
 
     Null and empty texts go, as do those without a letter. Repeated rows share their fate.
     """
+    _use_small_batches(spark)
     return keep_languages(docs, fit_languages(docs))
 
 
@@ -37,6 +46,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null text is judged as an empty one and repeated rows share their fate. A score on the
     threshold passes, and without labels everything does.
     """
+    _use_small_batches(spark)
     return drop_low_quality(docs, fit_quality(docs, sf_dir))
 
 
@@ -45,6 +55,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows are copies, and null and blank texts form one group.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -53,6 +64,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars` follows a cut. Null and empty texts stay, and repeated rows share their fate.
     """
+    _use_small_batches(spark)
     before, length = private_name(), F.length("text")
     cleaned = decontaminate(docs.withColumn(before, length), read_table(spark, sf_dir, "benchmark"))
     n_chars = F.when(length < F.col(before), length).otherwise(F.col("n_chars"))
@@ -65,6 +77,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Null and empty texts have no tokens, and repeated rows stay repeated. Columns named `token_ids`,
     `n_tokens`, `round_trip` or `decoded` give way.
     """
+    _use_small_batches(spark)
     vocabulary = ByteBpe.from_rank_file(tokenizer_file(BYTE_RANKS_FILE))
     decoded = with_round_trip(docs, vocabulary)
     round_trip = F.col("decoded") == text_of("text").cast("binary")

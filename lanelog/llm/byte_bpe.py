@@ -14,16 +14,12 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanelog.llm.arrays import as_binaries, bounds_of
 from lanelog.llm.batches import Memo, text_of, with_computed
-
-# The split pattern that belongs to the GPT-2 family of rank files. No token spans two matches.
-# Which of the very newest Unicode characters are letters depends on the version of `regex`.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from lanelog.llm.pretokenizer import SPLIT_PATTERN, Pretokenizer
 
 # Where joining is plain concatenation, a subtree of this many leaves is folded in one step.
 FLAT_LEAVES = 512
@@ -115,7 +111,7 @@ class ByteBpe:
 
     @cached_property
     def _split(self) -> Callable[[str], list[str]]:
-        return partial(regex.compile(self.pattern).findall, concurrent=False)
+        return Pretokenizer(self.pattern).split
 
     @cached_property
     def _tokens(self) -> dict[int, bytes]:

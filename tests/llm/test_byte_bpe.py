@@ -42,10 +42,11 @@ def test_any_text_gets_the_librarys_ids_and_comes_back(vocabulary, expected_ids,
     assert vocabulary.decode(ids) == text.encode()
 
 
-def test_every_assigned_character_is_split_as_the_library_does(vocabulary, expected_ids):
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_is_split_as_the_library_does(vocabulary, expected_ids, plane):
     """A contraction is one token only after a letter or digit, which shows a character's class."""
-    characters = map(chr, range(0x34000))
-    text = "".join(f"{one}'s" for one in characters if category(one) not in ("Cn", "Cs"))
+    characters = map(chr, range(plane << 16, (plane + 1) << 16))
+    text = "".join(f"{one}'s" for one in characters if category(one) != "Cs")
     assert np.array_equal(vocabulary.encode(text), expected_ids(text))
 
 

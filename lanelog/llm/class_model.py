@@ -28,6 +28,7 @@ from lanelog.llm.word_classes import (
     FREQUENT_WORDS,
     MAX_SHARED_WORD_BYTES,
     UNKNOWN,
+    count_level,
     count_pairs,
     learn_word_classes,
 )
@@ -58,7 +59,7 @@ class Vocabulary:
     @classmethod
     def of(cls, words: DataFrame, classes: int, max_shared_words: int) -> "Vocabulary":
         """Store the words, and share as many of the highest count levels as fit the bound."""
-        words, level = checkpointed(words), F.floor(4 * F.log2("count"))
+        words, level = checkpointed(words), count_level()
         summary = words.groupBy("word_class", level).agg(F.sum("count"), F.count("*")).collect()
         word_class, levels, tokens, types = np.array(summary, np.int64).reshape(-1, 4).T
         from_level_up = np.bincount(levels, types)[::-1].cumsum()[::-1]

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanelog.llm.arrays import (
@@ -82,7 +82,24 @@ def _most_frequent(docs: DataFrame, text: str, limit: int) -> pa.Array:
     counts = map_slices(docs, text_of(text), count, "word string, count bigint", COUNTING_BYTES)
     short = counts.where(F.octet_length("word") <= MAX_SHARED_WORD_BYTES)
     totals = short.groupBy("word").agg(F.sum("count").alias("count"))
-    return totals.orderBy(F.desc("count"), "word").limit(limit).toArrow()["word"].combine_chunks()
+    ranked = contenders(totals, limit).orderBy(F.desc("count"), "word")
+    return ranked.limit(limit).toArrow()["word"].combine_chunks()
+
+
+def count_level() -> Column:
+    """A word's `count` in quarter octaves, of which there are at most 252."""
+    return F.floor(4 * F.log2("count"))
+
+
+def contenders(totals: DataFrame, limit: int) -> DataFrame:
+    """The words of the highest count levels, down to the one at which they number `limit`.
+
+    Ranking all words instead would send `limit` of them from every partition to one task.
+    """
+    levels = totals.groupBy(count_level().alias("level")).agg(F.count("*").alias("words"))
+    from_the_top = levels.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("level"))))
+    lowest = from_the_top.where(F.col("words") >= limit).agg(F.expr("nvl(max(level), 0)"))
+    return totals.where(count_level() >= lowest.scalar())
 
 
 def _symbols(words: Words, frequent: pa.Array) -> np.ndarray:

@@ -17,9 +17,11 @@ from lanelog.llm.word_classes import (
     FIRST_WORD_CLASS,
     UNKNOWN,
     class_bigrams,
+    contenders,
     exchange,
     learn_word_classes,
 )
+from tests.builders import frame
 from tests.llm.texts import (
     ODD_TEXTS,
     ascii_words,
@@ -85,6 +87,14 @@ def test_after_the_exchange_no_single_move_makes_the_bigrams_likelier():
             assert likelihood(moved) <= likelihood(assigned) + 1e-6
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(1, 1), (2, 3), (3, 3), (4, 4), (5, 104), (500, 104)])
+def test_only_words_that_can_be_among_the_most_frequent_are_ranked(limit, kept):
+    counts = [900, 70, 70, 9] + [1] * 100
+    totals = frame("word string, count bigint", [(f"w{i}", n) for i, n in enumerate(counts)])
+    found = [row["count"] for row in contenders(totals, limit).collect()]
+    assert sorted(found, reverse=True) == counts[:kept]
+
+
 def test_frequent_and_rare_words_are_classed_by_their_place_in_the_sentence():
     random = Random(2)
 

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from lanelog.functions.events import IS_ACCIDENT
 from lanelog.operators.joins import attach, prepared_lookup
 from lanelog.operators.segments import END_VERTEX, START_VERTEX
-from lanelog.operators.tasks import spread
-from lanelog.sources.scratch import checkpointed, checkpointed_with_count
+from lanelog.sources.scratch import checkpointed, checkpointed_with_count, no_rows
 
 # More ways on than this make a hub. The value affects the work, never the result.
 HUB_DEGREE = 12
 
+# The stops that lie ahead of a place, in one array for each number of steps.
+_RINGS = "array<array<string>>"
+
 
 def accidents_ahead(
     usable: DataFrame, events: DataFrame, steps: int = 5, hub_degree: int = HUB_DEGREE
@@ -56,30 +58,51 @@ def _ends(usable: DataFrame, hub_degree: int) -> DataFrame:
 
 
 def _walk_to_hubs(ends: DataFrame, steps: int) -> DataFrame:
-    """Per `origin`, the fewest `steps` to each code (`tmc`) or `hub` that no hub lies before."""
-    onward = "IF(is_hub, NULL, tmc) AS next_tmc", "IF(is_hub, place, NULL) AS next_hub"
-    departures = ends.where("is_start").selectExpr("junction", *onward).distinct()
-    arrivals = ends.where("NOT is_start")
-    through_junctions = attach(arrivals.where("NOT is_hub"), departures, ["junction"])
-    into_hub_codes = arrivals.where("is_hub").selectExpr("tmc", *onward)
-    moves = prepared_lookup(
-        through_junctions.select("tmc", "next_tmc", "next_hub")
-        .union(into_hub_codes)
-        .groupBy("tmc")
-        # Hubs aside, a code has at most `hub_degree` squared ways on.
-        .agg(F.expr("collect_set(struct(next_tmc AS tmc, next_hub AS hub, 1 AS cost)) AS moves"))
+    """Per `origin`, the fewest `steps` to each code (`tmc`) or `hub` that no hub lies before.
+
+    What lies ahead is worked out once per junction and shared by the codes that end there. Each
+    step is a shuffle of its own, so no task has to hold several steps of all its walks at once.
+    """
+    # A code that is a hub has one exit, which stands for all its ends.
+    exits = (
+        ends.where("NOT is_start")
+        .selectExpr("tmc", "'c' || tmc AS stop", "IF(is_hub, place, junction) AS exit")
+        .distinct()
     )
-    origins = spread(ends.selectExpr("tmc AS origin").distinct(), ["origin"])
-    reached = origins.selectExpr("origin", "origin AS tmc", "string(NULL) AS hub", "0 AS steps")
-    stay_or_move = "concat(array(struct(tmc, hub, 0 AS cost)), nvl(moves, array()))"
-    for _ in range(steps):
-        reached = (
-            attach(reached, moves, ["tmc"], "left")
-            .selectExpr("origin", "steps", f"inline({stay_or_move})")
-            .groupBy("origin", "tmc", "hub")
-            .agg(F.expr("min(steps + cost) AS steps"))
+    starts = ends.where("is_start AND NOT is_hub").selectExpr("junction AS origin", "tmc")
+    into_hubs = ends.where("is_hub").selectExpr(
+        "IF(is_start, junction, place) AS origin", "'h' || place AS stop", "string(NULL) AS exit"
+    )
+    along_codes = attach(starts, exits, ["tmc"]).drop("tmc")
+    moves = checkpointed(along_codes.unionByName(into_hubs.distinct()))
+    ahead = no_rows(ends.sparkSession, f"origin string, rings {_RINGS}")
+    for known in range(steps):
+        ahead = _step_back(moves, ahead, known)
+    return (
+        _step_back(exits.withColumnRenamed("tmc", "origin"), ahead, steps)
+        .selectExpr("origin", "posexplode(rings) AS (steps, ring)")
+        .selectExpr("origin", "steps", "explode(ring) AS stop")
+        .selectExpr(
+            "origin",
+            "IF(startswith(stop, 'c'), substr(stop, 2), NULL) AS tmc",
+            "IF(startswith(stop, 'h'), substr(stop, 2), NULL) AS hub",
+            "steps",
         )
-    return reached
+    )
+
+
+def _step_back(moves: DataFrame, ahead: DataFrame, known: int) -> DataFrame:
+    """The `rings` of each move's `origin`: its own stops, then the `known` rings of its exits.
+
+    A stop is kept only in the first ring that has it. An origin has at most `hub_degree` squared
+    moves.
+    """
+    onward = [f"flatten(collect_list(rings[{ring}]))" for ring in range(known)]
+    rings = f"""
+        aggregate(array({", ".join(["collect_list(stop)", *onward])}), CAST(array() AS {_RINGS}),
+                  (nearer, ring) -> concat(nearer, array(array_except(ring, flatten(nearer)))))"""
+    continued = attach(moves, ahead.withColumnRenamed("origin", "exit"), ["exit"], "left")
+    return continued.groupBy("origin").agg(F.expr(f"{rings} AS rings"))
 
 
 def _shares_with_hubs(

@@ -14,7 +14,7 @@ from lanelog.plans.roads.exposure import accidents_ahead
 from lanelog.plans.roads.extents import covered_segments
 from lanelog.sources.dataset import Dataset
 from tests.builders import event, events, frame, point, segment, segments
-from tests.support import assert_matches_sql, by_key
+from tests.support import assert_matches_sql, by_key, final_plan
 
 
 @pytest.mark.parametrize("max_edges_per_task", [0, 20, 10**6])
@@ -49,6 +49,17 @@ def test_the_walk_ahead_does_not_depend_on_what_counts_as_a_hub(spark, awkward_d
     assert_matches_sql(ahead, sql.DOWNSTREAM_ACCIDENT_EXPOSURE, awkward_data)
 
 
+def test_no_task_holds_several_steps_of_the_walk_ahead():
+    ring_road = segments(*(segment(f"R{no}", (no, 42), ((no + 1) % 8, 42)) for no in range(8)))
+    ahead = accidents_ahead(ring_road, events(event("E1", event_category="accident", tmc="R7")))
+    stages = final_plan(ahead).split("Exchange")
+    # The last stage has the most: it ends one step and sums up, in two halves.
+    assert max(stage.count("Aggregate(") for stage in stages) <= 3
+    assert by_key(ahead, "reached_codes", "steps_to_accident", key="tmc") == {
+        f"R{no}": (6, 7 - no if no >= 2 else None) for no in range(8)
+    }
+
+
 def test_extents_stay_on_their_own_route_and_every_event_gets_a_status():
     def place(lon: float, mile: float) -> tuple[float, float]:
         return lon, 42 + mile / 69

@@ -134,6 +134,8 @@ class Merge:
         if seen["healed"]:
             waiting = self.stored.where(is_pending())
             healed = waiting.join(segments.where("NOT first.is_loaded"), "event_id")
+            # Partitioned like the batch, they add few files to a write in buckets.
+            healed = healed.repartition("event_id")
             rows = rows.unionByName(healed.selectExpr("*", "0 AS step", "false AS is_loaded"))
         return rows.selectExpr(
             "* EXCEPT (tmc, first)",

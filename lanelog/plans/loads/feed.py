@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lanelog.errors import FaultyRecordsError
-from lanelog.operators.joins import size_total
+from lanelog.operators.joins import is_small, size_total
 from lanelog.operators.marks import resume_point
 from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.normalize import (
@@ -28,6 +29,7 @@ from lanelog.operators.normalize import (
 from lanelog.operators.requests import Bound, parse_bound
 from lanelog.operators.upsert import Merge, newer_than_stored, rematching_moved
 from lanelog.schemas import EVENT_COLUMNS
+from lanelog.sources.buckets import staged_in_buckets
 from lanelog.sources.quarantine import quarantine_path, quarantine_records, set_aside
 from lanelog.sources.scratch import checkpointed, observed, staged
 from lanelog.sources.table import Table
@@ -54,6 +56,11 @@ class Batch:
     rejected: int
     key_bytes: int
 
+    @property
+    def is_large(self) -> bool:
+        """Whether the event ids are too many to broadcast."""
+        return not is_small(self.key_bytes)
+
 
 def load_bounds(table: Table, start: Bound | None, end: Bound | None) -> tuple[datetime, datetime]:
     """The bounds of a load: by default the table's high-water mark and now.
@@ -80,7 +87,7 @@ def incremental_load(
     The mark's own second is read again, which is harmless, as is repeating a whole load.
     """
     window = starting_between(in_state(records, state), *load_bounds(table, start, end))
-    return load_records(window, table, categories, roads, strict=strict)
+    return load_records(window, table, categories, roads, strict=strict, bulk=False)
 
 
 def load_records(
@@ -90,22 +97,25 @@ def load_records(
     roads: RoadMatcher | None = None,
     strict: bool = False,
     rebuild: bool = False,
+    bulk: bool = True,
 ) -> LoadReport:
     """Upsert each event's newest record; with `rebuild`, replace the whole table by them.
 
     With `roads`, the same commit gives a segment to every pending event, old or new. Events that an
-    earlier load left without one are therefore healed by the next.
+    earlier load left without one are therefore healed by the next. `bulk` is as in `staged_batch`.
     """
     stored = table.read(version=0 if rebuild else None)
-    with staged_batch(records, table, categories, strict) as batch:
+    with staged_batch(records, table, categories, strict, bulk=bulk) as batch:
         merge = Merge.of(stored, _as_one_step(batch.events), batch.key_bytes)
         changes, totals = observed(
             merge.changes(roads),
             "count_if(is_loaded) AS stored",
             "count_if(is_matched) AS assigned",
         )
-        write = table.overwrite if rebuild else table.upsert
-        write(changes, note={"mark": merge.mark})
+        if rebuild:
+            table.overwrite(changes, note={"mark": merge.mark})
+        else:
+            table.upsert(changes, note={"mark": merge.mark}, bucketed=batch.is_large)
     report = LoadReport(batch.fetched, batch.rejected, **totals())
     _log.info("version %s of %s: %s", table.head.version, table.folder.path, report)
     return report
@@ -137,9 +147,11 @@ def load_late_updates(
     rows written.
     """
     stored = table.read()
-    with staged_batch(records, table, categories, strict=False) as batch:
-        with staged(_as_one_step(newer_than_stored(batch.events, stored))) as news:
-            return table.upsert(Merge.of(stored, news, batch.key_bytes).changes(roads)).rows
+    with staged_batch(records, table, categories, strict=False, bulk=True) as batch:
+        newer = _as_one_step(newer_than_stored(batch.events, stored))
+        with staged_in_buckets(newer, table.key) as news:
+            changes = Merge.of(stored, news, batch.key_bytes).changes(roads)
+            return table.upsert(changes, bucketed=batch.is_large).rows
 
 
 def _as_one_step(events: DataFrame) -> DataFrame:
@@ -148,11 +160,18 @@ def _as_one_step(events: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged_batch(
-    records: DataFrame, table: Table, categories: DataFrame, strict: bool, per: Sequence[str] = ()
+    records: DataFrame,
+    table: Table,
+    categories: DataFrame,
+    strict: bool,
+    per: Sequence[str] = (),
+    bulk: bool = False,
 ) -> Iterator[Batch]:
     """Read the records once, quarantine the faulty ones and lend each event's newest version.
 
-    Versions compete only if they agree in the columns `per`.
+    Versions compete only if they agree in the columns `per`. A `bulk` batch, which should have no
+    `per`, is kept in buckets by event id, so that its whole rows are shuffled just this once. That
+    takes a file per shuffle partition, which a few records do not repay.
     """
     sifted, totals = observed(
         as_events(sift_records(records, per), categories),
@@ -161,7 +180,10 @@ def staged_batch(
         "nvl(sum(untyped), 0) AS untyped",
         size_total(table.key),
     )
-    with staged(sifted) as rows:
+    # Faulty records are not partitioned by id. Without one they add a file per task, not one per
+    # task and bucket; `rejected` still has it.
+    sifted = sifted.withColumn("event_id", F.expr("IF(faulty_no IS NULL, event_id, NULL)"))
+    with staged_in_buckets(sifted, table.key) if bulk else staged(sifted) as rows:
         fetched, rejected, untyped = (totals()[name] for name in ("fetched", "rejected", "untyped"))
         events, faulty = split_sifted(rows)
         if rejected:

@@ -15,9 +15,21 @@ from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.normalize import sift_records, starting_between
 from lanelog.operators.tasks import spread
 from lanelog.operators.upsert import Merge
+from lanelog.plans.loads.feed import load_late_updates, load_records
 from lanelog.sources.dataset import Dataset
 from lanelog.sources.scratch import shared_folder, staged
-from tests.builders import at, category_map, event, events, feed, pending, record, stored, two_roads
+from tests.builders import (
+    at,
+    category_map,
+    closed_at,
+    event,
+    events,
+    feed,
+    pending,
+    record,
+    stored,
+    two_roads,
+)
 from tests.support import by_key, final_plan, settings
 
 # Makes a few thousand rows look as large to Spark as billions would.
@@ -29,6 +41,29 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "64",
 }
 
+NAMES = [f"E{no}" for no in range(20)]
+
+
+@pytest.fixture
+def large_load(spark, tmp_path, monkeypatch, capsys):
+    """A table of `NAMES` whose keys count as too many to broadcast, and a function that tells how
+    often the writes so far have shuffled whole event rows."""
+    events(*(pending(name, -74, 42, tmc="OLD") for name in NAMES)).write.parquet(f"{tmp_path}/old")
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 500)
+    frame_type = type(spark.range(0))
+    writer = frame_type.write.fget
+
+    def explaining(rows):
+        rows.explain("formatted")
+        return writer(rows)
+
+    def shuffles() -> int:
+        return len(re.findall(r"\) Exchange\nInput .*\bdescription#", capsys.readouterr().out))
+
+    monkeypatch.setattr(frame_type, "write", property(explaining))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield stored(tmp_path).adopt(f"{tmp_path}/old"), shuffles
+
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_key_with_a_third_of_the_rows_is_split_even_between_aggregations(spark, how):
@@ -76,6 +111,22 @@ def test_a_load_scans_the_table_once_and_no_road_map_if_nothing_is_pending(spark
     assert (rows_read.value, merge.table_rows, merge.mark) == (2, 2, "2018-07-01 00:00:00")
 
 
+@pytest.mark.parametrize("load", [load_late_updates, load_records])
+def test_large_loads_shuffle_whole_events_only_to_bucket_the_base_once(large_load, tmp_path, load):
+    table, shuffles = large_load
+    for hour in (10, 11, 12):
+        update = {"last_update": f"2018/06/01 {hour}:05:00", **closed_at(-73, 42)}
+        records = feed(*(record(name, **update) for name in [*NAMES[1:], f"new at {hour}"]))
+        load(records, table, category_map(), two_roads())
+    assert shuffles() == 1
+    last = at("2018-06-01 12:05")
+    assert by_key(stored(tmp_path).read(), "open_time", "tmc") == {
+        "E0": (None, "OLD"),
+        **dict.fromkeys(NAMES[1:], (last, "OLD")),
+        **{f"new at {hour}": (last.replace(hour=hour), "EAST") for hour in (10, 11, 12)},
+    }
+
+
 def test_the_bounds_of_a_load_reach_the_scan_of_an_unfiled_feed(spark, sample_data):
     records = Dataset(spark, sample_data)["feed_records"]
     with settings({"spark.sql.maxMetadataStringLength": "2000"}):

@@ -161,12 +161,17 @@ def moved_events(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def rematching_moved(stored: DataFrame, batch: DataFrame, roads: RoadMatcher) -> DataFrame:
-    """Like `keeping_segments`, but events that moved lose their segment and are matched anew."""
-    old = stored.selectExpr("event_id", "point_geom AS old_point", "tmc", "true AS is_stored")
+    """Like `keeping_segments`, but events that moved lose their segment and are matched anew.
+
+    Segments are settled on a few columns, so a batch that is bucketed by event id stays in place.
+    """
+    old = stored.selectExpr("event_id", "point_geom AS old_point", "tmc")
     compared = (
-        batch.drop("tmc")
-        .join(stored_rows_of(batch, old), "event_id", "left")
-        .selectExpr("*", f"is_stored AND {_MOVED} AS moved")
+        batch.select("event_id", "close_time", "point_geom")
+        .join(stored_rows_of(batch, old), "event_id")
+        .selectExpr("*", f"{_MOVED} AS moved")
         .withColumn("tmc", F.expr("IF(moved, NULL, tmc)"))
     )
-    return with_assignments(compared, roads, f"moved AND {is_pending()}").select(*stored.columns)
+    settled = with_assignments(compared, roads, f"moved AND {is_pending()}")
+    rows = batch.drop("tmc").join(settled.select("event_id", "tmc"), "event_id", "left")
+    return rows.select(*stored.columns)

@@ -133,8 +133,9 @@ def load_and_rematch(
     A plain load keeps an event's segment even when its position is corrected. Returns the rows
     written.
     """
-    with staged_batch(records, table, categories, strict) as batch:
-        return table.upsert(rematching_moved(table.read(), batch.events, roads)).rows
+    with staged_batch(records, table, categories, strict, bulk=True) as batch:
+        rows = rematching_moved(table.read(), batch.events, roads)
+        return table.upsert(rows, bucketed=batch.is_large).rows
 
 
 def load_late_updates(

@@ -15,7 +15,7 @@ from lanelog.operators.matching import RoadMatcher
 from lanelog.operators.normalize import sift_records, starting_between
 from lanelog.operators.tasks import spread
 from lanelog.operators.upsert import Merge
-from lanelog.plans.loads.feed import load_late_updates, load_records
+from lanelog.plans.loads.feed import load_and_rematch, load_late_updates, load_records
 from lanelog.sources.dataset import Dataset
 from lanelog.sources.scratch import shared_folder, staged
 from tests.builders import (
@@ -127,6 +127,16 @@ def test_large_loads_shuffle_whole_events_only_to_bucket_the_base_once(large_loa
     }
 
 
+def test_matching_many_moved_events_again_does_not_shuffle_their_whole_rows(large_load):
+    table, shuffles = large_load
+    moves = (record(name, **closed_at(-73, 42 + no / 1e4)) for no, name in enumerate(NAMES[1:]))
+    records = feed(*moves, record("E0", **closed_at(-74, 42)), record("new", **closed_at(-73, 42)))
+    written = load_and_rematch(records, table, category_map(), two_roads())
+    assert shuffles() == 1
+    expected = {"E0": "OLD", **dict.fromkeys(NAMES[1:], "EAST"), "new": None}
+    assert by_key(written, "tmc") == by_key(table.read(), "tmc") == expected
+
+
 def test_the_bounds_of_a_load_reach_the_scan_of_an_unfiled_feed(spark, sample_data):
     records = Dataset(spark, sample_data)["feed_records"]
     with settings({"spark.sql.maxMetadataStringLength": "2000"}):

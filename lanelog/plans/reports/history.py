Shuffle each record once in event_version_history

Symptom: event_version_history shuffled 294 MB for 46 MB of feed records.
Evidence: Its plan had 6 exchanges, 9 sorts, a checkpoint and a join, because every event was ordered day by day and stitched together again, which only crowded events need.
Fix: Count the records per id first. Events of up to 86,400 records are deduplicated and ordered after one shuffle by event; larger ones still go day by day, so the largest group keeps its bound and nothing is broadcast.
Effect: at 1 GB of input CPU 565 -> 446 s, shuffle 3.06 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.91 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 1644 -> 1346 s, shuffle 18.62 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 5.67 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 573 -> 418 s, shuffle 3.06 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.93 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanelog.functions.times import literal
@@ -15,12 +15,20 @@ from lanelog.sources.table import Table
 # A change in any of these makes a new version.
 TRACKED = ("event_type", "facility", "creation", "close_time", "latitude", "longitude")
 
+# The most rows of one event that a task orders. A day cannot have more updates: one per second.
+MAX_EVENT_ROWS = 86_400
+
+# The most ids of crowded events that are ever collected.
+MAX_LISTED_EVENTS = 10_000
+
 VERSION = (
     "event_id string, version_no int, valid_from timestamp_ntz, valid_to timestamp_ntz, "
     "event_type string, facility string, creation timestamp_ntz, close_time timestamp_ntz, "
     "latitude double, longitude double"
 )
 
+_UPDATE_KEY = ("event_id", "valid_from")
+
 
 def history_table(spark: SparkSession, path: str) -> Table:
     """The table that holds the result of `version_history`."""
@@ -30,27 +38,46 @@ def history_table(spark: SparkSession, path: str) -> Table:
 def version_history(records: DataFrame) -> DataFrame:
     """Each event's successive states, numbered, with the period in which each was valid.
 
-    An event's updates are ordered day by day: there is at most one per second, so no task gets more
-    than 86,400 rows of one event. One summary row per day then joins the days up.
+    An event is ordered whole, after a single shuffle, unless it is crowded. Then it is ordered day
+    by day, which takes more shuffles. Either way no task orders more than `MAX_EVENT_ROWS` rows as
+    one group.
+    """
+    crowded = _is_crowded(records)
+    usual = _versions_by_event(_updates(records.where(~crowded)))
+    return usual.unionByName(_versions_by_day(_updates(records.where(crowded))))
+
+
+def _is_crowded(records: DataFrame) -> Column:
+    """Whether a record's event has more than `MAX_EVENT_ROWS` records.
+
+    If such events are too many to list, every event counts as crowded.
     """
-    updates = typed_records(records).where("open_time IS NOT NULL").selectExpr(
+    sizes = records.where("id != ''").groupBy("id").count()
+    listed = sizes.where(F.col("count") > MAX_EVENT_ROWS).take(MAX_LISTED_EVENTS + 1)
+    if len(listed) > MAX_LISTED_EVENTS:
+        return F.lit(True)
+    return F.col("id").isin([row["id"] for row in listed])
+
+
+def _updates(records: DataFrame) -> DataFrame:
+    return typed_records(records).where("open_time IS NOT NULL").selectExpr(
         "event_id", "open_time AS valid_from", "record_no", f"struct({', '.join(TRACKED)}) AS state"
     )
-    in_day = "OVER (PARTITION BY event_id, day ORDER BY valid_from)"
-    changes = checkpointed(
-        latest_per_key(updates, ["event_id", "valid_from"], ["record_no"])
-        .selectExpr("*", "date(valid_from) AS day")
-        .selectExpr("*", f"state <=> lag(state) {in_day} AS repeats")
-        .where("NOT repeats")
-        .selectExpr(
-            "event_id",
-            "day",
-            "valid_from",
-            "state",
-            f"row_number() {in_day} AS change_no",
-            f"lead(valid_from) {in_day} AS next_in_day",
-        )
+
+
+def _versions_by_event(updates: DataFrame) -> DataFrame:
+    """One shuffle by event serves both the choice among re-sent records and the windows."""
+    latest = latest_per_key(updates.repartition("event_id"), _UPDATE_KEY, ["record_no"])
+    return _changes(latest, "event_id").selectExpr(
+        "event_id", "change_no AS version_no", "valid_from", "next_change AS valid_to", "state.*"
     )
+
+
+def _versions_by_day(updates: DataFrame) -> DataFrame:
+    """Re-sent records are reduced before any shuffle, and a summary row per day joins days up."""
+    latest = latest_per_key(updates, _UPDATE_KEY, ["record_no"])
+    dated = latest.selectExpr("*", "date(valid_from) AS day")
+    changes = checkpointed(_changes(dated, "event_id", "day"))
     return (
         changes.join(_join_days(changes), ["event_id", "day"])
         .where("change_no > carried_over")
@@ -58,12 +85,28 @@ def version_history(records: DataFrame) -> DataFrame:
             "event_id",
             "int(earlier_versions + change_no - carried_over) AS version_no",
             "valid_from",
-            "coalesce(next_in_day, next_after_day) AS valid_to",
+            "coalesce(next_change, next_after_day) AS valid_to",
             "state.*",
         )
     )
 
 
+def _changes(updates: DataFrame, *group: str) -> DataFrame:
+    """The updates that change the state within their group, numbered, with the next one's time."""
+    in_group = f"OVER (PARTITION BY {', '.join(group)} ORDER BY valid_from)"
+    return (
+        updates.selectExpr("*", f"state <=> lag(state) {in_group} AS repeats")
+        .where("NOT repeats")
+        .selectExpr(
+            *group,
+            "valid_from",
+            "state",
+            f"row_number() {in_group} AS change_no",
+            f"lead(valid_from) {in_group} AS next_change",
+        )
+    )
+
+
 def _join_days(changes: DataFrame) -> DataFrame:
     """What each day of an event needs to know about its other days.
 
@@ -75,7 +118,7 @@ def _join_days(changes: DataFrame) -> DataFrame:
         changes.groupBy("event_id", "day")
         .agg(
             F.expr("count(1) AS changes"),
-            F.expr("min_by(struct(state, valid_from, next_in_day), change_no) AS opening"),
+            F.expr("min_by(struct(state, valid_from, next_change), change_no) AS opening"),
             F.expr("max_by(state, change_no) AS closing_state"),
         )
         .selectExpr("*", f"lag(closing_state) OVER ({by_day}) AS state_before")
@@ -85,7 +128,7 @@ def _join_days(changes: DataFrame) -> DataFrame:
             "day",
             "carried_over",
             f"nvl(sum(changes - carried_over) OVER ({by_day} {before}), 0) AS earlier_versions",
-            "min(IF(carried_over = 1, opening.next_in_day, opening.valid_from)) "
+            "min(IF(carried_over = 1, opening.next_change, opening.valid_from)) "
             f"OVER ({by_day} DESC {before}) AS next_after_day",
         )
     )

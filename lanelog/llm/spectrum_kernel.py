Look up each n-gram once per batch in language_predictions

Symptom: language_predictions took 316 CPU seconds per GB, 245 of them in Python.
Evidence: Scoring took 131 task seconds on 0.51 GB. Its profile showed every character hashed and sorted once for each of the four n-gram lengths, and each text's n-grams searched among the landmarks separately.
Fix: Sort only the longest n-grams, grouped by n-gram, and derive the shorter ones from the distinct ones. Each n-gram of a batch is then hashed and looked up once, and the presence matrix is filled from consecutive slices. Kernel values and scores are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 452 -> 286 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2473 -> 1146 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 51 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 270 -> 202 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,16 +7,15 @@ from itertools import batched
 
 import numpy as np
 
-from lanelog.llm.arrays import MIXER, map_characters, opens_run, sorted_distinct
+from lanelog.llm.arrays import MIXER, map_characters, opens_run, owners_of, sorted_distinct
 
 MAX_NGRAM = 4
 
-# The sides of the presence matrix in one product, and the characters hashed in one step.
+# The sides of the presence matrix in one product, which should fit into a processor's cache.
 _TEXTS_AT_ONCE = 128
-_NGRAMS_AT_ONCE = 8192
-_CHARACTERS_AT_ONCE = 2**20
+_NGRAMS_AT_ONCE = 512
 
-# A text's number in its batch and a 56-bit hash of the n-gram share one sort key.
+_CHARACTERS_AT_ONCE = 2**20
 _HASH_BITS = 56
 _SPACE = ord(" ")
 
@@ -26,29 +25,88 @@ def _folded(character: str) -> int:
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else _SPACE
 
 
-def spectra(texts: Sequence[str], max_ngram: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the hash of an n-gram in it, for one batch."""
-    codes = map_characters("".join(f" {text} " for text in texts), _folded, np.uint32)
-    owners = np.repeat(np.arange(len(texts), dtype=np.uint8), [len(text) + 2 for text in texts])
-    kept = (codes != _SPACE) | opens_run(codes) | opens_run(owners)
-    codes, owners = codes.compress(kept), owners.compress(kept)
-    keys = np.empty(0, np.uint64)
-    for start in range(0, len(codes), _CHARACTERS_AT_ONCE):
-        part = np.s_[start : start + _CHARACTERS_AT_ONCE + max_ngram]
-        more = _ngram_keys(codes[part], owners[part], max_ngram)
-        keys = sorted_distinct(np.concatenate([keys, more])) if start else more
-    return (keys >> _HASH_BITS).astype(np.intp), keys & 2**_HASH_BITS - 1
-
-
-def _ngram_keys(codes: np.ndarray, owners: np.ndarray, max_ngram: int) -> np.ndarray:
-    tags, hashes, keys = owners.astype(np.uint64) << _HASH_BITS, codes * MIXER, []
-    counts = codes != _SPACE
-    for length in range(1, max_ngram + 1):
+def spectra(texts: Sequence[str], max_ngram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each distinct n-gram of a batch, how many texts have it, and which these are.
+
+    Only the longest n-grams are read off the texts. A shorter one is the beginning of a longer one
+    or the end of its text, so it is found among far fewer candidates than there are characters.
+    """
+    spelled, count = _Spelled.of(texts), len(texts)
+    keys, found = spelled.distinct_keys(max_ngram), []
+    for length in range(max_ngram, 0, -1):
+        if length == 1:
+            # The lone space, which is n-gram 0, does not count.
+            keys = keys[keys >= count]
+        ngrams = keys // count
+        owners = (keys - ngrams * count).astype(spelled.owners.dtype)
+        firsts = np.flatnonzero(opens_run(ngrams))
+        hashes = _hashes(ngrams[firsts], length, spelled.alphabet)
+        found.append((hashes, np.diff(firsts, append=len(keys)), owners))
         if length > 1:
-            hashes = (hashes[:-1] + codes[length - 1 :]) * MIXER
-            counts = owners[: len(hashes)] == owners[length - 1 :]
-        keys.append(sorted_distinct((tags[: len(hashes)] | hashes >> 64 - _HASH_BITS)[counts]))
-    return np.concatenate(keys)
+            beginnings = ngrams // len(spelled.alphabet) * count + owners
+            keys = sorted_distinct(np.concatenate([beginnings, spelled.last_keys(length - 1)]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+@dataclass(frozen=True)
+class _Spelled:
+    """Folded texts: each character's place in their `alphabet`, and the number of its text."""
+
+    alphabet: np.ndarray
+    letters: np.ndarray
+    owners: np.ndarray
+    count: int
+
+    @classmethod
+    def of(cls, texts: Sequence[str]) -> "_Spelled":
+        """Put each text between spaces and shorten runs of these to one. The space is letter 0."""
+        places = {_SPACE: 0}
+        letters = map_characters(
+            "".join(f" {text} " for text in texts),
+            lambda character: places.setdefault(_folded(character), len(places)),
+            np.uint32,
+        )
+        owners = np.repeat(np.arange(len(texts), dtype=np.uint8), [len(text) + 2 for text in texts])
+        kept = (letters != 0) | opens_run(letters) | opens_run(owners)
+        return cls(np.array(list(places), np.uint64), letters[kept], owners[kept], len(texts))
+
+    def distinct_keys(self, length: int) -> np.ndarray:
+        """The keys of all n-grams of this length, in order."""
+        keys = np.empty(0, np.uint8)
+        for start in range(0, len(self.letters), _CHARACTERS_AT_ONCE):
+            more = self._ngram_keys(np.s_[start : start + _CHARACTERS_AT_ONCE + length], length)
+            keys = sorted_distinct(np.concatenate([keys, more]))
+        return keys
+
+    def last_keys(self, length: int) -> np.ndarray:
+        """The key of each text's last n-gram of this length, if it has one."""
+        ends = np.searchsorted(self.owners, np.arange(self.count, dtype=np.uint8), "right")
+        places = np.add.outer(ends, np.arange(-length, 0))
+        return self._ngram_keys(sorted_distinct(places[places >= 0]), length)
+
+    def _ngram_keys(self, part: np.ndarray | slice, length: int) -> np.ndarray:
+        """Each n-gram as a number, whose digits are its letters and then its text.
+
+        Narrow integers sort fastest. Where 64 bits are too few, NumPy takes Python's integers.
+        """
+        kind = np.min_scalar_type(len(self.alphabet) ** length * self.count)
+        letters, owners = self.letters[part].astype(kind, copy=False), self.owners[part]
+        last_owners = owners[length - 1 :]
+        keys = letters[: len(last_owners)]
+        for offset in range(1, length):
+            keys = keys * len(self.alphabet) + letters[offset : offset + len(keys)]
+        return (keys * self.count + last_owners)[owners[: len(keys)] == last_owners]
+
+
+def _hashes(ngrams: np.ndarray, length: int, alphabet: np.ndarray) -> np.ndarray:
+    """Hashes of numbered n-grams that depend on their characters alone, not on the `alphabet`."""
+    hashes = np.zeros(len(ngrams), np.uint64)
+    for power in reversed(range(length)):
+        unit = len(alphabet) ** power
+        letters = ngrams // unit
+        ngrams = ngrams - letters * unit
+        hashes = (hashes + alphabet[letters.astype(np.intp)]) * MIXER
+    return hashes >> 64 - _HASH_BITS
 
 
 @dataclass(frozen=True)
@@ -63,7 +121,7 @@ class Landmarks:
     @classmethod
     def of(cls, texts: Sequence[str], max_ngram: int = MAX_NGRAM) -> "Landmarks":
         """Prepare one or more texts as landmarks."""
-        own = [spectra([text], max_ngram)[1] for text in texts]
+        own = [spectra([text], max_ngram)[0] for text in texts]
         ngrams = sorted_distinct(np.concatenate(own))
         bits = np.zeros((len(ngrams), (len(texts) + 7) // 8), np.uint8)
         for number, hashes in enumerate(own):
@@ -93,22 +151,25 @@ class Landmarks:
         """The texts' normalised presence matrix times a matrix with a row for each n-gram."""
         products = []
         for batch in batched(texts, _TEXTS_AT_ONCE):
-            owners, hashes = spectra(batch, self.max_ngram)
+            hashes, counts, owners = spectra(batch, self.max_ngram)
             norms = np.sqrt(np.maximum(np.bincount(owners, minlength=len(batch)), 1))
-            owners, columns, used = self._shared(owners, hashes)
+            owners, columns, used = self._shared(hashes, counts, owners)
             product = np.zeros((len(batch), width))
             for start in range(0, len(used), _NGRAMS_AT_ONCE):
                 factor = rows_of(used[start : start + _NGRAMS_AT_ONCE])
-                inside = np.flatnonzero((columns >= start) & (columns < start + len(factor)))
-                presence = np.zeros((len(batch), len(factor)), factor.dtype)
+                inside = slice(*np.searchsorted(columns, [start, start + len(factor)]))
+                presence = np.zeros((len(batch), len(factor)), factor.dtype, order="F")
                 presence[owners[inside], columns[inside] - start] = 1
                 product += presence @ factor
             products.append(product / norms[:, None])
         return np.vstack(products)
 
-    def _shared(self, owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Keep the n-grams that some landmark has, and give a column to each that is used."""
-        places = np.searchsorted(self.ngrams, hashes).clip(max=len(self.ngrams) - 1)
-        known = np.flatnonzero(self.ngrams[places] == hashes)
-        is_used = np.bincount(places[known]) > 0
-        return owners[known], (np.cumsum(is_used) - 1)[places[known]], np.flatnonzero(is_used)
+    def _shared(
+        self, hashes: np.ndarray, counts: np.ndarray, owners: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keep the n-grams that some landmark has, and give them columns in ascending order."""
+        # A binary search is much faster for values that come in order.
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.intp)
+        places[order] = np.searchsorted(self.ngrams, hashes[order]).clip(max=len(self.ngrams) - 1)
+        known = self.ngrams[places] == hashes
+        return owners[np.repeat(known, counts)], owners_of(counts[known]), places[known]

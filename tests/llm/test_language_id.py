@@ -1,5 +1,7 @@
 """The string kernel against sets of substrings, and the classifier by held-out accuracy."""
 
+import unicodedata
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +46,33 @@ def test_the_kernel_is_the_cosine_between_sets_of_substrings(monkeypatch):
     assert products == pytest.approx(expected @ coefficients)
 
 
+def test_an_ngram_is_hashed_once_however_many_texts_of_the_batch_have_it():
+    hashes, counts, owners = spectrum_kernel.spectra(["ta ta"] * 50, 2)
+    assert len(hashes) == len(set(hashes)) == len(["t", "a", " t", "ta", "a "])
+    assert counts.tolist() == [50] * 5 and owners.tolist() == [*range(50)] * 5
+
+
+@pytest.mark.parametrize("max_ngram", [1, 2, 4, 6])
+@pytest.mark.parametrize("further_letters", [0, 300, 40_000])
+def test_the_kernel_is_exact_for_short_odd_and_repeated_texts(max_ngram, further_letters):
+    def substrings(text: str) -> set[str]:
+        folded = (one.lower()[0] if unicodedata.category(one)[0] in "LM" else " " for one in text)
+        spaced = " ".join(["", *"".join(folded).split(), ""])
+        lengths = range(1, max_ngram + 1)
+        return {spaced[at : at + n] for n in lengths for at in range(len(spaced))} - {" "}
+
+    # Made up for the test: a run of rare ideographs, which only widens the alphabet.
+    wide = "".join(map(chr, range(0x20000, 0x20000 + further_letters)))
+    texts = [*(text or "" for text in ODD_TEXTS * 2), wide, "ab", ""]
+    anchors = ["a", "", "two same words", wide[-50:]]
+    own, theirs = ([*map(substrings, some)] for some in (texts, anchors))
+    expected = [[len(a & b) / np.sqrt(max(len(a) * len(b), 1)) for b in theirs] for a in own]
+    landmarks = Landmarks.of(anchors, max_ngram)
+    together = landmarks.kernel(texts)
+    assert together == pytest.approx(np.array(expected), rel=1e-12)
+    assert np.array_equal(together, np.vstack([landmarks.kernel([text]) for text in texts]))
+
+
 def test_rare_languages_and_very_long_texts_are_recognised(model):
     cases = [(name, words) for name in SYLLABLES for words in (4, 80, 200_000)]
     docs = documents(prose(500, words, SYLLABLES[name]).upper() for name, words in cases)

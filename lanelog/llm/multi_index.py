Walk the index in blocks of cells in embedding_neighbours

Symptom: embedding_neighbours took 1,141 CPU seconds per GB, 672 of them in Python.
Evidence: Routing 2,565 queries was the costliest stage, at 7 task seconds. Its profile showed a heap step and a loop over shards in Python for every cell that a query visits.
Fix: The multi-sequence heap now holds blocks of cells, which are ordered and dealt to their shards with array operations. The walk still ends at the needed depth and visits the same cells, ties included.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 211 -> 205 s, shuffle 0.21 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2077 -> 1215 s, shuffle 8.97 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 66 -> 18 s, peak JVM execution memory of a task 302 -> 273 MB; with hot keys, at 0.6 GB of input CPU 174 -> 200 s, shuffle 0.16 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -10,8 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from lanelog.llm.arrays import bounds_of
+
 KMEANS_PASSES = 15
 
+# A step of the traversal takes up the pairs of this many centroids from each codebook.
+_BLOCK_SIDE = 64
+
 
 @dataclass(frozen=True)
 class Codebooks:
@@ -36,26 +41,52 @@ class Codebooks:
         left, right = np.hsplit(vectors, [self.first.shape[1]])
         return _nearest(left, self.first) * len(self.second) + _nearest(right, self.second)
 
-    def traverse(self, query: np.ndarray) -> Iterator[int]:
-        """All cells, by the sum of the distances from the query's halves to their two centroids.
+    def traverse(
+        self, query: np.ndarray, weights: np.ndarray | None = None, enough: int = 0
+    ) -> np.ndarray:
+        """The cells, by the sum of the distances from the query's halves to their two centroids.
 
-        The distance that suits a search for large inner products is the negated inner product. The
-        heap holds one pair for each centroid of the first half reached so far, so only as many
-        cells are ordered as the caller takes.
+        The distance that suits a search for large inner products is the negated inner product.
+        Given `weights` of the cells, the walk ends as soon as they add up to `enough`, and the
+        cells far beyond that are never ordered.
         """
         middle = self.first.shape[1]
         left, right = -(self.first @ query[:middle]), -(self.second @ query[middle:])
-        rows = (np.argsort(left, kind="stable") * len(right)).tolist()
-        columns = np.argsort(right, kind="stable").tolist()
-        left, right = np.sort(left).tolist(), np.sort(right).tolist()
-        frontier = [(left[0] + right[0], 0, 0)]
-        while frontier:
-            _, i, j = heapq.heappop(frontier)
-            yield rows[i] + columns[j]
-            if j + 1 < len(right):
-                heapq.heappush(frontier, (left[i] + right[j + 1], i, j + 1))
-            if j == 0 and i + 1 < len(left):
-                heapq.heappush(frontier, (left[i + 1] + right[0], i + 1, 0))
+        rows, columns = np.argsort(left, kind="stable"), np.argsort(right, kind="stable")
+        walked = []
+        for i, j in _pairs_by_sum(left[rows], right[columns]):
+            cells = rows[i] * len(columns) + columns[j]
+            if weights is not None:
+                passed = bounds_of(weights[cells])
+                if passed[-1] >= enough:
+                    return np.concatenate([*walked, cells[passed[:-1] < enough]])
+                enough -= passed[-1]
+            walked.append(cells)
+        return np.concatenate(walked)
+
+
+def _pairs_by_sum(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of places in two ascending arrays, by their sum and then by place, in runs.
+
+    This is the multi-sequence algorithm on square blocks of pairs. The heap holds the next block of
+    each row of blocks reached so far, and a pair is due once no block left can hold an earlier one.
+    """
+    frontier = [(left[0] + right[0], 0, 0)]
+    pairs, sums = np.empty(0, np.intp), np.empty(0)
+    while frontier:
+        _, i, j = heapq.heappop(frontier)
+        next_i, next_j = min(i + _BLOCK_SIDE, len(left)), min(j + _BLOCK_SIDE, len(right))
+        if next_j < len(right):
+            heapq.heappush(frontier, (left[i] + right[next_j], i, next_j))
+        if j == 0 and next_i < len(left):
+            heapq.heappush(frontier, (left[next_i] + right[0], next_i, 0))
+        pairs = np.append(pairs, np.arange(i, next_i)[:, None] * len(right) + np.arange(j, next_j))
+        sums = np.append(sums, left[i:next_i, None] + right[j:next_j])
+        bound, i, j = frontier[0] if frontier else (np.inf, len(left), 0)
+        later = (sums > bound) | (sums == bound) & (pairs > i * len(right) + j)
+        due = pairs[~later]
+        yield np.divmod(due[np.lexsort([due, sums[~later]])], len(right))
+        pairs, sums = pairs[later], sums[later]
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:

@@ -7,7 +7,6 @@ measured against brute force on a sample of the queries.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanelog.llm.arrays import bounds_of, opens_run, owners_of, ranges
+from lanelog.llm.arrays import as_lists, bounds_of, opens_run, owners_of, ranges
 from lanelog.llm.batches import batch_maker, with_computed
 from lanelog.llm.multi_index import Codebooks
 from lanelog.llm.sampling import bounded_sample
@@ -65,30 +64,27 @@ class _Layout:
     dimensions: int
     shard_rows: int
 
-    def probes(self, queries: pa.RecordBatch, depth: int) -> Iterator[list[tuple]]:
-        """For each query, a row per shard with the cells to visit there. Cells are taken whole."""
-        sizes, starts = self.cell_sizes.tolist(), bounds_of(self.cell_sizes).tolist()
-        vectors = _matrix(queries["vector"], self.dimensions)
+    def probes(self, queries: pa.RecordBatch, depth: int) -> Iterator[tuple]:
+        """For each query, columns with a row per shard and the whole cells to visit there."""
+        starts, vectors = bounds_of(self.cell_sizes), _matrix(queries["vector"], self.dimensions)
         for query_id, vector in zip(queries["vec_id"].to_pylist(), vectors):
-            visits, entries = defaultdict(list), 0
-            for cell in filter(sizes.__getitem__, self.codebooks.traverse(vector)):
-                first, last = starts[cell], starts[cell + 1] - 1
-                for shard in range(first // self.shard_rows, last // self.shard_rows + 1):
-                    visits[shard].append(cell)
-                entries += sizes[cell]
-                if entries >= depth:
-                    break
-            yield [(shard, query_id, vector, cells) for shard, cells in visits.items()]
+            cells = np.sort(self.codebooks.traverse(vector, self.cell_sizes, depth))
+            cells = cells[self.cell_sizes[cells] > 0]
+            first = starts[cells] // self.shard_rows
+            spans = (starts[cells + 1] - 1) // self.shard_rows - first + 1
+            shards = ranges(first, spans)
+            opens = opens_run(shards)
+            rows = np.count_nonzero(opens)
+            visits = as_lists(np.repeat(cells, spans), np.cumsum(opens) - 1, rows)
+            yield shards[opens], [query_id] * rows, [vector] * rows, visits
 
     def entries_before(self, query: np.ndarray, cells: list[int]) -> list[int]:
         """How many entries a query passes on the way to each of the cells."""
-        wanted, passed, entries = set(cells), {}, 0
-        for cell in self.codebooks.traverse(query):
-            if len(passed) == len(wanted):
-                break
-            if cell in wanted:
-                passed[cell] = entries
-            entries += int(self.cell_sizes[cell])
+        wanted = np.zeros(len(self.cell_sizes), bool)
+        wanted[cells] = True
+        walked = self.codebooks.traverse(query, wanted, len(set(cells)))
+        before, hits = bounds_of(self.cell_sizes[walked]), np.flatnonzero(wanted[walked])
+        passed = dict(zip(walked[hits].tolist(), before[hits].tolist()))
         return [passed[cell] for cell in cells]
 
 
@@ -135,8 +131,7 @@ class MultiIndex:
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for rows in layout.probes(batch, max(depth, k + 1)):
-                    yield to_probes(zip(*rows))
+                yield from map(to_probes, layout.probes(batch, max(depth, k + 1)))
 
         def rerank(asking: pa.Table, entries: pa.Table) -> pa.Table:
             found = _rerank(asking, entries, k, layout.dimensions)

@@ -1,15 +1,18 @@
 """The multi-index search against brute force."""
 
+import heapq
 from collections import defaultdict
 from functools import reduce
 from operator import add, mul
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lanelog.llm import queries
+from lanelog.llm import multi_index, queries
 from lanelog.llm.multi_index import Codebooks
-from lanelog.llm.neighbours import MultiIndex, nearest_neighbours, usable_vectors
+from lanelog.llm.neighbours import MultiIndex, _Layout, nearest_neighbours, usable_vectors
 from tests.builders import frame
 from tests.llm.texts import sample_column, with_clashes
 
@@ -44,6 +47,38 @@ def test_the_heap_gives_every_cell_once_in_the_order_of_summed_distances():
     assert list(codebooks.traverse(query)) == np.argsort(distances).tolist()
 
 
+def test_a_walk_takes_few_heap_steps_and_leaves_far_cells_alone(monkeypatch):
+    random = np.random.default_rng(4)
+    codebooks, query = Codebooks(*random.normal(size=(2, 512, 3))), random.normal(size=6)
+    monkeypatch.setattr(heapq, "heappop", pop := Mock(wraps=heapq.heappop))
+    everything, steps = list(codebooks.traverse(query)), pop.call_count
+    assert steps < codebooks.cells / 100
+    nearest = codebooks.traverse(query, np.ones(codebooks.cells, int), 500)
+    assert list(nearest) == everything[:500] and pop.call_count - steps < steps / 10
+
+
+@pytest.mark.parametrize("block_side", [1, 3, 64])
+@pytest.mark.parametrize("query", [[1.0, -2.0, 1.0, 1.0], [1.0, 1.0, 0.0, 0.0], [0.0] * 4])
+def test_tied_empty_and_crowded_cells_are_probed_in_their_shards(monkeypatch, block_side, query):
+    monkeypatch.setattr(multi_index, "_BLOCK_SIDE", block_side)
+    random = np.random.default_rng(5)
+    codebooks = Codebooks(*(random.integers(-2, 3, size=(rows, 2)) * 1.0 for rows in (10, 7)))
+    sizes = random.choice([0, 0, 1, 4, 25], size=70)
+    layout, ends = _Layout(codebooks, sizes, dimensions=4, shard_rows=10), np.cumsum(sizes)
+    left, right = -codebooks.first @ query[:2], -codebooks.second @ query[2:]
+    pairs = sorted((a + b, a, i, b, j) for i, a in enumerate(left) for j, b in enumerate(right))
+    order = [i * 7 + j for _, _, i, _, j in pairs]
+    before = dict(zip(order, np.cumsum([0, *sizes[order]])))
+    for cells in ([], [5, 69, 5], order):
+        assert layout.entries_before(np.array(query), cells) == [before[cell] for cell in cells]
+    for depth in (1, before[order[20]], before[order[20]] + 1, 10_000):
+        [(shards, *_, visits)] = layout.probes(pa.table({"vec_id": [1], "vector": [query]}), depth)
+        probed = [(shard, cell) for shard, own in zip(shards, visits.to_pylist()) for cell in own]
+        reached = (cell for cell in order if before[cell] < depth)
+        places = ((ends[cell] - 1 - back, cell) for cell in reached for back in range(sizes[cell]))
+        assert sorted(probed) == sorted({(place // 10, cell) for place, cell in places})
+
+
 def test_clustered_vectors_are_found_by_looking_at_a_small_share():
     random = np.random.default_rng(2)
     points = random.normal(size=(60, 16))[random.integers(60, size=3000)]

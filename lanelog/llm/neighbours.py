Choose the best entries with less sorting in embedding_neighbours

Symptom: embedding_neighbours still took 386 Python CPU seconds per GB, with reranking as its costliest stage.
Evidence: The reranker's profile showed it copying and partitioning every query's whole row of scores to find the k-th best, and sorting every shard's whole vectors in search of copies.
Fix: Rule candidates out with cheap exact bounds first: the k-th best of a few group maxima limits the contenders, and whole vectors are sorted only if a row sum repeats often enough for surplus copies to exist. Neighbours, scores and ties are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 211 -> 205 s, shuffle 0.21 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2077 -> 1215 s, shuffle 8.97 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 66 -> 18 s, peak JVM execution memory of a task 302 -> 273 MB; with hot keys, at 0.6 GB of input CPU 174 -> 200 s, shuffle 0.16 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -37,6 +37,9 @@ MAX_CENTROIDS = 1024
 # One task holds a shard of entries and as many queries, each with about this many components.
 SHARD_VALUES = 2**19
 
+# With this many groups of entries for each neighbour, two neighbours seldom share a group.
+_GROUPS_PER_NEIGHBOUR = 16
+
 _SCORES_AT_ONCE = 2**21
 _SCORED = "query_id bigint, vec_id bigint, score double, cell int"
 _PROBES = "shard bigint, vec_id bigint, vector array<double>, cells array<int>"
@@ -225,8 +228,9 @@ def _rerank(queries: pa.Table, entries: pa.Table, k: int, dimensions: int) -> It
     entries = entries.sort_by([("cell", "ascending"), ("vec_id", "ascending")])
     vectors = _matrix(entries["vector"], dimensions)
     # Equal vectors tie, so beyond the first k of them and the query itself none can win.
-    contending = _places_in_groups(np.unique(vectors, axis=0, return_inverse=True)[1]) <= k
+    contending = _among_first_copies(vectors, k + 1)
     vectors = vectors[contending]
+    longest = np.linalg.norm(vectors, axis=1).max()
     ids, cells = (entries[name].to_numpy()[contending] for name in ("vec_id", "cell"))
     step = max(_SCORES_AT_ONCE // len(ids), 1)
     for start in range(0, len(queries), step):
@@ -237,7 +241,8 @@ def _rerank(queries: pa.Table, entries: pa.Table, k: int, dimensions: int) -> It
         else:
             rough = asking @ vectors.T
         rough[query_ids[:, None] == ids] = -np.inf
-        query, entry, scores = _exact_contenders(asking, vectors, rough, k)
+        query, entry, scores = _exact_contenders(asking, vectors, longest, rough, k)
+        del rough
         order = np.lexsort([ids[entry], -scores])
         best = order[_places_in_groups(query[order]) < k]
         yield query_ids[query[best]], ids[entry[best]], scores[best], cells[entry[best]]
@@ -258,22 +263,46 @@ def _products_in_cells(
 
 
 def _exact_contenders(
-    asking: np.ndarray, vectors: np.ndarray, rough: np.ndarray, k: int
+    asking: np.ndarray, vectors: np.ndarray, longest: float, rough: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query, entry and score of all pairs within rounding of a query's k-th best.
+    """The query, entry and score of the pairs that may, within rounding, be a query's best `k`.
 
     A matrix product adds in an order that depends on its shape. Adding these pairs again from left
     to right makes scores and ties the same however the entries are sharded.
     """
-    kth = np.partition(rough, -min(k, len(vectors)), axis=1)[:, -min(k, len(vectors))]
-    rounding = 1e-12 * np.linalg.norm(asking, axis=1) * np.linalg.norm(vectors, axis=1).max()
-    query, entry = np.nonzero((rough >= (kth - rounding)[:, None]) & (rough > -np.inf))
+    rounding = 1e-12 * np.linalg.norm(asking, axis=1) * longest
+    least = np.maximum(_reached_by(rough, k) - rounding, np.finfo(float).min)
+    query, entry = np.divmod(np.flatnonzero(rough >= least[:, None]), len(vectors))
     scores = np.zeros(len(query))
     for of_queries, of_entries in zip(asking.T, vectors.T):
         scores += of_queries[query] * of_entries[entry]
     return query, entry, scores
 
 
+def _reached_by(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row, a score that its best `k` all reach and few others do.
+
+    The k-th best of the maxima of groups of columns is one, and spares selecting among all columns.
+    """
+    groups = min(_GROUPS_PER_NEIGHBOUR * max(k, 1), scores.shape[1])
+    whole = scores.shape[1] // groups * groups
+    maxima = scores[:, :whole].reshape(len(scores), -1, groups).max(axis=1)
+    rest = scores[:, whole:]
+    maxima[:, : rest.shape[1]] = np.maximum(maxima[:, : rest.shape[1]], rest)
+    maxima.partition(-min(k, groups), axis=1)
+    return maxima[:, -min(k, groups)]
+
+
+def _among_first_copies(vectors: np.ndarray, copies: int) -> np.ndarray:
+    """Whether each row is one of the first `copies` of the rows that equal it.
+
+    Sorting whole rows is slow, and needless unless some sum of a row occurs more often than that.
+    """
+    if np.unique(vectors.sum(axis=1), return_counts=True)[1].max() <= copies:
+        return np.ones(len(vectors), bool)
+    return _places_in_groups(np.unique(vectors, axis=0, return_inverse=True)[1]) < copies
+
+
 def _places_in_groups(groups: np.ndarray) -> np.ndarray:
     """For each item, how many earlier ones are in the same group."""
     sizes, places = np.bincount(groups), np.empty(len(groups), np.int64)

@@ -1,6 +1,7 @@
 """The multi-index search against brute force."""
 
 import heapq
+import tracemalloc
 from collections import defaultdict
 from functools import reduce
 from operator import add, mul
@@ -12,7 +13,7 @@ import pytest
 
 from lanelog.llm import multi_index, queries
 from lanelog.llm.multi_index import Codebooks
-from lanelog.llm.neighbours import MultiIndex, _Layout, nearest_neighbours, usable_vectors
+from lanelog.llm.neighbours import MultiIndex, _Layout, _rerank, nearest_neighbours, usable_vectors
 from tests.builders import frame
 from tests.llm.texts import sample_column, with_clashes
 
@@ -79,6 +80,33 @@ def test_tied_empty_and_crowded_cells_are_probed_in_their_shards(monkeypatch, bl
         assert sorted(probed) == sorted({(place // 10, cell) for place, cell in places})
 
 
+def vector_table(points: np.ndarray, **columns) -> pa.Table:
+    return pa.table({"vec_id": np.arange(len(points)), "vector": points.tolist(), **columns})
+
+
+@pytest.mark.parametrize("k", [1, 3, 200])
+@pytest.mark.parametrize("cells", [[99], [0], [2, 5, 20], list(range(21))])
+def test_reranking_is_exact_with_ties_copies_and_few_visited_entries(k, cells):
+    points = np.random.default_rng(6).integers(-2, 3, size=(167, 3)) + 0.1
+    points[16:24], points[-1] = 2.5, 3
+    entries = vector_table(points, cell=np.arange(167) // 8)
+    [(asked, found, scores, _)] = _rerank(vector_table(points, cells=[cells] * 167), entries, k, 3)
+    for query in (0, 16, 23, 166):
+        visited = {i: point for i, point in enumerate(points) if i // 8 in cells or i == query}
+        best = list(zip(found[asked == query], scores[asked == query]))
+        assert best == brute_force(visited, [query], k)[query]
+
+
+def test_the_best_entries_are_chosen_without_a_second_matrix_of_all_scores():
+    entries = vector_table(np.random.default_rng(7).normal(size=(4000, 2)), cell=[0] * 4000)
+    list(_rerank(entries[:1], entries, 5, 2))
+    tracemalloc.start()
+    list(_rerank(entries[:500], entries, 5, 2))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * 500 * 4000 * 8
+
+
 def test_clustered_vectors_are_found_by_looking_at_a_small_share():
     random = np.random.default_rng(2)
     points = random.normal(size=(60, 16))[random.integers(60, size=3000)]
